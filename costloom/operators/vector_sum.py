@@ -1,0 +1,45 @@
+"""The sum of a fixed-length vector over all Arrow batches of a DataFrame."""
+
+import math
+from collections.abc import Callable, Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql.types import BinaryType
+
+from costloom.schema import record
+
+_PARTIAL = record(vector=BinaryType())
+
+
+def sum_vectors(
+    rows: DataFrame,
+    vector_of: Callable[[pa.RecordBatch], np.ndarray],
+    length: int,
+    partitions: int,
+    fan_in: int = 32,
+) -> np.ndarray:
+    """Add up ``vector_of(batch)`` over rows that lie in the given number of partitions.
+
+    Each task yields one vector. Executors add these up in a tree, so at most ``fan_in`` vectors
+    are collected, however many tasks there are.
+    """
+
+    def adding(term_of: Callable[[pa.RecordBatch], np.ndarray]):
+        def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            total = np.zeros(length)
+            for batch in batches:
+                total += term_of(batch)
+            yield pa.record_batch({"vector": [total.tobytes()]})
+
+        return add
+
+    def merged(batch: pa.RecordBatch) -> np.ndarray:
+        return sum(np.frombuffer(vector.as_buffer()) for vector in batch["vector"])
+
+    partials = rows.mapInArrow(adding(vector_of), _PARTIAL)
+    while partitions > fan_in:
+        partitions = math.ceil(partitions / fan_in)
+        partials = partials.repartition(partitions).mapInArrow(adding(merged), _PARTIAL)
+    return sum((np.frombuffer(row.vector) for row in partials.collect()), np.zeros(length))

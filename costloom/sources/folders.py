@@ -1,0 +1,10 @@
+"""Parquet folders with one subfolder per value, for output that is read outside the catalog."""
+
+from pyspark.sql import DataFrame
+
+
+def write_divided(rows: DataFrame, folder: str, column: str) -> DataFrame:
+    """Overwrite the folder with the rows, divided by a column, and read them back."""
+    writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
+    writer.partitionBy(column).parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder).select(*rows.columns)
