@@ -1,7 +1,7 @@
 """Predictions as a column, computed where the rows are and without a shuffle.
 
-A model reads the numeric columns named like its features, in any case. An input that is null,
-NaN or not among the columns is missing, and follows each node's ``missing_left``.
+A model reads the numeric columns named like its features, in any case, but never the label. An
+input that is null, NaN or not among the columns is missing, and follows ``missing_left``.
 """
 
 from collections.abc import Iterable, Sequence
@@ -15,7 +15,7 @@ from pyspark.sql.types import ArrayType, NumericType
 from costloom.boosting import kernels
 from costloom.boosting.model import Node, TreeModel, flatten
 from costloom.functions.values import sql_name
-from costloom.schema import DOUBLE
+from costloom.schema import DOUBLE, LABEL
 
 # Beyond this, the generated method outgrows what the JVM compiles, and Arrow batches are faster.
 _MOST_INLINED_NODES = 160
@@ -45,7 +45,7 @@ def _inputs(rows: DataFrame, features: Iterable[str]) -> dict[str, str]:
     """SQL for each feature as a double that is null where the feature is missing."""
     offered = {}
     for field in rows.schema:
-        if isinstance(field.dataType, NumericType):
+        if isinstance(field.dataType, NumericType) and field.name.lower() != LABEL:
             value = f"double({sql_name(field.name)})"
             can_be_nan = field.dataType.typeName() in ("float", "double")
             offered[field.name.lower()] = f"nanvl({value}, NULL)" if can_be_nan else value
