@@ -5,7 +5,7 @@ import pytest
 from costloom.session import create_session
 from costloom.sources.warehouse import Warehouse
 from tests.odd_tables import odd_tables
-from tests.support import AS_IF_HUGE, settings, write_tables
+from tests.support import AS_IF_HUGE, Stop, settings, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -55,3 +55,21 @@ def warehouse(spark):
 def as_if_huge(spark):
     with settings(spark, AS_IF_HUGE):
         yield
+
+
+@pytest.fixture
+def stop_before(monkeypatch):
+    """Kill the job just before its next call of a warehouse method on a table."""
+
+    def arrange(method: str, table: str) -> None:
+        original = getattr(Warehouse, method)
+
+        def stopping(self, name, *arguments, **options):
+            if name != table:
+                return original(self, name, *arguments, **options)
+            monkeypatch.setattr(Warehouse, method, original)
+            raise Stop
+
+        monkeypatch.setattr(Warehouse, method, stopping)
+
+    return arrange
