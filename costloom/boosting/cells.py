@@ -3,29 +3,31 @@
 Under squared error, all that matters of examples with equal features is their number and the sum
 and spread of their labels. So examples are first aggregated into one cell per distinct feature
 vector. Nothing is lost, copies and common profiles shrink to one row, and no skew is left.
+
+A fit passes over the cells a hundred times or more. They are therefore binned once and cached as
+an RDD of NumPy blocks, which spares each pass a query plan and a conversion of every row.
 """
 
 import math
-from collections.abc import Hashable, Iterator, Sequence
+from collections.abc import Callable, Hashable, Iterator, Sequence
 from contextlib import contextmanager
 from functools import partial
 from typing import NamedTuple, Protocol
 
 import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from costloom.boosting import kernels
-from costloom.operators.vector_sum import sum_vectors
-from costloom.schema import DOUBLE, record
+from costloom.boosting.model import Node, flatten
+from costloom.functions.values import steady_sum
 from costloom.session import concurrently, materialize
 
-# Candidate thresholds keep this many bits, so counts up to 2,047 are told apart exactly.
-_THRESHOLD_BITS = 11
-# What it costs to store the predictions, in units of sending one row down one tree.
-_STORE_COST_FIXED = 5_000_000
-_STORE_COST_PER_ROW = 50
+# Until a learner's predictions are checkpointed, every pass walks its newer trees again.
+_TREES_PER_CHECKPOINT = 6
+# How many partial sums meet in one place on their way to the total.
+_FAN_IN = 32
 
 
 class Sums(NamedTuple):
@@ -63,9 +65,7 @@ class Learner(Protocol):
 class Cells:
     """The examples of some groups (splits or folds), aggregated by group and feature vector.
 
-    ``edges`` has each feature's candidate thresholds, taken from the ``fitted`` groups alone: at
-    most ``max_bins`` of about equal frequency, or, given None, every distinct value. The latter
-    is meant for counts, of which n events can give no more than about sqrt(2n) different ones.
+    ``find_edges`` sees the cells of the ``fitted`` groups alone, and gives each feature's edges.
     """
 
     def __init__(
@@ -76,30 +76,27 @@ class Cells:
         group: str,
         fitted: Sequence[Hashable],
         held_out: Sequence[Hashable],
-        max_bins: int | None,
+        find_edges: Callable[[DataFrame], list[np.ndarray]],
     ):
         self.features = list(features)
-        self._numbers = {name: number for number, name in enumerate([*fitted, *held_out])}
-        self._inputs = [f"input_{number}" for number in range(len(features))]
-        self._rows = materialize(self._aggregate(examples, label, group))
-        self._layout = self._rows.schema
-        self._stored: dict[Learner, tuple[str, int]] = {}
-        self._repeated_work = 0
-
-        is_fitted = F.col("group") < len(fitted)
-        totals, self.edges = concurrently(
-            examples.sparkSession,
-            [self._group_totals, partial(self._find_edges, self._rows.where(is_fitted), max_bins)],
+        self._groups = [*fitted, *held_out]
+        cells = materialize(self._aggregate(examples, label, group))
+        fitted_cells = cells.where(F.col("group") < len(fitted))
+        self._totals, self.edges = concurrently(
+            examples.sparkSession, [partial(_totals, cells), partial(find_edges, fitted_cells)]
         )
-        self._totals = {row.group: row for row in totals}
-        self._partitions = max(self._rows.rdd.getNumPartitions(), 1)
-        self._rows_per_task = sum(row.cells for row in totals) / self._partitions
+        self._width = max(map(len, self.edges)) + 1
+        rows = cells.selectExpr("* EXCEPT (inputs)", *[f"inputs[{i}]" for i in range(len(features))])
+        pack = partial(kernels.pack, edges=self.edges, width=self._width)
+        self._blocks = rows.rdd.mapPartitions(pack)
+        self._sum_depth = math.ceil(math.log(max(self._blocks.getNumPartitions(), 2), _FAN_IN))
+        self._stored_trees: dict[Learner, int] = {}
 
         # Boosting never raises the squared error, so no sum of residuals can exceed this bound.
         # Sums of multiples of the unit are exact below it: they are the same in any order, and
         # two splits that part the examples alike have exactly the same gain.
         bound = math.sqrt(self.size(fitted)) * math.sqrt(self._total("squares", fitted))
-        self._unit = math.ulp(2 * bound) if bound else 1.0
+        self._unit = math.ulp(2 * max(bound, 1.0))
 
     def size(self, groups: Sequence[Hashable]) -> float:
         """The number of examples in these groups."""
@@ -109,112 +106,84 @@ class Cells:
         """The mean label of these groups, which must hold an example."""
         return self._total("total", groups) / self.size(groups)
 
+    def flatten(self, tree: Sequence[Node]) -> kernels.FlatTree:
+        """A tree whose thresholds are edges, as the tasks walk it: on bin numbers."""
+        return flatten(tree, self.features, self.edges)
+
     @contextmanager
     def cached(self) -> Iterator[None]:
         """Keep the cells on the executors for a series of passes; a lost one rereads its part."""
-        self._rows.persist()
+        self._blocks.persist(StorageLevel.MEMORY_AND_DISK)
         try:
             yield
         finally:
-            self._rows.unpersist()
+            self._blocks.unpersist()
 
     def teach(self, learners: Sequence[Learner]) -> None:
         """Answer the current question of every learner in one pass over the cells."""
-        self._store_predictions_if_due(learners)
-        requests = []
-        for learner in learners:
-            tree, open_nodes, *groups = learner.ask()
-            numbered = [[self._numbers[name] for name in names] for names in groups]
-            requests.append(kernels.Request(self._predictor(learner), tree, open_nodes, *numbered))
-
-        width = max(map(len, self.edges)) + 1
-        shapes = [(2, len(self.features), len(each.open_nodes), width) for each in requests]
-        ends = np.cumsum([2 + math.prod(shape) for shape in shapes])
-        tally = partial(kernels.residual_sums, requests=requests, edges=self.edges, unit=self._unit)
-        answers = np.split(sum_vectors(self._rows, tally, ends[-1], self._partitions), ends[:-1])
+        requests = [self._request(learner) for learner in learners]
+        if max(len(request.recent_trees) for request in requests) >= _TREES_PER_CHECKPOINT:
+            self._checkpoint(learners, requests)
+            requests = [request._replace(recent_trees=()) for request in requests]
+
+        shapes = [(2, len(self.features), len(each.open_nodes), self._width) for each in requests]
+        *starts, length = np.cumsum([2 + math.prod(shape) for shape in shapes])
+        tally = partial(kernels.residual_sums, requests=requests, width=self._width, unit=self._unit)
+        total = self._blocks.map(tally).treeAggregate(0.0, np.add, np.add, self._sum_depth)
+        answers = np.split(np.broadcast_to(total, length), starts)
         for learner, shape, answer in zip(learners, shapes, answers, strict=True):
             learner.learn(Sums(answer[0], answer[1], answer[2:].reshape(shape)))
 
     def _aggregate(self, examples: DataFrame, label: str, group: str) -> DataFrame:
-        groups = list(self._numbers)
-        inputs = [
-            F.col(feature).cast("double").alias(name)
-            for feature, name in zip(self.features, self._inputs, strict=True)
-        ]
-        number = F.array_position(F.lit(groups), F.col(group)) - 1
+        inputs = [F.col(feature).cast("double") for feature in self.features]
+        sums = {
+            "size": F.count("*").cast("double"),
+            "total": steady_sum(label),
+            "spread": F.var_pop(label) * F.count("*"),
+            "inputs": F.array(*inputs),
+        }
+        number = F.array_position(F.lit(self._groups), F.col(group)) - 1
         return (
-            examples.where(F.col(group).isin(groups))
-            .groupBy(*inputs, number.alias("group"))
-            .agg(
-                F.count("*").cast("double").alias("size"),
-                F.sum(label).cast("double").alias("total"),
-                (F.var_pop(label) * F.count("*")).alias("spread"),
-            )
+            examples.where(F.col(group).isin(self._groups))
+            .groupBy(number.alias("group"), *inputs)
+            .agg(*[value.alias(name) for name, value in sums.items()])
+            .select("group", *sums)
         )
 
-    def _group_totals(self) -> list:
-        totals = self._rows.groupBy("group").agg(
-            F.expr("count(*) AS cells"),
-            F.expr("sum(size) AS size"),
-            F.expr("sum(total) AS total"),
-            F.expr("sum(spread + total * total / size) AS squares"),
-        )
-        return totals.collect()
+    def _numbers(self, groups: Sequence[Hashable]) -> list[int]:
+        return [self._groups.index(name) for name in groups]
 
     def _total(self, column: str, groups: Sequence[Hashable]) -> float:
-        numbers = [self._numbers[name] for name in groups]
-        return sum(self._totals[number][column] for number in numbers if number in self._totals)
-
-    def _find_edges(self, cells: DataFrame, max_bins: int | None) -> list[np.ndarray]:
-        values = cells.selectExpr(
-            "size", f"posexplode(array({', '.join(self._inputs)})) AS (feature, value)"
-        ).where("abs(value) < double('inf')")
-        if max_bins is not None:
-            # Rounding bounds the tally like a quantile sketch, but is the same in any row order.
-            step = f"pow(2, floor(log2(abs(value))) - {_THRESHOLD_BITS - 1})"
-            rounded = f"coalesce(floor(try_divide(value, {step})) * {step}, 0)"
-            values = values.withColumn("value", F.expr(rounded))
-        tally = np.array(sorted(values.groupBy("feature", "value").sum("size").collect()))
-        tally = tally.reshape(-1, 3)
-        return [
-            _lower_edges(*tally[tally[:, 0] == number, 1:].T, max_bins)
-            for number in range(len(self.features))
-        ]
-
-    def _predictor(self, learner: Learner) -> kernels.Predictor:
-        start, stored_trees = self._stored.get(learner, (learner.base_score, 0))
-        return kernels.Predictor(start, learner.flat_trees[stored_trees:])
-
-    def _store_predictions_if_due(self, learners: Sequence[Learner]) -> None:
-        """Checkpoint the predictions once walking their trees anew has cost as much as that."""
-        predictors = [self._predictor(learner) for learner in learners]
-        self._repeated_work += self._rows_per_task * sum(len(each.trees) for each in predictors)
-        if self._repeated_work < _STORE_COST_FIXED + _STORE_COST_PER_ROW * self._rows_per_task:
-            return
-        kept, width = self._layout.names, len(self.features)
-        names = [f"prediction_{number}" for number in range(len(learners))]
-
-        def advance(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                inputs = kernels.input_matrix(batch.columns[:width])
-                predictions = [kernels.predict(each, inputs, batch) for each in predictors]
-                yield pa.record_batch([*batch.select(kept).columns, *predictions], [*kept, *names])
-
-        columns = {field.name: field.dataType for field in self._layout}
-        schema = record(**columns, **dict.fromkeys(names, DOUBLE))
-        advanced = materialize(self._rows.mapInArrow(advance, schema))
-        self._rows.unpersist()
-        self._rows = advanced.persist()
-        self._stored = {
-            learner: (name, len(learner.flat_trees))
-            for learner, name in zip(learners, names, strict=True)
-        }
-        self._repeated_work = 0
-
+        numbers = self._numbers(groups)
+        return sum(row[column] for row in self._totals if row.group in numbers)
+
+    def _request(self, learner: Learner) -> kernels.Request:
+        stored_trees = self._stored_trees.setdefault(learner, 0)
+        question = learner.ask()
+        return kernels.Request(
+            learner_no=list(self._stored_trees).index(learner),
+            base_score=learner.base_score,
+            recent_trees=learner.flat_trees[stored_trees:],
+            tree=question.tree,
+            open_nodes=question.open_nodes,
+            train=self._numbers(question.train),
+            validate=self._numbers(question.validate),
+        )
 
-def _lower_edges(values: np.ndarray, sizes: np.ndarray, max_bins: int | None) -> np.ndarray:
-    """Where each bin begins, given ascending values and the examples that have each."""
-    if max_bins is not None and len(values) > max_bins:
-        bins = (np.cumsum(sizes) - sizes) * max_bins // sizes.sum()
-        values = values[np.unique(bins, return_index=True)[1]]
-    return np.concatenate([[-np.inf], values[1:]])
+    def _checkpoint(self, learners: Sequence[Learner], requests: Sequence[kernels.Request]) -> None:
+        """Store the predictions so far in the shared folder, which also cuts the lineage."""
+        advanced = self._blocks.map(partial(kernels.store_predictions, requests=requests))
+        advanced.persist(StorageLevel.MEMORY_AND_DISK).checkpoint()
+        advanced.count()
+        self._blocks.unpersist()
+        self._blocks = advanced
+        self._stored_trees |= {learner: len(learner.flat_trees) for learner in learners}
+
+
+def _totals(cells: DataFrame) -> list[Row]:
+    totals = cells.groupBy("group").agg(
+        F.sum("size").alias("size"),
+        steady_sum("total").alias("total"),
+        F.expr("sum(spread + total * total / size) AS squares"),
+    )
+    return sorted(totals.collect())

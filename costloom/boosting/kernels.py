@@ -1,19 +1,21 @@
-"""What a task does with one Arrow batch: send rows down trees and tally their residuals.
+"""What a task does with one block of rows: send them down trees and tally their residuals.
 
 This module travels to the executors inside each task's closure, so the package need not be
 installed there. It must therefore import nothing from the package.
 """
 
 import sys
-from collections.abc import Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from itertools import batched
 from typing import NamedTuple
 
 import numpy as np
-import pyarrow as pa
 from pyspark import cloudpickle
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+_CELLS_PER_BLOCK = 32_768
+
 
 class FlatTree(NamedTuple):
     """A tree as arrays by node. A right child follows the left one; a leaf leads to itself."""
@@ -25,27 +27,39 @@ class FlatTree(NamedTuple):
     depth: int
 
 
-class Predictor(NamedTuple):
-    """A model so far: a stored column of predictions or a base score, and the trees since."""
+class Block(NamedTuple):
+    """Some cells of one group: their bins as an input matrix, and the sums of their labels.
+
+    ``stored`` has, by learner number, the predictions of that learner's earlier trees.
+    """
 
-    start: str | float
-    trees: Sequence[FlatTree]
+    group: int
+    bins: np.ndarray
+    size: np.ndarray
+    total: np.ndarray
+    spread: float
+    stored: Mapping[int, np.ndarray]
 
 
 class Request(NamedTuple):
-    """The sums wanted for one model: its errors, and a histogram for each open node of a tree."""
+    """The sums wanted for one learner: its errors, and a histogram for each open node of a tree.
 
-    predictor: Predictor
+    ``recent_trees`` are its finished trees that the blocks' stored predictions do not cover.
+    """
+
+    learner_no: int
+    base_score: float
+    recent_trees: Sequence[FlatTree]
     tree: FlatTree
     open_nodes: Sequence[int]
     train: Sequence[int]
     validate: Sequence[int]
 
 
-def input_matrix(columns: Sequence[pa.Array]) -> np.ndarray:
-    """Every input twice: a missing value is below each threshold first, and then above."""
-    values = np.column_stack([column.to_numpy(zero_copy_only=False) for column in columns])
-    return np.hstack([values, np.where(np.isnan(values), np.inf, values)])
+def input_matrix(values: np.ndarray, low: float = np.nan, high: float = np.inf) -> np.ndarray:
+    """Every column twice: a missing value reaches no threshold first, and then all of them."""
+    missing = np.isnan(values)
+    return np.hstack([np.where(missing, low, values), np.where(missing, high, values)])
 
 
 def leaves(tree: FlatTree, inputs: np.ndarray) -> np.ndarray:
@@ -58,57 +72,69 @@ def leaves(tree: FlatTree, inputs: np.ndarray) -> np.ndarray:
     return node
 
 
-def predict(predictor: Predictor, inputs: np.ndarray, batch: pa.RecordBatch | None) -> np.ndarray:
-    """The prediction for each row; ``batch`` holds the stored column, if there is one."""
-    stored = isinstance(predictor.start, str)
-    total = np.zeros(len(inputs))
-    total += batch[predictor.start].to_numpy() if stored else predictor.start
-    for tree in predictor.trees:
+def predict(start: float | np.ndarray, trees: Iterable[FlatTree], inputs: np.ndarray) -> np.ndarray:
+    """For each row of the input matrix, ``start`` plus the leaf that it reaches in each tree."""
+    total = np.zeros(len(inputs)) + start
+    for tree in trees:
         total += tree.value.take(leaves(tree, inputs))
     return total
 
 
-def residual_sums(
-    batch: pa.RecordBatch, requests: Sequence[Request], edges: Sequence[np.ndarray], unit: float
-) -> np.ndarray:
-    """For each request: squared errors on train and validation, then its histograms, flattened.
+def pack(cells: Iterable[tuple], edges: Sequence[np.ndarray], width: int) -> Iterator[Block]:
+    """Bin rows of group, size, total, spread and inputs. The last bin takes missing values."""
+    for rows in batched(cells, _CELLS_PER_BLOCK):
+        matrix = np.array(rows, dtype=float)
+        for group in np.unique(matrix[:, 0]):
+            _, size, total, spread, *inputs = matrix[matrix[:, 0] == group].T.copy()
+            bins = [
+                np.where(np.isnan(values), np.nan, np.searchsorted(cuts, values, "right") - 1)
+                for cuts, values in zip(edges, inputs, strict=True)
+            ]
+            both_ways = input_matrix(np.column_stack(bins), -1, width - 1)
+            narrow = both_ways.astype(np.min_scalar_type(-width))
+            yield Block(int(group), narrow, size, total, spread.sum(), {})
+
 
-    A histogram has the number of examples and the sum of their residuals by node, feature and
-    bin; the last bin takes missing values. Residuals are rounded to a multiple of ``unit``.
+def store_predictions(block: Block, requests: Sequence[Request]) -> Block:
+    """The block with the recent trees of these learners added to their stored predictions."""
+    fresh = {request.learner_no: _predictions(block, request) for request in requests}
+    return block._replace(stored={**block.stored, **fresh})
+
+
+def residual_sums(block: Block, requests: Sequence[Request], width: int, unit: float) -> np.ndarray:
+    """For each request: squared errors on train and validation, then its histogram, flattened.
+
+    A histogram has the number of examples and the sum of their residuals by feature, open node
+    and bin. Residuals are rounded to a multiple of ``unit``.
     """
-    width = max(map(len, edges)) + 1
-    errors = np.zeros((len(requests), 2))
-    histograms = [np.zeros((2, len(edges), len(each.open_nodes), width)) for each in requests]
-    groups = batch["group"].to_numpy()
-    for group in {group for each in requests for group in (*each.train, *each.validate)}:
-        cells = batch.filter(groups == group)
-        inputs = input_matrix(cells.columns[: len(edges)])
-        size, total, spread = (cells[name].to_numpy() for name in ("size", "total", "spread"))
-        bins = [
-            np.where(np.isnan(values), width, np.searchsorted(cuts, values, "right")) - 1
-            for cuts, values in zip(edges, inputs.T, strict=False)
-        ]
-        for request, error, histogram in zip(requests, errors, histograms, strict=True):
-            trains = group in request.train
-            if not trains and group not in request.validate:
-                continue
-            residual = total - size * predict(request.predictor, inputs, cells)
-            error[0 if trains else 1] += np.sum(spread + residual * residual / size)
-            if trains:
-                slot = np.full(len(request.tree.left), len(request.open_nodes))
-                slot[request.open_nodes] = range(len(request.open_nodes))
-                offsets = (slot * width).take(leaves(request.tree, inputs))
-                _tally(histogram, offsets, bins, (size, np.rint(residual / unit) * unit))
-    return np.concatenate([part.ravel() for pair in zip(errors, histograms) for part in pair])
+    feature_count, parts = block.bins.shape[1] // 2, []
+    for request in requests:
+        errors = np.zeros(2)
+        histogram = np.zeros((2, feature_count, len(request.open_nodes) * width))
+        trains = block.group in request.train
+        if trains or block.group in request.validate:
+            residual = block.total - block.size * _predictions(block, request)
+            errors[0 if trains else 1] = block.spread + np.sum(residual * residual / block.size)
+        if trains:
+            _tally(histogram, block, request, np.rint(residual / unit) * unit, width)
+        parts += [errors, histogram.ravel()]
+    return np.concatenate(parts)
+
+
+def _predictions(block: Block, request: Request) -> np.ndarray:
+    start = block.stored.get(request.learner_no, request.base_score)
+    return predict(start, request.recent_trees, block.bins)
 
 
 def _tally(
-    histogram: np.ndarray,
-    offsets: np.ndarray,
-    bins: Sequence[np.ndarray],
-    weights: Sequence[np.ndarray],
+    histogram: np.ndarray, block: Block, request: Request, residual: np.ndarray, width: int
 ) -> None:
-    for feature, feature_bins in enumerate(bins):
-        places = offsets + feature_bins
-        for target, weight in zip(histogram[:, feature], weights, strict=True):
-            target += np.bincount(places, weight, target.size)[: target.size].reshape(target.shape)
+    _, feature_count, length = histogram.shape
+    # Rows in a node that is not open fall beyond the end of the histogram.
+    node_starts = np.full(len(request.tree.left), length)
+    node_starts[request.open_nodes] = range(0, length, width)
+    starts = node_starts.take(leaves(request.tree, block.bins))
+    for feature in range(feature_count):
+        places = starts + block.bins[:, feature_count + feature]
+        histogram[0, feature] = np.bincount(places, block.size, length)[:length]
+        histogram[1, feature] = np.bincount(places, residual, length)[:length]

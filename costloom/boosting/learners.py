@@ -9,7 +9,7 @@ import numpy as np
 
 from costloom.boosting.cells import Cells, Question, Sums
 from costloom.boosting.kernels import FlatTree
-from costloom.boosting.model import Node, TreeModel, breadth_first, flatten
+from costloom.boosting.model import Node, TreeModel, breadth_first
 
 LEARNING_RATE = 0.3
 PATIENCE = 5
@@ -112,8 +112,7 @@ class TreeSequence:
     def ask(self) -> Question:
         # The pass that splits a root also measures the trees before it.
         validate = self._plan.validate if self._depth == 0 else ()
-        tree = flatten(self._nodes, self._cells.features)
-        return Question(tree, self._open, self._plan.train, validate)
+        return Question(self._cells.flatten(self._nodes), self._open, self._plan.train, validate)
 
     def learn(self, sums: Sums) -> None:
         if self._depth == 0:
@@ -132,7 +131,7 @@ class TreeSequence:
         self._depth += 1
         if len(chosen) in (0, room) or self._depth == self._plan.max_depth:
             self.trees.append(self._nodes)
-            self.flat_trees.append(flatten(self._nodes, self._cells.features))
+            self.flat_trees.append(self._cells.flatten(self._nodes))
             self._start_tree()
 
     def _start_tree(self) -> None:
@@ -169,7 +168,7 @@ class LeafRefit:
     """A model's trees with their shapes kept and their leaves fitted anew, one tree per pass."""
 
     def __init__(self, cells: Cells, model: TreeModel, train: Sequence[Hashable]):
-        self._features, self._train = cells.features, train
+        self._cells, self._train = cells, train
         self.remaining = model.trees()
         self.base_score = model.base_score
         self.flat_trees: list[FlatTree] = []
@@ -179,7 +178,7 @@ class LeafRefit:
     def ask(self) -> Question:
         tree = self.remaining[0]
         places = [place for place, node in enumerate(breadth_first(tree)) if node.feature is None]
-        return Question(flatten(tree, self._features), places, self._train)
+        return Question(self._cells.flatten(tree), places, self._train)
 
     def learn(self, sums: Sums) -> None:
         tree = self.remaining.pop(0)
@@ -191,4 +190,4 @@ class LeafRefit:
                 self.leaf_sizes[node.tree_no, node.node_no] = int(leaf_sums[0])
                 tree[place] = node._replace(leaf_value=_leaf_value(leaf_sums, LEARNING_RATE))
         self.nodes += tree
-        self.flat_trees.append(flatten(tree, self._features))
+        self.flat_trees.append(self._cells.flatten(tree))

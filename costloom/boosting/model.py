@@ -75,8 +75,13 @@ def breadth_first(tree: Iterable[Node]) -> list[Node]:
     return ordered
 
 
-def flatten(tree: Iterable[Node], features: Sequence[str]) -> FlatTree:
-    """The tree in ``breadth_first`` order, for an input matrix of these features."""
+def flatten(
+    tree: Iterable[Node], features: Sequence[str], edges: Sequence[np.ndarray] = ()
+) -> FlatTree:
+    """The tree in ``breadth_first`` order, for an input matrix of these features.
+
+    Given each feature's ``edges``, the matrix holds bin numbers instead of values.
+    """
     ordered = breadth_first(tree)
     names = [feature.lower() for feature in features]
     size = len(ordered)
@@ -87,8 +92,10 @@ def flatten(tree: Iterable[Node], features: Sequence[str]) -> FlatTree:
         if node.feature is None:
             value[place] = node.leaf_value
             continue
-        column[place] = names.index(node.feature.lower()) + (0 if node.missing_left else len(names))
-        threshold[place], left[place] = node.threshold, child
+        feature = names.index(node.feature.lower())
+        column[place] = feature if node.missing_left else len(names) + feature
+        threshold[place] = edges[feature].searchsorted(node.threshold) if edges else node.threshold
+        left[place] = child
         depth[child] = depth[child + 1] = depth[place] + 1
         child += 2
     return FlatTree(column, threshold, left, value, depth[-1])

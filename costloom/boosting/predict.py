@@ -78,16 +78,17 @@ def _batched(rows: DataFrame, models: Sequence[TreeModel]) -> Column:
     inputs = _inputs(rows, set().union(*[model.split_features() for model in models]))
     if not inputs:
         return F.array(*[_inlined(rows, model) for model in models])
-    predictors = [
-        kernels.Predictor(model.base_score, [flatten(tree, list(inputs)) for tree in model.trees()])
+    flat_models = [
+        (model.base_score, [flatten(tree, list(inputs)) for tree in model.trees()])
         for model in models
     ]
 
     @F.arrow_udf(ArrayType(DOUBLE))
     def predict(values: pa.Array) -> pa.Array:
-        matrix = kernels.input_matrix(values.flatten())
-        by_row = np.column_stack([kernels.predict(each, matrix, None) for each in predictors])
-        offsets = np.arange(0, by_row.size + 1, len(predictors), dtype=np.int32)
+        columns = [column.to_numpy(zero_copy_only=False) for column in values.flatten()]
+        matrix = kernels.input_matrix(np.column_stack(columns))
+        by_row = np.column_stack([kernels.predict(*model, matrix) for model in flat_models])
+        offsets = np.arange(0, by_row.size + 1, len(flat_models), dtype=np.int32)
         return pa.ListArray.from_arrays(offsets, by_row.ravel())
 
     return predict(F.expr(f"struct({', '.join(inputs.values())})"))

@@ -2,12 +2,14 @@
 
 from collections.abc import Hashable, Iterator, Mapping, Sequence
 from dataclasses import replace
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from costloom.boosting.cells import Cells
+from costloom.boosting.edges import learned_edges, model_edges
 from costloom.boosting.learners import Errors, LeafRefit, Plan, TreeSequence
 from costloom.boosting.model import TreeModel
 from costloom.boosting.predict import with_prediction
@@ -28,7 +30,8 @@ class Trainer:
     """Fits plans on examples with finite labels, which the ``group`` column divides.
 
     Plans may train on the ``fitted`` groups and validate on the ``held_out`` ones. Rows of any
-    other group are never read, so they cannot influence a model.
+    other group are never read, so they cannot influence a model. A split is chosen among
+    ``max_bins`` thresholds per feature or, given None, among all possible ones.
     """
 
     def __init__(
@@ -42,7 +45,8 @@ class Trainer:
         max_bins: int | None = 256,
     ):
         self._inputs = tuple(examples.select(*features).dtypes)
-        self._cells = Cells(examples, features, label, group, fitted, held_out, max_bins)
+        find_edges = partial(learned_edges, feature_count=len(features), max_bins=max_bins)
+        self._cells = Cells(examples, features, label, group, fitted, held_out, find_edges)
         self._sequences: dict[Plan, TreeSequence] = {}
 
     def fit(self, plan: Plan) -> Fit:
@@ -112,9 +116,8 @@ def refit_leaves(
     """The model with its leaves fitted to all examples, and their number by tree and leaf."""
     absent = sorted(model.split_features() - {feature.lower() for feature in features})
     constants = {SPLIT: F.lit("train"), **dict.fromkeys(absent, F.lit(None).cast("double"))}
-    cells = Cells(
-        examples.withColumns(constants), [*features, *absent], LABEL, SPLIT, ["train"], [], 1
-    )
+    rows, inputs = examples.withColumns(constants), [*features, *absent]
+    cells = Cells(rows, inputs, LABEL, SPLIT, ["train"], [], lambda _: model_edges(model, inputs))
     refit = LeafRefit(cells, model, ["train"])
     with cells.cached():
         while refit.remaining:

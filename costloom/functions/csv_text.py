@@ -5,6 +5,8 @@ matches the columns of several files by position. Deliveries are held to a stric
 lines are read as text and cut with these expressions. Each takes and returns SQL text.
 """
 
+from collections.abc import Set
+
 from costloom.functions.values import sql_text
 
 # One field: wrapped in quotes with inner quotes doubled, or anything not starting with a quote.
@@ -13,45 +15,68 @@ _FIELD = r'"(?:[^"]++|"")*+"|(?!")[^,]*+'
 _WELL_FORMED = sql_text(rf"^(?:{_FIELD})(?:,(?:{_FIELD}))*+\z")
 _NEXT_FIELD = sql_text(rf"\G,({_FIELD})")
 
-# How a value of each type is written, in the order in which inference prefers the types.
+# How a value of each type is written.
 _DAY = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
 _FORMATS = {
-    "int": r"[+-]?[0-9]+",
-    "bigint": r"[+-]?[0-9]+",
-    "double": r"[+-]?[0-9]+(\.[0-9]+)?",
+    "bigint": r"[+-]?[0-9]++",
+    "double": r"[+-]?[0-9]++(\.[0-9]++)?",
     "date": _DAY,
-    "timestamp": _DAY + r"T[0-9]{2}:[0-9]{2}:[0-9]{2}Z",
+    "timestamp": _DAY + r"T([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]Z",
     "boolean": r"(true|false)",
 }
-INFERRED_TYPES = tuple(_FORMATS)
+# Each of these types holds the values of those before it.
+_NUMBER_TYPES = ("int", "bigint", "double")
 
 
-def raw_fields(line: str) -> str:
-    """The line's fields, still quoted; null if a quoted field is not properly closed."""
-    return f"""CASE
-        WHEN NOT contains({line}, '"') THEN split({line}, ',', -1)
-        WHEN {line} RLIKE {_WELL_FORMED} THEN regexp_extract_all(',' || {line}, {_NEXT_FIELD}, 1)
+def fields(line: str) -> str:
+    """The line's fields without their quoting; null if a quoted field is not properly closed."""
+    unquoted = """CASE WHEN startswith(field, '"')
+        THEN replace(substring(field, 2, length(field) - 2), '""', '"') ELSE field
     END"""
-
-
-def unquoted(field: str) -> str:
-    """The value of a raw field. An empty field, quoted or not, is null; nothing is trimmed."""
     return f"""CASE
-        WHEN {field} IN ('', '""') THEN NULL
-        WHEN startswith({field}, '"')
-            THEN replace(substring({field}, 2, length({field}) - 2), '""', '"')
-        ELSE {field}
+        WHEN NOT contains({line}, '"') THEN split({line}, ',', -1)
+        WHEN {line} RLIKE {_WELL_FORMED}
+            THEN transform(regexp_extract_all(',' || {line}, {_NEXT_FIELD}, 1), field -> {unquoted})
     END"""
 
 
 def header_names(line: str) -> str:
     """The lower-cased names of a header line, by position; none if the line is malformed."""
-    return f"coalesce(transform({raw_fields(line)}, field -> lower({unquoted('field')})), array())"
+    return f"coalesce(transform({fields(line)}, name -> if(name = '', NULL, lower(name))), array())"
 
 
 def typed(value: str, type_name: str) -> str:
     """The value as that type; null if it is written otherwise, out of range or no real date."""
     if type_name == "string":
         return value
+    return f"CASE WHEN {_written_as(value, type_name)} THEN try_cast({value} AS {type_name}) END"
+
+
+def narrowest_type(value: str) -> str:
+    """The name of the first type that a non-null value fits, ``string`` if it fits no other."""
+    whole, real_day = f"try_cast({value} AS bigint)", f"try_cast({value} AS date) IS NOT NULL"
+    # This runs for every value of a table. The lengths spare most of them the later patterns.
+    size = f"octet_length({value})"
+    return f"""CASE
+        WHEN {_written_as(value, "double")} THEN CASE
+            WHEN contains({value}, '.') OR {whole} IS NULL THEN 'double'
+            WHEN {whole} BETWEEN {-(2**31)} AND {2**31 - 1} THEN 'int'
+            ELSE 'bigint'
+        END
+        WHEN {size} = 10 AND {_written_as(value, "date")} AND {real_day} THEN 'date'
+        WHEN {size} = 20 AND {_written_as(value, "timestamp")} AND {real_day} THEN 'timestamp'
+        WHEN {size} <= 5 AND {_written_as(value, "boolean")} THEN 'boolean'
+        ELSE 'string'
+    END"""
+
+
+def common_type(narrowest: Set[str]) -> str:
+    """The type of a column whose values have these narrowest types."""
+    if narrowest and narrowest <= set(_NUMBER_TYPES):
+        return max(narrowest, key=_NUMBER_TYPES.index)
+    return next(iter(narrowest)) if len(narrowest) == 1 else "string"
+
+
+def _written_as(value: str, type_name: str) -> str:
     pattern = sql_text(rf"^{_FORMATS[type_name]}\z")
-    return f"CASE WHEN {value} RLIKE {pattern} THEN try_cast({value} AS {type_name}) END"
+    return f"{value} RLIKE {pattern}"

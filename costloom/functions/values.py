@@ -17,6 +17,17 @@ def finite_or_null(value: Column | str) -> Column:
     return F.when(is_finite(value), value)
 
 
+def steady_sum(value: str) -> Column:
+    """An aggregate: a sum of doubles that comes out the same in any order of the rows.
+
+    Whole parts and fractions, the latter to 32 bits, are summed apart as whole numbers, which
+    doubles add without rounding up to 2^53.
+    """
+    whole = F.rint(value)
+    fraction = F.rint((F.col(value) - whole) * 2**32)
+    return F.sum(whole) + F.sum(fraction) / 2**32
+
+
 def whole_number(text: Column | str) -> Column:
     """A logged parameter such as ``37`` or ``37.0`` as an int; any other text gives null."""
     return F.regexp_extract(text, r"^([0-9]{1,9})(\.0)?\z", 1).try_cast("int")

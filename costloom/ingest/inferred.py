@@ -1,16 +1,22 @@
 """Load CSV files into a table whose columns and types come from the files themselves."""
 
-from collections.abc import Collection
+from collections.abc import Collection, Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from costloom.errors import NoFilesError
-from costloom.functions.csv_text import INFERRED_TYPES, typed
+from costloom.functions.csv_text import common_type, narrowest_type
 from costloom.functions.values import sql_name, sql_text
+from costloom.schema import BIGINT, STRING, record
+from costloom.session import local_frame, union_all
 from costloom.sources.csv_files import CsvFiles, read_text, table_paths
 from costloom.sources.warehouse import Warehouse
 
+_TALLY = record(
+    table_name=STRING, column_name=STRING, column_type=STRING, value=STRING, count=BIGINT
+)
+
 
 def ingest_table(
     warehouse: Warehouse,
@@ -33,47 +39,55 @@ def ingest_table(
         raise NoFilesError(f"no file for table {table_name} in {source_folder} has a header")
 
     records = files.values(names).where("shape = 'record'")
-    values = {name: f"value_{i}" for i, name in enumerate(names)}
-    types = _infer_types(records, [values[name] for name in names if name not in text_columns])
+    types = _infer_types(records, len(names))
     columns = [
-        f"cast({value} AS {types.get(value, 'string')}) AS {sql_name(name)}"
-        for name, value in values.items()
+        f"cast(value_{i} AS {'string' if name in text_columns else types[i]}) AS {sql_name(name)}"
+        for i, name in enumerate(names)
     ]
     warehouse.replace(table_name, records.selectExpr(*columns))
 
 
-def _infer_types(records: DataFrame, columns: list[str]) -> dict[str, str]:
-    """The first type that all values of a column fit, for the columns that have one."""
-    if not columns:
-        return {}
+def _infer_types(records: DataFrame, width: int) -> list[str]:
+    """For each column, the first type that all of its values fit."""
+    values = ", ".join(f"value_{i}" for i in range(width))
+    found = (
+        records.selectExpr(f"posexplode(array({values})) AS (column_no, value)")
+        .where("value IS NOT NULL")
+        .selectExpr("column_no", narrowest_type("value"))
+        .distinct()
+        .collect()
+    )
+    return [common_type({kind for no, kind in found if no == i}) for i in range(width)]
+
 
-    def fitting_types(column: str) -> str:
-        return " | ".join(
-            f"if({typed(column, kind)} IS NULL, 0, {1 << bit})"
-            for bit, kind in enumerate(INFERRED_TYPES)
+def describe_columns(spark: SparkSession, tables: Mapping[str, DataFrame]) -> DataFrame:
+    """One row per table and column: its type and its exact numbers of nulls and distinct values."""
+    columns = [(name, *column) for name, rows in tables.items() for column in rows.dtypes]
+    # Each column also enters with a count of zero, so that an empty table is described too.
+    tallies = [local_frame(spark, [(*column, None, 0) for column in columns], _TALLY)]
+    if tables:
+        cells = union_all(_cells(name, rows) for name, rows in tables.items())
+        tallies.append(cells.groupBy(*cells.columns).count())
+    return (
+        union_all(tallies)
+        .groupBy("table_name", "column_name", "column_type")
+        .agg(
+            F.sum("count").alias("row_count"),
+            F.expr("sum(count) FILTER (WHERE value IS NULL) AS null_count"),
+            F.count("value").alias("distinct_count"),
         )
+    )
 
-    [masks] = records.selectExpr(
-        *[f"bit_and(if({column} IS NULL, NULL, {fitting_types(column)}))" for column in columns]
-    ).collect()
-    return {
-        column: next(kind for bit, kind in enumerate(INFERRED_TYPES) if mask >> bit & 1)
-        for column, mask in zip(columns, masks, strict=True)
-        if mask
-    }
-
-
-def describe_columns(rows: DataFrame) -> DataFrame:
-    """One row per column, with its type and its exact numbers of nulls and distinct values."""
-    descriptions = [
-        f"""struct(
-            {sql_text(name)} AS column_name,
-            {sql_text(kind)} AS column_type,
-            count(*) AS row_count,
-            count(*) - count({sql_name(name)}) AS null_count,
-            count(DISTINCT {sql_name(name)}) AS distinct_count
-        )"""
-        for name, kind in rows.dtypes
-    ]
-    described = rows.agg(F.expr(f"array({', '.join(descriptions)})").alias("descriptions"))
-    return described.select(F.inline("descriptions"))
+
+def _cells(table_name: str, rows: DataFrame) -> DataFrame:
+    """One row per row and column, with the ``value`` as text that is equal for equal values."""
+
+    def cell(name: str, kind: str) -> str:
+        exact = {"timestamp": "unix_micros({})", "double": "{} + 0"}.get(kind, "{}")
+        return f"{sql_text(name)}, '{kind}', string({exact.format(sql_name(name))})"
+
+    cells = ", ".join(cell(*column) for column in rows.dtypes)
+    return rows.selectExpr(
+        f"{sql_text(table_name)} AS table_name",
+        f"stack({len(rows.columns)}, {cells}) AS (column_name, column_type, value)",
+    )

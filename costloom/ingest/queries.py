@@ -8,21 +8,12 @@ from pyspark.sql import functions as F
 
 from costloom.features.prepare import current_patients
 from costloom.ingest import declared, incremental, inferred
-from costloom.schema import BIGINT, STRING, record
-from costloom.session import concurrently, local_frame, scratch_folder, union_all
+from costloom.session import concurrently, scratch_folder
 from costloom.sources.csv_files import table_paths, unpack_archive
 from costloom.sources.tables import Loads, ParquetFolder
 from costloom.sources.warehouse import Warehouse
 
 _BACKFILL_BEFORE = date(2023, 1, 1)
-_DESCRIPTION = record(
-    table_name=STRING,
-    column_name=STRING,
-    column_type=STRING,
-    row_count=BIGINT,
-    null_count=BIGINT,
-    distinct_count=BIGINT,
-)
 
 
 def _archive(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -34,13 +25,8 @@ def ingest_csv_tables(spark: SparkSession, sf_dir: str) -> DataFrame:
     warehouse, folder = Warehouse.scratch(spark), scratch_folder(spark)
     unpack_archive(_archive(spark, sf_dir), folder)
     delivered = [name for name in declared.SOURCES if table_paths(spark, folder, name)]
-
-    def load(name: str) -> DataFrame:
-        inferred.ingest_table(warehouse, folder, name)
-        return inferred.describe_columns(warehouse.read(name)).withColumn("table_name", F.lit(name))
-
-    described = concurrently(spark, [partial(load, name) for name in delivered])
-    return union_all([local_frame(spark, [], _DESCRIPTION), *described])
+    concurrently(spark, [partial(inferred.ingest_table, warehouse, folder, n) for n in delivered])
+    return inferred.describe_columns(spark, {name: warehouse.read(name) for name in delivered})
 
 
 def ingest_claims_csv(spark: SparkSession, sf_dir: str) -> DataFrame:

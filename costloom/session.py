@@ -3,8 +3,10 @@
 import logging
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections import deque
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from functools import reduce
 
 import pyarrow as pa
@@ -20,6 +22,8 @@ _SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Over TCP, every short Python task waits some 40 ms for a delayed acknowledgement.
+    "spark.python.unix.domain.socket.enabled": "true",
 }
 _CONCURRENT_JOBS = 8
 
@@ -81,3 +85,31 @@ def concurrently[R](spark: SparkSession, actions: Iterable[Callable[[], R]]) ->
     with ThreadPoolExecutor(_CONCURRENT_JOBS) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
     return [future.result() for future in futures]
+
+
+@contextmanager
+def in_background[T](
+    spark: SparkSession, action: Callable[[list[T]], None]
+) -> Iterator[Callable[[Iterable[T]], None]]:
+    """Yield a function that hands items to a Spark action without waiting for it.
+
+    The action runs once at a time, on all items that have gathered meanwhile. Its first failure
+    is raised by a later handover, or on leaving the block, which waits for all items.
+    """
+    waiting, calls = deque(), []
+
+    def take_all() -> None:
+        items = [waiting.popleft() for _ in range(len(waiting))]
+        if items:
+            action(items)
+
+    def hand_over(items: Iterable[T]) -> None:
+        while calls and calls[0].done():
+            calls.pop(0).result()
+        waiting.extend(items)
+        calls.append(pool.submit(inheritable_thread_target(spark)(take_all)))
+
+    with ThreadPoolExecutor(1) as pool:
+        yield hand_over
+    for call in calls:
+        call.result()

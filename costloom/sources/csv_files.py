@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
-from costloom.functions.csv_text import header_names, raw_fields, unquoted
+from costloom.functions.csv_text import fields, header_names
 from costloom.functions.values import sql_text
 from costloom.operators.skew import fits_broadcast, lookup_join
 from costloom.session import materialize, stage
@@ -74,7 +74,6 @@ class CsvFiles:
         ``shape`` is ``blank``, ``malformed`` or ``record``. A name that a header lacks gives
         null, and of a name that it has twice the first counts.
         """
-        numbers = range(len(names))
         places = [
             f"int(array_position(names, {sql_text(name)})) - 1 AS place_{i}"
             for i, name in enumerate(names)
@@ -91,27 +90,28 @@ class CsvFiles:
             WHEN array_size(fields) = width THEN 'record'
             ELSE 'malformed'
         END"""
-        kept = (*self.piece, "line_no", "line_text")
+        values = [f"nullif(get(fields, place_{i}), '') AS value_{i}" for i in range(len(names))]
+        # No filter is pushed below a generator, where it would cut each line a second time.
+        cut_once = f"explode(array({fields('line_text')})) AS fields"
         return (
             lines.where("position + shift > header_line")
-            .selectExpr("*", "position + shift AS line_no", f"{raw_fields('line_text')} AS fields")
-            .selectExpr(
-                *kept,
-                f"{shape} AS shape",
-                *[f"get(fields, place_{i}) AS field_{i}" for i in numbers],
-            )
-            .selectExpr(*kept, "shape", *[f"{unquoted(f'field_{i}')} value_{i}" for i in numbers])
+            .selectExpr("*", "position + shift AS line_no", cut_once)
+            .selectExpr(*self.piece, "line_no", "line_text", f"{shape} AS shape", *values)
         )
 
 
 def archived_headers(csv_lines: DataFrame) -> DataFrame:
-    """One row per archived file: ``names``, ``header_line``, and the ``line_count`` after it."""
+    """One row per archived file: ``names``, ``header_line``, and the ``line_count`` after it.
+
+    Headers are located by their line numbers first, so the scan for their text skips the rest.
+    """
     files = csv_lines.groupBy(*ARCHIVED_FILE).agg(
-        F.min_by("line_text", "line_no").alias("header"),
-        F.min("line_no").alias("header_line"),
-        (F.count("*") - 1).alias("line_count"),
+        F.min("line_no").alias("line_no"), (F.count("*") - 1).alias("line_count")
+    )
+    early_lines = csv_lines.where(F.col("line_no") <= files.agg(F.max("line_no")).scalar())
+    return files.join(early_lines, [*ARCHIVED_FILE, "line_no"]).selectExpr(
+        *ARCHIVED_FILE, f"{header_names('line_text')} AS names", "line_no AS header_line", "line_count"
     )
-    return files.withColumn("names", F.expr(header_names("header"))).drop("header")
 
 
 def read_text(reader: DataFrameReader | DataStreamReader, path: str | list[str]) -> DataFrame:

@@ -9,7 +9,7 @@ from costloom.schema import BIGINT, DOUBLE, FEATURES, STRING, record
 from costloom.session import local_frame, log
 from costloom.sources.tables import ParquetFolder
 from costloom.sources.warehouse import Warehouse
-from costloom.tracking import model_reports, recording, registry, run_reports
+from costloom.tracking import model_reports, recording, registry, run_reports, runs
 
 _REGISTRATION = record(
     direction=STRING,
@@ -26,7 +26,7 @@ def ensure_experiments(spark: SparkSession, sf_dir: str) -> DataFrame:
     warehouse, tables = Warehouse.scratch(spark), ParquetFolder(spark, sf_dir)
     earlier = tables.read("experiments")
     warehouse.replace("experiments", earlier)
-    name = F.concat(F.lit(recording.SHARED_PREFIX), "model_name").alias("experiment_name")
+    name = F.concat(F.lit(runs.SHARED_PREFIX), "model_name").alias("experiment_name")
     wanted = tables.read(registry.REGISTRY_TABLE).select(name)
     recording.add_experiments(warehouse, wanted)
     recording.add_experiments(warehouse, wanted)

@@ -12,13 +12,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from costloom.boosting.model import TreeModel
-from costloom.errors import JobError, NoModelError
+from costloom.errors import NoModelError
 from costloom.schema import STRING, TABLE_SCHEMAS, record
 from costloom.session import concurrently, local_frame
 from costloom.sources.tables import Tables
 from costloom.sources.warehouse import Warehouse
-
-SHARED_PREFIX = "/Shared/"
+from costloom.tracking.runs import SHARED_PREFIX, find_experiment
 
 
 class RunRecord(NamedTuple):
@@ -43,33 +42,31 @@ def stable_number(*parts: object) -> int:
 
 
 def add_experiments(warehouse: Warehouse, names: DataFrame) -> None:
-    """Create each ``experiment_name`` that no experiment has, whether active or deleted."""
+    """Create each ``experiment_name`` that no experiment has, whether active or deleted.
+
+    An id is a 63-bit hash of the name, so it takes no counter and is the same in every warehouse.
+    """
     warehouse.create("experiments", TABLE_SCHEMAS["experiments"])
     stored = warehouse.read("experiments")
     absent = names.select("experiment_name").distinct().join(stored, "experiment_name", "left_anti")
-    if absent.isEmpty():
-        return
     added = absent.selectExpr(
         "shiftrightunsigned(xxhash64(experiment_name), 1) AS experiment_id",
         "experiment_name",
         "'active' AS lifecycle",
         "current_timestamp() AS created_at",
     )
-    warehouse.replace("experiments", stored.unionByName(added), _require_distinct_ids)
-
-
-def _require_distinct_ids(experiments: DataFrame) -> None:
-    if not experiments.groupBy("experiment_id").count().where("count > 1").isEmpty():
-        raise JobError("two experiments would have the same id")
+    warehouse.append("experiments", added)
 
 
 def shared_experiment(warehouse: Warehouse, name: str) -> int:
     """The id of experiment ``/Shared/<name>``, which is created if it is absent."""
     path = SHARED_PREFIX + name
+    known_id = find_experiment(warehouse, path)
+    if known_id is not None:
+        return known_id
     wanted = local_frame(warehouse.spark, [(path,)], record(experiment_name=STRING))
     add_experiments(warehouse, wanted)
-    [experiment] = warehouse.read("experiments").where(F.col("experiment_name") == path).collect()
-    return experiment.experiment_id
+    return find_experiment(warehouse, path)
 
 
 def input_example(examples: DataFrame, features: Sequence[str], size: int = 5) -> list[str]:

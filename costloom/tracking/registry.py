@@ -26,7 +26,7 @@ from costloom.session import local_frame, materialize, union_all
 from costloom.sources.tables import Tables
 from costloom.sources.warehouse import Warehouse
 from costloom.tracking import runs
-from costloom.tracking.recording import SHARED_PREFIX
+from costloom.tracking.runs import SHARED_PREFIX
 
 REGISTRY_TABLE = "model_versions"
 _DIRECTIONS = {"asc": F.asc, "desc": F.desc}
@@ -168,12 +168,12 @@ def register_best(
         raise ValueError(f"direction is 'asc' or 'desc', not {direction!r}")
     run_store = run_store or warehouse
     path = SHARED_PREFIX + experiment_name
-    experiment = run_store.read("experiments").where(F.col("experiment_name") == path).first()
-    if experiment is None:
+    experiment_id = runs.find_experiment(run_store, path)
+    if experiment_id is None:
         raise NoCandidateError(f"there is no experiment {path!r}")
 
     candidates = runs.active(run_store.read("runs"))
-    candidates = candidates.where(F.col("experiment_id") == experiment.experiment_id)
+    candidates = candidates.where(F.col("experiment_id") == experiment_id)
     if search_id is not None:
         candidates = candidates.where(F.col("search_id") == search_id)
     values = runs.current_metrics(run_store.read("run_metrics"), {"value": metric}).dropna()

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from costloom.functions.values import finite_or_null
 from costloom.sources.tables import Tables
 
+SHARED_PREFIX = "/Shared/"
 CURVE_METRIC = "validation_rmse"
 TRAIN_RMSE = "train_root_mean_squared_error"
 VAL_RMSE = "val_root_mean_squared_error"
@@ -18,6 +19,14 @@ SEARCH_PARAMS = ("n_estimators", "max_leaves", "max_depth")
 METRIC_AGE = ("step", "logged_at", "metric_value")
 
 
+def find_experiment(run_store: Tables, path: str) -> int | None:
+    """The id of the experiment with exactly this name, if there is one."""
+    if not run_store.exists("experiments"):
+        return None
+    found = run_store.read("experiments").where(F.col("experiment_name") == path).collect()
+    return found[0].experiment_id if found else None
+
+
 def active(rows: DataFrame) -> DataFrame:
     """The runs or experiments that have not been deleted."""
     return rows.where("lifecycle = 'active'")

@@ -68,9 +68,9 @@ def retrain_from_feature_table(spark: SparkSession, sf_dir: str) -> DataFrame:
 def resume_stopped_search(spark: SparkSession, sf_dir: str) -> DataFrame:
     """A six-trial search that stops after three and is resumed from its stored runs alone."""
     warehouse, rows = _prepared(spark, sf_dir)
-    stopped = search.Search(warehouse, rows, trials_per_write=1)
+    stopped = search.Search(warehouse, rows)
     stopped.run_random(6, at_most=3)
-    resumed = search.Search(warehouse, rows, search_id=stopped.search_id, trials_per_write=1)
+    resumed = search.Search(warehouse, rows, search_id=stopped.search_id)
     resumed.run_random(6)
     return resumed.results().select(
         "trial_no", "attempt", *runs.SEARCH_PARAMS, "example_count", "val_rmse"

@@ -4,7 +4,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from costloom.boosting import cells
+from costloom.boosting import cells, kernels
 from costloom.boosting.learners import Plan
 from costloom.boosting.model import Node, TreeModel, flatten
 from costloom.boosting.predict import with_each_prediction, with_prediction
@@ -79,13 +79,14 @@ def test_early_stopping_keeps_the_best_model_and_its_curve_is_true(examples):
     assert error(examples, fit.model, "test") < 70
 
 
-def test_model_does_not_depend_on_partitions_or_checkpoints(spark, examples, monkeypatch):
-    plain = Trainer(examples, INPUTS).fit(Plan(3, 3)).model
-    monkeypatch.setattr(cells, "_STORE_COST_FIXED", 1)
-    monkeypatch.setattr(cells, "_STORE_COST_PER_ROW", 0)
-    small_batches = {"spark.sql.execution.arrow.maxRecordsPerBatch": "50"}
-    with settings(spark, AS_IF_HUGE | small_batches):
-        assert Trainer(examples.repartition(5), INPUTS).fit(Plan(3, 3)).model == plain
+@pytest.mark.parametrize("inputs", [INPUTS, ["a"]], ids=["small cells", "large cells"])
+def test_model_does_not_depend_on_partitions_or_checkpoints(spark, examples, monkeypatch, inputs):
+    plain = Trainer(examples, inputs).fit(Plan(3, 3)).model
+    monkeypatch.setattr(cells, "_TREES_PER_CHECKPOINT", 1)
+    monkeypatch.setattr(cells, "_FAN_IN", 2)
+    monkeypatch.setattr(kernels, "_CELLS_PER_BLOCK", 50)
+    with settings(spark, AS_IF_HUGE):
+        assert Trainer(examples.repartition(5), inputs).fit(Plan(3, 3)).model == plain
 
 
 def test_held_out_rows_have_no_influence(examples):

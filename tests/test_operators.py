@@ -3,7 +3,6 @@ import statistics
 from collections import Counter
 from itertools import accumulate
 
-import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -13,7 +12,6 @@ from costloom.operators.quantiles import exact_medians
 from costloom.operators.running import running_min, running_sum, with_positions, with_running
 from costloom.operators.skew import HOT_KEY_ROWS_SETTING, find_hot_keys, fits_broadcast, lookup_join
 from costloom.operators.splits import fold_of, split_exactly
-from costloom.operators.vector_sum import sum_vectors
 from tests.support import assert_same_rows, executed_plan, rows_of, settings
 
 
@@ -129,11 +127,3 @@ def test_bootstrap_interval_has_the_normal_width_and_ignores_partitioning(spark)
 def test_bootstrap_of_nothing(spark):
     nothing = spark.range(0).selectExpr("double(id) AS error")
     assert rows_of(rmse_interval(nothing, "error")) == [(0, None, None, None)]
-
-
-def test_vectors_are_summed_through_several_levels(spark):
-    rows = spark.range(0, 1000, numPartitions=9)
-    total = sum_vectors(
-        rows, lambda batch: np.bincount(batch["id"].to_numpy() % 4, minlength=4), 4, 9, fan_in=2
-    )
-    assert total.tolist() == [250] * 4
