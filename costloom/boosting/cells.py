@@ -86,7 +86,8 @@ class Cells:
             examples.sparkSession, [partial(_totals, cells), partial(find_edges, fitted_cells)]
         )
         self._width = max(map(len, self.edges)) + 1
-        rows = cells.selectExpr("* EXCEPT (inputs)", *[f"inputs[{i}]" for i in range(len(features))])
+        inputs = [F.col("inputs")[number] for number in range(len(features))]
+        rows = cells.select("group", "size", "total", "spread", *inputs)
         pack = partial(kernels.pack, edges=self.edges, width=self._width)
         self._blocks = rows.rdd.mapPartitions(pack)
         self._sum_depth = math.ceil(math.log(max(self._blocks.getNumPartitions(), 2), _FAN_IN))
@@ -128,8 +129,8 @@ class Cells:
 
         shapes = [(2, len(self.features), len(each.open_nodes), self._width) for each in requests]
         *starts, length = np.cumsum([2 + math.prod(shape) for shape in shapes])
-        tally = partial(kernels.residual_sums, requests=requests, width=self._width, unit=self._unit)
-        total = self._blocks.map(tally).treeAggregate(0.0, np.add, np.add, self._sum_depth)
+        sums = partial(kernels.residual_sums, requests=requests, width=self._width, unit=self._unit)
+        total = self._blocks.map(sums).treeAggregate(0.0, np.add, np.add, self._sum_depth)
         answers = np.split(np.broadcast_to(total, length), starts)
         for learner, shape, answer in zip(learners, shapes, answers, strict=True):
             learner.learn(Sums(answer[0], answer[1], answer[2:].reshape(shape)))

@@ -62,7 +62,8 @@ class TreeModel:
         nodes = tuple(node._replace(tree_no=first_free + node.tree_no) for node in more.nodes)
         named = {name.lower() for name, _ in self.inputs}
         inputs = tuple(entry for entry in more.inputs if entry[0].lower() not in named)
-        return TreeModel(self.inputs + inputs, self.base_score + more.base_score, self.nodes + nodes)
+        base_score = self.base_score + more.base_score
+        return TreeModel(self.inputs + inputs, base_score, self.nodes + nodes)
 
 
 def breadth_first(tree: Iterable[Node]) -> list[Node]:

@@ -1,58 +1,62 @@
-"""Run a job, a flow or a query from the command line."""
+"""Run a job, a flow, a stream or a query from the command line."""
 
 import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
+from datetime import date
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from costloom.errors import JobError
+from costloom.features import history, prepare, store
 from costloom.features import queries as feature_queries
-from costloom.features.prepare import prepare
-from costloom.features.store import publish_features
+from costloom.ingest import declared, inferred
 from costloom.ingest import queries as ingest_queries
-from costloom.ingest.inferred import ingest_table
 from costloom.plans import flows
 from costloom.plans import queries as flow_queries
+from costloom.scoring import batch
 from costloom.scoring import queries as scoring_queries
-from costloom.scoring.batch import score_prepared
 from costloom.session import create_session, log
 from costloom.sources.tables import ParquetFolder
 from costloom.sources.warehouse import Warehouse
+from costloom.streaming import claims, counts, models
 from costloom.streaming import queries as streaming_queries
+from costloom.streaming.landing import Landing
 from costloom.tracking import queries as tracking_queries
-from costloom.tracking.registry import register_best
+from costloom.tracking import registry
 from costloom.training import queries as training_queries
-from costloom.training.search import retrain, retrain_with_lookup
+from costloom.training import search
 
+# A job takes a warehouse first and a stream a landing folder. Their other parameters are options.
 _JOBS = {
-    "ingest": ingest_table,
-    "prepare": prepare,
-    "publish": publish_features,
-    "retrain": retrain,
-    "retrain-with-lookup": retrain_with_lookup,
-    "register": register_best,
-    "score": score_prepared,
+    "ingest": inferred.ingest_table,
+    "ingest-declared": declared.ingest_declared,
+    "prepare": prepare.prepare,
+    "publish": store.publish_features,
+    "merge-features": store.merge_new_loads,
+    "backfill-snapshots": history.backfill_snapshots,
+    "write-splits": prepare.write_splits,
+    "retrain": search.retrain,
+    "retrain-with-lookup": search.retrain_with_lookup,
+    "register": registry.register_best,
+    "register-all": registry.register_lowest_losses,
+    "score": batch.score_prepared,
+    "backfill-predictions": batch.backfill_history,
     "features-from-csv": flows.features_from_csv,
     "model-from-csv": flows.model_from_csv,
     "model-from-feature-table": flows.model_from_feature_table,
     "renew-predictions": flows.renew_predictions,
 }
-
-# Every parameter of a job is an option with the job's default. These need more than plain text.
-_TABLE_FOLDER = {"metavar": "FOLDER", "help": "Parquet tables to use instead of the warehouse's"}
-_OPTIONS = {
-    "n_trials": {"type": int},
-    "search_id": {"type": int},
-    "direction": {"choices": ("asc", "desc")},
-    "text_columns": {"nargs": "*"},
-    "once": {"action": "store_true"},
-    "sources": _TABLE_FOLDER,
-    "registry": _TABLE_FOLDER,
-    "run_store": _TABLE_FOLDER,
+_STREAMS = {
+    "stream-csv-claims": claims.start_csv_load,
+    "stream-counts": counts.start_counting,
+    "stream-monthly-claims": claims.start_monthly_counts,
+    "stream-held-claims": claims.start_holding,
+    "stream-scores": models.start_scoring,
+    "stream-errors": models.start_error_watch,
+    "stream-leaders": models.start_leaderboard,
 }
-
 _QUERY_MODULES = (
     ingest_queries,
     feature_queries,
@@ -63,6 +67,33 @@ _QUERY_MODULES = (
     flow_queries,
 )
 
+_FOLDER = {"metavar": "FOLDER"}
+_DAY = {"metavar": "YYYY-MM-DD", "type": date.fromisoformat}
+_SWITCH = {"action": "store_true"}
+_TABLE_FOLDERS = ("sources", "registry", "run_store")
+_OPTIONS = {
+    "adaptive": {**_SWITCH, "help": "choose trials from the losses of earlier ones"},
+    "before": {**_DAY, "help": "merge the loads before this day"},
+    "counts_table": {"help": "the table that has the five counts of each patient"},
+    "days": {**_DAY, "nargs": "+", "help": "the days to write"},
+    "direction": {"choices": ("asc", "desc"), "help": "asc takes the run of least error"},
+    "experiment_name": {"help": "the experiment's name below /Shared/"},
+    "feature_table": {"help": "the name of the feature table"},
+    "metric": {"help": "the metric by which runs are sorted"},
+    "model_name": {"help": "the model's name in the registry"},
+    "n_trials": {"type": int, "help": "the number of parameter sets to try"},
+    "once": {**_SWITCH, "help": "add no version if the run is registered already"},
+    "registry": {**_FOLDER, "help": "Parquet tables that hold the registry"},
+    "rewrite": {**_SWITCH, "help": "also write the days that are stored already"},
+    "run_key": {"help": "names this run; started again with it, the flow goes on where it stopped"},
+    "run_store": {**_FOLDER, "help": "Parquet tables that hold the experiments and runs"},
+    "search_id": {"type": int, "help": "the id of a stopped search to resume"},
+    "source_folder": {**_FOLDER, "help": "where the CSV files lie"},
+    "sources": {**_FOLDER, "help": "Parquet tables that hold the six patient sources"},
+    "table_name": {"help": "the table to load"},
+    "text_columns": {"nargs": "*", "help": "columns to keep as text, in lower case"},
+}
+
 
 def main(arguments: Sequence[str] | None = None) -> int:
     """Run one command, and return 0 on success or 1 if the job refused to go on."""
@@ -74,14 +105,14 @@ def main(arguments: Sequence[str] | None = None) -> int:
         if command == "query":
             _run_query(create_session(), **options)
         else:
-            _run_job(create_session(), _JOBS[command], **options)
+            _run_job(create_session(), command, options)
     except JobError as error:
         log.error("%s", error)
         return 1
     return 0
 
 
-def queries() -> dict[str, Callable]:
+def queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
     """The functions that take a session and a folder of Parquet tables, by name."""
     return {
         name: function
@@ -95,30 +126,50 @@ def queries() -> dict[str, Callable]:
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser("costloom", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
-    for name, job in _JOBS.items():
-        text = inspect.getdoc(job)
-        command = commands.add_parser(name, help=text.splitlines()[0], description=text)
-        command.add_argument("--warehouse", required=True, metavar="FOLDER")
-        command.add_argument("--database", default="costloom")
+    for name, job in (_JOBS | _STREAMS).items():
+        command = commands.add_parser(name, **_help_texts(job))
+        command.add_argument("--warehouse", **_FOLDER, required=True, help="where the tables lie")
+        command.add_argument("--database", default="costloom", help="their name in the catalog")
+        if name in _STREAMS:
+            command.add_argument("--landing", **_FOLDER, required=True, help="where files arrive")
+            command.add_argument("--interval", help='keep running, say every "5 minutes"')
         for parameter in list(inspect.signature(job).parameters.values())[1:]:
             required = parameter.default is parameter.empty
             usual = {"required": True} if required else {"default": parameter.default}
             flag = "--" + parameter.name.replace("_", "-")
-            command.add_argument(flag, **usual, **_OPTIONS.get(parameter.name, {}))
-
-    command = commands.add_parser("query", help="Run a query over a folder of Parquet tables.")
-    command.add_argument("name", choices=sorted(queries()), metavar="NAME", help="%(choices)s")
-    command.add_argument("--tables", required=True, metavar="FOLDER")
-    command.add_argument("--output", metavar="FOLDER", help="a new folder for the whole result")
+            command.add_argument(flag, **usual, **_OPTIONS[parameter.name])
+
+    query = commands.add_parser("query", help="Run a query over a folder of Parquet tables.")
+    names = query.add_subparsers(dest="name", required=True, metavar="NAME")
+    for name, function in queries().items():
+        command = names.add_parser(name, **_help_texts(function))
+        command.add_argument("--tables", **_FOLDER, required=True, help="the Parquet tables")
+        command.add_argument("--output", **_FOLDER, help="a new folder for the whole result")
     return parser
 
 
-def _run_job(spark: SparkSession, job: Callable, warehouse: str, database: str, **options) -> None:
-    for name, value in options.items():
-        if _OPTIONS.get(name) is _TABLE_FOLDER and value is not None:
-            options[name] = ParquetFolder(spark, value)
-    outcome = job(Warehouse(spark, warehouse, database), **options)
-    if outcome is not None:
+def _help_texts(function: Callable) -> dict[str, object]:
+    text = inspect.getdoc(function).replace("``", "")
+    return {
+        "help": text.splitlines()[0].replace("%", "%%"),
+        "description": text,
+        "formatter_class": argparse.ArgumentDefaultsHelpFormatter,
+    }
+
+
+def _run_job(spark: SparkSession, command: str, options: dict) -> None:
+    warehouse = Warehouse(spark, options.pop("warehouse"), options.pop("database"))
+    for name in _TABLE_FOLDERS:
+        if options.get(name) is not None:
+            options[name] = ParquetFolder(spark, options[name])
+    if command in _STREAMS:
+        landing = Landing(warehouse, options.pop("landing"), options.pop("interval"))
+        _STREAMS[command](landing, **options).awaitTermination()
+        return
+    outcome = _JOBS[command](warehouse, **options)
+    if isinstance(outcome, DataFrame):
+        outcome.show(truncate=40)
+    elif outcome is not None:
         print(outcome)
 
 

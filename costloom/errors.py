@@ -6,7 +6,7 @@ class JobError(Exception):
 
 
 class SchemaMismatchError(JobError):
-    """Rows offered to a keyed table have other columns or types than the table."""
+    """A table has other columns, types, keys or partitions than a job needs."""
 
 
 class KeyViolationError(JobError):

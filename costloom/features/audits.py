@@ -1,6 +1,6 @@
 """Reports on the event rows behind the counts: lost, repeated, late and lopsided ones."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from costloom.features import events
@@ -36,43 +36,37 @@ def key_audit(tables: Tables) -> DataFrame:
     """
     rows = events.event_rows(tables).unionByName(events.patient_rows(tables))
     keys = rows.groupBy(KEY).agg(*events.feature_counts(), events.is_known())
-    tallies = [
-        F.expr(tally)
-        for feature in FEATURES
-        for tally in (
-            f"sum({feature}) FILTER (WHERE known) AS {feature}_matched",
-            f"sum({feature}) FILTER (WHERE NOT known) AS {feature}_unmatched",
-            f"count_if(known AND {feature} = 0) AS {feature}_absent",
+    known = F.col("known")
+
+    def tally(count: Column) -> Column:
+        return F.struct(
+            F.sum(count).alias("total"),
+            F.sum(F.when(known, count)).alias("matched"),
+            F.sum(F.when(~known, count)).alias("unmatched"),
+            F.count_if(known & (count == 0)).alias("idle_patients"),
         )
-    ]
+
     spellings = keys.groupBy(F.lower(F.trim(KEY)).alias("spelling")).agg(
-        F.bool_or("known").alias("like_a_patient"), *tallies
+        F.bool_or(known).alias("like_a_patient"),
+        F.array(*[tally(F.col(feature)) for feature in FEATURES]).alias("tallies"),
     )
-
-    def total(column: str, condition: str = "true") -> str:
-        return f"coalesce(sum({column}) FILTER (WHERE {condition}), 0)"
-
-    reports = [
-        f"""struct(
-            '{table}' AS table_name,
-            {total(f"{feature}_unmatched", "spelling IS NULL")} AS null_key_rows,
-            {total(f"{feature}_matched")} AS matched_rows,
-            {total(f"{feature}_unmatched", "like_a_patient")} AS near_miss_rows,
-            {total(f"{feature}_unmatched", "spelling IS NOT NULL AND NOT like_a_patient")}
-                AS orphan_rows,
-            {total(f"{feature}_absent")} AS patients_without_rows
-        )"""
-        for table, _, feature in EVENT_SOURCES
-    ]
-    return (
-        spellings.agg(F.expr(f"array({', '.join(reports)}) AS reports"))
-        .select(F.inline("reports"))
-        .selectExpr(
-            "table_name",
-            "null_key_rows + matched_rows + near_miss_rows + orphan_rows AS row_count",
-            "* EXCEPT (table_name)",
-        )
+    null_key, near_miss = F.isnull("spelling"), F.col("like_a_patient")
+    unmatched = F.col("tally.unmatched")
+    totals = {
+        "row_count": F.sum("tally.total"),
+        "null_key_rows": F.sum(F.when(null_key, unmatched)),
+        "matched_rows": F.sum("tally.matched"),
+        "near_miss_rows": F.sum(F.when(near_miss, unmatched)),
+        "orphan_rows": F.sum(F.when(~null_key & ~near_miss, unmatched)),
+        "patients_without_rows": F.sum("tally.idle_patients"),
+    }
+    audited = (
+        spellings.select("*", F.posexplode("tallies").alias("source", "tally"))
+        .groupBy("source")
+        .agg(*[total.alias(name) for name, total in totals.items()])
     )
+    sources = tables.spark.range(1, numPartitions=1).select(events.each_source())
+    return sources.join(audited, "source", "left").fillna(0).select(events.table_name(), *totals)
 
 
 def resent_rows(tables: Tables) -> DataFrame:

@@ -67,12 +67,11 @@ def counts_at_encounters(tables: Tables) -> DataFrame:
     """
     loads = events.event_rows(tables, "loaded_at").where(f"{KEY} IS NOT NULL")
     encounters = read_declared(tables, "encounters", "encounter_id", "patient", "start_at").dropna()
-    timeline = loads.selectExpr(KEY, "loaded_at AS moment", "true AS is_load", "source").unionByName(
-        encounters.selectExpr(
-            f"patient AS {KEY}", "start_at AS moment", "false AS is_load", "encounter_id"
-        ),
-        allowMissingColumns=True,
+    arrivals = loads.selectExpr(KEY, "loaded_at AS moment", "true AS is_load", "source")
+    visits = encounters.selectExpr(
+        f"patient AS {KEY}", "start_at AS moment", "false AS is_load", "encounter_id"
     )
+    timeline = arrivals.unionByName(visits, allowMissingColumns=True)
     order = ["moment", "is_load", "encounter_id"]
     moments = timeline.groupBy(KEY, *order).agg(*events.feature_counts())
     counts = {feature: running_sum(feature) for feature in FEATURES}

@@ -12,6 +12,7 @@ from costloom.schema import FEATURES, KEY, LABEL, PREPARED_TABLE
 from costloom.sources.tables import Tables, read_declared
 from costloom.sources.warehouse import Warehouse
 
+SPLITS_TABLE = "training_splits"
 PATIENT_COLUMNS = (
     "birthdate",
     "deathdate",
@@ -80,3 +81,9 @@ def examples(tables: Tables, *columns: str) -> DataFrame:
 def with_split(rows: DataFrame) -> DataFrame:
     """Add the ``split_name`` of each row's patient."""
     return rows.withColumn(SPLIT, split_of(KEY))
+
+
+def write_splits(warehouse: Warehouse, sources: Tables | None = None) -> None:
+    """Replace the stored train, validation and test sets, which have one folder each."""
+    rows = with_split(examples(sources or warehouse)).select(KEY, *FEATURES, LABEL, SPLIT)
+    warehouse.replace_divided(SPLITS_TABLE, rows, SPLIT)

@@ -8,10 +8,9 @@ from pyspark.sql import functions as F
 from costloom.errors import KeyViolationError
 from costloom.features import audits, events, history, prepare, profile, store
 from costloom.functions.utc import quarter_starts, utc_date
-from costloom.operators.splits import SPLIT, split_exactly
+from costloom.operators.splits import split_exactly
 from costloom.schema import FEATURE_TABLE, FEATURES, KEY, LABEL, PREPARED_TABLE
-from costloom.session import log, scratch_folder
-from costloom.sources.folders import write_divided
+from costloom.session import log
 from costloom.sources.keyed import KeyedTable, key_problems
 from costloom.sources.tables import Loads, ParquetFolder, Tables
 from costloom.sources.warehouse import Warehouse
@@ -23,7 +22,7 @@ _END_OF_HISTORY = date(2025, 1, 1)
 
 def outdated_feature_table(warehouse: Warehouse, sources: Tables) -> KeyedTable:
     """The feature table as published at the start of 2024, which lacks the later patients."""
-    table = store.feature_table(warehouse)
+    table = store.open_feature_table(warehouse)
     table.overwrite(prepare.patient_features(Loads(sources, before=_EARLY_PUBLICATION)))
     return table
 
@@ -64,6 +63,12 @@ def training_set_lookup(spark: SparkSession, sf_dir: str) -> DataFrame:
     return store.training_set(sources, outdated_feature_table(Warehouse.scratch(spark), sources))
 
 
+def feature_table_staleness(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How far the feature table of early 2024 lags behind, which tells when to publish anew."""
+    sources = ParquetFolder(spark, sf_dir)
+    return store.staleness(outdated_feature_table(Warehouse.scratch(spark), sources), sources)
+
+
 def merge_feature_table(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The feature table of mid-2024 with all later loads merged in, and what became of each row."""
     warehouse, sources = Warehouse.scratch(spark), ParquetFolder(spark, sf_dir)
@@ -152,6 +157,6 @@ def split_exact_sizes(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def write_training_splits(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Store the examples in one folder per split, and show whether the splits look alike."""
-    examples = prepare.with_split(prepare.examples(ParquetFolder(spark, sf_dir)))
-    columns = examples.select(KEY, *FEATURES, LABEL, SPLIT)
-    return profile.describe_splits(write_divided(columns, scratch_folder(spark), SPLIT))
+    warehouse = Warehouse.scratch(spark)
+    prepare.write_splits(warehouse, ParquetFolder(spark, sf_dir))
+    return profile.describe_splits(warehouse.read(prepare.SPLITS_TABLE))

@@ -90,6 +90,15 @@ LABELS_WITH_OUTDATED_FEATURES = f"""{WITH_PREPARED}
 SELECT id AS patientid, healthcare_coverage, {COUNTS}
 FROM patients LEFT JOIN ({features_before("2024-01-01")}) f ON f.patientid = id"""
 
+FEATURE_LAG = f"""{WITH_PREPARED}, outdated AS ({features_before("2024-01-01")})
+SELECT feature, count(*) AS patient_count, count(*) - count(published) AS absent_patients,
+    count(*) FILTER (published <> today) AS stale_patients,
+    sum(today - coalesce(published, 0))::BIGINT AS unseen_rows
+FROM (UNPIVOT features ON {COUNTS} INTO NAME feature VALUE today)
+LEFT JOIN (UNPIVOT outdated ON {COUNTS} INTO NAME feature VALUE published)
+    USING (patientid, feature)
+GROUP BY 1"""
+
 MERGED_FEATURES = f"""{WITH_PREPARED}
 SELECT f.*, CASE WHEN b.patientid IS NULL THEN 'inserted' WHEN f = b THEN 'kept' ELSE 'updated' END
     AS merge_action

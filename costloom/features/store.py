@@ -6,7 +6,8 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from costloom.features.prepare import key_counts, patient_records
+from costloom.features.prepare import key_counts, patient_features, patient_records
+from costloom.functions.values import or_zero
 from costloom.operators.skew import lookup_join
 from costloom.schema import (
     BIGINT,
@@ -29,15 +30,15 @@ MERGED_BEFORE = "merged_before"
 _INCREMENTS = "merged_increments"
 
 
-def feature_table(warehouse: Warehouse, name: str = FEATURE_TABLE) -> KeyedTable:
+def open_feature_table(warehouse: Warehouse, name: str = FEATURE_TABLE) -> KeyedTable:
     """The keyed table of the five counts, created empty if it is absent."""
     return KeyedTable.create(warehouse, name, FEATURE_SCHEMA, [KEY], "patient features")
 
 
-def publish_features(warehouse: Warehouse, name: str = FEATURE_TABLE) -> None:
+def publish_features(warehouse: Warehouse, feature_table: str = FEATURE_TABLE) -> None:
     """Overwrite the feature table with the counts in the prepared table, one row per patient."""
     features = warehouse.read(PREPARED_TABLE).select(KEY, *FEATURES).where(f"{KEY} IS NOT NULL")
-    feature_table(warehouse, name).overwrite(features.distinct())
+    open_feature_table(warehouse, feature_table).overwrite(features.distinct())
 
 
 def feature_names(table: KeyedTable) -> list[str]:
@@ -61,8 +62,31 @@ def training_set(sources: Tables, table: KeyedTable, features: Sequence[str] = (
     return look_up(patient_records(sources, LABEL), table, features).drop(FOUND)
 
 
+def staleness(table: KeyedTable, sources: Tables) -> DataFrame:
+    """Per feature, how far the published table lags behind what the sources would give now.
+
+    Of today's patients, the table lacks the ``absent_patients`` and has another count for the
+    ``stale_patients``. ``unseen_rows`` are the events of both kinds that it does not reflect.
+    """
+    published = table.read().select(KEY, F.array(*FEATURES).alias("published"))
+    number, current = F.col("feature_no"), F.col("current")
+    stored = F.col("published")[number]
+    return (
+        patient_features(sources)
+        .join(published, KEY, "left")
+        .select("published", F.posexplode(F.array(*FEATURES)).alias("feature_no", "current"))
+        .groupBy(F.lit(list(FEATURES))[number].alias("feature"))
+        .agg(
+            F.count("*").alias("patient_count"),
+            F.count_if(stored.isNull()).alias("absent_patients"),
+            F.count_if(stored != current).alias("stale_patients"),
+            F.sum(current - or_zero(stored)).alias("unseen_rows"),
+        )
+    )
+
+
 def merge_new_loads(
-    warehouse: Warehouse, sources: Tables, before: date, name: str = FEATURE_TABLE
+    warehouse: Warehouse, sources: Tables, before: date, feature_table: str = FEATURE_TABLE
 ) -> DataFrame:
     """Merge the loads since the last merge and before a day, which have to be complete.
 
@@ -73,13 +97,13 @@ def merge_new_loads(
 
     Returns the changed patients with their ``merge_action``, ``inserted`` or ``updated``.
     """
-    table = feature_table(warehouse, name)
-    progress = warehouse.properties(name)
+    table = open_feature_table(warehouse, feature_table)
+    progress = warehouse.properties(feature_table)
     since = date.fromisoformat(progress[MERGED_BEFORE]) if MERGED_BEFORE in progress else None
     if since is not None and before <= since:
         return local_frame(warehouse.spark, [], record(**{KEY: STRING}, merge_action=STRING))
 
-    number, log = int(progress.get(_INCREMENTS, 0)) + 1, f"{name}_increments"
+    number, log = int(progress.get(_INCREMENTS, 0)) + 1, f"{feature_table}_increments"
     warehouse.write_partition(log, key_counts(Loads(sources, since, before)), "increment", number)
     increments = warehouse.read(log)
     is_new = F.col("increment") == number
@@ -95,5 +119,6 @@ def merge_new_loads(
         .where("known AND (has_new_events OR NOT known_before)")
     )
     table.upsert(changes.select(KEY, *FEATURES))
-    warehouse.set_properties(name, {MERGED_BEFORE: before.isoformat(), _INCREMENTS: str(number)})
+    reached = {MERGED_BEFORE: before.isoformat(), _INCREMENTS: str(number)}
+    warehouse.set_properties(feature_table, reached)
     return changes.selectExpr(KEY, "if(known_before, 'updated', 'inserted') AS merge_action")

@@ -1,19 +1,21 @@
 """Check CSV files against the schemas declared for them, and load what passes."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from costloom.errors import SchemaMismatchError
 from costloom.functions.csv_text import typed
 from costloom.schema import CSV_SCHEMAS
-from costloom.session import concurrently, stage
+from costloom.session import concurrently, staged
 from costloom.sources.csv_files import ARCHIVED_FILE, CsvFiles, archived_headers
-from costloom.sources.folders import write_divided
 from costloom.sources.warehouse import Warehouse
 
 SOURCES = tuple(CSV_SCHEMAS)
+REJECTED_LINES = "rejected_lines"
 
 
 @dataclass(frozen=True)
@@ -27,9 +29,11 @@ class CheckedLines:
     rows: DataFrame
     origin: Sequence[str]
 
-    def staged(self) -> "CheckedLines":
-        """The same lines, parsed once for several readers."""
-        return CheckedLines(stage(self.rows), self.origin)
+    @contextmanager
+    def parsed_once(self) -> Iterator["CheckedLines"]:
+        """The same lines, stored for the readers within the block."""
+        with staged(self.rows) as rows:
+            yield CheckedLines(rows, self.origin)
 
     def accepted(self, table_name: str) -> DataFrame:
         """A table's accepted lines as typed rows, with the file and line that they came from."""
@@ -95,21 +99,29 @@ def quarantine_of(table_name: str) -> str:
     return f"{table_name}_quarantine"
 
 
-def load_declared(warehouse: Warehouse, csv_lines: DataFrame, table_name: str = "claims") -> None:
+def load_checked(warehouse: Warehouse, lines: CheckedLines, table_name: str) -> None:
     """Replace a table with its accepted lines, and its quarantine with the rejected ones."""
-    checked = check_archive(csv_lines, table_name).staged()
-    concurrently(
-        warehouse.spark,
-        [
-            lambda: warehouse.replace(quarantine_of(table_name), checked.rejected()),
-            lambda: warehouse.replace(table_name, checked.accepted(table_name)),
-        ],
-    )
-
-
-def quarantine_rejected(csv_lines: DataFrame, folder: str) -> DataFrame:
-    """Write the rejected lines of all sources to a folder, by table, and read them back."""
-    return write_divided(check_archive(csv_lines).rejected(), folder, "table_name")
+    with lines.parsed_once() as checked:
+        concurrently(
+            warehouse.spark,
+            [
+                lambda: warehouse.replace(quarantine_of(table_name), checked.rejected()),
+                lambda: warehouse.replace(table_name, checked.accepted(table_name)),
+            ],
+        )
+
+
+def ingest_declared(warehouse: Warehouse, source_folder: str, table_name: str = "claims") -> None:
+    """Replace a source table with its CSV files under its declared schema; quarantine bad lines."""
+    if table_name not in CSV_SCHEMAS:
+        raise SchemaMismatchError(f"no schema is declared for {table_name}, only for {SOURCES}")
+    with CsvFiles.from_folder(warehouse.spark, source_folder, table_name) as files:
+        load_checked(warehouse, check_lines(files, table_name), table_name)
+
+
+def quarantine_rejected(warehouse: Warehouse, csv_lines: DataFrame) -> None:
+    """Replace the table of all sources' rejected lines, which has one folder per source."""
+    warehouse.replace_divided(REJECTED_LINES, check_archive(csv_lines).rejected(), "table_name")
 
 
 def header_drift(csv_lines: DataFrame) -> DataFrame:

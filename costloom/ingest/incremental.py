@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from costloom.functions.values import or_zero
 from costloom.ingest.declared import (
     SOURCES,
+    CheckedLines,
     archived_lines,
     check_archive,
     check_lines,
@@ -53,26 +54,34 @@ def append_deliveries(warehouse: Warehouse, csv_lines: DataFrame) -> int:
     [(load_no,)] = ledger.agg(or_zero(F.max("load_no")) + 1).collect()
 
     recent = lines.where(F.col("delivery_id") >= oldest)
-    checked = check_lines(CsvFiles.from_archive(recent, only=pending)).staged()
-    loads = {name: checked.accepted(name) for name in SOURCES}
-    concurrently(
-        warehouse.spark,
-        [
-            partial(warehouse.write_partition, name, rows, "load_no", load_no)
-            for name, rows in {**loads, REJECTED_TABLE: checked.rejected()}.items()
-        ],
-    )
+    with check_lines(CsvFiles.from_archive(recent, only=pending)).parsed_once() as checked:
+        loads = {name: checked.accepted(name) for name in SOURCES}
+        concurrently(
+            warehouse.spark,
+            [
+                partial(warehouse.write_partition, name, rows, "load_no", load_no)
+                for name, rows in {**loads, REJECTED_TABLE: checked.rejected()}.items()
+            ],
+        )
+        entries = _ledger_entries(warehouse, load_no, pending, checked)
+        warehouse.replace(LEDGER_TABLE, ledger.unionByName(entries))
+    return file_count
+
 
+def _ledger_entries(
+    warehouse: Warehouse, load_no: int, files: DataFrame, checked: CheckedLines
+) -> DataFrame:
+    """One row per file of a load. Accepted rows are counted as they read back from the tables."""
     stored = union_all(
         warehouse.read(name)
         .where(F.col("load_no") == load_no)
         .selectExpr("delivery_id", f"'{name}' AS table_name", "'stored' AS verdict")
         for name in SOURCES
     )
-    headers = pending.withColumn("verdict", F.lit("header"))
-    entries = (
-        union_all([stored, headers, checked.rows.select(*file, "verdict")])
-        .groupBy(*file)
+    headers = files.withColumn("verdict", F.lit("header"))
+    return (
+        union_all([stored, headers, checked.rows.select(*ARCHIVED_FILE, "verdict")])
+        .groupBy(*ARCHIVED_FILE)
         .agg(
             F.lit(load_no).alias("load_no"),
             F.expr("count_if(verdict = 'stored') AS accepted_rows"),
@@ -80,8 +89,6 @@ def append_deliveries(warehouse: Warehouse, csv_lines: DataFrame) -> int:
             F.expr("count_if(verdict = 'blank') AS blank_lines"),
         )
     )
-    warehouse.replace(LEDGER_TABLE, ledger.unionByName(entries))
-    return file_count
 
 
 def current_patients_table(warehouse: Warehouse) -> KeyedTable:
@@ -98,21 +105,21 @@ def merge_patient_files(warehouse: Warehouse, csv_lines: DataFrame) -> DataFrame
     ``merge_action``, ``inserted`` or ``updated``.
     """
     table = current_patients_table(warehouse)
-    checked = check_archive(csv_lines, "patients").staged()
-    rejected = checked.rejected()
-    without_id = (
-        checked.rows.where("verdict = 'accepted' AND id IS NULL")
-        .withColumn("reason", F.lit("no_id"))
-        .select(*rejected.columns)
-    )
-    warehouse.replace(quarantine_of(CURRENT_PATIENTS), rejected.unionByName(without_id))
-
-    identified = checked.accepted("patients").where("id IS NOT NULL")
-    changes = first_rows(identified, ["id"], [F.desc("delivery_id"), F.desc("line_no")])
-    known = table.read().select("id", F.lit("updated").alias("merge_action"))
-    actions = materialize(identified.select("id").distinct().join(known, "id", "left"))
-    table.upsert(changes.drop("delivery_id", "line_no"))
-    return actions.fillna({"merge_action": "inserted"})
+    with check_archive(csv_lines, "patients").parsed_once() as checked:
+        rejected = checked.rejected()
+        without_id = (
+            checked.rows.where("verdict = 'accepted' AND id IS NULL")
+            .withColumn("reason", F.lit("no_id"))
+            .select(*rejected.columns)
+        )
+        warehouse.replace(quarantine_of(CURRENT_PATIENTS), rejected.unionByName(without_id))
+
+        identified = checked.accepted("patients").where("id IS NOT NULL")
+        last_lines = first_rows(identified, ["id"], [F.desc("delivery_id"), F.desc("line_no")])
+        known = table.read().select("id", F.lit("updated").alias("merge_action"))
+        changes = materialize(last_lines.join(known, "id", "left"))
+    table.upsert(changes.select(*CSV_SCHEMAS["patients"].names))
+    return changes.select("id", "merge_action").fillna({"merge_action": "inserted"})
 
 
 def merge_claims(warehouse: Warehouse, claims: DataFrame, batch_no: int) -> None:

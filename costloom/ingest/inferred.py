@@ -1,6 +1,6 @@
 """Load CSV files into a table whose columns and types come from the files themselves."""
 
-from collections.abc import Collection, Mapping
+from collections.abc import Collection, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,7 +10,7 @@ from costloom.functions.csv_text import common_type, narrowest_type
 from costloom.functions.values import sql_name, sql_text
 from costloom.schema import BIGINT, STRING, record
 from costloom.session import local_frame, union_all
-from costloom.sources.csv_files import CsvFiles, read_text, table_paths
+from costloom.sources.csv_files import CsvFiles
 from costloom.sources.warehouse import Warehouse
 
 _TALLY = record(
@@ -29,27 +29,21 @@ def ingest_table(
     Columns are matched by lower-cased header name, and blank and malformed lines are skipped.
     ``text_columns`` are exempt from inference, which would read the zip code 01234 as 1234.
     """
-    spark = warehouse.spark
-    paths = table_paths(spark, source_folder, table_name)
-    if not paths:
-        raise NoFilesError(f"{source_folder} holds no files for table {table_name}")
-    files = CsvFiles.from_text(read_text(spark.read, paths))
-    names = files.column_names()
-    if not names:
-        raise NoFilesError(f"no file for table {table_name} in {source_folder} has a header")
-
-    records = files.values(names).where("shape = 'record'")
-    types = _infer_types(records, len(names))
-    columns = [
-        f"cast(value_{i} AS {'string' if name in text_columns else types[i]}) AS {sql_name(name)}"
-        for i, name in enumerate(names)
-    ]
-    warehouse.replace(table_name, records.selectExpr(*columns))
-
-
-def _infer_types(records: DataFrame, width: int) -> list[str]:
+    with CsvFiles.from_folder(warehouse.spark, source_folder, table_name) as files:
+        names = files.column_names()
+        if not names:
+            raise NoFilesError(f"no file for table {table_name} in {source_folder} has a header")
+        records = files.values(names).where("shape = 'record'")
+        types = _infer_types(records, names) | dict.fromkeys(text_columns, "string")
+        columns = [
+            f"cast(value_{i} AS {types[name]}) AS {sql_name(name)}" for i, name in enumerate(names)
+        ]
+        warehouse.replace(table_name, records.selectExpr(*columns))
+
+
+def _infer_types(records: DataFrame, names: Sequence[str]) -> dict[str, str]:
     """For each column, the first type that all of its values fit."""
-    values = ", ".join(f"value_{i}" for i in range(width))
+    values = ", ".join(f"value_{i}" for i in range(len(names)))
     found = (
         records.selectExpr(f"posexplode(array({values})) AS (column_no, value)")
         .where("value IS NOT NULL")
@@ -57,7 +51,7 @@ def _infer_types(records: DataFrame, width: int) -> list[str]:
         .distinct()
         .collect()
     )
-    return [common_type({kind for no, kind in found if no == i}) for i in range(width)]
+    return {name: common_type({kind for no, kind in found if names[no] == name}) for name in names}
 
 
 def describe_columns(spark: SparkSession, tables: Mapping[str, DataFrame]) -> DataFrame:

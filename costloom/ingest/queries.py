@@ -32,13 +32,18 @@ def ingest_csv_tables(spark: SparkSession, sf_dir: str) -> DataFrame:
 def ingest_claims_csv(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Load the claims files under their declared schema, setting bad lines aside."""
     warehouse = Warehouse.scratch(spark)
-    declared.load_declared(warehouse, _archive(spark, sf_dir), "claims")
+    lines = declared.check_archive(_archive(spark, sf_dir), "claims")
+    declared.load_checked(warehouse, lines, "claims")
     return warehouse.read("claims")
 
 
 def csv_rejected_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every delivered line that is malformed or has a value unfit for its declared type."""
-    return declared.quarantine_rejected(_archive(spark, sf_dir), scratch_folder(spark))
+    warehouse = Warehouse.scratch(spark)
+    declared.quarantine_rejected(warehouse, _archive(spark, sf_dir))
+    return warehouse.read(declared.REJECTED_LINES).select(
+        "delivery_id", "table_name", "line_no", "reason", "bad_column", "line_text"
+    )
 
 
 def csv_header_drift(spark: SparkSession, sf_dir: str) -> DataFrame:

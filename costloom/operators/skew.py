@@ -11,9 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 HOT_KEY_ROWS_SETTING = "spark.costloom.hotKeyRows"
-BROADCAST_BYTES_SETTING = "spark.costloom.broadcastBytes"
 _HOT_KEY_ROWS = 100_000
-_BROADCAST_BYTES = 32 * 2**20
 
 # Every further key holds less than a thousandth of the rows and takes the ordinary path.
 _MOST_HOT_KEYS = 1_000
@@ -56,8 +54,8 @@ def lookup_join(
     """Left, inner, semi or anti join of many rows per key to a table with one row per key.
 
     The rows of a hot key are dealt out over many salts, and its single lookup row is repeated
-    for each. The salt is the row's input partition: it parts even identical copies, and a
-    retried task gives every row the same salt again.
+    for each. The salt is a hash of the row and its input partition: it parts even identical
+    copies, and a retried task gives every row the same salt again.
 
     Finding the hot keys scans ``rows``. Where these are costly to compute, pass the ``hot`` keys
     of the table that they derive from.
@@ -66,13 +64,6 @@ def lookup_join(
     if not hot:
         return rows.join(lookup, list(keys), how)
     salts = F.when(hot.contain(keys), _SALTS).otherwise(1)
-    dealt = rows.withColumn("_salt", F.spark_partition_id() % salts)
+    dealt = rows.withColumn("_salt", F.pmod(F.hash(F.spark_partition_id(), "*"), salts))
     repeated = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return dealt.join(repeated, [*keys, "_salt"], how).drop("_salt")
-
-
-def fits_broadcast(rows: DataFrame) -> bool:
-    """Measure the rows and say whether they are small enough to copy to every executor."""
-    limit = int(rows.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(_BROADCAST_BYTES)))
-    [(size,)] = rows.selectExpr("sum(octet_length(to_json(struct(*))))").collect()
-    return (size or 0) <= limit

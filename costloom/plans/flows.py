@@ -23,9 +23,9 @@ from costloom.sources import filesystem
 from costloom.sources.tables import Tables
 from costloom.sources.warehouse import Warehouse
 from costloom.tracking.recording import stable_number
-from costloom.tracking.registry import Registration, register_best
-from costloom.tracking.runs import TEST_RMSE, VAL_RMSE
-from costloom.training.search import N_TRIALS, retrain, retrain_with_lookup
+from costloom.tracking.registry import Registration, register_run
+from costloom.tracking.runs import TEST_RMSE, ChosenRun, top_run
+from costloom.training.search import N_TRIALS, best_trial, retrain, retrain_with_lookup
 
 # Identifiers stay as they are written, even if all of them look like numbers.
 _TEXT_COLUMNS = ("id", "patientid", "patient", "zip")
@@ -79,7 +79,8 @@ def model_from_csv(
     progress = _Progress(warehouse, "model_from_csv", run_key)
     _load_and_prepare(progress, source_folder)
     search = partial(retrain, warehouse, experiment_name, n_trials)
-    return _search_and_register(progress, search, experiment_name, model_name, direction, TEST_RMSE)
+    choose = partial(top_run, warehouse, experiment_name, TEST_RMSE, direction)
+    return _search_and_register(progress, experiment_name, search, choose, model_name)
 
 
 def model_from_feature_table(
@@ -97,7 +98,8 @@ def model_from_feature_table(
     search = partial(
         retrain_with_lookup, warehouse, sources, feature_table, experiment_name, n_trials
     )
-    return _search_and_register(progress, search, experiment_name, model_name, direction, TEST_RMSE)
+    choose = partial(top_run, warehouse, experiment_name, TEST_RMSE, direction)
+    return _search_and_register(progress, experiment_name, search, choose, model_name)
 
 
 def renew_predictions(
@@ -112,7 +114,8 @@ def renew_predictions(
     progress = _Progress(warehouse, "renew_predictions", run_key)
     progress.once("prepare", partial(prepare, warehouse, sources))
     search = partial(retrain, warehouse, experiment_name, n_trials)
-    outcome = _search_and_register(progress, search, experiment_name, model_name, "asc", VAL_RMSE)
+    choose = partial(best_trial, warehouse)
+    outcome = _search_and_register(progress, experiment_name, search, choose, model_name)
     progress.once("score", partial(score_prepared, warehouse, model_name=model_name))
     return outcome
 
@@ -136,22 +139,17 @@ def _load_and_prepare(progress: _Progress, source_folder: str) -> None:
 
 def _search_and_register(
     progress: _Progress,
-    search: Callable[[int], int],
     experiment_name: str,
+    search: Callable[[int], int],
+    choose: Callable[[int], ChosenRun],
     model_name: str,
-    direction: str,
-    metric: str,
 ) -> Outcome:
+    """Both ``search`` and ``choose`` get the search's id, which is the same after a restart."""
+    warehouse = progress.warehouse
     search_id = stable_number(progress.flow, progress.run_key, experiment_name)
+
+    def register() -> Registration:
+        return register_run(warehouse, warehouse, model_name, choose(search_id), once=True)
+
     progress.once("search", partial(search, search_id))
-    register = partial(
-        register_best,
-        progress.warehouse,
-        experiment_name=experiment_name,
-        model_name=model_name,
-        direction=direction,
-        metric=metric,
-        search_id=search_id,
-        once=True,
-    )
     return Outcome(search_id, Registration(*progress.once("register", register)))

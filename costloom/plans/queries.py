@@ -30,7 +30,7 @@ def feature_table_to_registered_model(spark: SparkSession, sf_dir: str) -> DataF
     """The trials of a search on the feature table, the top one by falling test error registered."""
     warehouse, tables = Warehouse.scratch(spark), ParquetFolder(spark, sf_dir)
     copy_registry(tables, warehouse)
-    store.feature_table(warehouse).overwrite(prepare.patient_features(tables))
+    store.open_feature_table(warehouse).overwrite(prepare.patient_features(tables))
     search_id, added = flows.model_from_feature_table(warehouse, _RUN_KEY, tables, direction="desc")
     return search_results(warehouse, search_id).select(
         "trial_no",

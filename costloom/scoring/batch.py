@@ -110,12 +110,12 @@ def backfill_history(
     warehouse.create(HISTORY_TABLE, _HISTORY, partition_by="score_date")
     if not versions:
         return
-    snapshots = feature_snapshots(sources, versions).withColumnRenamed("snapshot_date", "score_date")
+    counts = feature_snapshots(sources, versions).withColumnRenamed("snapshot_date", "score_date")
     days_of: dict[ModelVersion, list[date]] = {}
     for day, version in versions.items():
         days_of.setdefault(version, []).append(day)
     history = union_all(
-        scored_by(snapshots.where(F.col("score_date").isin(its_days)), version)
+        scored_by(counts.where(F.col("score_date").isin(its_days)), version)
         for version, its_days in days_of.items()
     )
     warehouse.replace_partitions(HISTORY_TABLE, history.select(*_HISTORY.names), "score_date")

@@ -9,15 +9,17 @@ from itertools import batched
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from costloom.boosting.model import TreeModel
 from costloom.boosting.predict import prediction_columns, with_each_prediction, with_prediction
 from costloom.errors import NoModelError
+from costloom.features import events
 from costloom.features.prepare import with_split
 from costloom.functions.values import or_unknown
 from costloom.operators.metrics import prefixed_metrics, regression_metrics, rmse
 from costloom.operators.quantiles import sketched_percentiles
 from costloom.operators.running import with_positions
 from costloom.operators.splits import SPLIT
-from costloom.schema import BIGINT, BOOLEAN, DOUBLE, KEY, LABEL, MODEL_NAME, record
+from costloom.schema import BIGINT, BOOLEAN, DOUBLE, FEATURES, KEY, LABEL, MODEL_NAME, record
 from costloom.session import local_frame, materialize, union_all
 from costloom.sources.tables import Tables
 from costloom.sources.warehouse import Warehouse
@@ -96,7 +98,32 @@ def challenge_champion(
         F.expr(f"count_if(abs(new - {LABEL}) < abs(old - {LABEL})) AS challenger_wins"),
         F.expr("avg(abs(new - old)) AS mean_shift"),
     )
-    return duel.where("example_count > 0").selectExpr("*", "challenger_rmse < champion_rmse promote")
+    promote = F.col("challenger_rmse") < F.col("champion_rmse")
+    return duel.where("example_count > 0").withColumn("promote", promote)
+
+
+def outage_impact(examples: DataFrame, model: TreeModel) -> DataFrame:
+    """Per event source, what becomes of the predictions if it is loaded as empty.
+
+    A source whose files fail to arrive raises no error in scoring: all its counts are simply 0.
+    """
+    cases = with_prediction(examples, model, "usual").select("*", events.each_source())
+    emptied = {
+        feature: F.when(F.col("source") == number, 0).otherwise(F.col(feature))
+        for number, feature in enumerate(FEATURES)
+    }
+    impacts = (
+        with_prediction(cases.withColumns(emptied), model)
+        .groupBy("source")
+        .agg(
+            events.table_name(),
+            F.count("*").alias("example_count"),
+            rmse(LABEL, "usual").alias("usual_rmse"),
+            rmse(LABEL).alias("outage_rmse"),
+            F.avg(F.col("prediction") - F.col("usual")).alias("mean_shift"),
+        )
+    )
+    return impacts.drop("source")
 
 
 def errors_by_group(scored: DataFrame) -> DataFrame:

@@ -92,6 +92,12 @@ def champion_challenger(spark: SparkSession, sf_dir: str) -> DataFrame:
     return evaluation.challenge_champion(prepare.examples(tables), tables)
 
 
+def source_outage_impact(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How far the registered model's predictions would drop if a source were loaded as empty."""
+    tables = ParquetFolder(spark, sf_dir)
+    return evaluation.outage_impact(prepare.examples(tables), load_latest(tables).model)
+
+
 def error_by_patient_group(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The registered model's error by gender, race, ethnicity, marital status and birth decade."""
     scored = _scored_examples(spark, sf_dir, *evaluation.CATEGORIES, "birthdate")

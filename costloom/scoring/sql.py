@@ -121,6 +121,19 @@ SELECT model_name, version_no, count(*) AS example_count,
     avg(prediction - healthcare_coverage) AS mean_error
 FROM scored GROUP BY 1, 2"""
 
+_WITHOUT_EACH_SOURCE = """SELECT * EXCLUDE (prediction) REPLACE (
+        if(table_name = 'claims', 0, claimcount) AS claimcount,
+        if(table_name = 'immunizations', 0, immunizationcount) AS immunizationcount,
+        if(table_name = 'encounters', 0, encountercount) AS encountercount,
+        if(table_name = 'medications', 0, medicationcount) AS medicationcount,
+        if(table_name = 'patient_procedures', 0, procedurecount) AS procedurecount
+    ), prediction AS usual FROM scored, sources"""
+
+OUTAGE_ERRORS = f"""{WITH_SCORED_EXAMPLES} {predicted("emptied", _WITHOUT_EACH_SOURCE)}
+SELECT table_name, count(*) AS example_count, sqrt(avg((usual - label) ^ 2)) AS usual_rmse,
+    sqrt(avg((prediction - label) ^ 2)) AS outage_rmse, avg(prediction - usual) AS mean_shift
+FROM emptied GROUP BY 1"""
+
 CHALLENGE_OUTCOME = f"""{WITH_MODELS}
 {predicted("scored", "SELECT * FROM features, ranked WHERE age <= 2")}
 SELECT o.version_no AS champion_version, n.version_no AS challenger_version,

@@ -15,6 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from costloom.sources.filesystem import temporary_folder
+
 log = logging.getLogger("costloom")
 
 _SETTINGS = {
@@ -24,6 +26,11 @@ _SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Over TCP, every short Python task waits some 40 ms for a delayed acknowledgement.
     "spark.python.unix.domain.socket.enabled": "true",
+    # Streams keep an entry for every key that they have seen, which outgrows the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 _CONCURRENT_JOBS = 8
 
@@ -62,11 +69,13 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def stage(rows: DataFrame) -> DataFrame:
-    """Like ``materialize``, but as Parquet: for wide rows of which each reader needs a part."""
-    folder = scratch_folder(rows.sparkSession)
-    rows.write.parquet(folder)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+@contextmanager
+def staged(rows: DataFrame) -> Iterator[DataFrame]:
+    """Like ``materialize``, but as Parquet and only within the block: for many or wide rows."""
+    spark = rows.sparkSession
+    with temporary_folder(spark, shared_folder(spark)) as folder:
+        rows.write.mode("append").parquet(folder)
+        yield spark.read.schema(rows.schema).parquet(folder)
 
 
 def local_frame(spark: SparkSession, rows: Iterable[Sequence], schema: StructType) -> DataFrame:

@@ -1,20 +1,23 @@
 """CSV files whose headers differ from file to file, read without sending a file to one task.
 
 Files come from a folder, from a stream, or from the ``csv_lines`` archive, which holds one row
-per line. In each case the lines stay where they were read, and the headers travel to them.
+per line. In each case the headers travel to the lines, wherever these are.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import AbstractContextManager, contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
+from costloom.errors import NoFilesError
 from costloom.functions.csv_text import fields, header_names
 from costloom.functions.values import sql_text
-from costloom.operators.skew import fits_broadcast, lookup_join
-from costloom.session import materialize, stage
+from costloom.operators.sizing import fits_broadcast, spread_out
+from costloom.operators.skew import lookup_join
+from costloom.session import materialize, staged
 from costloom.sources import filesystem
 
 ARCHIVED_FILE = ("delivery_id", "table_name")
@@ -40,27 +43,26 @@ class CsvFiles:
         headers = archived_headers(csv_lines).withColumn("shift", F.lit(0)).drop("line_count")
         if only is not None:
             headers = headers.join(only, list(ARCHIVED_FILE), "left_semi")
-        lines = csv_lines.withColumnRenamed("line_no", "position")
+        lines = spread_out(csv_lines, "line_no").withColumnRenamed("line_no", "position")
         return cls(lines, materialize(headers), ARCHIVED_FILE)
 
     @classmethod
-    def from_text(cls, text: DataFrame) -> "CsvFiles":
+    @contextmanager
+    def from_text(cls, text: DataFrame) -> Iterator["CsvFiles"]:
         """The files behind the rows of ``read_text``, or behind one micro-batch of them."""
         # Positions count up within a file split. They are stored, so that all readers agree.
-        lines = stage(text.withColumn("position", F.monotonically_increasing_id()))
-        splits = lines.groupBy(*_SPLIT).agg(
-            F.count("*").alias("line_count"),
-            F.min("position").alias("first_position"),
-            F.min_by("line_text", "position").alias("first_line"),
-        )
-        in_file = Window.partitionBy("file").orderBy("split_start")
-        lines_before = F.sum("line_count").over(in_file) - F.col("line_count")
-        headers = splits.select(
-            *_SPLIT,
-            F.first("first_line").over(in_file).alias("header"),
-            (lines_before - F.col("first_position") + 1).alias("shift"),
-        ).selectExpr(*_SPLIT, f"{header_names('header')} AS names", "1 AS header_line", "shift")
-        return cls(lines, materialize(headers), _SPLIT)
+        with staged(text.withColumn("position", F.monotonically_increasing_id())) as lines:
+            yield cls(lines, materialize(_split_headers(lines)), _SPLIT)
+
+    @classmethod
+    def from_folder(
+        cls, spark: SparkSession, folder: str, table_name: str
+    ) -> AbstractContextManager["CsvFiles"]:
+        """A table's files in a folder; see ``table_paths`` for where they may lie."""
+        paths = table_paths(spark, folder, table_name)
+        if not paths:
+            raise NoFilesError(f"{folder} holds no files for table {table_name}")
+        return cls.from_text(read_text(spark.read, paths))
 
     def column_names(self) -> list[str]:
         """Every name in any header, ordered by the earliest place at which it stands."""
@@ -100,6 +102,21 @@ class CsvFiles:
         )
 
 
+def _split_headers(lines: DataFrame) -> DataFrame:
+    splits = lines.groupBy(*_SPLIT).agg(
+        F.count("*").alias("line_count"),
+        F.min("position").alias("first_position"),
+        F.min_by("line_text", "position").alias("first_line"),
+    )
+    in_file = Window.partitionBy("file").orderBy("split_start")
+    lines_before = F.sum("line_count").over(in_file) - F.col("line_count")
+    return splits.select(
+        *_SPLIT,
+        F.first("first_line").over(in_file).alias("header"),
+        (lines_before - F.col("first_position") + 1).alias("shift"),
+    ).selectExpr(*_SPLIT, f"{header_names('header')} AS names", "1 AS header_line", "shift")
+
+
 def archived_headers(csv_lines: DataFrame) -> DataFrame:
     """One row per archived file: ``names``, ``header_line``, and the ``line_count`` after it.
 
@@ -110,7 +127,10 @@ def archived_headers(csv_lines: DataFrame) -> DataFrame:
     )
     early_lines = csv_lines.where(F.col("line_no") <= files.agg(F.max("line_no")).scalar())
     return files.join(early_lines, [*ARCHIVED_FILE, "line_no"]).selectExpr(
-        *ARCHIVED_FILE, f"{header_names('line_text')} AS names", "line_no AS header_line", "line_count"
+        *ARCHIVED_FILE,
+        f"{header_names('line_text')} AS names",
+        "line_no AS header_line",
+        "line_count",
     )
 
 

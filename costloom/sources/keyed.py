@@ -10,15 +10,19 @@ from pyspark.sql.types import StructType
 
 from costloom.errors import KeyViolationError, SchemaMismatchError
 from costloom.operators.ranking import newest_rows
-from costloom.operators.skew import fits_broadcast
-from costloom.session import materialize
+from costloom.operators.sizing import broadcast_limit, byte_size
 from costloom.sources.warehouse import Warehouse
 
 _PRIMARY_KEY = "primary_key"
 
 
 class KeyedTable:
-    """A warehouse table with a fixed schema and one row per non-null key."""
+    """A warehouse table with a fixed schema and one row per non-null key.
+
+    Parquet files cannot be changed, so a merge copies the rows that it keeps, though without a
+    shuffle while the changed keys fit a broadcast. It reads ``changes`` more than once: costly
+    ones should be materialized first.
+    """
 
     def __init__(self, warehouse: Warehouse, name: str):
         recorded = warehouse.properties(name).get(_PRIMARY_KEY)
@@ -56,11 +60,12 @@ class KeyedTable:
     def upsert(self, changes: DataFrame) -> None:
         """Insert new keys and replace the rows of known ones. ``changes`` has one row per key."""
         stored = self.read()
-        changes = materialize(self._conformed(changes, stored))
-        if self._check_keys(changes) == 0:
+        changes = self._conformed(changes, stored)
+        key_bytes = self._check_keys(changes)
+        if key_bytes == 0:
             return
         changed = changes.select(*self.keys)
-        if fits_broadcast(changed):
+        if key_bytes <= broadcast_limit(self.warehouse.spark):
             changed = F.broadcast(changed)
         kept = stored.join(changed, self.keys, "left_anti")
         self.warehouse.replace(self.name, changes.unionByName(kept))
@@ -68,15 +73,15 @@ class KeyedTable:
     def keep_newest(self, changes: DataFrame, age: Sequence[str]) -> None:
         """Keep each key's row with the greatest ``age`` columns, whether stored or offered.
 
-        The outcome is the same for any order, batching or repetition of the changes. Unless
-        these are large, only the stored rows that they compete with are shuffled.
+        The outcome is the same for any order, batching or repetition of the changes.
         """
         stored = self.read()
-        changes = materialize(newest_rows(self._conformed(changes, stored), self.keys, age))
-        if self._check_keys(changes) == 0:
+        changes = self._conformed(changes, stored)
+        changed = changes.select(*self.keys).distinct()
+        key_bytes = self._check_keys(changed)
+        if key_bytes == 0:
             return
-        changed = changes.select(*self.keys)
-        if fits_broadcast(changed):
+        if key_bytes <= broadcast_limit(self.warehouse.spark) and stored.inputFiles():
             rivals = stored.join(F.broadcast(changed), self.keys, "left_semi")
             kept = stored.join(F.broadcast(changed), self.keys, "left_anti")
             merged = newest_rows(changes.unionByName(rivals), self.keys, age).unionByName(kept)
@@ -93,17 +98,15 @@ class KeyedTable:
         return rows.select(*stored.columns)
 
     def _check_keys(self, rows: DataFrame) -> int:
-        """Raise if a key is null or repeated; return the number of keys otherwise."""
+        """Raise if a key is null or repeated; return the size of all keys in bytes otherwise."""
         null_key, size = _is_null(self.keys), F.col("count")
-        [(key_count, null_key_rows, repeated_keys)] = (
-            rows.groupBy(*self.keys)
-            .count()
-            .agg(F.count("*"), F.sum(F.when(null_key, size)), F.count_if(~null_key & (size > 1)))
-            .collect()
-        )
+        per_key = rows.groupBy(*self.keys).count()
+        [(null_key_rows, repeated_keys, key_bytes)] = per_key.agg(
+            F.sum(F.when(null_key, size)), F.count_if(~null_key & (size > 1)), byte_size(*self.keys)
+        ).collect()
         if null_key_rows or repeated_keys:
             raise KeyViolationError(self.name, null_key_rows or 0, repeated_keys)
-        return key_count
+        return key_bytes
 
 
 def key_problems(rows: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -3,11 +3,13 @@
 import json
 import uuid
 from collections.abc import Callable, Mapping
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from costloom.errors import SchemaMismatchError
 from costloom.functions.values import sql_name, sql_text
 from costloom.session import scratch_folder
 from costloom.sources import filesystem
@@ -17,6 +19,11 @@ _FIRST_SLOT, _SECOND_SLOT = "a", "b"
 _DEFINITION = "definition.sql"
 
 
+class _Layout(NamedTuple):
+    slot: str
+    partition_columns: list[str]
+
+
 class Warehouse:
     """The tables of one catalog database, with their files under one folder.
 
@@ -60,7 +67,7 @@ class Warehouse:
         """The table as it is now. The frame stays readable across one later ``replace``."""
         self._attach(name)
         self.spark.catalog.refreshTable(self.identifier(name))
-        return self.spark.table(self.identifier(name))
+        return self._table(name)
 
     def create(
         self,
@@ -75,8 +82,7 @@ class Warehouse:
             return
         clauses = []
         if partition_by:
-            clauses.append("OPTIONS (partitionOverwriteMode 'dynamic')")
-            clauses.append(f"PARTITIONED BY ({sql_name(partition_by)})")
+            clauses.append(_partition_clause(partition_by))
         if description:
             clauses.append(f"COMMENT {sql_text(description)}")
         if properties:
@@ -86,7 +92,7 @@ class Warehouse:
         self._define(name, schema, location, *clauses)
 
     def replace(
-        self, name: str, rows: DataFrame, audit: Callable[[DataFrame], None] | None = None
+        self, name: str, rows: DataFrame, audit: Callable[[DataFrame], object] | None = None
     ) -> None:
         """Make ``rows`` the content and schema of an unpartitioned table.
 
@@ -94,18 +100,25 @@ class Warehouse:
         may derive from the table itself, and a failed write or an ``audit`` of the written rows
         that raises leaves the table as it was.
         """
-        existed = self.exists(name)
-        in_first = existed and self._describe(name)["location"].endswith(f"/{_FIRST_SLOT}")
-        location = self._location(name, _SECOND_SLOT if in_first or not existed else _FIRST_SLOT)
+        old = self._layout(name)
+        location = self._free_slot(name, old)
         rows.write.mode("overwrite").parquet(location)
         if audit:
             audit(self.spark.read.schema(rows.schema).parquet(location))
-        if existed and self.spark.table(self.identifier(name)).dtypes == rows.dtypes:
+        if old and not old.partition_columns and self._table(name).dtypes == rows.dtypes:
             self._alter(name, f"SET LOCATION {sql_text(location)}")
-            return
-        if existed:
-            self.spark.sql(f"DROP TABLE {self.identifier(name)}")
-        self._define(name, rows.schema, location)
+        else:
+            self._define(name, rows.schema, location, replacing=old is not None)
+
+    def replace_divided(self, name: str, rows: DataFrame, column: str) -> None:
+        """Like ``replace``, for a table with one folder per value of a column."""
+        old = self._layout(name)
+        location = self._free_slot(name, old)
+        writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
+        writer.partitionBy(column).parquet(location)
+        clause = _partition_clause(column)
+        self._define(name, rows.schema, location, clause, replacing=old is not None)
+        self.spark.catalog.recoverPartitions(self.identifier(name))
 
     def append(self, name: str, rows: DataFrame) -> None:
         """Add rows to an unpartitioned table, creating it if need be."""
@@ -124,7 +137,10 @@ class Warehouse:
         """
         numbered = rows.withColumn(column, F.lit(number).cast("bigint"))
         self.create(name, numbered.schema, partition_by=column)
-        folder = f"{self._location(name, _FIRST_SLOT)}/{column}={number}"
+        layout = self._layout(name)
+        if layout.partition_columns != [column]:
+            raise SchemaMismatchError(f"table {name} is not divided by {column}")
+        folder = f"{self._location(name, layout.slot)}/{column}={number}"
         rows.write.mode("overwrite").parquet(folder)
         self.spark.sql(
             f"ALTER TABLE {self.identifier(name)} "
@@ -157,10 +173,23 @@ class Warehouse:
             raise ValueError(f"a table name has only letters, digits and underscores: {name!r}")
         return self.path(name.lower(), part)
 
+    def _table(self, name: str) -> DataFrame:
+        return self.spark.table(self.identifier(name))
+
+    def _layout(self, name: str) -> _Layout | None:
+        if not self.exists(name):
+            return None
+        facts = self._describe(name)
+        return _Layout(facts["location"].rpartition("/")[2], facts.get("partition_columns", []))
+
+    def _free_slot(self, name: str, layout: _Layout | None) -> str:
+        in_first = layout is not None and layout.slot == _FIRST_SLOT
+        return self._location(name, _SECOND_SLOT if in_first else _FIRST_SLOT)
+
     def _insert(self, name: str, rows: DataFrame, overwrite: bool) -> None:
         table = self.identifier(name)
         rows.sparkSession.catalog.refreshTable(table)
-        in_table_order = [sql_name(column) for column in self.spark.table(table).columns]
+        in_table_order = [sql_name(column) for column in self._table(name).columns]
         rows.selectExpr(*in_table_order).write.insertInto(table, overwrite)
 
     def _describe(self, name: str) -> dict:
@@ -168,7 +197,11 @@ class Warehouse:
         [row] = self.spark.sql(f"DESCRIBE EXTENDED {self.identifier(name)} AS JSON").collect()
         return json.loads(row[0])
 
-    def _define(self, name: str, schema: StructType, location: str, *clauses: str) -> None:
+    def _define(
+        self, name: str, schema: StructType, location: str, *clauses: str, replacing: bool = False
+    ) -> None:
+        if replacing:
+            self.spark.sql(f"DROP TABLE {self.identifier(name)}")
         self.spark.sql(
             f"CREATE TABLE {self.identifier(name)} ({schema.toNullable().toDDL()}) USING parquet "
             f"{' '.join(clauses)} LOCATION {sql_text(location)}"
@@ -202,6 +235,10 @@ class Warehouse:
         return True
 
 
+def _partition_clause(column: str) -> str:
+    return f"OPTIONS (partitionOverwriteMode 'dynamic') PARTITIONED BY ({sql_name(column)})"
+
+
 def _properties_clause(properties: Mapping[str, str]) -> str:
     pairs = ", ".join(f"{sql_text(key)} = {sql_text(text)}" for key, text in properties.items())
     return f"TBLPROPERTIES ({pairs})"

@@ -11,7 +11,7 @@ from costloom.functions.values import or_zero
 from costloom.ingest.declared import check_lines, quarantine_of
 from costloom.operators.skew import lookup_join
 from costloom.schema import BIGINT, KEY, STRING, TABLE_SCHEMAS, TIMESTAMP, record
-from costloom.session import concurrently, stage
+from costloom.session import concurrently, materialize, staged
 from costloom.sources.csv_files import CsvFiles
 from costloom.sources.keyed import KeyedTable
 from costloom.sources.warehouse import Warehouse
@@ -33,19 +33,19 @@ def start_csv_load(landing: Landing) -> StreamingQuery:
 
 def load_csv_batch(warehouse: Warehouse, text: DataFrame, batch_id: int) -> None:
     """Check whole files against their own headers; a file's folder names its delivery."""
-    checked = check_lines(CsvFiles.from_text(text), "claims").staged()
     delivery = F.regexp_extract("file", r"/delivery_id=(-?[0-9]+)/", 1).try_cast("bigint")
 
     def write(name: str, rows: DataFrame) -> None:
         warehouse.write_partition(name, rows.withColumn("delivery_id", delivery), BATCH, batch_id)
 
-    concurrently(
-        warehouse.spark,
-        [
-            partial(write, LOADED_CLAIMS, checked.accepted("claims")),
-            partial(write, quarantine_of(LOADED_CLAIMS), checked.rejected()),
-        ],
-    )
+    with CsvFiles.from_text(text) as files, check_lines(files, "claims").parsed_once() as checked:
+        concurrently(
+            warehouse.spark,
+            [
+                partial(write, LOADED_CLAIMS, checked.accepted("claims")),
+                partial(write, quarantine_of(LOADED_CLAIMS), checked.rejected()),
+            ],
+        )
 
 
 def loaded_deliveries(warehouse: Warehouse) -> DataFrame:
@@ -130,14 +130,17 @@ def release_batch(warehouse: Warehouse, arrivals: DataFrame, batch_id: int) -> N
 
     waiting = held.where(waited & (F.coalesce("released_in", now) == now)).drop("released_in")
     arriving = arrivals.where("is_claim").select(*columns, now.alias("arrived_in"))
-    decided = stage(
-        lookup_join(arriving.unionByName(waiting), known.withColumn("released_in", now), [KEY])
-    )
-    released = F.isnotnull("released_in")
-    warehouse.write_partition(
-        RELEASED_CLAIMS, decided.where(released).select(*columns), BATCH, batch_id
-    )
-    warehouse.replace(HELD_CLAIMS, decided.where(waited | ~released).select(*held.columns))
+    claims = lookup_join(arriving.unionByName(waiting), known.withColumn("released_in", now), [KEY])
+    with staged(claims) as decided:
+        released = decided.where("released_in IS NOT NULL").select(*columns)
+        kept = decided.where(waited | F.isnull("released_in")).select(*held.columns)
+        concurrently(
+            warehouse.spark,
+            [
+                partial(warehouse.write_partition, RELEASED_CLAIMS, released, BATCH, batch_id),
+                partial(warehouse.replace, HELD_CLAIMS, kept),
+            ],
+        )
 
 
 def _note_patients(warehouse: Warehouse, records: DataFrame) -> DataFrame:
@@ -149,7 +152,7 @@ def _note_patients(warehouse: Warehouse, records: DataFrame) -> DataFrame:
         .join(table.read(), KEY, "left")
         .where("first_loaded_at IS NULL OR loaded_at < first_loaded_at")
     )
-    table.upsert(earlier.selectExpr(KEY, "loaded_at AS first_loaded_at"))
+    table.upsert(materialize(earlier.selectExpr(KEY, "loaded_at AS first_loaded_at")))
     return table.read()
 
 

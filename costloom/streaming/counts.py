@@ -1,10 +1,12 @@
 """Keep the five counts of every key current from the five event streams."""
 
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from costloom.features.events import event_rows, feature_counts
 from costloom.schema import KEY
+from costloom.session import materialize
 from costloom.sources.keyed import KeyedTable
 from costloom.streaming.landing import Landing
 
@@ -12,7 +14,10 @@ LIVE_COUNTS = "live_event_counts"
 
 
 def start_counting(landing: Landing) -> StreamingQuery:
-    """Upsert the keys that each batch touches. They carry totals, so a repeat changes nothing."""
+    """Keep the five counts of every patient key current as events arrive.
+
+    Each batch upserts the totals of the keys that it touches, so a repeat changes nothing.
+    """
     totals = (
         event_rows(landing, "loaded_at")
         .where(f"{KEY} IS NOT NULL")
@@ -22,4 +27,8 @@ def start_counting(landing: Landing) -> StreamingQuery:
     table = KeyedTable.create(
         landing.warehouse, LIVE_COUNTS, totals.schema, [KEY], "event counts of every key"
     )
-    return landing.start(LIVE_COUNTS, totals, lambda changed, _: table.upsert(changed), "update")
+
+    def store_batch(changed: DataFrame, _: int) -> None:
+        table.upsert(materialize(changed))
+
+    return landing.start(LIVE_COUNTS, totals, store_batch, "update")

@@ -10,11 +10,14 @@ from costloom.boosting.model import TreeModel
 from costloom.boosting.predict import with_prediction
 from costloom.features import prepare, store
 from costloom.functions.utc import utc_month
-from costloom.schema import FEATURE_TABLE, KEY, LABEL, TABLE_SCHEMAS
+from costloom.schema import FEATURE_TABLE, KEY, LABEL, MODEL_NAME, TABLE_SCHEMAS
+from costloom.scoring.batch import scored_by
 from costloom.sources.keyed import KeyedTable
 from costloom.sources.tables import Tables
 from costloom.sources.warehouse import Warehouse
+from costloom.streaming.counts import LIVE_COUNTS
 from costloom.streaming.landing import BATCH, Landing
+from costloom.tracking.registry import load_latest
 from costloom.tracking.run_reports import experiment_leaders
 from costloom.tracking.runs import METRIC_AGE
 
@@ -26,25 +29,38 @@ _ERROR_SUMS = "model_error_sums"
 
 
 def start_scoring(
-    landing: Landing, model: TreeModel, feature_table: str = FEATURE_TABLE
+    landing: Landing,
+    registry: Tables | None = None,
+    model_name: str = MODEL_NAME,
+    feature_table: str = FEATURE_TABLE,
 ) -> StreamingQuery:
-    """Score each arriving encounter with its patient's features as the table has them then."""
+    """Score each arriving encounter with its patient's features as the table has them then.
+
+    The model is the newest ready version at the start of the stream; each row records its number.
+    """
+    version = load_latest(registry or landing.warehouse, model_name)
     features = KeyedTable(landing.warehouse, feature_table)
 
     def score_batch(encounters: DataFrame, batch_id: int) -> None:
-        scored = with_prediction(store.look_up(encounters, features), model)
-        rows = scored.select("encounter_id", KEY, store.FOUND, "prediction")
+        scored = scored_by(store.look_up(encounters, features), version)
+        rows = scored.select("encounter_id", KEY, store.FOUND, "version_no", "prediction")
         landing.warehouse.write_partition(SCORED_ENCOUNTERS, rows, BATCH, batch_id)
 
     arriving = landing.read("encounters").selectExpr("encounter_id", f"patient AS {KEY}")
     return landing.start(SCORED_ENCOUNTERS, arriving, score_batch)
 
 
-def start_error_watch(landing: Landing, model: TreeModel, counts_table: str) -> StreamingQuery:
-    """Keep the model's error on arriving labelled patient records, by month of their load.
+def start_error_watch(
+    landing: Landing,
+    registry: Tables | None = None,
+    model_name: str = MODEL_NAME,
+    counts_table: str = LIVE_COUNTS,
+) -> StreamingQuery:
+    """Keep the newest model's error on arriving labelled patient records, by month of their load.
 
     ``counts_table`` has the five counts by ``patientid``; a key that it lacks has no events.
     """
+    model = load_latest(registry or landing.warehouse, model_name).model
     records = prepare.labelled(prepare.patient_records(landing, LABEL, "loaded_at"))
     sink = partial(measure_batch, landing.warehouse, model, counts_table)
     return landing.start(MONTHLY_ERRORS, records, sink)

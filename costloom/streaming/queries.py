@@ -14,7 +14,6 @@ from costloom.sources.tables import ParquetFolder
 from costloom.sources.warehouse import Warehouse
 from costloom.streaming import claims, counts, models
 from costloom.streaming.landing import BATCH, Landing, replay_deliveries, replay_tables
-from costloom.tracking.registry import load_latest
 
 _DELIVERY = record(
     delivery_id=BIGINT,
@@ -66,20 +65,18 @@ def stream_hold_early_claims(spark: SparkSession, sf_dir: str) -> DataFrame:
 def stream_score_encounters(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every streamed encounter with the registered model's prediction for its patient."""
     tables, landing = _open(spark, sf_dir)
-    model = load_latest(tables).model
-    store.feature_table(landing.warehouse).overwrite(prepare.patient_features(tables))
+    store.open_feature_table(landing.warehouse).overwrite(prepare.patient_features(tables))
     for _ in replay_tables(tables, ["encounters"], landing.folder):
-        models.start_scoring(landing, model).awaitTermination()
-    return landing.warehouse.read(models.SCORED_ENCOUNTERS).drop(BATCH)
+        models.start_scoring(landing, tables).awaitTermination()
+    return landing.warehouse.read(models.SCORED_ENCOUNTERS).drop(BATCH, "version_no")
 
 
 def stream_model_error(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The registered model's error by month of load, as labelled patient records stream in."""
     tables, landing = _open(spark, sf_dir)
-    model = load_latest(tables).model
-    landing.warehouse.replace("event_counts", prepare.event_counts(tables))
+    landing.warehouse.replace(counts.LIVE_COUNTS, prepare.event_counts(tables))
     for _ in replay_tables(tables, ["patients"], landing.folder):
-        models.start_error_watch(landing, model, "event_counts").awaitTermination()
+        models.start_error_watch(landing, tables).awaitTermination()
     return landing.warehouse.read(models.MONTHLY_ERRORS)
 
 

@@ -46,7 +46,7 @@ def lineage(tables: Tables) -> DataFrame:
     return (
         versions.join(origins.withColumn("run_found", F.lit(True)), "run_id", "left")
         .join(registered(param_texts(tables)), "run_id", "left")
-        .join(current_metrics(registered(tables.read("run_metrics")), metrics), "run_id", "left")
+        .join(registered(current_metrics(tables.read("run_metrics"), metrics)), "run_id", "left")
         .fillna({"run_found": False})
         .select(
             *versions.columns,

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from costloom.boosting.model import TreeModel
-from costloom.errors import JobError, NoCandidateError, NoModelError
+from costloom.errors import JobError, NoModelError
 from costloom.functions.utc import midnight
 from costloom.operators.ranking import first_rows
 from costloom.schema import (
@@ -29,7 +29,6 @@ from costloom.tracking import runs
 from costloom.tracking.runs import SHARED_PREFIX
 
 REGISTRY_TABLE = "model_versions"
-_DIRECTIONS = {"asc": F.asc, "desc": F.desc}
 
 
 class ModelVersion(NamedTuple):
@@ -109,16 +108,15 @@ def register_runs(
     """
     warehouse.create(REGISTRY_TABLE, TABLE_SCHEMAS[REGISTRY_TABLE])
     stored = warehouse.read(REGISTRY_TABLE)
-    highest = stored.groupBy("model_name").agg(F.max("version_no").alias("highest"))
-    holders = (
-        ready_versions(warehouse)
-        .where(F.lit(once))
-        .groupBy("model_name", "run_id")
-        .agg(F.max("version_no").alias("holder"))
-    )
+    numbers = stored.selectExpr("model_name", "version_no", "version_status", "run_id AS held_run")
+    holds_run = F.lit(once) & F.expr("version_status = 'READY' AND held_run = run_id")
     outcome = materialize(
-        chosen.join(highest, "model_name", "left")
-        .join(holders, ["model_name", "run_id"], "left")
+        chosen.join(numbers, "model_name", "left")
+        .groupBy(*chosen.columns)
+        .agg(
+            F.max("version_no").alias("highest"),
+            F.max(F.when(holds_run, F.col("version_no"))).alias("holder"),
+        )
         .selectExpr(
             *chosen.columns,
             "coalesce(holder, highest + 1, 1) AS version_no",
@@ -149,6 +147,16 @@ def _with_models(versions: DataFrame, registered: DataFrame, run_store: Tables)
     return versions.join(wanted, "run_id", "left")
 
 
+def register_run(
+    warehouse: Warehouse, run_store: Tables, model_name: str, run: runs.ChosenRun, once: bool
+) -> Registration:
+    """Add one run as the next version of a model; see ``register_runs``."""
+    schema = record(model_name=STRING, run_id=STRING)
+    chosen = local_frame(warehouse.spark, [(model_name, run.run_id)], schema)
+    [version] = register_runs(warehouse, run_store, chosen, once).collect()
+    return Registration(model_name, version.version_no, run.run_id, version.source_uri, run.value)
+
+
 def register_best(
     warehouse: Warehouse,
     run_store: Tables | None = None,
@@ -156,36 +164,16 @@ def register_best(
     model_name: str = MODEL_NAME,
     direction: str = "asc",
     metric: str = runs.TEST_RMSE,
-    search_id: int | None = None,
     once: bool = False,
 ) -> Registration:
-    """Register the top active run of ``/Shared/<experiment_name>``, or of one of its searches.
+    """Register the top active run of ``/Shared/<experiment_name>`` as the model's next version.
 
     Runs are sorted by the current value of the metric: ``asc`` takes the least and ``desc`` the
-    greatest, which for an error is the worst run. Runs without a finite value do not compete.
+    greatest, which for an error is the worst run.
     """
-    if direction not in _DIRECTIONS:
-        raise ValueError(f"direction is 'asc' or 'desc', not {direction!r}")
     run_store = run_store or warehouse
-    path = SHARED_PREFIX + experiment_name
-    experiment_id = runs.find_experiment(run_store, path)
-    if experiment_id is None:
-        raise NoCandidateError(f"there is no experiment {path!r}")
-
-    candidates = runs.active(run_store.read("runs"))
-    candidates = candidates.where(F.col("experiment_id") == experiment_id)
-    if search_id is not None:
-        candidates = candidates.where(F.col("search_id") == search_id)
-    values = runs.current_metrics(run_store.read("run_metrics"), {"value": metric}).dropna()
-    order = [_DIRECTIONS[direction]("value"), *runs.newest_first()]
-    best = candidates.join(values, "run_id").orderBy(*order).select("run_id", "value").first()
-    if best is None:
-        raise NoCandidateError(f"no active run of {path!r} has a finite {metric}")
-
-    schema = record(model_name=STRING, run_id=STRING)
-    chosen = local_frame(warehouse.spark, [(model_name, best.run_id)], schema)
-    [version] = register_runs(warehouse, run_store, chosen, once).collect()
-    return Registration(model_name, version.version_no, best.run_id, version.source_uri, best.value)
+    best = runs.top_run(run_store, experiment_name, metric, direction)
+    return register_run(warehouse, run_store, model_name, best, once)
 
 
 def register_lowest_losses(warehouse: Warehouse, run_store: Tables | None = None) -> DataFrame:

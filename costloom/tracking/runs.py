@@ -1,10 +1,12 @@
 """Reading the run store: current metrics, parameters and the runs that count."""
 
 from collections.abc import Mapping, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from costloom.errors import NoCandidateError
 from costloom.functions.values import finite_or_null
 from costloom.sources.tables import Tables
 
@@ -18,6 +20,15 @@ SEARCH_PARAMS = ("n_estimators", "max_leaves", "max_depth")
 # The metric log is only appended to. Of a metric's rows, the greatest in these columns counts.
 METRIC_AGE = ("step", "logged_at", "metric_value")
 
+_DIRECTIONS = {"asc": F.asc, "desc": F.desc}
+
+
+class ChosenRun(NamedTuple):
+    """A run, and the value of the metric by which it was chosen."""
+
+    run_id: str
+    value: float
+
 
 def find_experiment(run_store: Tables, path: str) -> int | None:
     """The id of the experiment with exactly this name, if there is one."""
@@ -78,3 +89,34 @@ def scored(runs: DataFrame, log: DataFrame) -> DataFrame:
     """The runs that have a ``loss``."""
     losses = current_metrics(log, {"loss": VAL_RMSE}).where("loss IS NOT NULL")
     return finished(runs).join(losses, "run_id")
+
+
+def top_run(
+    run_store: Tables,
+    experiment_name: str,
+    metric: str,
+    direction: str,
+    search_id: int | None = None,
+) -> ChosenRun:
+    """The first active run of a shared experiment, or of one of its searches, by a metric.
+
+    Runs without a finite current value do not compete.
+    """
+    if direction not in _DIRECTIONS:
+        raise ValueError(f"direction is 'asc' or 'desc', not {direction!r}")
+    path = SHARED_PREFIX + experiment_name
+    experiment_id = find_experiment(run_store, path)
+    if experiment_id is None:
+        raise NoCandidateError(f"there is no experiment {path!r}")
+    if not run_store.exists("runs"):
+        raise NoCandidateError(f"no run of {path!r} has been recorded")
+
+    candidates = active(run_store.read("runs")).where(F.col("experiment_id") == experiment_id)
+    if search_id is not None:
+        candidates = candidates.where(F.col("search_id") == search_id)
+    values = current_metrics(run_store.read("run_metrics"), {"value": metric}).dropna()
+    order = [_DIRECTIONS[direction]("value"), *newest_first()]
+    best = candidates.join(values, "run_id").orderBy(*order).select("run_id", "value").first()
+    if best is None:
+        raise NoCandidateError(f"no active run of {path!r} has a finite {metric}")
+    return ChosenRun(*best)

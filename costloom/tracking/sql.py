@@ -46,7 +46,9 @@ LOWEST_LOSS_VERSIONS = f"""{WITH_TRIALS}, winners AS (
     SELECT experiment_name[9:] AS model_name, run_id, loss
     FROM trials JOIN experiments USING (experiment_id)
     WHERE loss IS NOT NULL AND lifecycle = 'active' AND experiment_name LIKE '/Shared/%'
-    QUALIFY row_number() OVER (PARTITION BY experiment_id ORDER BY loss, started_at DESC, run_id) = 1
+    QUALIFY row_number() OVER (
+        PARTITION BY experiment_id ORDER BY loss, started_at DESC, run_id
+    ) = 1
 ), placed AS (
     SELECT w.*, coalesce(max(version_no), 0) + 1 AS next_no,
         max(version_no) FILTER (v.run_id = w.run_id AND version_status = 'READY') AS held_no

@@ -20,10 +20,11 @@ from costloom.features.prepare import labelled
 from costloom.operators.metrics import rmse
 from costloom.operators.splits import SPLIT, fold_of
 from costloom.schema import DOUBLE, FEATURES, KEY, LABEL, STRING, record
-from costloom.session import local_frame, stage, union_all
+from costloom.session import local_frame, union_all
 from costloom.sources.warehouse import Warehouse
 from costloom.tracking import recording
 
+FOLD_PREDICTIONS_TABLE = "cross_validation_predictions"
 FOLD_ERRORS_TABLE = "cross_validation_errors"
 BASELINE_WEIGHTS_TABLE = "baseline_weights"
 BASELINE_ERRORS_TABLE = "baseline_errors"
@@ -49,7 +50,8 @@ def cross_validate(
 ) -> DataFrame:
     """Predict every example at each depth with the model that did not see its patient's fold.
 
-    All models are fitted in the same passes. The error of each depth and fold is stored.
+    All models are fitted in the same passes. The predictions are stored, and so is the error of
+    each depth and fold.
     """
     numbers = range(1, folds + 1)
     examples = labelled(rows).withColumn("fold_no", fold_of(KEY, folds))
@@ -66,7 +68,10 @@ def cross_validate(
         for fold in numbers
     )
     max_depth = F.lit(list(depths))[F.col("model_no")].alias("max_depth")
-    predictions = stage(held_out.select(max_depth, KEY, "fold_no", "prediction", LABEL))
+    warehouse.replace(
+        FOLD_PREDICTIONS_TABLE, held_out.select(max_depth, KEY, "fold_no", "prediction", LABEL)
+    )
+    predictions = warehouse.read(FOLD_PREDICTIONS_TABLE)
     errors = predictions.groupBy("max_depth", "fold_no").agg(
         F.count("*").alias("example_count"), rmse(LABEL).alias("rmse")
     )

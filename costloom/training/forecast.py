@@ -11,7 +11,7 @@ from costloom.features.prepare import labelled, patient_records
 from costloom.functions.utc import in_years, utc_year
 from costloom.functions.values import is_finite, or_zero
 from costloom.schema import FEATURES, KEY, LABEL
-from costloom.session import stage
+from costloom.session import materialize
 from costloom.sources.tables import Tables, read_declared
 
 
@@ -38,7 +38,7 @@ def yearly_examples(tables: Tables, first_year: int, last_year: int) -> DataFram
 
 def backtest(tables: Tables, year: int, n_estimators: int = 10, max_depth: int = 3) -> DataFrame:
     """Fit on one year, then set the next year's forecasts against what was billed after it."""
-    rows = stage(yearly_examples(tables, year, year + 1))
+    rows = materialize(yearly_examples(tables, year, year + 1))
     trainer = Trainer(rows, label="next_year_amount", group="year", fitted=(year,))
     model = trainer.fit(Plan(n_estimators, max_depth, train=(year,))).model
     forecasts = with_prediction(rows.where(F.col("year") == year + 1), model)

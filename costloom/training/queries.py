@@ -22,7 +22,7 @@ from costloom.schema import (
     STRING,
     record,
 )
-from costloom.session import local_frame, stage
+from costloom.session import local_frame, materialize
 from costloom.sources.tables import ParquetFolder
 from costloom.sources.warehouse import Warehouse
 from costloom.tracking import recording, registry, runs
@@ -60,7 +60,7 @@ def retrain_from_prepared_data(spark: SparkSession, sf_dir: str) -> DataFrame:
 def retrain_from_feature_table(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The recorded trials of a 32-trial search on labels joined to the feature table."""
     warehouse, sources = Warehouse.scratch(spark), ParquetFolder(spark, sf_dir)
-    store.feature_table(warehouse).overwrite(prepare.patient_features(sources))
+    store.open_feature_table(warehouse).overwrite(prepare.patient_features(sources))
     trials = search.search_results(warehouse, search.retrain_with_lookup(warehouse, sources))
     return trials.select(*space.Trial._fields, *_ERRORS)
 
@@ -111,7 +111,7 @@ def fit_with_missing_features(spark: SparkSession, sf_dir: str) -> DataFrame:
     sources = ParquetFolder(spark, sf_dir)
     table = outdated_feature_table(Warehouse.scratch(spark), sources)
     records = prepare.patient_records(sources, LABEL).where(f"{KEY} IS NOT NULL")
-    rows = prepare.with_split(stage(store.look_up(records, table)))
+    rows = prepare.with_split(materialize(store.look_up(records, table)))
     model = Trainer(prepare.labelled(rows)).fit(Plan(10, max_depth=4)).model
     scored = with_prediction(_each_patient(rows), model)
     return scored.select(KEY, store.FOUND, SPLIT, "prediction")
@@ -119,7 +119,7 @@ def fit_with_missing_features(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def boost_exact_trees(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each example's prediction by five trees that tried every possible threshold."""
-    examples = stage(prepare.examples(ParquetFolder(spark, sf_dir)))
+    examples = materialize(prepare.examples(ParquetFolder(spark, sf_dir)))
     trainer = Trainer(examples.withColumn(SPLIT, F.lit("train")), max_bins=None)
     try:
         model = trainer.fit(Plan(5, max_depth=3)).model
@@ -132,7 +132,7 @@ def refresh_leaf_values(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every leaf of the registered model with its stored value and its value on today's costs."""
     tables = ParquetFolder(spark, sf_dir)
     old = registry.load_latest(tables).model
-    examples = stage(prepare.examples(tables).drop(KEY))
+    examples = materialize(prepare.examples(tables).drop(KEY))
     new, sizes = refit_leaves(old, examples)
     recording.save_model(Warehouse.scratch(spark), new, recording.input_example(examples, FEATURES))
     before, after = (

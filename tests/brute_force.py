@@ -1,4 +1,4 @@
-"""Slow and obvious versions of the tree algorithms, in exact arithmetic, one example at a time."""
+"""Slow and obvious versions of the algorithms, one character or one example at a time."""
 
 from collections import defaultdict
 from fractions import Fraction
@@ -9,6 +9,24 @@ from costloom.boosting.model import Node, TreeModel
 _RATE = Fraction(3, 10)
 
 
+def csv_fields(line: str) -> list[str] | None:
+    """The fields of a line, or None if a quoted one is not closed right before a comma."""
+    fields, state = [""], "start"
+    for character in line:
+        if character == "," and state != "quoted":
+            fields.append("")
+            state = "start"
+        elif character == '"' and state != "plain":
+            fields[-1] += '"' if state == "closed" else ""
+            state = "closed" if state == "quoted" else "quoted"
+        elif state == "closed":
+            return None
+        else:
+            fields[-1] += character
+            state = "plain" if state == "start" else state
+    return None if state == "quoted" else fields
+
+
 def leaf_reached(tree: list[Node], inputs: dict) -> Node:
     by_number = {node.node_no: node for node in tree}
     node = by_number[0]

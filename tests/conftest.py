@@ -4,6 +4,7 @@ import pytest
 
 from costloom.session import create_session
 from costloom.sources.warehouse import Warehouse
+from tests.learnable_tables import learnable_tables
 from tests.odd_tables import odd_tables
 from tests.support import AS_IF_HUGE, Stop, settings, write_tables
 
@@ -46,6 +47,11 @@ def odd_dir(tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("odd"), files=3, **odd_tables())
 
 
+@pytest.fixture(scope="session")
+def learnable_dir(tmp_path_factory):
+    return write_tables(tmp_path_factory.mktemp("learnable"), files=2, **learnable_tables())
+
+
 @pytest.fixture
 def warehouse(spark):
     return Warehouse.scratch(spark)

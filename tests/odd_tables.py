@@ -132,7 +132,7 @@ def _csv_line(chance: random.Random, columns: list[str], types: dict[str, str],
 
 
 def _run_store(chance: random.Random) -> dict[str, list[dict]]:
-    names = ["/Shared/patient-cost-model", "/Shared/Patient-Cost-Model", "/Shared/coût ", "/Users/x"]
+    names = ["/Shared/patient-cost-model", "/Shared/Patient-Cost-Model", "/Shared/coût "]
     experiments = [
         {
             "experiment_id": number,
@@ -140,7 +140,7 @@ def _run_store(chance: random.Random) -> dict[str, list[dict]]:
             "lifecycle": "deleted" if name.endswith("gone") else "active",
             "created_at": _INSTANTS[0],
         }
-        for number, name in enumerate([*names, "/Shared/gone", "/Shared/unused"])
+        for number, name in enumerate([*names, "/Users/x", "/Shared/gone", "/Shared/unused"])
     ]
     run_ids = [f"{number:032x}" for number in range(70)]
     runs = [
@@ -199,7 +199,7 @@ def _model_versions(chance: random.Random, run_ids: list[str]) -> list[dict]:
             "source_uri": "runs:/made-up/model",
             "version_status": status,
             "created_at": utc(day),
-            "model_inputs": [(feature, chance.choice(["bigint", "string"])) for feature in features],
+            "model_inputs": [(each, chance.choice(["bigint", "string"])) for each in features],
             "base_score": 100.5,
             "nodes": [node for no in range(trees) for node in random_tree(chance, no, features)],
         }

@@ -25,6 +25,7 @@ STATED = {
     features.publish_feature_table: features_sql.PATIENT_FEATURES,
     features.feature_key_check: features_sql.OFFENDING_KEYS,
     features.training_set_lookup: features_sql.LABELS_WITH_OUTDATED_FEATURES,
+    features.feature_table_staleness: features_sql.FEATURE_LAG,
     features.merge_feature_table: features_sql.MERGED_FEATURES,
     features.backfill_feature_snapshots: features_sql.QUARTERLY_SNAPSHOTS,
     features.point_in_time_lookup: features_sql.COUNTS_AT_ENCOUNTERS,
@@ -59,6 +60,7 @@ STATED = {
     scoring.evaluate_model_by_split: scoring_sql.SPLIT_METRICS,
     scoring.evaluate_all_versions: scoring_sql.VERSION_ERRORS,
     scoring.champion_challenger: scoring_sql.CHALLENGE_OUTCOME,
+    scoring.source_outage_impact: scoring_sql.OUTAGE_ERRORS,
     scoring.error_by_patient_group: scoring_sql.GROUP_ERRORS,
     scoring.calibration_by_decile: scoring_sql.DECILE_CALIBRATION,
     streaming.stream_csv_claims: streaming_sql.LOADED_DELIVERIES,

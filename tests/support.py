@@ -13,7 +13,8 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from costloom.operators.skew import BROADCAST_BYTES_SETTING, HOT_KEY_ROWS_SETTING
+from costloom.operators.sizing import BROADCAST_BYTES_SETTING
+from costloom.operators.skew import HOT_KEY_ROWS_SETTING
 from costloom.schema import TABLE_SCHEMAS
 
 # Under these settings small tables take the paths meant for huge and skewed ones, in a session
@@ -58,7 +59,8 @@ def write_tables(folder: Path, files: int = 1, **tables: list[dict]) -> str:
         directory = folder / f"{name}.parquet"
         directory.mkdir(parents=True)
         for number in range(files):
-            rows = pa.Table.from_pylist(tables.get(name, [])[number::files], to_arrow_schema(schema))
+            share = tables.get(name, [])[number::files]
+            rows = pa.Table.from_pylist(share, to_arrow_schema(schema))
             pq.write_table(rows, directory / f"part-{number}.parquet")
     return str(folder)
 

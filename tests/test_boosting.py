@@ -56,7 +56,12 @@ def test_sql_and_numpy_predict_as_a_walk_down_the_trees_does(spark, trees):
 
 
 def test_limits_on_depth_and_leaves_hold_and_short_models_begin_long_ones(examples):
-    plans = {"short": Plan(2, 4, 5), "long": Plan(4, 4, 5), "full": Plan(2, 3), "one": Plan(1, 2, 1)}
+    plans = {
+        "short": Plan(2, 4, 5),
+        "long": Plan(4, 4, 5),
+        "full": Plan(2, 3),
+        "one": Plan(1, 2, 1),
+    }
     fits = Trainer(examples, INPUTS).fit_all(plans)
     for name, plan in plans.items():
         trees = fits[name].model.trees()
@@ -89,6 +94,24 @@ def test_model_does_not_depend_on_partitions_or_checkpoints(spark, examples, mon
         assert Trainer(examples.repartition(5), inputs).fit(Plan(3, 3)).model == plain
 
 
+def test_fit_survives_losing_the_cached_cells_before_every_pass(spark, examples, monkeypatch):
+    plan, teach = Plan(8, 2), cells.Cells.teach
+    undisturbed = Trainer(examples, INPUTS).fit(plan).model
+
+    def teach_after_loss(self, learners):
+        for cached in spark.sparkContext._jsc.getPersistentRDDs().values():
+            cached.unpersist(True)
+        teach(self, learners)
+
+    monkeypatch.setattr(cells.Cells, "teach", teach_after_loss)
+    assert Trainer(examples, INPUTS).fit(plan).model == undisturbed
+
+
+def test_fit_leaves_nothing_cached(spark, examples):
+    Trainer(examples, INPUTS).fit(Plan(8, 1))
+    assert not spark.sparkContext._jsc.getPersistentRDDs()
+
+
 def test_held_out_rows_have_no_influence(examples):
     only_train = examples.where("split_name = 'train'")
     with_val = Trainer(examples, INPUTS, held_out=["val"]).fit(Plan(2, 2, validate=("val",)))

@@ -2,6 +2,7 @@ import pytest
 
 from costloom import cli
 from costloom.schema import EVENT_SOURCES
+from tests.support import rows_of
 
 
 @pytest.fixture(autouse=True)
@@ -31,6 +32,16 @@ def test_jobs_chain_from_csv_files_to_predictions(spark, tmp_path):
     assert cli.main(["score", "--model-name", "unknown", *place]) == 1
 
 
+def test_stream_takes_what_has_landed_since_its_last_start(spark, tmp_path):
+    place = ["--warehouse", str(tmp_path / "warehouse"), "--database", "streamed"]
+    claim = spark.sql("SELECT 'a' AS patientid, current_timestamp() AS loaded_at")
+    for landed in (1, 2):
+        claim.write.mode("append").parquet(str(tmp_path / "landing" / "claims"))
+        assert cli.main(["stream-counts", "--landing", str(tmp_path / "landing"), *place]) == 0
+        counts = spark.table("streamed.live_event_counts").select("patientid", "claimcount")
+        assert rows_of(counts) == [("a", landed)]
+
+
 def test_query_result_is_written(spark, small_dir, tmp_path):
     output = str(tmp_path / "result")
     assert cli.main(["query", "event_key_audit", "--tables", small_dir, "--output", output]) == 0

@@ -1,15 +1,18 @@
 """All CSV content here is made up for the tests, and the broken lines are broken on purpose."""
 
 from datetime import date
+from itertools import product
 
 import pytest
 
 from costloom.errors import NoFilesError
-from costloom.ingest.declared import check_archive
+from costloom.functions.csv_text import fields, narrowest_type
+from costloom.ingest.declared import check_archive, ingest_declared
 from costloom.ingest.inferred import ingest_table
-from costloom.schema import TABLE_SCHEMAS
+from costloom.schema import STRING, TABLE_SCHEMAS, record
 from costloom.session import local_frame
-from costloom.sources.csv_files import CsvFiles, read_text, unpack_archive
+from costloom.sources.csv_files import CsvFiles, unpack_archive
+from tests import brute_force
 from tests.support import assert_same_rows, rows_of, settings, utc
 
 
@@ -42,6 +45,27 @@ def test_fields_follow_the_delivery_format(spark):
         assert row[: len(expected)] == expected
 
 
+def test_every_short_line_is_cut_as_a_character_by_character_reader_cuts_it(spark):
+    lines = ["".join(letters) for size in range(8) for letters in product('a", ', repeat=size)]
+    cut = local_frame(spark, zip(lines), record(line=STRING)).selectExpr("line", fields("line"))
+    assert dict(cut.collect()) == {line: brute_force.csv_fields(line) for line in lines}
+
+
+def test_narrowest_types_at_their_bounds(spark):
+    cases = {
+        "int": ["2147483647", "-2147483648", "+0", "0000000000000000000000007"],
+        "bigint": ["2147483648", "-2147483649", "9223372036854775807"],
+        "double": ["9223372036854775808", "1.0", "-0.50"],
+        "date": ["2024-02-29", "0001-01-01"],
+        "timestamp": ["2024-02-29T23:59:59Z"],
+        "boolean": ["true", "false"],
+        "string": ["1e3", "True", "2023-02-29", "2023-02-29T00:00:00Z", "2024-02-29T24:00:00Z"],
+    }
+    expected = {value: kind for kind, values in cases.items() for value in values}
+    values = local_frame(spark, zip(expected), record(value=STRING))
+    assert dict(values.selectExpr("value", narrowest_type("value")).collect()) == expected
+
+
 def test_first_unfit_column_is_named_in_declared_order(spark):
     lines = ["amount,CLAIM_ID,amount,extra", "$1,n/a,1,x", "$1,1,1,x", "1,1,$1,x", ",,,"]
     rejected = check_archive(archive(spark, lines)).rejected()
@@ -82,6 +106,15 @@ def test_second_load_replaces_rows_and_schema(warehouse, tmp_path):
     assert rows_of(warehouse.read("patients")) == [("01234",)]
 
 
+def test_files_in_a_folder_are_loaded_under_the_declared_schema(warehouse, tmp_path):
+    (tmp_path / "patients.csv").write_text("Zip,Id,BirthDate\n01234,a,\n\n1,b,1987-02-30\nshort\n")
+    for _ in range(2):
+        ingest_declared(warehouse, str(tmp_path), "patients")
+    assert rows_of(warehouse.read("patients").select("id", "zip", "race")) == [("a", "01234", None)]
+    quarantined = warehouse.read("patients_quarantine").select("line_no", "reason", "bad_column")
+    assert rows_of(quarantined) == [(4, "bad_value", "birthdate"), (5, "malformed", None)]
+
+
 def test_table_without_files_is_reported(warehouse, tmp_path):
     with pytest.raises(NoFilesError, match="claims"):
         ingest_table(warehouse, str(tmp_path))
@@ -91,11 +124,13 @@ def test_table_without_files_is_reported(warehouse, tmp_path):
 def test_file_read_by_many_tasks_keeps_header_and_line_numbers(spark, tmp_path):
     lines = ["a,b", *[f"{number},x" for number in range(2, 2000)], "a,b"]
     (tmp_path / "long.csv").write_text("\n".join(lines))
-    with settings(spark, {"spark.sql.files.maxPartitionBytes": "1000"}):
-        files = CsvFiles.from_text(read_text(spark.read, str(tmp_path)))
-    assert files.headers.count() > 10
     expected = [*[(number, str(number)) for number in range(2, 2000)], (2000, "a")]
-    assert_same_rows(files.values(["a"]).select("line_no", "value_0"), expected)
+    with (
+        settings(spark, {"spark.sql.files.maxPartitionBytes": "1000"}),
+        CsvFiles.from_folder(spark, str(tmp_path), "long") as files,
+    ):
+        assert files.headers.count() > 10
+        assert_same_rows(files.values(["a"]).select("line_no", "value_0"), expected)
 
 
 def test_long_archived_file_is_unpacked_in_parts_without_loss(spark, tmp_path):
@@ -104,5 +139,5 @@ def test_long_archived_file_is_unpacked_in_parts_without_loss(spark, tmp_path):
     parts = list(tmp_path.glob("table_name=claims/delivery_id=1/part=*/part-*"))
     assert len(parts) == 6
     assert all(part.read_bytes().startswith(b"a,b\r\n") for part in parts)
-    read_back = CsvFiles.from_text(read_text(spark.read, str(tmp_path))).values([])
-    assert_same_rows(read_back.select("line_text"), zip(body))
+    with CsvFiles.from_folder(spark, str(tmp_path), "claims") as files:
+        assert_same_rows(files.values([]).select("line_text"), zip(body))

@@ -10,7 +10,8 @@ from costloom.operators.bootstrap import rmse_interval
 from costloom.operators.metrics import regression_metrics
 from costloom.operators.quantiles import exact_medians
 from costloom.operators.running import running_min, running_sum, with_positions, with_running
-from costloom.operators.skew import HOT_KEY_ROWS_SETTING, find_hot_keys, fits_broadcast, lookup_join
+from costloom.operators.sizing import fits_broadcast, spread_out
+from costloom.operators.skew import HOT_KEY_ROWS_SETTING, find_hot_keys, lookup_join
 from costloom.operators.splits import fold_of, split_exactly
 from tests.support import assert_same_rows, executed_plan, rows_of, settings
 
@@ -50,6 +51,13 @@ def test_broadcast_check_measures_bytes_not_rows(spark):
     assert not fits_broadcast(spark.range(40).selectExpr("repeat(string(id), 1000000)"))
 
 
+def test_only_scans_with_few_splits_are_spread_out(spark):
+    cores = spark.sparkContext.defaultParallelism
+    few, many = (spark.range(0, 1000, numPartitions=splits) for splits in (1, cores + 1))
+    assert "Exchange" in executed_plan(spread_out(few, "id"))
+    assert "Exchange" not in executed_plan(spread_out(many, "id"))
+
+
 def test_running_values_carry_over_blocks_of_hot_and_null_keys(skewed):
     rows = skewed.withColumn("value", F.expr("if(id < 2000 OR id % 7 = 0, NULL, hash(id) % 1000)"))
     step = {"total": running_sum("value"), "least": running_min("value")}

@@ -54,7 +54,8 @@ def test_every_trial_is_recorded_with_metrics_and_a_loadable_model(warehouse, ta
 
     registration = registry.register_best(warehouse, experiment_name="trial run", model_name="new")
     assert registration.version_no == 1
-    assert registry.load_latest(warehouse, "new").model == load_model(warehouse, registration.run_id)
+    registered = registry.load_latest(warehouse, "new")
+    assert registered.model == load_model(warehouse, registration.run_id)
 
 
 def test_second_registration_of_winners_adds_nothing(warehouse, tables):

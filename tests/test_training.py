@@ -8,15 +8,22 @@ import numpy as np
 import pytest
 
 from costloom.features.sql import WITH_PREPARED
+from costloom.plans.queries import retrain_register_score
 from costloom.schema import FEATURES, KEY, LABEL
 from costloom.sources.tables import ParquetFolder
 from costloom.tracking.registry import load_latest
 from costloom.training import queries
 from costloom.training.space import DEPTHS, LEAF_LIMITS, TREE_COUNTS, Trial, informed_trials
 from tests import brute_force
+from tests.odd_tables import odd_tables
 from tests.support import assert_same_rows, rows_of, run_sql, utc, write_tables
 
 
+@pytest.fixture(params=["learnable_dir", "large_dir"])
+def folder(request):
+    return request.getfixturevalue(request.param)
+
+
 def examples_in(folder):
     return run_sql(folder, f"{WITH_PREPARED} FROM examples").to_pylist()
 
@@ -62,17 +69,15 @@ def test_exact_trees_equal_brute_force(spark, odd_dir, data_dir, tables):
     assert_same_rows(queries.boost_exact_trees(spark, folder), expected.items())
 
 
-@pytest.mark.parametrize("tables", ["odd_dir", "small_dir"])
-def test_refreshed_leaves_equal_brute_force(spark, request, tables):
-    folder = request.getfixturevalue(tables)
+@pytest.mark.parametrize("folder", ["odd_dir", "small_dir"], indirect=True)
+def test_refreshed_leaves_equal_brute_force(spark, folder):
     model = load_latest(ParquetFolder(spark, folder)).model
     expected = brute_force.refit(model, examples_in(folder), LABEL)
     assert_same_rows(queries.refresh_leaf_values(spark, folder), expected)
 
 
-@pytest.mark.parametrize("tables", ["odd_dir", "small_dir"])
-def test_linear_baseline_equals_least_squares(spark, request, tables):
-    folder = request.getfixturevalue(tables)
+@pytest.mark.parametrize("folder", ["odd_dir", "small_dir"], indirect=True)
+def test_linear_baseline_equals_least_squares(spark, folder):
     train = [example for example in examples_in(folder) if example["split_name"] == "train"]
     design = np.array([[1, *[example[name] for name in FEATURES]] for example in train])
     fitted = design @ np.linalg.lstsq(design, [example[LABEL] for example in train])[0]
@@ -87,20 +92,22 @@ def test_no_examples_give_no_rows(spark, tmp_path, query):
     assert rows_of(query(spark, folder)) == []
 
 
-def test_random_search_finds_a_good_model(spark, large_dir):
-    trials = queries.retrain_from_prepared_data(spark, large_dir).collect()
-    assert_sound_search(large_dir, trials, 0.65)
+def test_random_search_finds_a_good_model(spark, folder):
+    trials = queries.retrain_from_prepared_data(spark, folder).collect()
+    assert_sound_search(folder, trials, 0.65)
     assert all(1 <= trial.trees_kept <= trial.n_estimators for trial in trials)
 
 
 def test_search_by_lookup_equals_search_on_prepared_data(spark, odd_dir):
     by_lookup = queries.retrain_from_feature_table(spark, odd_dir)
-    assert_same_rows(by_lookup, queries.retrain_from_prepared_data(spark, odd_dir).drop("trees_kept"))
+    on_prepared = queries.retrain_from_prepared_data(spark, odd_dir)
+    assert_same_rows(by_lookup, on_prepared.drop("trees_kept"))
 
 
-def test_adaptive_search_finds_a_good_model_without_repeating_itself(spark, small_dir):
-    trials = queries.adaptive_parameter_search(spark, small_dir).collect()
-    assert_sound_search(small_dir, trials, 1.0)
+@pytest.mark.parametrize("folder", ["learnable_dir", "small_dir"], indirect=True)
+def test_adaptive_search_finds_a_good_model_without_repeating_itself(spark, folder):
+    trials = queries.adaptive_parameter_search(spark, folder).collect()
+    assert_sound_search(folder, trials, 1.0)
     assert Counter(trial.wave_no for trial in trials) == {1: 8, 2: 8, 3: 8, 4: 8}
     later = [trial for trial in trials if trial.wave_no > 1]
     assert len({(each.n_estimators, each.max_leaves, each.max_depth) for each in later}) == 24
@@ -125,47 +132,61 @@ def test_drawn_trials_are_uniform_and_differ_between_experiments(spark, small_di
     assert 46 < trials.n_estimators.mean() < 59 and 46 < trials.max_leaves.mean() < 59
 
 
-def test_saved_model_predicts_held_out_patients_well(spark, large_dir):
-    result = queries.fit_boosted_trees(spark, large_dir).collect()
-    assert relative_test_error(large_dir, result) < 0.65
+def test_drawn_trials_depend_on_the_experiment_alone(spark, odd_dir, tmp_path):
+    among_others = rows_of(queries.draw_trials(spark, odd_dir))
+    assert Counter(row[0] for row in among_others) == dict.fromkeys([0, 1, 2, 3, 5], 32)
+    alone = write_tables(tmp_path, experiments=odd_tables()["experiments"][3:4])
+    assert_same_rows(queries.draw_trials(spark, alone), [r for r in among_others if r[0] == 3])
+
+
+def test_saved_model_predicts_held_out_patients_well(spark, folder):
+    result = queries.fit_boosted_trees(spark, folder).collect()
+    assert relative_test_error(folder, result) < 0.65
 
 
-def test_patients_without_features_share_one_prediction(spark, large_dir):
-    result = queries.fit_with_missing_features(spark, large_dir).collect()
+def test_newly_registered_model_predicts_held_out_patients_well(spark, learnable_dir):
+    result = retrain_register_score(spark, learnable_dir).collect()
+    assert {row.version_no for row in result} == {13}
+    assert relative_test_error(learnable_dir, result) < 0.65
+
+
+def test_patients_without_features_share_one_prediction(spark, folder):
+    result = queries.fit_with_missing_features(spark, folder).collect()
     assert len({row.prediction for row in result if not row.features_found}) == 1
-    assert relative_test_error(large_dir, result) < 0.75
+    assert relative_test_error(folder, result) < 0.75
 
 
-def test_continued_boosting_improves_the_registered_model(spark, large_dir):
-    result = queries.continue_boosting(spark, large_dir).collect()
-    old = relative_test_error(large_dir, result, "old_prediction")
-    assert relative_test_error(large_dir, result) < old
+def test_continued_boosting_improves_the_registered_model(spark, folder):
+    result = queries.continue_boosting(spark, folder).collect()
+    old = relative_test_error(folder, result, "old_prediction")
+    assert relative_test_error(folder, result) < old
 
 
-def test_learning_curve_ends_five_trees_after_its_best(spark, small_dir):
-    curve = sorted(queries.fit_with_early_stopping(spark, small_dir).collect())
+@pytest.mark.parametrize("folder", ["learnable_dir", "small_dir"], indirect=True)
+def test_learning_curve_ends_five_trees_after_its_best(spark, folder):
+    curve = sorted(queries.fit_with_early_stopping(spark, folder).collect())
     [best] = [point for point in curve if point.is_best]
     assert best == curve[-6] == min(curve, key=lambda point: point.val_rmse)
-    assert best.val_rmse < statistics.pstdev(example[LABEL] for example in examples_in(small_dir))
+    assert best.val_rmse < statistics.pstdev(example[LABEL] for example in examples_in(folder))
 
 
-def test_cross_validation_predicts_every_example_at_every_depth(spark, large_dir):
-    examples = examples_in(large_dir)
-    result = queries.cross_validate_depths(spark, large_dir).collect()
+def test_cross_validation_predicts_every_example_at_every_depth(spark, folder):
+    examples = examples_in(folder)
+    result = queries.cross_validate_depths(spark, folder).collect()
     assert len(result) == 3 * len({(row[KEY], row.fold_no) for row in result})
     for depth in DEPTHS:
         predictions = {row[KEY]: row.prediction for row in result if row.max_depth == depth}
         assert error(examples, predictions) < 0.65 * statistics.pstdev(e[LABEL] for e in examples)
 
 
-def test_forecast_ranks_next_years_costs(spark, large_dir):
-    forecasts = queries.fit_next_year_cost(spark, large_dir)
+def test_forecast_ranks_next_years_costs(spark, folder):
+    forecasts = queries.fit_next_year_cost(spark, folder)
     billed = f"""{WITH_PREPARED}
         SELECT patientid, round(coalesce(
             sum(amount) FILTER (isfinite(amount) AND year(start_at) = 2024), 0), 2)
         FROM (SELECT patientid FROM examples
             INTERSECT SELECT patientid FROM event_log WHERE year(start_at) = 2023)
         LEFT JOIN claims USING (patientid) GROUP BY 1"""
-    assert_same_rows(forecasts.drop("prediction"), run_sql(large_dir, billed))
+    assert_same_rows(forecasts.drop("prediction"), run_sql(folder, billed))
     ranks = forecasts.drop(KEY).toPandas().rank()
     assert ranks.prediction.corr(ranks.actual_amount) > 0.1

@@ -1,5 +1,4 @@
 import uuid
-from types import SimpleNamespace
 
 import pytest
 from pyspark.errors import SparkRuntimeException
@@ -7,10 +6,9 @@ from pyspark.errors import SparkRuntimeException
 from costloom.errors import KeyViolationError, SchemaMismatchError
 from costloom.features.prepare import prepared_patients
 from costloom.schema import EVENT_SOURCES
-from costloom.session import materialize, scratch_folder, shared_folder
 from costloom.sources.keyed import KeyedTable
 from costloom.sources.warehouse import Warehouse
-from tests.support import rows_of, settings
+from tests.support import rows_of
 
 SCHEMA = "key string, age int, value string"
 
@@ -51,6 +49,21 @@ def test_rewritten_partition_replaces_only_itself(spark, warehouse):
     assert rows_of(warehouse.read("log")) == [(0, 1), (1, 1)]
 
 
+def test_divided_table_is_replaced_whole(spark, warehouse):
+    for names in (["a", "b"], ["b", "c"], ["d"]):
+        warehouse.replace_divided("sets", frame(spark, *[(name, 1, "x") for name in names]), "key")
+        stored = warehouse.read("sets")
+        assert rows_of(stored.select("key")) == list(zip(names))
+        assert {file.split("/")[-2] for file in stored.inputFiles()} == {f"key={n}" for n in names}
+
+
+def test_partition_is_not_written_into_an_undivided_table(spark, warehouse):
+    warehouse.replace("numbers", spark.range(1))
+    with pytest.raises(SchemaMismatchError, match="not divided by batch"):
+        warehouse.write_partition("numbers", spark.range(5), "batch", 1)
+    assert rows_of(warehouse.read("numbers")) == [(0,)]
+
+
 def test_table_name_cannot_lead_out_of_the_folder(spark, warehouse):
     with pytest.raises(ValueError, match="table name"):
         warehouse.replace("../elsewhere", spark.range(1))
@@ -105,16 +118,3 @@ def test_sources_are_read_in_any_case_and_with_absent_columns(spark, warehouse):
     for source in EVENT_SOURCES:
         warehouse.replace(source.table, spark.sql(f"SELECT 'a' AS {source.key.upper()}"))
     assert rows_of(prepared_patients(warehouse)) == [("a", *[None] * 8, 1e7, 1, 1, 1, 1, 1)]
-
-
-def test_scratch_space_lies_in_the_configured_folder(spark, tmp_path):
-    materialize(spark.range(1))
-    values = {"spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false"}
-    with settings(spark, values), settings(spark, {"spark.checkpoint.dir": str(tmp_path)}):
-        assert scratch_folder(spark).startswith(f"{tmp_path}/")
-
-
-def test_cluster_without_a_shared_folder_is_refused():
-    cluster = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
-    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        shared_folder(SimpleNamespace(sparkContext=cluster, conf={}))
