@@ -21,6 +21,10 @@ class KeyViolationError(JobError):
         self.repeated_keys = repeated_keys
 
 
+class NoTableError(JobError):
+    """The warehouse lacks a table that an earlier job should have written."""
+
+
 class NoFilesError(JobError):
     """The source folder holds no CSV file for the table."""
 

@@ -72,10 +72,14 @@ def counts_at_encounters(tables: Tables) -> DataFrame:
         f"patient AS {KEY}", "start_at AS moment", "false AS is_load", "encounter_id"
     )
     timeline = arrivals.unionByName(visits, allowMissingColumns=True)
-    order = ["moment", "is_load", "encounter_id"]
-    moments = timeline.groupBy(KEY, *order).agg(*events.feature_counts())
-    counts = {feature: running_sum(feature) for feature in FEATURES}
-    running = with_running(moments, [KEY], order, counts, hot=find_hot_keys(timeline, [KEY]))
+    running = with_running(
+        timeline,
+        [KEY],
+        ["moment", "is_load", "encounter_id"],
+        {feature: running_sum(feature) for feature in FEATURES},
+        hot=find_hot_keys(timeline, [KEY]),
+        merge_ties=events.feature_counts(),
+    )
     return running.where("NOT is_load").selectExpr(
         "encounter_id", KEY, "moment AS start_at", *FEATURES
     )

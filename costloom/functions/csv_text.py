@@ -29,20 +29,23 @@ _NUMBER_TYPES = ("int", "bigint", "double")
 
 
 def fields(line: str) -> str:
-    """The line's fields without their quoting; null if a quoted field is not properly closed."""
-    unquoted = """CASE WHEN startswith(field, '"')
-        THEN replace(substring(field, 2, length(field) - 2), '""', '"') ELSE field
-    END"""
-    return f"""CASE
+    """The line's values; null if a quoted field is not properly closed.
+
+    An empty field, quoted or not, is null. Nothing is trimmed.
+    """
+    as_written = f"""CASE
         WHEN NOT contains({line}, '"') THEN split({line}, ',', -1)
-        WHEN {line} RLIKE {_WELL_FORMED}
-            THEN transform(regexp_extract_all(',' || {line}, {_NEXT_FIELD}, 1), field -> {unquoted})
+        WHEN {line} RLIKE {_WELL_FORMED} THEN regexp_extract_all(',' || {line}, {_NEXT_FIELD}, 1)
     END"""
+    return f"""transform({as_written}, field -> CASE
+        WHEN NOT startswith(field, '"') THEN if(field = '', NULL, field)
+        WHEN field != '""' THEN replace(substring(field, 2, length(field) - 2), '""', '"')
+    END)"""
 
 
 def header_names(line: str) -> str:
     """The lower-cased names of a header line, by position; none if the line is malformed."""
-    return f"coalesce(transform({fields(line)}, name -> if(name = '', NULL, lower(name))), array())"
+    return f"coalesce(transform({fields(line)}, name -> lower(name)), array())"
 
 
 def typed(value: str, type_name: str) -> str:

@@ -4,7 +4,7 @@ from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from costloom.errors import SchemaMismatchError
@@ -17,33 +17,43 @@ from costloom.sources.warehouse import Warehouse
 SOURCES = tuple(CSV_SCHEMAS)
 REJECTED_LINES = "rejected_lines"
 
+# Conditions on checked lines.
+REJECTED = "verdict NOT IN ('accepted', 'blank')"
+_ACCEPTED = "verdict = 'accepted'"
+
 
 @dataclass(frozen=True)
 class CheckedLines:
     """The lines after each header, with their typed values and a ``verdict``.
 
-    The verdict is ``blank``, ``malformed``, ``bad_value`` or ``accepted``. The ``origin`` columns
-    say which file a line came from.
+    The verdict is ``accepted``, ``blank``, or a reason for rejection such as ``malformed`` and
+    ``bad_value``. The ``origin`` columns say which file a line came from.
     """
 
     rows: DataFrame
     origin: Sequence[str]
 
+    def rejecting(self, condition: Column, reason: str) -> "CheckedLines":
+        """The same lines, but with the accepted ones that meet a condition rejected as well."""
+        verdict = F.when(F.expr(_ACCEPTED) & condition, reason).otherwise(F.col("verdict"))
+        return CheckedLines(self.rows.withColumn("verdict", verdict), self.origin)
+
     @contextmanager
     def parsed_once(self) -> Iterator["CheckedLines"]:
-        """The same lines, stored for the readers within the block."""
-        with staged(self.rows) as rows:
+        """The same lines, stored for the readers within the block; only rejected text is kept."""
+        text = F.when(F.expr(REJECTED), F.col("line_text"))
+        with staged(self.rows.withColumn("line_text", text)) as rows:
             yield CheckedLines(rows, self.origin)
 
     def accepted(self, table_name: str) -> DataFrame:
         """A table's accepted lines as typed rows, with the file and line that they came from."""
-        rows = self.rows.where("verdict = 'accepted'").where(F.col("table_name") == table_name)
+        rows = self.rows.where(_ACCEPTED).where(F.col("table_name") == table_name)
         return rows.select(*self.origin, "line_no", *CSV_SCHEMAS[table_name].names)
 
     def rejected(self) -> DataFrame:
         """The rejected lines, unchanged, with the ``reason`` and the first ``bad_column``."""
         # A filter would be pushed below the parsing and repeat it for every checked column.
-        rejection = """inline(CASE WHEN verdict IN ('malformed', 'bad_value')
+        rejection = f"""inline(CASE WHEN {REJECTED}
             THEN array(struct(verdict AS reason, bad_column, line_text)) END)"""
         return self.rows.selectExpr(*self.origin, "table_name", "line_no", rejection)
 

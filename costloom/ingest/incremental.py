@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from costloom.functions.values import or_zero
 from costloom.ingest.declared import (
+    REJECTED,
     SOURCES,
     CheckedLines,
     archived_lines,
@@ -72,21 +73,21 @@ def _ledger_entries(
     warehouse: Warehouse, load_no: int, files: DataFrame, checked: CheckedLines
 ) -> DataFrame:
     """One row per file of a load. Accepted rows are counted as they read back from the tables."""
-    stored = union_all(
+    stored = [
         warehouse.read(name)
         .where(F.col("load_no") == load_no)
-        .selectExpr("delivery_id", f"'{name}' AS table_name", "'stored' AS verdict")
+        .selectExpr("delivery_id", f"'{name}' AS table_name", "true AS is_stored")
         for name in SOURCES
-    )
-    headers = files.withColumn("verdict", F.lit("header"))
+    ]
+    verdicts = checked.rows.select(*ARCHIVED_FILE, "verdict")
     return (
-        union_all([stored, headers, checked.rows.select(*ARCHIVED_FILE, "verdict")])
+        union_all([files, verdicts, *stored])
         .groupBy(*ARCHIVED_FILE)
         .agg(
             F.lit(load_no).alias("load_no"),
-            F.expr("count_if(verdict = 'stored') AS accepted_rows"),
-            F.expr("count_if(verdict IN ('malformed', 'bad_value')) AS rejected_rows"),
-            F.expr("count_if(verdict = 'blank') AS blank_lines"),
+            F.count_if("is_stored").alias("accepted_rows"),
+            F.count_if(F.expr(REJECTED)).alias("rejected_rows"),
+            F.count_if(F.col("verdict") == "blank").alias("blank_lines"),
         )
     )
 
@@ -105,16 +106,10 @@ def merge_patient_files(warehouse: Warehouse, csv_lines: DataFrame) -> DataFrame
     ``merge_action``, ``inserted`` or ``updated``.
     """
     table = current_patients_table(warehouse)
-    with check_archive(csv_lines, "patients").parsed_once() as checked:
-        rejected = checked.rejected()
-        without_id = (
-            checked.rows.where("verdict = 'accepted' AND id IS NULL")
-            .withColumn("reason", F.lit("no_id"))
-            .select(*rejected.columns)
-        )
-        warehouse.replace(quarantine_of(CURRENT_PATIENTS), rejected.unionByName(without_id))
-
-        identified = checked.accepted("patients").where("id IS NOT NULL")
+    lines = check_archive(csv_lines, "patients").rejecting(F.isnull("id"), "no_id")
+    with lines.parsed_once() as checked:
+        warehouse.replace(quarantine_of(CURRENT_PATIENTS), checked.rejected())
+        identified = checked.accepted("patients")
         last_lines = first_rows(identified, ["id"], [F.desc("delivery_id"), F.desc("line_no")])
         known = table.read().select("id", F.lit("updated").alias("merge_action"))
         changes = materialize(last_lines.join(known, "id", "left"))

@@ -45,12 +45,19 @@ def with_running(
     order: Sequence[str],
     *steps: Mapping[str, Running],
     hot: HotKeys,
+    merge_ties: Sequence[Column] = (),
 ) -> DataFrame:
     """Add running columns within each key. A step may use the columns of the steps before it.
 
-    ``order`` has to tell a key's rows apart. Only the ``hot`` keys pay for being cut into blocks.
+    ``order`` has to tell a key's rows apart, or else the ``merge_ties`` aggregates make one row
+    of those that it does not. Ordinary keys are shuffled once; only the ``hot`` ones pay for
+    being merged ahead of the shuffle and cut into blocks.
     """
-    ordinary = rows.where(~hot.contain(keys)) if hot else rows
+
+    def merged(part: DataFrame) -> DataFrame:
+        return part.groupBy(*keys, *order).agg(*merge_ties) if merge_ties else part
+
+    ordinary = merged(rows.where(~hot.contain(keys)).repartition(*keys))
     window = _so_far(keys, order)
     for step in steps:
         ordinary = ordinary.withColumns(
@@ -58,7 +65,7 @@ def with_running(
         )
     if not hot:
         return ordinary
-    blocks = _cut_into_blocks(rows.where(hot.contain(keys)), keys, order)
+    blocks = _cut_into_blocks(merged(rows.where(hot.contain(keys))), keys, order)
     for step in steps:
         blocks = _run_across_blocks(blocks, order, step)
     return ordinary.unionByName(blocks.drop(*_BLOCK))

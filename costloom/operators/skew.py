@@ -16,6 +16,8 @@ _HOT_KEY_ROWS = 100_000
 # Every further key holds less than a thousandth of the rows and takes the ordinary path.
 _MOST_HOT_KEYS = 1_000
 _SALTS = 1_024
+# A key at the limit is seen this often, which tells its size to within a few percent.
+_PROBES_PER_HOT_KEY = 1_000
 
 
 def _key_hash(keys: Sequence[str]) -> Column:
@@ -33,15 +35,16 @@ class HotKeys:
 
     def contain(self, keys: Sequence[str]) -> Column:
         """Whether a row's key is one of them; never null."""
-        return _key_hash(keys).isin(*self.hashes)
+        return _key_hash(keys).isin(*self.hashes) if self else F.lit(False)
 
 
 def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys:
-    """Count the rows of each key, reading only the key columns and shuffling only hashes."""
+    """Estimate the rows of each key, reading only the key columns and shuffling few hashes."""
     limit = int(rows.sparkSession.conf.get(HOT_KEY_ROWS_SETTING, str(_HOT_KEY_ROWS)))
-    sizes = rows.groupBy(_key_hash(keys).alias("key_hash")).count()
-    hottest = sizes.where(F.col("count") > limit).orderBy(F.desc("count")).take(_MOST_HOT_KEYS)
-    return HotKeys(tuple(row.key_hash for row in hottest))
+    share = _PROBES_PER_HOT_KEY / max(limit, _PROBES_PER_HOT_KEY)
+    sizes = rows.sample(share, seed=0).groupBy(_key_hash(keys).alias("key_hash")).count()
+    hottest = sizes.where(F.col("count") > share * limit).orderBy(F.desc("count"))
+    return HotKeys(tuple(row.key_hash for row in hottest.take(_MOST_HOT_KEYS)))
 
 
 def lookup_join(

@@ -85,8 +85,8 @@ def local_frame(spark: SparkSession, rows: Iterable[Sequence], schema: StructTyp
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
-    """All rows of one or more frames with the same column names."""
-    return reduce(DataFrame.unionByName, frames)
+    """All rows of one or more frames. Columns match by name, and are null where they are absent."""
+    return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)
 
 
 def concurrently[R](spark: SparkSession, actions: Iterable[Callable[[], R]]) -> list[R]:

@@ -92,7 +92,7 @@ class CsvFiles:
             WHEN array_size(fields) = width THEN 'record'
             ELSE 'malformed'
         END"""
-        values = [f"nullif(get(fields, place_{i}), '') AS value_{i}" for i in range(len(names))]
+        values = [f"get(fields, place_{i}) AS value_{i}" for i in range(len(names))]
         # No filter is pushed below a generator, where it would cut each line a second time.
         cut_once = f"explode(array({fields('line_text')})) AS fields"
         return (

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from costloom.errors import SchemaMismatchError
+from costloom.errors import NoTableError, SchemaMismatchError
 from costloom.functions.values import sql_name, sql_text
 from costloom.session import scratch_folder
 from costloom.sources import filesystem
@@ -65,7 +65,7 @@ class Warehouse:
 
     def read(self, name: str) -> DataFrame:
         """The table as it is now. The frame stays readable across one later ``replace``."""
-        self._attach(name)
+        self._require(name)
         self.spark.catalog.refreshTable(self.identifier(name))
         return self._table(name)
 
@@ -156,16 +156,17 @@ class Warehouse:
 
     def description(self, name: str) -> str | None:
         """The table's comment."""
+        self._require(name)
         return self._describe(name).get("comment")
 
     def properties(self, name: str) -> dict[str, str]:
         """The table's properties."""
-        self._attach(name)
+        self._require(name)
         return dict(self.spark.sql(f"SHOW TBLPROPERTIES {self.identifier(name)}").collect())
 
     def set_properties(self, name: str, properties: Mapping[str, str]) -> None:
         """Add or change table properties."""
-        self._attach(name)
+        self._require(name)
         self._alter(name, f"SET {_properties_clause(properties)}")
 
     def _location(self, name: str, part: str) -> str:
@@ -193,7 +194,6 @@ class Warehouse:
         rows.selectExpr(*in_table_order).write.insertInto(table, overwrite)
 
     def _describe(self, name: str) -> dict:
-        self._attach(name)
         [row] = self.spark.sql(f"DESCRIBE EXTENDED {self.identifier(name)} AS JSON").collect()
         return json.loads(row[0])
 
@@ -217,9 +217,9 @@ class Warehouse:
             [row] = self.spark.sql(f"SHOW CREATE TABLE {self.identifier(name)}").collect()
             filesystem.write_text(self.spark, self._location(name, _DEFINITION), row[0])
 
-    def _attach(self, name: str) -> None:
-        if self._keeps_definitions:
-            self.exists(name)
+    def _require(self, name: str) -> None:
+        if not self.exists(name):
+            raise NoTableError(f"there is no table {name} in {self.folder}")
 
     def _restore(self, name: str) -> bool:
         if not self._keeps_definitions:

@@ -67,7 +67,10 @@ class Landing:
 
     def _reader(self, path: str) -> DataStreamReader:
         filesystem.make_folder(self.spark, path)
-        return self.spark.readStream.option("maxBytesPerTrigger", self.bytes_per_batch)
+        # By default, Spark skips a file whose time is a week older than that of one it has seen.
+        return self.spark.readStream.options(
+            maxBytesPerTrigger=self.bytes_per_batch, maxFileAge="36500d"
+        )
 
 
 def replay_tables(

@@ -58,16 +58,16 @@ def metrics_by_split(tables: Tables) -> DataFrame:
 def early_stops(tables: Tables, patience: int = PATIENCE) -> DataFrame:
     """Where each logged validation curve first goes ``patience`` steps without a new low."""
     log = tables.read("run_metrics").where(F.col("metric") == CURVE_METRIC)
-    curves = log.groupBy("run_id", "step").agg(current_value(F.lit(True)).alias("value"))
     # Of equal values the earliest step is the least, so only a strictly lower value takes over.
     best = F.expr("if(value IS NULL, NULL, struct(value AS best_rmse, step AS best_step))")
     traced = with_running(
-        curves,
+        log,
         ["run_id"],
         ["step"],
         {"position": running_sum(F.lit(1)), "best": running_min(best)},
         {"best_position": running_max(F.expr("if(step = best.best_step, position, 0)"))},
         hot=find_hot_keys(log, ["run_id"]),
+        merge_ties=[current_value(F.lit(True)).alias("value")],
     )
     state = F.struct("step", "best")
     ends = traced.groupBy("run_id").agg(

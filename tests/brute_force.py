@@ -9,7 +9,7 @@ from costloom.boosting.model import Node, TreeModel
 _RATE = Fraction(3, 10)
 
 
-def csv_fields(line: str) -> list[str] | None:
+def csv_fields(line: str) -> list[str | None] | None:
     """The fields of a line, or None if a quoted one is not closed right before a comma."""
     fields, state = [""], "start"
     for character in line:
@@ -24,7 +24,7 @@ def csv_fields(line: str) -> list[str] | None:
         else:
             fields[-1] += character
             state = "plain" if state == "start" else state
-    return None if state == "quoted" else fields
+    return None if state == "quoted" else [field or None for field in fields]
 
 
 def leaf_reached(tree: list[Node], inputs: dict) -> Node:

@@ -19,6 +19,7 @@ def test_jobs_chain_from_csv_files_to_predictions(spark, tmp_path):
         (tmp_path / f"{source.table}.csv").write_text("\n".join([source.key, *events]))
 
     place = ["--warehouse", str(tmp_path / "warehouse"), "--database", "from_command_line"]
+    assert cli.main(["publish", *place]) == 1
     for command in (
         ["features-from-csv", "--run-key", "today", "--source-folder", str(tmp_path)],
         ["retrain-with-lookup", "--n-trials", "1"],

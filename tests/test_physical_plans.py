@@ -53,3 +53,8 @@ def test_top_rows_are_cut_before_the_shuffle(spark, small_dir, query):
 def test_no_single_task_no_pairing_of_all_rows_and_no_python(spark, small_dir, query):
     plan = executed_plan(query(spark, small_dir))
     assert not re.search("SinglePartition|CartesianProduct|NestedLoop|Python", plan)
+
+
+@pytest.mark.parametrize("query", [features.point_in_time_lookup, tracking.early_stop_rounds])
+def test_running_totals_of_ordinary_keys_take_one_shuffle(spark, small_dir, query):
+    assert executed_plan(query(spark, small_dir)).count("Exchange") == 1

@@ -1,10 +1,12 @@
 """A stream that dies after writing a batch, but before Spark has noted that, gets it again."""
 
+import os
+
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from costloom.sources.tables import ParquetFolder
-from costloom.streaming import claims, queries
+from costloom.streaming import claims, counts, queries
 from costloom.streaming.landing import Landing, replay_tables
 from tests.stated_queries import STATED
 from tests.support import Stop, assert_matches_sql, rows_of, utc, write_tables
@@ -50,3 +52,14 @@ def test_claim_waits_across_stops_and_is_released_once(spark, warehouse, tmp_pat
         released.append(rows_of(warehouse.read(claims.RELEASED_CLAIMS).select("claim_id")))
     assert released == [[], [(1,)], [(1,)]]
     assert rows_of(warehouse.read(claims.HELD_CLAIMS).select("claim_id")) == [(2,)]
+
+
+def test_file_that_lands_with_an_old_modification_time_is_taken_in(spark, warehouse, tmp_path):
+    landing = Landing(warehouse, str(tmp_path))
+    claim = spark.sql("SELECT 'a' AS patientid, current_timestamp() AS loaded_at")
+    for modified in (utc("2025-01-01"), utc("2020-01-01")):
+        claim.write.mode("append").parquet(str(tmp_path / "claims"))
+        for file in tmp_path.glob("claims/part-*"):
+            os.utime(file, (modified.timestamp(), modified.timestamp()))
+        counts.start_counting(landing).awaitTermination()
+    assert rows_of(warehouse.read(counts.LIVE_COUNTS).select("claimcount")) == [(2,)]
