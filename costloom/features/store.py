@@ -19,7 +19,7 @@ from costloom.schema import (
     STRING,
     record,
 )
-from costloom.session import local_frame, materialize
+from costloom.session import local_frame, union_all
 from costloom.sources.keyed import KeyedTable
 from costloom.sources.tables import Loads, Tables
 from costloom.sources.warehouse import Warehouse
@@ -27,7 +27,7 @@ from costloom.sources.warehouse import Warehouse
 FEATURE_SCHEMA = record(**{KEY: STRING}, **dict.fromkeys(FEATURES, BIGINT))
 FOUND = "features_found"
 MERGED_BEFORE = "merged_before"
-_INCREMENTS = "merged_increments"
+_MERGES = "merge_count"
 
 
 def open_feature_table(warehouse: Warehouse, name: str = FEATURE_TABLE) -> KeyedTable:
@@ -90,10 +90,10 @@ def merge_new_loads(
 ) -> DataFrame:
     """Merge the loads since the last merge and before a day, which have to be complete.
 
-    Only the new source rows are read. Their counts are kept as one numbered increment, for all
-    keys, since events may come before their patient. The keys of that increment then get the sum
-    of all their increments. The table records how far it has come last of all, so a stopped
-    merge is simply done again.
+    Only the new source rows are read. They are added to the totals of all keys, known or not,
+    since events may come before their patient. These totals are kept in two copies, of which each
+    merge reads one and rewrites the other. The table records how far it has come last of all, so
+    a stopped merge is simply done again.
 
     Returns the changed patients with their ``merge_action``, ``inserted`` or ``updated``.
     """
@@ -103,22 +103,30 @@ def merge_new_loads(
     if since is not None and before <= since:
         return local_frame(warehouse.spark, [], record(**{KEY: STRING}, merge_action=STRING))
 
-    number, log = int(progress.get(_INCREMENTS, 0)) + 1, f"{feature_table}_increments"
-    warehouse.write_partition(log, key_counts(Loads(sources, since, before)), "increment", number)
-    increments = warehouse.read(log)
-    is_new = F.col("increment") == number
-    changes = materialize(
-        increments.join(increments.where(is_new).select(KEY), KEY, "left_semi")
-        .groupBy(KEY)
-        .agg(
-            *[F.sum(feature).alias(feature) for feature in FEATURES],
-            F.bool_or("known").alias("known"),
-            F.bool_or(~is_new & F.col("known")).alias("known_before"),
-            F.bool_or(is_new & (F.greatest(*FEATURES) > 0)).alias("has_new_events"),
-        )
-        .where("known AND (has_new_events OR NOT known_before)")
-    )
+    merge_no, totals_table = int(progress.get(_MERGES, 0)) + 1, f"{feature_table}_totals"
+
+    def totals_after(number: int) -> DataFrame:
+        return warehouse.read(totals_table).where(F.col("copy_no") == number % 2)
+
+    parts = [key_counts(Loads(sources, since, before)).withColumn("is_new", F.lit(True))]
+    if since is not None:
+        parts.append(totals_after(merge_no - 1).withColumn("is_new", F.lit(False)))
+    warehouse.write_partition(totals_table, _summed(union_all(parts)), "copy_no", merge_no % 2)
+
+    changes = totals_after(merge_no).where("known AND merge_action IS NOT NULL")
     table.upsert(changes.select(KEY, *FEATURES))
-    reached = {MERGED_BEFORE: before.isoformat(), _INCREMENTS: str(number)}
+    reached = {MERGED_BEFORE: before.isoformat(), _MERGES: str(merge_no)}
     warehouse.set_properties(feature_table, reached)
-    return changes.selectExpr(KEY, "if(known_before, 'updated', 'inserted') AS merge_action")
+    return changes.select(KEY, "merge_action")
+
+
+def _summed(counts: DataFrame) -> DataFrame:
+    """Each key's old and new counts added up, with what that means for it if it is a patient."""
+    is_new = F.col("is_new")
+    known_before = F.bool_or(~is_new & F.col("known"))
+    has_new_events = F.bool_or(is_new & (F.greatest(*FEATURES) > 0))
+    return counts.groupBy(KEY).agg(
+        *[F.sum(feature).alias(feature) for feature in FEATURES],
+        F.bool_or("known").alias("known"),
+        F.when(~known_before, "inserted").when(has_new_events, "updated").alias("merge_action"),
+    )

@@ -115,4 +115,7 @@ def _run_across_blocks(
         name: part.combine(F.col("_start")[name], part.aggregate(part.value).over(inside))
         for name, part in step.items()
     }
-    return blocks.join(starts, _BLOCK).withColumns(columns).drop("_start")
+    # Hashing the block numbers would pile some blocks onto one task and leave other tasks idle.
+    tasks = int(blocks.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    apart = blocks.repartitionById(tasks, "_block")
+    return apart.join(starts, _BLOCK).withColumns(columns).drop("_start")

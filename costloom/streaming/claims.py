@@ -16,13 +16,13 @@ from costloom.sources.csv_files import CsvFiles
 from costloom.sources.keyed import KeyedTable
 from costloom.sources.warehouse import Warehouse
 from costloom.streaming.landing import BATCH, Landing
+from costloom.streaming.totals import add_batch
 
 LOADED_CLAIMS = "loaded_claims"
 MONTHLY_CLAIMS = "monthly_claims"
 RELEASED_CLAIMS = "released_claims"
 HELD_CLAIMS = "held_claims"
 ARRIVED_PATIENTS = "arrived_patients"
-_MONTHLY_CHANGES = "monthly_claim_changes"
 
 
 def start_csv_load(landing: Landing) -> StreamingQuery:
@@ -68,7 +68,8 @@ def start_monthly_counts(landing: Landing) -> StreamingQuery:
     """Keep the number of distinct claims, and of their copies, per month of service.
 
     ``dropDuplicates`` would send all copies of a claim to one task. An aggregation combines them
-    before the shuffle, and a claim is new if this batch is the only one to have seen it.
+    before the shuffle, and a claim is new if this batch is the only one to have seen it. The same
+    aggregation counts each month's rows, in a group that has no claim id.
     """
     claim = ["event_month", "claim_id", "start_at"]
     rows = (
@@ -86,21 +87,17 @@ def start_monthly_counts(landing: Landing) -> StreamingQuery:
 
 
 def count_monthly_batch(warehouse: Warehouse, tallies: DataFrame, batch_id: int) -> None:
-    """Log what the batch changed in each month, and sum the log into the monthly table."""
-    changes = tallies.groupBy("event_month").agg(
-        F.expr("count_if(claim_id IS NOT NULL AND is_new) AS new_claims"),
-        F.expr("max(row_count) FILTER (WHERE claim_id IS NULL) AS rows_so_far"),
+    """Add the batch's new claims to their months; a month's other rows so far are copies."""
+    months = tallies.groupBy("event_month").agg(
+        F.expr("count_if(claim_id IS NOT NULL AND is_new) AS claim_count"),
+        F.expr("max(row_count) FILTER (WHERE claim_id IS NULL) AS row_count"),
     )
-    warehouse.write_partition(_MONTHLY_CHANGES, changes, BATCH, batch_id)
-    months = (
-        warehouse.read(_MONTHLY_CHANGES)
-        .groupBy("event_month")
-        .agg(
-            F.expr("sum(new_claims) AS claim_count"),
-            F.expr("max(rows_so_far) - sum(new_claims) AS copy_count"),
-        )
-    )
-    warehouse.replace(MONTHLY_CLAIMS, months)
+    totals = [
+        F.sum("claim_count").alias("claim_count"),
+        (F.max("row_count") - F.sum("claim_count")).alias("copy_count"),
+        F.max("row_count").alias("row_count"),
+    ]
+    add_batch(warehouse, MONTHLY_CLAIMS, "event_month", months, totals, batch_id)
 
 
 def start_holding(landing: Landing) -> StreamingQuery:

@@ -10,6 +10,7 @@ from costloom.boosting.model import TreeModel
 from costloom.boosting.predict import with_prediction
 from costloom.features import prepare, store
 from costloom.functions.utc import utc_month
+from costloom.operators.metrics import rmse
 from costloom.schema import FEATURE_TABLE, KEY, LABEL, MODEL_NAME, TABLE_SCHEMAS
 from costloom.scoring.batch import scored_by
 from costloom.sources.keyed import KeyedTable
@@ -17,6 +18,7 @@ from costloom.sources.tables import Tables
 from costloom.sources.warehouse import Warehouse
 from costloom.streaming.counts import LIVE_COUNTS
 from costloom.streaming.landing import BATCH, Landing
+from costloom.streaming.totals import add_batch
 from costloom.tracking.registry import load_latest
 from costloom.tracking.run_reports import experiment_leaders
 from costloom.tracking.runs import METRIC_AGE
@@ -25,7 +27,6 @@ SCORED_ENCOUNTERS = "scored_encounters"
 MONTHLY_ERRORS = "monthly_model_errors"
 CURRENT_METRICS = "current_metrics"
 LEADERS = "experiment_leaders"
-_ERROR_SUMS = "model_error_sums"
 
 
 def start_scoring(
@@ -69,27 +70,22 @@ def start_error_watch(
 def measure_batch(
     warehouse: Warehouse, model: TreeModel, counts_table: str, records: DataFrame, batch_id: int
 ) -> None:
-    """Log the batch's sums of errors by month, and combine the log into the monthly table."""
+    """Measure the batch by month, and weigh its errors into those of the monthly table."""
     scored = with_prediction(prepare.with_counts(records, warehouse.read(counts_table)), model)
-    error = F.col("prediction") - F.col(LABEL)
-    sums = scored.groupBy(utc_month("loaded_at").alias("load_month")).agg(
-        F.count("*").alias("size"),
-        F.sum(error).alias("total"),
-        F.sum(error * error).alias("squares"),
-        F.max(F.abs(error)).alias("worst"),
+    error, size = F.col("prediction") - F.col(LABEL), F.col("example_count")
+    months = scored.groupBy(utc_month("loaded_at").alias("load_month")).agg(
+        F.count("*").alias("example_count"),
+        F.avg(error).alias("mean_error"),
+        rmse(LABEL).alias("rmse"),
+        F.max(F.abs(error)).alias("max_error"),
     )
-    warehouse.write_partition(_ERROR_SUMS, sums, BATCH, batch_id)
-    months = (
-        warehouse.read(_ERROR_SUMS)
-        .groupBy("load_month")
-        .agg(
-            F.expr("sum(size) AS example_count"),
-            F.expr("sum(total) / sum(size) AS mean_error"),
-            F.expr("sqrt(sum(squares) / sum(size)) AS rmse"),
-            F.expr("max(worst) AS max_error"),
-        )
-    )
-    warehouse.replace(MONTHLY_ERRORS, months)
+    totals = [
+        F.sum(size).alias("example_count"),
+        (F.sum(size * F.col("mean_error")) / F.sum(size)).alias("mean_error"),
+        F.sqrt(F.sum(size * F.pow("rmse", 2)) / F.sum(size)).alias("rmse"),
+        F.max("max_error").alias("max_error"),
+    ]
+    add_batch(warehouse, MONTHLY_ERRORS, "load_month", months, totals, batch_id)
 
 
 def start_leaderboard(landing: Landing, run_store: Tables) -> StreamingQuery:

@@ -51,7 +51,7 @@ def stream_monthly_claims(spark: SparkSession, sf_dir: str) -> DataFrame:
     tables, landing = _open(spark, sf_dir)
     for _ in replay_tables(tables, ["claims"], landing.folder):
         claims.start_monthly_counts(landing).awaitTermination()
-    return landing.warehouse.read(claims.MONTHLY_CLAIMS)
+    return landing.warehouse.read(claims.MONTHLY_CLAIMS).drop("row_count", BATCH)
 
 
 def stream_hold_early_claims(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -77,7 +77,7 @@ def stream_model_error(spark: SparkSession, sf_dir: str) -> DataFrame:
     landing.warehouse.replace(counts.LIVE_COUNTS, prepare.event_counts(tables))
     for _ in replay_tables(tables, ["patients"], landing.folder):
         models.start_error_watch(landing, tables).awaitTermination()
-    return landing.warehouse.read(models.MONTHLY_ERRORS)
+    return landing.warehouse.read(models.MONTHLY_ERRORS).drop(BATCH)
 
 
 def stream_best_runs(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -69,7 +69,8 @@ def test_merging_patient_files_again_alters_no_value(warehouse, tables):
 
 
 def test_feature_merge_stopped_before_its_mark_counts_nothing_twice(warehouse, tables, stop_before):
-    store.merge_new_loads(warehouse, tables, date(2021, 1, 1))
+    for year in (2020, 2021, 2023):
+        store.merge_new_loads(warehouse, tables, date(year, 1, 1))
     stop_before("set_properties", FEATURE_TABLE)
     with pytest.raises(Stop):
         store.merge_new_loads(warehouse, tables, date(2024, 1, 1))

@@ -1,5 +1,8 @@
+import json
+
 import pytest
 
+from costloom.boosting.learners import Plan
 from costloom.boosting.predict import with_prediction
 from costloom.errors import NoCandidateError, NoModelError
 from costloom.features import prepare
@@ -10,6 +13,7 @@ from costloom.scoring.batch import score_prepared
 from costloom.sources.tables import ParquetFolder
 from costloom.tracking import queries, registry
 from costloom.tracking.recording import load_model
+from costloom.training.fits import fit_and_save
 from costloom.training.search import retrain, search_results
 from tests.odd_tables import odd_tables
 from tests.support import rows_of, write_tables
@@ -58,6 +62,14 @@ def test_every_trial_is_recorded_with_metrics_and_a_loadable_model(warehouse, ta
     assert registered.model == load_model(warehouse, registration.run_id)
 
 
+def test_saved_model_loads_exactly_as_it_was_fitted(warehouse, tables):
+    rows = prepare.with_split(prepare.examples(tables))
+    fit, run_id = fit_and_save(warehouse, rows, Plan(2, max_depth=3))
+    assert fit.model.split_features() and load_model(warehouse, run_id) == fit.model
+    [(example,)] = warehouse.read("run_models").select("input_example").collect()
+    assert [tuple(json.loads(row)) for row in example] == [FEATURES] * 5
+
+
 def test_second_registration_of_winners_adds_nothing(warehouse, tables):
     registry.copy_registry(tables, warehouse)
     first = registry.register_lowest_losses(warehouse, tables).collect()
