@@ -91,7 +91,7 @@ _OPTIONS = {
     "source_folder": {**_FOLDER, "help": "where the CSV files lie"},
     "sources": {**_FOLDER, "help": "Parquet tables that hold the six patient sources"},
     "table_name": {"help": "the table to load"},
-    "text_columns": {"nargs": "*", "help": "columns to keep as text, in lower case"},
+    "text_columns": {"nargs": "*", "help": "columns to keep as text"},
 }
 
 

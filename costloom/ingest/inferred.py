@@ -34,7 +34,7 @@ def ingest_table(
         if not names:
             raise NoFilesError(f"no file for table {table_name} in {source_folder} has a header")
         records = files.values(names).where("shape = 'record'")
-        types = _infer_types(records, names) | dict.fromkeys(text_columns, "string")
+        types = _infer_types(records, names) | {name.lower(): "string" for name in text_columns}
         columns = [
             f"cast(value_{i} AS {types[name]}) AS {sql_name(name)}" for i, name in enumerate(names)
         ]

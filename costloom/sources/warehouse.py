@@ -4,12 +4,13 @@ import json
 import uuid
 from collections.abc import Callable, Mapping
 from typing import NamedTuple
+from urllib.parse import unquote, urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from costloom.errors import NoTableError, SchemaMismatchError
+from costloom.errors import JobError, NoTableError, SchemaMismatchError
 from costloom.functions.values import sql_name, sql_text
 from costloom.session import scratch_folder
 from costloom.sources import filesystem
@@ -28,7 +29,7 @@ class Warehouse:
     """The tables of one catalog database, with their files under one folder.
 
     They are ordinary external tables, which anyone can query as ``<database>.<name>``. Each
-    table takes one writer at a time.
+    table takes one writer at a time. Tables of the database that lie elsewhere are only read.
 
     A session without a metastore forgets its tables when it ends. There, a ``durable`` warehouse
     keeps each table's definition beside its files, and the next session picks it up.
@@ -122,12 +123,12 @@ class Warehouse:
 
     def append(self, name: str, rows: DataFrame) -> None:
         """Add rows to an unpartitioned table, creating it if need be."""
-        self.create(name, rows.schema)
+        self._open_for_adding(name, rows.schema, None)
         self._insert(name, rows, overwrite=False)
 
     def replace_partitions(self, name: str, rows: DataFrame, column: str) -> None:
         """Replace the partitions for which there are rows, and leave the others untouched."""
-        self.create(name, rows.schema, partition_by=column)
+        self._open_for_adding(name, rows.schema, column)
         self._insert(name, rows, overwrite=True)
 
     def write_partition(self, name: str, rows: DataFrame, column: str, number: int) -> None:
@@ -136,12 +137,8 @@ class Warehouse:
         This is an append that can be repeated: a retry replaces what the first try left behind.
         """
         numbered = rows.withColumn(column, F.lit(number).cast("bigint"))
-        self.create(name, numbered.schema, partition_by=column)
-        layout = self._layout(name)
-        if layout.partition_columns != [column]:
-            raise SchemaMismatchError(f"table {name} is not divided by {column}")
-        folder = f"{self._location(name, layout.slot)}/{column}={number}"
-        rows.write.mode("overwrite").parquet(folder)
+        folder = self._open_for_adding(name, numbered.schema, column)
+        rows.write.mode("overwrite").parquet(f"{folder}/{column}={number}")
         self.spark.sql(
             f"ALTER TABLE {self.identifier(name)} "
             f"ADD IF NOT EXISTS PARTITION ({sql_name(column)} = {number})"
@@ -178,14 +175,29 @@ class Warehouse:
         return self.spark.table(self.identifier(name))
 
     def _layout(self, name: str) -> _Layout | None:
+        """Where a table that is about to be written lies. Other people's tables are refused."""
         if not self.exists(name):
             return None
         facts = self._describe(name)
-        return _Layout(facts["location"].rpartition("/")[2], facts.get("partition_columns", []))
+        for slot in (_FIRST_SLOT, _SECOND_SLOT):
+            if _same_path(facts.get("location", ""), self._location(name, slot)):
+                return _Layout(slot, facts.get("partition_columns", []))
+        raise JobError(f"table {self.database}.{name} lies outside {self.folder} and is left alone")
 
     def _free_slot(self, name: str, layout: _Layout | None) -> str:
-        in_first = layout is not None and layout.slot == _FIRST_SLOT
-        return self._location(name, _SECOND_SLOT if in_first else _FIRST_SLOT)
+        # A new table's first slot stays empty, so that ``create`` never finds a failed write there.
+        in_second = layout is not None and layout.slot == _SECOND_SLOT
+        return self._location(name, _FIRST_SLOT if in_second else _SECOND_SLOT)
+
+    def _open_for_adding(self, name: str, schema: StructType, partition_by: str | None) -> str:
+        """Create the table if need be, check how it is divided, and return its folder."""
+        self.create(name, schema, partition_by)
+        layout = self._layout(name)
+        if layout.partition_columns != ([partition_by] if partition_by else []):
+            raise SchemaMismatchError(
+                f"table {name} is not divided by {partition_by} but by {layout.partition_columns}"
+            )
+        return self._location(name, layout.slot)
 
     def _insert(self, name: str, rows: DataFrame, overwrite: bool) -> None:
         table = self.identifier(name)
@@ -235,6 +247,10 @@ class Warehouse:
         return True
 
 
+def _same_path(left: str, right: str) -> bool:
+    return urlsplit(unquote(left)) == urlsplit(unquote(right))
+
+
 def _partition_clause(column: str) -> str:
     return f"OPTIONS (partitionOverwriteMode 'dynamic') PARTITIONED BY ({sql_name(column)})"
 

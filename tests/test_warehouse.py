@@ -3,7 +3,7 @@ import uuid
 import pytest
 from pyspark.errors import SparkRuntimeException
 
-from costloom.errors import KeyViolationError, SchemaMismatchError
+from costloom.errors import JobError, KeyViolationError, SchemaMismatchError
 from costloom.features.prepare import prepared_patients
 from costloom.schema import EVENT_SOURCES
 from costloom.sources.keyed import KeyedTable
@@ -64,6 +64,24 @@ def test_partition_is_not_written_into_an_undivided_table(spark, warehouse):
     assert rows_of(warehouse.read("numbers")) == [(0,)]
 
 
+def test_table_that_lies_elsewhere_is_read_but_never_written(spark, warehouse, tmp_path):
+    spark.range(1).write.saveAsTable(warehouse.identifier("theirs"), path=str(tmp_path))
+    for write in (warehouse.replace, warehouse.append):
+        with pytest.raises(JobError, match="lies outside"):
+            write("theirs", spark.range(5))
+    assert rows_of(warehouse.read("theirs")) == [(0,)]
+
+
+def test_refused_first_write_does_not_show_in_a_table_created_later(spark, warehouse):
+    def refuse(_):
+        raise JobError
+
+    with pytest.raises(JobError):
+        warehouse.replace("numbers", spark.range(3), refuse)
+    warehouse.create("numbers", spark.range(3).schema)
+    assert rows_of(warehouse.read("numbers")) == []
+
+
 def test_table_name_cannot_lead_out_of_the_folder(spark, warehouse):
     with pytest.raises(ValueError, match="table name"):
         warehouse.replace("../elsewhere", spark.range(1))
