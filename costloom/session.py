@@ -24,8 +24,6 @@ _SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
-    # Over TCP, every short Python task waits some 40 ms for a delayed acknowledgement.
-    "spark.python.unix.domain.socket.enabled": "true",
     # Flows and stream batches run the same few hundred plans over and over.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Streams keep an entry for every key that they have seen, which outgrows the heap.
