@@ -3,6 +3,8 @@
 Where an operator gives texts or token ids, its query gives their digests.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,8 +14,17 @@ from costloom.llm.jaccard import JaccardJoin, similarity_classes
 from costloom.llm.neighbours import top_k
 from costloom.llm.packing import pack, pieces_of
 from costloom.llm.passages import remove_repeats
+from costloom.llm.pii import find_pii, train_tagger
+from costloom.llm.pii_examples import bootstrap_examples
+from costloom.llm.pii_rules import RULE_KINDS as PII_RULE_KINDS
+from costloom.llm.secret_examples import bootstrap_findings
+from costloom.llm.secret_rules import RULE_KINDS as SECRET_RULE_KINDS
+from costloom.llm.secret_scan import KINDS as SECRET_KINDS
+from costloom.llm.secret_scan import find_secrets, train_scanner
+from costloom.llm.spans import listed
 from costloom.llm.token_files import read_tokens, write_tokens
 from costloom.llm.tokenizing import tokenizer_path
+from costloom.llm.toxicity import score_toxicity, train_toxicity
 from costloom.operators.sizing import spread_out
 from costloom.session import scratch_folder
 from costloom.sources.tables import ParquetFolder
@@ -46,6 +57,36 @@ def token_file_digests(spark: SparkSession, sf_dir: str) -> DataFrame:
     return stored.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 
 
+def secret_spans(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's secrets: counts and a digest of what the rules find, and all spans."""
+    docs = _documents(spark, sf_dir)
+    findings = find_secrets(docs, train_scanner(bootstrap_findings(docs)))
+    return _span_digests(findings, SECRET_RULE_KINDS, SECRET_KINDS, by_kind=False)
+
+
+def personal_data_spans(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's personal data: counts and a digest of what the rules find, and all spans."""
+    docs = _documents(spark, sf_dir)
+    tagger = train_tagger(bootstrap_examples(docs))
+    return _span_digests(find_pii(docs, tagger), PII_RULE_KINDS, tagger.kinds, by_kind=True)
+
+
+def _span_digests(
+    findings: DataFrame, rule_kinds: Sequence[str], kinds: Sequence[str], by_kind: bool
+) -> DataFrame:
+    base = F.filter("spans", lambda span: span["by_rule"])
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter(base, lambda span: span["kind"] == kind)).cast("long")
+
+    return findings.select(
+        "doc_id",
+        *[count(kind).alias(f"n_{kind}") for kind in rule_kinds],
+        F.sha2(listed(base, kinds, by_kind), 256).alias("base_sha256"),
+        listed(F.col("spans"), kinds, by_kind).alias("spans"),
+    )
+
+
 def nearest_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The five highest inner products of every fiftieth embedding, in steps of 1/256."""
 
@@ -59,6 +100,19 @@ def nearest_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
     return top_k(vectors.where("vec_id % 50 = 0"), vectors, k=5)
 
 
+def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's toxicity, by a model that never saw the labels of a held-out quarter."""
+    docs = _documents(spark, sf_dir)
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
+    model = train_toxicity(docs, _table(spark, sf_dir, "labels").where(~held_out))
+    return score_toxicity(docs, model).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "score",
+        (F.col("score") >= 0.3).cast("int").alias("predicted"),
+    )
+
+
 def repeated_passage_digests(spark: SparkSession, sf_dir: str) -> DataFrame:
     """What is left of each document without the 50-byte strings that a smaller id holds."""
     return remove_repeats(_documents(spark, sf_dir), min_bytes=50).select(
