@@ -5,7 +5,7 @@ are joined by hash. The matches are then checked for consistency: a question is
 each of its values was replaced by one value throughout. Everything is done by SQL functions.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from costloom.llm.corpus import texts_of, unique_documents, without
@@ -77,9 +77,12 @@ def contamination(
     checked = _check_slots(sized_join(_with_found_tokens(covering, texts), views, ["view"]))
 
     item = ["doc_id", "item_id", "item_hash", "item_tokens"]
-    accepted = F.when(F.col("consistency") >= min_consistency, F.col("pairs"))
+    # The lower-case view has no name slots, so it must not save what the other view rejects.
+    both_views = Window.partitionBy(*item, "shift")
     tokens = (
-        checked.select(*item, F.inline(accepted))
+        checked.withColumn("consistency", F.min("consistency").over(both_views))
+        .where(F.col("consistency") >= min_consistency)
+        .select(*item, F.inline("pairs"))
         .groupBy(*item, "place")
         .agg(F.min(F.col("original") != F.col("found")).alias("changed"))
     )
