@@ -29,7 +29,7 @@ class Encoder:
     """Encodes texts as the ``tokenizers`` library does without adding special tokens.
 
     Most tokenizers never merge across the start of a word, so that a text's ids are those of its
-    words in a row. That is tried on a probe text; a tokenizer that fails is given whole texts.
+    words in a row. That is tried on probe texts; a tokenizer that fails is given whole texts.
     """
 
     def __init__(self, tokenizer: Tokenizer, cache: dict[bytes, bytes], end_id: int):
@@ -37,10 +37,12 @@ class Encoder:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = tokenizer
         self._end_id = end_id
-        self._cache = {}
         self._separator = self._ids(_SEPARATOR)
         self._by_word = len(self._separator) == 1
-        self._by_word &= np.array_equal(self.encode(pa.array([_PROBE]))[0][:-1], self._ids(_PROBE))
+        for probe in (_PROBE, "a b", "a\nb"):
+            self._cache = {}
+            ids, _ = self.encode(pa.array([probe]))
+            self._by_word &= np.array_equal(ids[:-1], self._ids(probe))
         self._cache = cache
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
