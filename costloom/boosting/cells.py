@@ -4,8 +4,10 @@ Under squared error, all that matters of examples with equal features is their n
 and spread of their labels. So examples are first aggregated into one cell per distinct feature
 vector. Nothing is lost, copies and common profiles shrink to one row, and no skew is left.
 
-A fit passes over the cells a hundred times or more. They are therefore binned once and cached as
-an RDD of NumPy blocks, which spares each pass a query plan and a conversion of every row.
+A fit passes over the cells a hundred times or more. They are therefore binned once, through
+Arrow, into NumPy blocks that are stored in the shared folder. Passes run on a cached RDD of these
+blocks, which spares each a query plan. Predictions are only cached: whoever loses them walks the
+trees again.
 """
 
 import math
@@ -24,8 +26,10 @@ from costloom.boosting.model import Node, flatten
 from costloom.functions.values import steady_sum
 from costloom.session import concurrently, materialize
 
-# Until a learner's predictions are checkpointed, every pass walks its newer trees again.
-_TREES_PER_CHECKPOINT = 6
+# Until a learner's predictions are cached in a snapshot, every pass walks its newer trees again.
+_TREES_PER_SNAPSHOT = 6
+# Each snapshot derives from the one before. To keep that lineage short, it is restarted this often.
+_LONGEST_LINEAGE = 16
 # How many partial sums meet in one place on their way to the total.
 _FAN_IN = 32
 
@@ -33,13 +37,13 @@ _FAN_IN = 32
 class Sums(NamedTuple):
     """What a pass found out for one learner.
 
-    ``histogram[0]`` counts examples and ``histogram[1]`` sums their residuals, each by feature,
-    open node and bin.
+    Each feature has a histogram, in which ``[0]`` counts examples and ``[1]`` sums their
+    residuals, both by open node and bin.
     """
 
     train_squared_error: float
     validation_squared_error: float
-    histogram: np.ndarray
+    histograms: list[np.ndarray]
 
 
 class Question(NamedTuple):
@@ -85,13 +89,15 @@ class Cells:
         self._totals, self.edges = concurrently(
             examples.sparkSession, [partial(_totals, cells), partial(find_edges, fitted_cells)]
         )
-        self._width = max(map(len, self.edges)) + 1
-        inputs = [F.col("inputs")[number] for number in range(len(features))]
+        self._widths = [len(edges) + 1 for edges in self.edges]
+        inputs = [F.col("inputs")[no].alias(f"input_{no}") for no in range(len(features))]
         rows = cells.select("group", "size", "total", "spread", *inputs)
-        pack = partial(kernels.pack, edges=self.edges, width=self._width)
-        self._blocks = rows.rdd.mapPartitions(pack)
+        packed = rows.mapInArrow(partial(kernels.pack, edges=self.edges), "block binary")
+        self._bare_blocks = self._blocks = materialize(packed).rdd.map(kernels.unpack)
         self._sum_depth = math.ceil(math.log(max(self._blocks.getNumPartitions(), 2), _FAN_IN))
+        self._learner_numbers: dict[Learner, int] = {}
         self._stored_trees: dict[Learner, int] = {}
+        self._lineage = 0
 
         # Boosting never raises the squared error, so no sum of residuals can exceed this bound.
         # Sums of multiples of the unit are exact below it: they are the same in any order, and
@@ -118,22 +124,23 @@ class Cells:
         try:
             yield
         finally:
-            self._blocks.unpersist()
+            self._forget_predictions()
 
     def teach(self, learners: Sequence[Learner]) -> None:
         """Answer the current question of every learner in one pass over the cells."""
-        requests = [self._request(learner) for learner in learners]
-        if max(len(request.recent_trees) for request in requests) >= _TREES_PER_CHECKPOINT:
-            self._checkpoint(learners, requests)
-            requests = [request._replace(recent_trees=()) for request in requests]
+        lags = [len(each.flat_trees) - self._stored_trees.get(each, 0) for each in learners]
+        if max(lags) >= _TREES_PER_SNAPSHOT:
+            self._snapshot(learners)
+        requests, widths = [self._request(learner) for learner in learners], self._widths
 
-        shapes = [(2, len(self.features), len(each.open_nodes), self._width) for each in requests]
+        shapes = [(2, len(request.open_nodes), sum(widths)) for request in requests]
         *starts, length = np.cumsum([2 + math.prod(shape) for shape in shapes])
-        sums = partial(kernels.residual_sums, requests=requests, width=self._width, unit=self._unit)
+        sums = partial(kernels.residual_sums, requests=requests, widths=widths, unit=self._unit)
         total = self._blocks.map(sums).treeAggregate(0.0, np.add, np.add, self._sum_depth)
         answers = np.split(np.broadcast_to(total, length), starts)
         for learner, shape, answer in zip(learners, shapes, answers, strict=True):
-            learner.learn(Sums(answer[0], answer[1], answer[2:].reshape(shape)))
+            histograms = kernels.by_feature(answer[2:].reshape(shape), widths)
+            learner.learn(Sums(answer[0], answer[1], histograms))
 
     def _aggregate(self, examples: DataFrame, label: str, group: str) -> DataFrame:
         inputs = [F.col(feature).cast("double") for feature in self.features]
@@ -159,10 +166,10 @@ class Cells:
         return sum(row[column] for row in self._totals if row.group in numbers)
 
     def _request(self, learner: Learner) -> kernels.Request:
-        stored_trees = self._stored_trees.setdefault(learner, 0)
+        stored_trees = self._stored_trees.get(learner, 0)
         question = learner.ask()
         return kernels.Request(
-            learner_no=list(self._stored_trees).index(learner),
+            learner_no=self._learner_numbers.setdefault(learner, len(self._learner_numbers)),
             base_score=learner.base_score,
             recent_trees=learner.flat_trees[stored_trees:],
             tree=question.tree,
@@ -171,14 +178,20 @@ class Cells:
             validate=self._numbers(question.validate),
         )
 
-    def _checkpoint(self, learners: Sequence[Learner], requests: Sequence[kernels.Request]) -> None:
-        """Store the predictions so far in the shared folder, which also cuts the lineage."""
+    def _snapshot(self, learners: Sequence[Learner]) -> None:
+        """Cache the predictions of these learners in place of all that were cached before."""
+        if self._lineage == _LONGEST_LINEAGE:
+            self._forget_predictions()
+        requests = [self._request(learner) for learner in learners]
         advanced = self._blocks.map(partial(kernels.store_predictions, requests=requests))
-        advanced.persist(StorageLevel.MEMORY_AND_DISK).checkpoint()
-        advanced.count()
+        advanced.persist(StorageLevel.MEMORY_AND_DISK).count()
+        self._blocks.unpersist()
+        self._blocks, self._lineage = advanced, self._lineage + 1
+        self._stored_trees = {learner: len(learner.flat_trees) for learner in learners}
+
+    def _forget_predictions(self) -> None:
         self._blocks.unpersist()
-        self._blocks = advanced
-        self._stored_trees |= {learner: len(learner.flat_trees) for learner in learners}
+        self._blocks, self._lineage, self._stored_trees = self._bare_blocks, 0, {}
 
 
 def _totals(cells: DataFrame) -> list[Row]:

@@ -1,4 +1,9 @@
-"""Where the bins of each feature begin. These edges are the thresholds that a split may use."""
+"""Where the bins of each feature begin. These edges are the thresholds that a split may use.
+
+The rule depends on a feature's type alone, never on how much data there is. A feature of whole
+numbers, such as a count, may be split at each of its values. Any other may be split at the
+points of a fixed grid, which lie less than 1% apart.
+"""
 
 from collections.abc import Sequence
 
@@ -7,30 +12,30 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from costloom.boosting.model import TreeModel
+from costloom.errors import JobError
 from costloom.functions.values import is_finite, or_zero
 
-# Candidate thresholds keep this many bits, so counts up to 2,047 are told apart exactly.
-_THRESHOLD_BITS = 11
-
-
-def learned_edges(cells: DataFrame, feature_count: int, max_bins: int | None) -> list[np.ndarray]:
-    """Edges for cells that have an array of ``inputs`` and stand for ``size`` examples each.
-
-    There are at most ``max_bins`` of about equal frequency or, given None, one for every distinct
-    value. The latter is meant for counts, of which n events give at most sqrt(2n) different ones.
-    """
-    values = cells.select("size", F.posexplode("inputs").alias("feature", "value"))
-    values = values.where(is_finite("value"))
-    if max_bins is not None:
-        # Rounding bounds the tally like a quantile sketch, but is the same in any row order.
-        step = F.pow(2, F.floor(F.log2(F.abs("value"))) - (_THRESHOLD_BITS - 1))
-        values = values.withColumn("value", or_zero(F.floor(F.try_divide("value", step)) * step))
-    tally = sorted(values.groupBy("feature", "value").sum("size").collect())
-    features, points, sizes = np.array(tally).reshape(-1, 3).T
-    return [
-        _lower_edges(points[features == number], sizes[features == number], max_bins)
-        for number in range(feature_count)
-    ]
+_WHOLE_TYPES = ("boolean", "tinyint", "smallint", "int", "bigint")
+# The grid consists of the numbers that have at most so many significant bits.
+_GRID_BITS = 8
+# It takes over two trillion events to give this many different counts.
+_MOST_EDGES = 2**21
+
+
+def learned_edges(cells: DataFrame, types: Sequence[str]) -> list[np.ndarray]:
+    """Edges for cells that have an array of ``inputs``, whose features had these types."""
+    values = cells.select(F.posexplode("inputs").alias("feature", "value"))
+    is_whole = F.lit([kind in _WHOLE_TYPES for kind in types])[F.col("feature")]
+    step = F.pow(2, F.floor(F.log2(F.abs("value"))) - (_GRID_BITS - 1))
+    on_grid = or_zero(F.floor(F.try_divide("value", step)) * step)
+    points = values.where(is_finite("value")).select(
+        "feature", F.when(is_whole, F.col("value")).otherwise(on_grid).alias("point")
+    )
+    found = points.distinct().limit(_MOST_EDGES + 1).toArrow()
+    if found.num_rows > _MOST_EDGES:
+        raise JobError("a feature of whole numbers has too many values; cast it to double")
+    features, edges = found["feature"].to_numpy(), found["point"].to_numpy()
+    return [np.append(-np.inf, np.sort(edges[features == no])[1:]) for no in range(len(types))]
 
 
 def model_edges(model: TreeModel, features: Sequence[str]) -> list[np.ndarray]:
@@ -40,11 +45,3 @@ def model_edges(model: TreeModel, features: Sequence[str]) -> list[np.ndarray]:
         if node.feature is not None:
             thresholds[node.feature.lower()].append(node.threshold)
     return [np.unique(values) for values in thresholds.values()]
-
-
-def _lower_edges(values: np.ndarray, sizes: np.ndarray, max_bins: int | None) -> np.ndarray:
-    """Where each bin begins, given ascending values and the examples that have each."""
-    if max_bins is not None and len(values) > max_bins:
-        bins = (np.cumsum(sizes) - sizes) * max_bins // sizes.sum()
-        values = values[np.unique(bins, return_index=True)[1]]
-    return np.concatenate([[-np.inf], values[1:]])

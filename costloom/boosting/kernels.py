@@ -4,17 +4,19 @@ This module travels to the executors inside each task's closure, so the package
 installed there. It must therefore import nothing from the package.
 """
 
+import pickle
 import sys
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from itertools import batched
 from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
 from pyspark import cloudpickle
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-_CELLS_PER_BLOCK = 32_768
+_BATCHES_PER_BLOCK = 8
 
 
 class FlatTree(NamedTuple):
@@ -56,7 +58,9 @@ class Request(NamedTuple):
     validate: Sequence[int]
 
 
-def input_matrix(values: np.ndarray, low: float = np.nan, high: float = np.inf) -> np.ndarray:
+def input_matrix(
+    values: np.ndarray, low: float = np.nan, high: float | np.ndarray = np.inf
+) -> np.ndarray:
     """Every column twice: a missing value reaches no threshold first, and then all of them."""
     missing = np.isnan(values)
     return np.hstack([np.where(missing, low, values), np.where(missing, high, values)])
@@ -80,61 +84,87 @@ def predict(start: float | np.ndarray, trees: Iterable[FlatTree], inputs: np.nda
     return total
 
 
-def pack(cells: Iterable[tuple], edges: Sequence[np.ndarray], width: int) -> Iterator[Block]:
-    """Bin rows of group, size, total, spread and inputs. The last bin takes missing values."""
-    for rows in batched(cells, _CELLS_PER_BLOCK):
-        matrix = np.array(rows, dtype=float)
-        for group in np.unique(matrix[:, 0]):
-            _, size, total, spread, *inputs = matrix[matrix[:, 0] == group].T.copy()
+def box_patterns(
+    columns: Sequence[pa.Array], boxes: Iterable[tuple[np.ndarray, np.ndarray]]
+) -> Iterator[np.ndarray]:
+    """For each box of lower and exclusive upper ends: the columns of each row in it, as bits."""
+    inputs = np.column_stack([column.to_numpy() for column in columns]).astype(float)
+    bits = 1 << np.arange(len(columns))
+    for low, high in boxes:
+        yield ((inputs >= low) & (inputs < high)) @ bits
+
+
+def pack(cells: Iterable[pa.RecordBatch], edges: Sequence[np.ndarray]) -> Iterator[pa.RecordBatch]:
+    """Bin cells of group, size, total, spread and inputs, giving one row per pickled ``Block``.
+
+    The bin after a feature's last takes its missing values.
+    """
+    missing_bins = np.array([len(cuts) for cuts in edges])
+    for some in batched(cells, _BATCHES_PER_BLOCK):
+        groups, *columns = (column.to_numpy() for column in pa.Table.from_batches(some).columns)
+        for group in np.unique(groups):
+            size, total, spread, *inputs = (column[groups == group] for column in columns)
             bins = [
                 np.where(np.isnan(values), np.nan, np.searchsorted(cuts, values, "right") - 1)
                 for cuts, values in zip(edges, inputs, strict=True)
             ]
-            both_ways = input_matrix(np.column_stack(bins), -1, width - 1)
-            narrow = both_ways.astype(np.min_scalar_type(-width))
-            yield Block(int(group), narrow, size, total, spread.sum(), {})
+            both_ways = input_matrix(np.column_stack(bins), -1, missing_bins)
+            narrow = both_ways.astype(np.min_scalar_type(-missing_bins.max() - 1))
+            block = Block(int(group), narrow, size, total, spread.sum(), {})
+            yield pa.record_batch({"block": [pickle.dumps(tuple(block))]})
+
+
+def unpack(row: Sequence[bytes]) -> Block:
+    """The block in a row of ``pack``."""
+    return Block(*pickle.loads(row[0]))
 
 
 def store_predictions(block: Block, requests: Sequence[Request]) -> Block:
-    """The block with the recent trees of these learners added to their stored predictions."""
-    fresh = {request.learner_no: _predictions(block, request) for request in requests}
-    return block._replace(stored={**block.stored, **fresh})
+    """The block with the predictions of these learners so far, and of no others."""
+    return block._replace(stored={each.learner_no: _predictions(block, each) for each in requests})
 
 
-def residual_sums(block: Block, requests: Sequence[Request], width: int, unit: float) -> np.ndarray:
+def residual_sums(
+    block: Block, requests: Sequence[Request], widths: Sequence[int], unit: float
+) -> np.ndarray:
     """For each request: squared errors on train and validation, then its histogram, flattened.
 
-    A histogram has the number of examples and the sum of their residuals by feature, open node
-    and bin. Residuals are rounded to a multiple of ``unit``.
+    A histogram has the number of examples and the sum of their residuals by open node and bin,
+    with the bins of all features in a row. Residuals are rounded to a multiple of ``unit``.
     """
-    feature_count, parts = block.bins.shape[1] // 2, []
+    parts = []
     for request in requests:
         errors = np.zeros(2)
-        histogram = np.zeros((2, feature_count, len(request.open_nodes) * width))
+        histogram = np.zeros((2, len(request.open_nodes), sum(widths)))
         trains = block.group in request.train
         if trains or block.group in request.validate:
             residual = block.total - block.size * _predictions(block, request)
             errors[0 if trains else 1] = block.spread + np.sum(residual * residual / block.size)
         if trains:
-            _tally(histogram, block, request, np.rint(residual / unit) * unit, width)
+            _tally(by_feature(histogram, widths), block, request, np.rint(residual / unit) * unit)
         parts += [errors, histogram.ravel()]
     return np.concatenate(parts)
 
 
+def by_feature(histogram: np.ndarray, widths: Sequence[int]) -> list[np.ndarray]:
+    """Views of each feature's bins."""
+    return np.split(histogram, np.cumsum(widths)[:-1], axis=-1)
+
+
 def _predictions(block: Block, request: Request) -> np.ndarray:
     start = block.stored.get(request.learner_no, request.base_score)
     return predict(start, request.recent_trees, block.bins)
 
 
 def _tally(
-    histogram: np.ndarray, block: Block, request: Request, residual: np.ndarray, width: int
+    histograms: Sequence[np.ndarray], block: Block, request: Request, residual: np.ndarray
 ) -> None:
-    _, feature_count, length = histogram.shape
     # Rows in a node that is not open fall beyond the end of the histogram.
-    node_starts = np.full(len(request.tree.left), length)
-    node_starts[request.open_nodes] = range(0, length, width)
-    starts = node_starts.take(leaves(request.tree, block.bins))
-    for feature in range(feature_count):
-        places = starts + block.bins[:, feature_count + feature]
-        histogram[0, feature] = np.bincount(places, block.size, length)[:length]
-        histogram[1, feature] = np.bincount(places, residual, length)[:length]
+    node_count = len(request.open_nodes)
+    numbers = np.full(len(request.tree.left), node_count)
+    numbers[request.open_nodes] = range(node_count)
+    nodes = numbers.take(leaves(request.tree, block.bins))
+    for column, histogram in enumerate(histograms, len(histograms)):
+        places = nodes * histogram.shape[-1] + block.bins[:, column]
+        for sums, weights in zip(histogram, (block.size, residual), strict=True):
+            sums[:] = np.bincount(places, weights, sums.size)[: sums.size].reshape(sums.shape)

@@ -74,23 +74,26 @@ def _score(sums: np.ndarray) -> np.ndarray:
     return residual * residual / (size + _L2_PENALTY)
 
 
-def _best_splits(histogram: np.ndarray) -> list[_Split]:
+def _best_splits(histograms: Sequence[np.ndarray]) -> list[_Split]:
     """Each node's split of greatest gain; ties go to the earlier feature, then the lower edge."""
-    present, missing = histogram[..., :-1], histogram[..., -1:]
-    below = present.cumsum(axis=-1) - present
+    bin_counts = [histogram.shape[-1] - 1 for histogram in histograms]
+    below = np.dstack([each[..., :-1].cumsum(axis=-1) - each[..., :-1] for each in histograms])
+    missing = np.dstack([each[..., -1] for each in histograms]).repeat(bin_counts, axis=-1)
     left = np.stack([below, below + missing], axis=-1)
-    whole = histogram.sum(axis=-1)[..., None, None]
+    whole = histograms[0].sum(axis=-1)[..., None, None]
     right = whole - left
     gains = _score(left) + _score(right) - _score(whole)
     gains[(left[0] == 0) | (right[0] == 0)] = -np.inf
 
-    splits = []
-    for node, node_gains in enumerate(gains.swapaxes(0, 1)):
-        feature, edge, to_left = np.unravel_index(node_gains.argmax(), node_gains.shape)
-        sides = left[:, feature, node, edge, to_left], right[:, feature, node, edge, to_left]
-        if missing[0, feature, node, 0] == 0:
+    splits, firsts = [], np.cumsum([0, *bin_counts])
+    for node, node_gains in enumerate(gains):
+        place, to_left = np.unravel_index(node_gains.argmax(), node_gains.shape)
+        sides = left[:, node, place, to_left], right[:, node, place, to_left]
+        if missing[0, node, place] == 0:
             # No example lacks the feature here, so a row that does will follow the majority.
             to_left = sides[0][0] >= sides[1][0]
+        feature = firsts.searchsorted(place, "right") - 1
+        edge = place - firsts[feature]
         splits.append(_Split(float(node_gains.max()), feature, edge, bool(to_left), *sides))
     return splits
 
@@ -117,8 +120,8 @@ class TreeSequence:
     def learn(self, sums: Sums) -> None:
         if self._depth == 0:
             self._measure(sums)
-            self._nodes = [self._leaf(0, sums.histogram[:, 0, 0].sum(axis=-1))]
-        splits = dict(zip(self._open, _best_splits(sums.histogram), strict=True))
+            self._nodes = [self._leaf(0, sums.histograms[0][:, 0].sum(axis=-1))]
+        splits = dict(zip(self._open, _best_splits(sums.histograms), strict=True))
         gaining = [node_no for node_no, split in splits.items() if split.gain > _LEAST_GAIN]
         # Where the leaf limit leaves no room for all splits of a level, the greatest gains win.
         room = self._plan.leaf_limit - (len(self._nodes) + 1) // 2
@@ -183,7 +186,7 @@ class LeafRefit:
     def learn(self, sums: Sums) -> None:
         tree = self.remaining.pop(0)
         asked = [node.node_no for node in breadth_first(tree) if node.feature is None]
-        reached = dict(zip(asked, sums.histogram[:, 0].sum(axis=-1).T, strict=True))
+        reached = dict(zip(asked, sums.histograms[0].sum(axis=-1).T, strict=True))
         for place, node in enumerate(tree):
             if node.feature is None:
                 leaf_sums = reached.get(node.node_no, np.zeros(2))

@@ -30,8 +30,8 @@ class Trainer:
     """Fits plans on examples with finite labels, which the ``group`` column divides.
 
     Plans may train on the ``fitted`` groups and validate on the ``held_out`` ones. Rows of any
-    other group are never read, so they cannot influence a model. A split is chosen among
-    ``max_bins`` thresholds per feature or, given None, among all possible ones.
+    other group are never read, so they cannot influence a model. See ``edges`` for the
+    thresholds among which a split is chosen.
     """
 
     def __init__(
@@ -42,10 +42,9 @@ class Trainer:
         group: str = SPLIT,
         fitted: Sequence[Hashable] = ("train",),
         held_out: Sequence[Hashable] = (),
-        max_bins: int | None = 256,
     ):
         self._inputs = tuple(examples.select(*features).dtypes)
-        find_edges = partial(learned_edges, feature_count=len(features), max_bins=max_bins)
+        find_edges = partial(learned_edges, types=[kind for _, kind in self._inputs])
         self._cells = Cells(examples, features, label, group, fitted, held_out, find_edges)
         self._sequences: dict[Plan, TreeSequence] = {}
 

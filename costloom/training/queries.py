@@ -120,7 +120,7 @@ def fit_with_missing_features(spark: SparkSession, sf_dir: str) -> DataFrame:
 def boost_exact_trees(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each example's prediction by five trees that tried every possible threshold."""
     examples = materialize(prepare.examples(ParquetFolder(spark, sf_dir)))
-    trainer = Trainer(examples.withColumn(SPLIT, F.lit("train")), max_bins=None)
+    trainer = Trainer(examples.withColumn(SPLIT, F.lit("train")))
     try:
         model = trainer.fit(Plan(5, max_depth=3)).model
     except NoExamplesError:

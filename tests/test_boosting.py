@@ -1,15 +1,17 @@
 import math
 import random
+from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.sql import functions as F
 
-from costloom.boosting import cells, kernels
+from costloom.boosting import cells, edges
 from costloom.boosting.learners import Plan
 from costloom.boosting.model import Node, TreeModel, flatten
 from costloom.boosting.predict import with_each_prediction, with_prediction
 from costloom.boosting.trainer import Trainer, extend_model
-from costloom.errors import NoExamplesError
+from costloom.errors import JobError, NoExamplesError
 from costloom.operators.metrics import rmse
 from costloom.schema import LABEL
 from tests import brute_force
@@ -85,12 +87,12 @@ def test_early_stopping_keeps_the_best_model_and_its_curve_is_true(examples):
 
 
 @pytest.mark.parametrize("inputs", [INPUTS, ["a"]], ids=["small cells", "large cells"])
-def test_model_does_not_depend_on_partitions_or_checkpoints(spark, examples, monkeypatch, inputs):
+def test_model_does_not_depend_on_partitions_or_snapshots(spark, examples, monkeypatch, inputs):
     plain = Trainer(examples, inputs).fit(Plan(3, 3)).model
-    monkeypatch.setattr(cells, "_TREES_PER_CHECKPOINT", 1)
+    monkeypatch.setattr(cells, "_TREES_PER_SNAPSHOT", 1)
+    monkeypatch.setattr(cells, "_LONGEST_LINEAGE", 1)
     monkeypatch.setattr(cells, "_FAN_IN", 2)
-    monkeypatch.setattr(kernels, "_CELLS_PER_BLOCK", 50)
-    with settings(spark, AS_IF_HUGE):
+    with settings(spark, AS_IF_HUGE | {"spark.sql.execution.arrow.maxRecordsPerBatch": "6"}):
         assert Trainer(examples.repartition(5), inputs).fit(Plan(3, 3)).model == plain
 
 
@@ -122,10 +124,42 @@ def test_equal_gains_go_to_the_earlier_feature(spark):
     rows = spark.range(200).selectExpr(
         "-id AS a", "id AS b", "'train' AS split_name", f"sin(id) * 1e3 AS {LABEL}"
     )
-    model = Trainer(rows, ["a", "b"], max_bins=None).fit(Plan(2, 3)).model
+    model = Trainer(rows, ["a", "b"]).fit(Plan(2, 3)).model
     assert model.split_features() == {"a"}
 
 
+def test_heavy_tailed_count_is_split_as_finely_as_by_trying_every_threshold(spark):
+    counts = [*[number % 5 for number in range(600)], *range(5, 400), *range(2040, 2060)]
+    labels = [100.0 * count + 1e6 * (count > 2050) for count in counts]
+    rows = spark.createDataFrame(list(zip(counts, labels, strict=True)), f"a long, {LABEL} double")
+    model = Trainer(rows.withColumn("split_name", F.lit("train")), ["a"]).fit(Plan(2, 2)).model
+    assert len(set(counts)) > 400 and model.nodes[0].threshold == 2051
+    exact = brute_force.boost(list(zip(counts)), labels, trees=2, depth=2)
+    assert [brute_force.predict(model, {"a": count}) for count in counts] == pytest.approx(exact)
+
+
+def test_real_values_meet_the_same_grid_however_many_there_are(spark):
+    def edges_of(size):
+        values = spark.range(size).selectExpr(f"array(100 + 900 * id / {size}) AS inputs")
+        return set(edges.learned_edges(values, ["double"])[0])
+
+    assert edges_of(50) < edges_of(5_000) == edges_of(50_000)
+
+
+def test_whole_numbers_that_cannot_be_counts_are_refused_rather_than_coarsened(spark, monkeypatch):
+    monkeypatch.setattr(edges, "_MOST_EDGES", 10)
+    with pytest.raises(JobError, match="cast it to double"):
+        edges.learned_edges(spark.range(11).selectExpr("array(double(id)) AS inputs"), ["bigint"])
+
+
+def test_a_longer_fit_stores_no_more_in_the_shared_folder(spark, examples):
+    trainer = Trainer(examples, INPUTS)
+    folder = Path(urlparse(spark.sparkContext.getCheckpointDir()).path)
+    before = set(folder.iterdir())
+    trainer.fit(Plan(14, 1))
+    assert set(folder.iterdir()) <= before
+
+
 def test_constant_labels_give_trees_without_splits(examples):
     model = Trainer(examples.withColumn(LABEL, F.lit(0.0)), INPUTS).fit(Plan(2, 3)).model
     assert (model.base_score, model.split_features()) == (0.0, set())
