@@ -1,23 +1,28 @@
-"""Token ids of whole texts, with each distinct word encoded only once per worker."""
+"""Token ids of whole texts, with the ids of recent words kept in a cache."""
 
 import os
 from collections.abc import Callable
-from itertools import batched, pairwise
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from costloom.llm.arrays import binaries, bytes_of, offsets_of, ranges
+from costloom.llm.arrays import binaries, bytes_of, mix, offsets_of, ranges
 
 ID_TYPE = np.dtype("<u4")
 
-_CACHED_WORDS = 600_000
-_CACHED_WORD_BYTES = 48
 _WORDS_PER_CALL = 100
 _SEPARATOR = " ^"
-_PROBE = "It's  a\ttest, O'Neil.\n\n 12 345 é \u0301x   <|endoftext|> ΟΔΟΣ 字 \r\nend.\nA  "
+_PROBE = "It's  a\ttest, O'Neil.\n\n 12 345 é \u0301x   so?! ΟΔΟΣ 字 \r\nend.\nA  "
+
+# A slot of the cache is one row of 16 numbers: a word's bytes and length, its count of ids, and
+# the ids. A word has only one possible slot, and drives out whichever word was there.
+_SLOT_BITS = 20
+_KEY_NUMBERS, _MOST_IDS = 6, 9
+_SLOT_NUMBERS = _KEY_NUMBERS + 1 + _MOST_IDS
 
 
 def tokenizer_path(name: str, folder: str | None = None) -> str:
@@ -28,75 +33,103 @@ def tokenizer_path(name: str, folder: str | None = None) -> str:
 class Encoder:
     """Encodes texts as the ``tokenizers`` library does without adding special tokens.
 
-    Most tokenizers never merge across the start of a word, so that a text's ids are those of its
+    Most tokenizers never merge across the edge of a word, so that a text's ids are those of its
     words in a row. That is tried on probe texts; a tokenizer that fails is given whole texts.
+    Encoders that are given the same ``memory`` share one cache of 64 MB.
     """
 
-    def __init__(self, tokenizer: Tokenizer, cache: dict[bytes, bytes], end_id: int):
+    def __init__(self, tokenizer: Tokenizer, memory: dict, end_id: int):
         # Spark already runs one task per core.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = tokenizer
         self._end_id = end_id
-        self._separator = self._ids(_SEPARATOR)
-        self._by_word = len(self._separator) == 1
-        for probe in (_PROBE, "a b", "a\nb"):
-            self._cache = {}
-            ids, _ = self.encode(pa.array([probe]))
-            self._by_word &= np.array_equal(ids[:-1], self._ids(probe))
-        self._cache = cache
+        self._cache = memory.setdefault("cache", np.zeros((2**_SLOT_BITS, _SLOT_NUMBERS), ID_TYPE))
+        self._separator = self._ids(_SEPARATOR.encode())
+        added = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
+        probe = np.frombuffer(" ".join([_PROBE, *added, _SEPARATOR]).encode(), np.uint8)
+        words = np.split(probe, np.flatnonzero(_word_edges(probe)))
+        apart = np.concatenate([self._ids(word.tobytes()) for word in words])
+        self.by_word = len(self._separator) == 1 and np.array_equal(apart, self._ids(bytes(probe)))
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, each followed by the end id, and each text's count."""
         data, offsets = bytes_of(texts)
-        cuts = _word_starts(data) if self._by_word else np.zeros(len(data) + 1, bool)
+        cuts = _word_edges(data) & self.by_word
         cuts[offsets] = True
         cuts = np.flatnonzero(cuts)
         words = binaries(data, cuts).dictionary_encode()
         codes = words.indices.to_numpy()
-        encoded = self._encode_words(words.dictionary.to_numpy(zero_copy_only=False).tolist())
-        sizes = np.fromiter(map(len, encoded), np.int64, len(encoded)) // ID_TYPE.itemsize
-        lengths = sizes[codes]
-        ids = np.frombuffer(b"".join(encoded), ID_TYPE)[ranges(offsets_of(sizes)[codes], lengths)]
+        store, starts, counts = self._look_up(words.dictionary)
+        lengths = counts.take(codes)
+        ids = store.take(ranges(starts.take(codes), lengths))
         bounds = offsets_of(lengths)[np.searchsorted(cuts, offsets)]
         return np.insert(ids, bounds[1:], self._end_id), np.diff(bounds) + 1
 
-    def _ids(self, text: str) -> np.ndarray:
-        [encoding] = self._tokenizer.encode_batch_fast([text], add_special_tokens=False)
+    def _look_up(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """An array that holds the ids of all words, and where each word's start and how many."""
+        data, offsets = bytes_of(words)
+        keys, slots, is_short = _cache_keys(data, offsets)
+        rows = self._cache.take(slots, axis=0)
+        starts = np.arange(len(words)) * _SLOT_NUMBERS + _KEY_NUMBERS + 1
+        counts = rows[:, _KEY_NUMBERS].astype(np.int64)
+        unknown = ~is_short | (rows[:, :_KEY_NUMBERS] != keys).any(axis=1)
+
+        spaced = np.isin(data[offsets[:-1]], list(b" \n")) & self.by_word
+        together, alone = np.flatnonzero(unknown & spaced), np.flatnonzero(unknown & ~spaced)
+        groups = [
+            *batched(words.take(together).to_numpy(zero_copy_only=False), _WORDS_PER_CALL),
+            *batched(words.take(alone).to_pylist(), 1),
+        ]
+        if not groups:
+            return rows.ravel(), starts, counts
+        encoded = [self._encode_words(group) for group in groups]
+        fresh, fresh_counts = map(np.concatenate, zip(*encoded, strict=True))
+        new = np.concatenate([together, alone])
+        starts[new], counts[new] = rows.size + offsets_of(fresh_counts)[:-1], fresh_counts
+        store = np.concatenate([rows.ravel(), fresh, np.zeros(_MOST_IDS, ID_TYPE)])
+
+        kept = new[is_short[new] & (fresh_counts <= _MOST_IDS)]
+        kept = kept[np.unique(slots[kept], return_index=True)[1]]
+        ids = store[starts[kept, None] + np.arange(_MOST_IDS)]
+        self._cache[slots[kept]] = np.column_stack([keys[kept], counts[kept].astype(ID_TYPE), ids])
+        return store, starts, counts
+
+    def _encode_words(self, words: tuple[bytes, ...]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of some words and the count of each. One call for all of them halves the cost."""
+        if len(words) > 1:
+            ids = self._ids(_SEPARATOR.encode().join([*words, b""]))
+            marks = np.flatnonzero(ids == self._separator[0])
+            if len(marks) == len(words):
+                return np.delete(ids, marks), np.diff(marks, prepend=-1) - 1
+        apart = [self._ids(word) for word in words]
+        return np.concatenate(apart), np.array([len(ids) for ids in apart])
+
+    def _ids(self, text: bytes) -> np.ndarray:
+        [encoding] = self._tokenizer.encode_batch_fast([text.decode()], add_special_tokens=False)
         return np.array(encoding.ids, ID_TYPE)
 
-    def _encode_words(self, words: list[bytes]) -> list[bytes]:
-        encoded = list(map(self._cache.get, words))
-        missing = [number for number, ids in enumerate(encoded) if ids is None]
-        spaced = [number for number in missing if self._by_word and words[number][0] in b" \n"]
-        for group in batched(spaced, _WORDS_PER_CALL):
-            together = self._encode_together([words[number] for number in group])
-            for number, ids in zip(group, together, strict=False):
-                encoded[number] = ids
-        for number in missing:
-            word = words[number]
-            if encoded[number] is None:
-                encoded[number] = self._ids(word.decode()).tobytes()
-            if len(self._cache) < _CACHED_WORDS and len(word) <= _CACHED_WORD_BYTES:
-                self._cache[word] = encoded[number]
-        return encoded
-
-    def _encode_together(self, words: list[bytes]) -> list[bytes]:
-        """Many words in one call, which halves the cost; nothing if one holds the separator."""
-        ids = self._ids(_SEPARATOR.encode().join(words).decode())
-        marks = np.flatnonzero(ids == self._separator[0]).tolist()
-        if len(marks) != len(words) - 1:
-            return []
-        return [ids[mark + 1 : end].tobytes() for mark, end in pairwise([-1, *marks, len(ids)])]
-
-
-def _word_starts(data: np.ndarray) -> np.ndarray:
-    """Flags the spaces and line feeds after visible ASCII, and the spaces before it."""
+
+def _word_edges(data: np.ndarray) -> np.ndarray:
+    """Flags spaces next to visible ASCII, line feeds after it, and stops after a letter."""
     visible = (data > 0x20) & (data < 0x7F)
-    space = data == 0x20
-    starts = np.zeros(len(data) + 1, bool)
-    starts[1:-1] = (space | (data == 0x0A))[1:] & visible[:-1]
-    starts[:-2] |= space[:-1] & visible[1:]
-    return starts
+    letter = (data >= ord("a")) & (data <= ord("z"))
+    space, stop = data == ord(" "), (data == ord(".")) | (data == ord(","))
+    edges = np.zeros(len(data) + 1, bool)
+    edges[1:-1] = (space | (data == ord("\n")))[1:] & visible[:-1] | stop[1:] & letter[:-1]
+    edges[:-2] |= space[:-1] & visible[1:]
+    return edges
+
+
+def _cache_keys(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Each word's key and slot, and whether it is short enough for the key to hold it whole."""
+    width, sizes = _KEY_NUMBERS * ID_TYPE.itemsize, np.diff(offsets)
+    padded = sliding_window_view(np.concatenate([data, np.zeros(width, np.uint8)]), width)
+    keys = padded[offsets[:-1]] * (np.arange(width) < sizes[:, None])
+    keys[:, -1] = np.minimum(sizes, width)
+    hashes = np.zeros(len(keys), np.uint64)
+    for column in keys.view(np.uint64).T:
+        hashes = mix(hashes + column)
+    return keys.view(ID_TYPE), (hashes >> np.uint64(64 - _SLOT_BITS)).view(np.int64), sizes < width
 
 
 def shipped_encoder(spark: SparkSession, tokenizer_file: str, end_id: int) -> Callable[[], Encoder]:

@@ -8,6 +8,7 @@ from hypothesis import example, given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer, pre_tokenizers
 
+from costloom.llm import tokenizing
 from costloom.llm.arrays import offsets_of
 from costloom.llm.pfor import BLOCK, decode_blocks, encode_blocks
 from costloom.llm.token_files import ShardReader, read_tokens, write_tokens
@@ -15,7 +16,7 @@ from costloom.llm.tokenizing import Encoder, tokenizer_path
 from tests.llm.support import documents, odd_rows, prose, texts_by_id
 
 BYTE_PAIRS = "byte_bpe_50k.json"
-PIECES = [*" \n\t\r\xa0 ́aZé字🙂Σ'^.1", "  ", "'s", " ^", "the", "<|endoftext|>"]
+PIECES = [*" \n\t\r\xa0 ́aZé字🙂Σ'^.,1", "  ", "'s", " ^", "the", "<|endoftext|>"]
 
 
 @settings(deadline=None, database=None)
@@ -37,20 +38,22 @@ def test_outliers_are_patched_instead_of_widening_the_block():
 
 
 @pytest.mark.parametrize("name", [BYTE_PAIRS, "word_bpe_49k.json"])
-def test_encoding_by_word_equals_the_library(name):
-    tokenizer, cache = Tokenizer.from_file(tokenizer_path(name)), {}
-    encoder = Encoder(tokenizer, cache, end_id=7)
+@pytest.mark.parametrize("slot_bits", [3, 20], ids=["crowded cache", "roomy cache"])
+def test_encoding_by_word_equals_the_library(monkeypatch, name, slot_bits):
+    monkeypatch.setattr(tokenizing, "_SLOT_BITS", slot_bits)
+    tokenizer = Tokenizer.from_file(tokenizer_path(name))
+    encoder = Encoder(tokenizer, {}, end_id=7)
+    assert encoder.by_word
 
     @settings(deadline=None, database=None, max_examples=300)
     @given(st.lists(st.lists(st.sampled_from(PIECES), max_size=30).map("".join), min_size=1))
-    @example(["of the people"])
+    @example(["a" * 23, "a" * 24, "a" * 23 + "b", "a", "a\0", "1" * 20] * 2)
     def compare(texts):
         ids, lengths = encoder.encode(pa.array(texts))
         expected = [[*tokenizer.encode(text, add_special_tokens=False).ids, 7] for text in texts]
         assert [own.tolist() for own in np.split(ids, lengths.cumsum()[:-1])] == expected
 
     compare()
-    assert b" the" in cache
 
 
 def test_a_tokenizer_that_looks_across_words_gets_whole_texts():
