@@ -66,7 +66,8 @@ def scratch_folder(spark: SparkSession) -> str:
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute the rows once and keep them where the loss of an executor cannot touch them."""
     shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    # Without fresh column identities, Spark can fail to join a checkpoint with its own source.
+    return rows.checkpoint().toDF(*rows.columns)
 
 
 @contextmanager

@@ -60,3 +60,8 @@ def test_failure_in_the_background_is_raised(spark):
 
     with pytest.raises(Stop), in_background(spark, action) as hand_over:
         hand_over([1])
+
+
+def test_materialized_rows_can_be_joined_with_their_source(spark):
+    rows = spark.range(5).selectExpr("id + 1 AS number")
+    assert rows.join(materialize(rows.limit(2)), "number", "left_semi").count() == 2
