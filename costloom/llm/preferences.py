@@ -83,7 +83,9 @@ def format_preferences(
     )
     shared = F.col("prompt_turns")
     rests = {side: F.slice(side, shared + 1, F.size(side)) for side in _SIDES}
-    return both.join(_prompt_lengths(both), ["pair", "part"]).select(
+    sizes = turns.groupBy("conv_id").agg(F.count("*").alias("n_turns"))
+    has_parts = sizes.where(F.col("n_turns") > turns_per_row).count() > 0
+    return _with_prompt_turns(both, has_parts).select(
         "pair.*",
         "part",
         "prompt_turns",
@@ -121,19 +123,15 @@ def _turns_of(side: str) -> Column:
     return F.coalesce(own, F.expr(_NO_TURNS))
 
 
-def _prompt_lengths(both: DataFrame) -> DataFrame:
-    """How many turns of each part belong to the prompt: none after the sides have differed."""
+def _with_prompt_turns(both: DataFrame, has_parts: bool) -> DataFrame:
+    """Add how many turns of each part belong to the prompt: none once the sides have differed."""
     agree = F.zip_with(*_SIDES, lambda chosen, rejected: chosen.eqNullSafe(rejected))
-    parts = both.select(
-        "pair",
-        "part",
-        F.size("chosen").alias("n_turns"),
-        F.array_position(agree, False).cast("int").alias("first_difference"),
-    )
+    first_difference = F.nullif(F.array_position(agree, False).cast("int"), F.lit(0))
+    length = F.coalesce(first_difference - 1, F.size("chosen"))
+    if not has_parts:
+        return both.withColumn("prompt_turns", length)
     earlier = Window.partitionBy("pair").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
-    length = (
-        F.when(F.max("first_difference").over(earlier) > 0, 0)
-        .when(F.col("first_difference") > 0, F.col("first_difference") - 1)
-        .otherwise(F.col("n_turns"))
+    differed = both.select("pair", "part", F.count(first_difference).over(earlier).alias("times"))
+    return both.join(differed, ["pair", "part"]).withColumn(
+        "prompt_turns", F.when(F.col("times") == 0, length).otherwise(0)
     )
-    return parts.select("pair", "part", length.alias("prompt_turns"))
