@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from costloom.features import events
-from costloom.functions.utc import midnight, utc_date
+from costloom.functions.utc import midnight, utc_date, utc_year
+from costloom.functions.values import finite_or_null, or_zero
 from costloom.operators.running import running_sum, with_running
 from costloom.operators.skew import find_hot_keys
 from costloom.schema import FEATURES, KEY
@@ -55,7 +56,7 @@ def backfill_snapshots(
     missing = [day for day in days if day.isoformat() not in stored]
     if missing:
         snapshots = feature_snapshots(sources, missing)
-        warehouse.replace_partitions(SNAPSHOT_TABLE, snapshots, "snapshot_date")
+        warehouse.replace_partitions(SNAPSHOT_TABLE, snapshots, "snapshot_date", missing)
     return missing
 
 
@@ -85,6 +86,19 @@ def counts_at_encounters(tables: Tables) -> DataFrame:
     )
 
 
+def yearly_claims(tables: Tables) -> DataFrame:
+    """The number and the billed amount of each key's claims in each year of service."""
+    claims = read_declared(tables, "claims", KEY, "start_at", "amount")
+    return (
+        claims.dropna(subset=[KEY, "start_at"])
+        .groupBy(KEY, utc_year("start_at").alias("claim_year"))
+        .agg(
+            F.count("*").alias("year_claims"),
+            or_zero(F.sum(finite_or_null("amount"))).alias("year_amount"),
+        )
+    )
+
+
 def recent_counts(tables: Tables, cutoff: date, spans: Sequence[int] = (30, 90, 365)) -> DataFrame:
     """Per patient and source, the events of the last days before a cutoff and the latest's age."""
     start = F.col("start_at")

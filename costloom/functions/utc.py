@@ -1,6 +1,6 @@
 """UTC days and months of an instant, whatever the time zone of the session."""
 
-from datetime import date
+from datetime import UTC, date, datetime, time
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -29,6 +29,12 @@ def midnight(day: date) -> Column:
     return F.timestamp_seconds(F.lit((day - _EPOCH).days * _SECONDS_PER_DAY))
 
 
+def as_instant(moment: date) -> datetime:
+    """An instant as it is, read as UTC if it has no zone, or the beginning of a UTC day."""
+    instant = moment if isinstance(moment, datetime) else datetime.combine(moment, time())
+    return instant if instant.tzinfo else instant.replace(tzinfo=UTC)
+
+
 def in_years(instant: str, first: int, last: int) -> Column:
     """Whether the instant falls in the UTC years from ``first`` to ``last``."""
     column = F.col(instant)

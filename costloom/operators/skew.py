@@ -10,6 +10,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from costloom.operators.sizing import fits_broadcast
+from costloom.session import materialize
+
 HOT_KEY_ROWS_SETTING = "spark.costloom.hotKeyRows"
 _HOT_KEY_ROWS = 100_000
 
@@ -70,3 +73,13 @@ def lookup_join(
     dealt = rows.withColumn("_salt", F.pmod(F.hash(F.spark_partition_id(), "*"), salts))
     repeated = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return dealt.join(repeated, [*keys, "_salt"], how).drop("_salt")
+
+
+def sized_join(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """Join by broadcast if the lookup is measured to fit, and else by ``lookup_join``."""
+    lookup = materialize(lookup)
+    if fits_broadcast(lookup):
+        return rows.join(F.broadcast(lookup), list(keys), how)
+    return lookup_join(rows, lookup, keys, how)

@@ -34,6 +34,12 @@ EVENT_SOURCES = (
     EventSource("patient_procedures", "patient", "procedurecount"),
 )
 
+
+def names_of(table: str) -> tuple[str, ...]:
+    """The names under which a source may be delivered, its own first."""
+    return (table, "procedures") if table == "patient_procedures" else (table,)
+
+
 KEY = "patientid"
 FEATURES = tuple(source.feature for source in EVENT_SOURCES)
 LABEL = "healthcare_coverage"

@@ -28,6 +28,19 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def list_names(spark: SparkSession, path: str) -> set[str]:
+    """The names of what a folder holds; none if there is no such folder."""
+    system, location = _locate(spark, path)
+    entries = system.listStatus(location) if system.exists(location) else []
+    return {entry.getPath().getName() for entry in entries}
+
+
+def size(spark: SparkSession, path: str) -> int:
+    """The bytes of all files at or below a path."""
+    system, location = _locate(spark, path)
+    return system.getContentSummary(location).getLength()
+
+
 def make_folder(spark: SparkSession, path: str) -> None:
     """Create the folder and its parents, unless they exist."""
     system, location = _locate(spark, path)

@@ -1,27 +1,41 @@
 """Tables with a primary key, which every write has to respect."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import reduce
 from operator import or_
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from costloom.errors import KeyViolationError, SchemaMismatchError
+from costloom.functions.values import sql_name
 from costloom.operators.ranking import newest_rows
 from costloom.operators.sizing import broadcast_limit, byte_size
+from costloom.session import materialize, staged
 from costloom.sources.warehouse import Warehouse
 
+REWRITE_BYTES_SETTING = "spark.costloom.rewriteBytes"
+_REWRITE_BYTES = 128 * 2**20
 _PRIMARY_KEY = "primary_key"
 
 
+class _Pending(NamedTuple):
+    rows: DataFrame
+    merges: int
+    key_bytes: int
+
+
 class KeyedTable:
     """A warehouse table with a fixed schema and one row per non-null key.
 
-    Parquet files cannot be changed, so a merge copies the rows that it keeps, though without a
-    shuffle while the changed keys fit a broadcast. It reads ``changes`` more than once: costly
-    ones should be materialized first.
+    Parquet files cannot be changed. A merge into a small table rewrites it. In a large one the
+    files stay in place, and changed rows gather in ``<name>_changes`` until rewriting these over
+    and over has cost about as much as rewriting the table; then they are folded in. ``read`` and
+    the view ``<name>_current`` always include them.
+
+    A merge reads ``changes`` more than once: costly ones should be materialized first.
     """
 
     def __init__(self, warehouse: Warehouse, name: str):
@@ -31,6 +45,7 @@ class KeyedTable:
         self.warehouse = warehouse
         self.name = name
         self.keys = recorded.split(",")
+        self._changes = f"{name}_changes"
 
     @classmethod
     def create(
@@ -47,28 +62,38 @@ class KeyedTable:
         table = cls(warehouse, name)
         if table.keys != list(keys):
             raise SchemaMismatchError(f"table {name} has key {table.keys}, not {list(keys)}")
+        table._define_view()
         return table
 
     def read(self) -> DataFrame:
-        """The stored rows."""
-        return self.warehouse.read(self.name)
+        """The current rows."""
+        settled = self.warehouse.read(self.name)
+        pending = self._pending(settled)
+        return self._overlaid(settled, pending.rows, pending.key_bytes) if pending else settled
 
     def overwrite(self, rows: DataFrame) -> None:
         """Replace all rows, keeping key and description. A refused write changes nothing."""
-        self.warehouse.replace(self.name, self._conformed(rows, self.read()), self._check_keys)
+        self._settle(self._conformed(rows, self.warehouse.read(self.name)), self._check_keys)
 
     def upsert(self, changes: DataFrame) -> None:
         """Insert new keys and replace the rows of known ones. ``changes`` has one row per key."""
-        stored = self.read()
-        changes = self._conformed(changes, stored)
-        key_bytes = self._check_keys(changes)
+        warehouse, settled = self.warehouse, self.warehouse.read(self.name)
+        changes = self._conformed(changes, settled)
+        key_bytes, merges = self._check_keys(changes), 1
         if key_bytes == 0:
             return
-        changed = changes.select(*self.keys)
-        if key_bytes <= broadcast_limit(self.warehouse.spark):
-            changed = F.broadcast(changed)
-        kept = stored.join(changed, self.keys, "left_anti")
-        self.warehouse.replace(self.name, changes.unionByName(kept))
+        if pending := self._pending(settled):
+            changes = self._overlaid(pending.rows, changes, key_bytes)
+            key_bytes, merges = key_bytes + pending.key_bytes, pending.merges + 1
+
+        size = warehouse.size(self.name)
+        is_small = size <= int(warehouse.spark.conf.get(REWRITE_BYTES_SETTING, str(_REWRITE_BYTES)))
+        if is_small or (pending and pending.merges * warehouse.size(self._changes) / 2 >= size):
+            self._settle(self._overlaid(settled, changes, key_bytes))
+            return
+        notes = f"'{_version(settled)}' AS version, {merges}L AS merges, {key_bytes}L AS key_bytes"
+        warehouse.replace(self._changes, changes.selectExpr("*", f"struct({notes}) AS _notes"))
+        self._define_view()
 
     def keep_newest(self, changes: DataFrame, age: Sequence[str]) -> None:
         """Keep each key's row with the greatest ``age`` columns, whether stored or offered.
@@ -77,17 +102,58 @@ class KeyedTable:
         """
         stored = self.read()
         changes = self._conformed(changes, stored)
-        changed = changes.select(*self.keys).distinct()
-        key_bytes = self._check_keys(changed)
-        if key_bytes == 0:
+        if not stored.inputFiles():
+            self.overwrite(newest_rows(changes, self.keys, age))
             return
-        if key_bytes <= broadcast_limit(self.warehouse.spark) and stored.inputFiles():
-            rivals = stored.join(F.broadcast(changed), self.keys, "left_semi")
-            kept = stored.join(F.broadcast(changed), self.keys, "left_anti")
-            merged = newest_rows(changes.unionByName(rivals), self.keys, age).unionByName(kept)
-        else:
-            merged = newest_rows(changes.unionByName(stored), self.keys, age)
-        self.warehouse.replace(self.name, merged)
+        rivals = self.rows_for(changes)
+        with staged(newest_rows(changes.unionByName(rivals), self.keys, age)) as winners:
+            self.upsert(winners)
+
+    def rows_for(self, rows: DataFrame) -> DataFrame:
+        """The current rows with the keys of these. Files outside their range are skipped."""
+        keys, first = materialize(rows.select(*self.keys).distinct()), F.col(self.keys[0])
+        [(low, high, size)] = keys.agg(F.min(first), F.max(first), byte_size(*self.keys)).collect()
+        within = self.read().where(first.between(low, high))
+        return within.join(self._keys_of(keys, size), self.keys, "left_semi")
+
+    def compact(self) -> None:
+        """Fold in the changes that are pending, so that the table alone has the current rows."""
+        if self._pending(self.warehouse.read(self.name)):
+            self._settle(self.read())
+
+    def _pending(self, settled: DataFrame) -> _Pending | None:
+        """The changes that apply to this very version of the table, if there are any."""
+        if not self.warehouse.exists(self._changes):
+            return None
+        rows = self.warehouse.read(self._changes)
+        notes = rows.select("_notes.*").first()
+        if notes is None or notes.version != _version(settled):
+            return None
+        return _Pending(rows.drop("_notes"), notes.merges, notes.key_bytes)
+
+    def _settle(self, rows: DataFrame, audit: Callable[[DataFrame], object] | None = None) -> None:
+        """Rewrite the table. That alone voids the pending changes, should a stop leave them."""
+        self.warehouse.replace(self.name, rows, audit)
+        if self.warehouse.exists(self._changes):
+            self.warehouse.replace(self._changes, self.warehouse.read(self._changes).limit(0))
+
+    def _overlaid(self, rows: DataFrame, changes: DataFrame, key_bytes: int) -> DataFrame:
+        kept = rows.join(self._keys_of(changes, key_bytes), self.keys, "left_anti")
+        return changes.unionByName(kept)
+
+    def _keys_of(self, rows: DataFrame, key_bytes: int) -> DataFrame:
+        keys = rows.select(*self.keys)
+        return F.broadcast(keys) if key_bytes <= broadcast_limit(self.warehouse.spark) else keys
+
+    def _define_view(self) -> None:
+        names = self.name, self._changes, f"{self.name}_current"
+        table, changes, view = map(self.warehouse.identifier, names)
+        columns = ", ".join(map(sql_name, self.warehouse.read(self.name).columns))
+        query = f"SELECT {columns} FROM {table}"
+        if self.warehouse.exists(self._changes):
+            query += f" ANTI JOIN {changes} USING ({', '.join(map(sql_name, self.keys))})"
+            query += f" UNION ALL SELECT {columns} FROM {changes}"
+        self.warehouse.spark.sql(f"CREATE OR REPLACE VIEW {view} AS {query}")
 
     def _conformed(self, rows: DataFrame, stored: DataFrame) -> DataFrame:
         offered, wanted = (
@@ -109,6 +175,21 @@ class KeyedTable:
         return key_bytes
 
 
+def is_keyed(warehouse: Warehouse, name: str) -> bool:
+    """Whether there is such a table, and it has a primary key."""
+    return warehouse.exists(name) and _PRIMARY_KEY in warehouse.properties(name)
+
+
+def current_rows(warehouse: Warehouse, name: str) -> DataFrame:
+    """The rows of any table, with the pending changes of a keyed one."""
+    return KeyedTable(warehouse, name).read() if is_keyed(warehouse, name) else warehouse.read(name)
+
+
+def compact_table(warehouse: Warehouse, table_name: str) -> None:
+    """Fold the pending changes of a keyed table into it."""
+    KeyedTable(warehouse, table_name).compact()
+
+
 def key_problems(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The keys for which a keyed table refuses these rows.
 
@@ -125,5 +206,10 @@ def key_problems(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return per_key.where(null_key | (F.col("row_count") > 1)).select(problem.alias("problem"), "*")
 
 
+def _version(settled: DataFrame) -> str:
+    """A name for a table's content: every write gives its files new names."""
+    return min(settled.inputFiles(), default="").rpartition("/")[2]
+
+
 def _is_null(keys: Sequence[str]) -> Column:
     return reduce(or_, [F.isnull(key) for key in keys])

@@ -7,9 +7,10 @@ from typing import Protocol
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from costloom.functions.utc import midnight
+from costloom.errors import SchemaMismatchError
+from costloom.functions.utc import as_instant
 from costloom.functions.values import sql_name
-from costloom.schema import TABLE_SCHEMAS
+from costloom.schema import TABLE_SCHEMAS, names_of
 from costloom.sources import filesystem
 
 
@@ -62,20 +63,30 @@ class Loads:
 
     def read(self, name: str) -> DataFrame:
         rows = self.tables.read(name)
+        if "loaded_at" not in map(str.lower, rows.columns):
+            raise SchemaMismatchError(
+                f"table {name} has no loaded_at: it was replaced whole rather than appended to"
+            )
         if self.since is not None:
-            rows = rows.where(F.col("loaded_at") >= midnight(self.since))
+            rows = rows.where(F.col("loaded_at") >= as_instant(self.since))
         if self.before is not None:
-            rows = rows.where(F.col("loaded_at") < midnight(self.before))
+            rows = rows.where(F.col("loaded_at") < as_instant(self.before))
         return rows
 
 
+def stored_name(tables: Tables, name: str) -> str:
+    """The name under which these tables hold a source that may go by several."""
+    names = names_of(name)
+    return name if len(names) == 1 else next(filter(tables.exists, names), name)
+
+
 def read_declared(tables: Tables, name: str, *columns: str) -> DataFrame:
     """Some or all declared columns of a table, under their declared names and types.
 
     Tables loaded with inferred types may spell a column in another case, hold it as text or lack
     it. A column that is absent and a value that cannot be converted are read as null.
     """
-    rows = tables.read(name)
+    rows = tables.read(stored_name(tables, name))
     declared = TABLE_SCHEMAS[name]
     spelled = {column.lower(): sql_name(column) for column in rows.columns}
     kinds = {column: declared[column].dataType for column in columns or declared.names}

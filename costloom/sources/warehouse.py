@@ -1,8 +1,10 @@
 """A database of Parquet tables in Spark's catalog, written so that a stop does no harm."""
 
+import hashlib
 import json
 import uuid
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterable, Mapping
+from datetime import date
 from typing import NamedTuple
 from urllib.parse import unquote, urlsplit
 
@@ -18,6 +20,8 @@ from costloom.sources import filesystem
 # A table's files lie in one of two folders, and a replacement is written to the other.
 _FIRST_SLOT, _SECOND_SLOT = "a", "b"
 _DEFINITION = "definition.sql"
+# A table whose schema changes is first defined under its name with this ending.
+_SUCCESSOR = "__next"
 
 
 class _Layout(NamedTuple):
@@ -29,18 +33,20 @@ class Warehouse:
     """The tables of one catalog database, with their files under one folder.
 
     They are ordinary external tables, which anyone can query as ``<database>.<name>``. Each
-    table takes one writer at a time. Tables of the database that lie elsewhere are only read.
+    table takes one writer at a time. Tables of the database that lie elsewhere are only read. By
+    default the database is named after the folder, so that two warehouses never share one.
 
     A session without a metastore forgets its tables when it ends. There, a ``durable`` warehouse
     keeps each table's definition beside its files, and the next session picks it up.
     """
 
     def __init__(
-        self, spark: SparkSession, folder: str, database: str = "costloom", durable: bool = True
+        self, spark: SparkSession, folder: str, database: str | None = None, durable: bool = True
     ):
         self.spark = spark
         self.folder = filesystem.absolute(spark, folder)
-        self.database = database
+        digest = hashlib.sha256(self.folder.encode()).hexdigest()
+        self.database = database = database or f"costloom_{digest[:12]}"
         forgetful = spark.conf.get("spark.sql.catalogImplementation") == "in-memory"
         self._keeps_definitions = durable and forgetful
         spark.sql(
@@ -62,7 +68,7 @@ class Warehouse:
 
     def exists(self, name: str) -> bool:
         """Whether the table has been created."""
-        return self.spark.catalog.tableExists(self.identifier(name)) or self._restore(name)
+        return self._is_listed(name) or self._promote_successor(name) or self._restore(name)
 
     def read(self, name: str) -> DataFrame:
         """The table as it is now. The frame stays readable across one later ``replace``."""
@@ -82,15 +88,13 @@ class Warehouse:
         if self.exists(name):
             return
         clauses = []
-        if partition_by:
-            clauses.append(_partition_clause(partition_by))
         if description:
             clauses.append(f"COMMENT {sql_text(description)}")
         if properties:
             clauses.append(_properties_clause(properties))
         location = self._location(name, _FIRST_SLOT)
         filesystem.make_folder(self.spark, location)
-        self._define(name, schema, location, *clauses)
+        self._define(name, schema, location, partition_by, clauses)
 
     def replace(
         self, name: str, rows: DataFrame, audit: Callable[[DataFrame], object] | None = None
@@ -117,19 +121,25 @@ class Warehouse:
         location = self._free_slot(name, old)
         writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
         writer.partitionBy(column).parquet(location)
-        clause = _partition_clause(column)
-        self._define(name, rows.schema, location, clause, replacing=old is not None)
-        self.spark.catalog.recoverPartitions(self.identifier(name))
+        self._define(name, rows.schema, location, column, replacing=old is not None)
 
     def append(self, name: str, rows: DataFrame) -> None:
         """Add rows to an unpartitioned table, creating it if need be."""
         self._open_for_adding(name, rows.schema, None)
         self._insert(name, rows, overwrite=False)
 
-    def replace_partitions(self, name: str, rows: DataFrame, column: str) -> None:
-        """Replace the partitions for which there are rows, and leave the others untouched."""
-        self._open_for_adding(name, rows.schema, column)
+    def replace_partitions(
+        self, name: str, rows: DataFrame, column: str, values: Iterable[date | int]
+    ) -> None:
+        """Make ``rows`` the content of the partitions with these values, and leave the others."""
+        folder = self._open_for_adding(name, rows.schema, column)
+        paths = [f"{folder}/{column}={value}" for value in values]
+        before = {path: filesystem.list_names(self.spark, path) for path in paths}
         self._insert(name, rows, overwrite=True)
+        # Spark replaces only the partitions for which there are rows.
+        for path, files in before.items():
+            if files and files == filesystem.list_names(self.spark, path):
+                rows.drop(column).limit(0).write.mode("overwrite").parquet(path)
 
     def write_partition(self, name: str, rows: DataFrame, column: str, number: int) -> None:
         """Make ``rows``, even none, the partition with that number.
@@ -151,6 +161,11 @@ class Warehouse:
         listed = self.spark.sql(f"SHOW PARTITIONS {self.identifier(name)}").collect()
         return {row.partition.partition("=")[2] for row in listed}
 
+    def size(self, name: str) -> int:
+        """The bytes that the table's files take."""
+        self._require(name)
+        return filesystem.size(self.spark, self._location(name, self._layout(name).slot))
+
     def description(self, name: str) -> str | None:
         """The table's comment."""
         self._require(name)
@@ -210,15 +225,44 @@ class Warehouse:
         return json.loads(row[0])
 
     def _define(
-        self, name: str, schema: StructType, location: str, *clauses: str, replacing: bool = False
+        self,
+        name: str,
+        schema: StructType,
+        location: str,
+        partition_by: str | None = None,
+        clauses: Iterable[str] = (),
+        replacing: bool = False,
     ) -> None:
+        """Enter a table in the catalog. One that it replaces is dropped only once it is there."""
+        table = self.identifier(name + _SUCCESSOR if replacing else name)
+        divided = _partition_clause(partition_by) if partition_by else ""
+        if replacing:
+            self.spark.sql(f"DROP TABLE IF EXISTS {table}")
+        self.spark.sql(
+            f"CREATE TABLE {table} ({schema.toNullable().toDDL()}) USING parquet "
+            f"{divided} {' '.join(clauses)} LOCATION {sql_text(location)}"
+        )
+        if partition_by and filesystem.list_names(self.spark, location):
+            self.spark.catalog.recoverPartitions(table)
         if replacing:
             self.spark.sql(f"DROP TABLE {self.identifier(name)}")
+            self._promote_successor(name)
+        else:
+            self._remember(name)
+
+    def _promote_successor(self, name: str) -> bool:
+        """Give a dropped table's name to its successor, which also mends a stop between the two."""
+        successor = name + _SUCCESSOR
+        if not self._is_listed(successor):
+            return False
         self.spark.sql(
-            f"CREATE TABLE {self.identifier(name)} ({schema.toNullable().toDDL()}) USING parquet "
-            f"{' '.join(clauses)} LOCATION {sql_text(location)}"
+            f"ALTER TABLE {self.identifier(successor)} RENAME TO {self.identifier(name)}"
         )
         self._remember(name)
+        return True
+
+    def _is_listed(self, name: str) -> bool:
+        return self.spark.catalog.tableExists(self.identifier(name))
 
     def _alter(self, name: str, change: str) -> None:
         self.spark.sql(f"ALTER TABLE {self.identifier(name)} {change}")

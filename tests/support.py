@@ -11,17 +11,19 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.pandas.types import from_arrow_type, to_arrow_schema
 
 from costloom.operators.sizing import BROADCAST_BYTES_SETTING
 from costloom.operators.skew import HOT_KEY_ROWS_SETTING
 from costloom.schema import TABLE_SCHEMAS
+from costloom.sources.keyed import REWRITE_BYTES_SETTING
 
 # Under these settings small tables take the paths meant for huge and skewed ones, in a session
 # whose time zone is far from UTC.
 AS_IF_HUGE = {
     HOT_KEY_ROWS_SETTING: "2",
     BROADCAST_BYTES_SETTING: "0",
+    REWRITE_BYTES_SETTING: "0",
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.adaptive.coalescePartitions.enabled": "false",
     "spark.sql.session.timeZone": "Pacific/Auckland",
@@ -113,7 +115,8 @@ def assert_same_rows(actual, expected) -> None:
 
 def assert_matches_sql(result: DataFrame, folder: str, sql: str) -> None:
     expected = run_sql(folder, sql)
-    assert result.columns == expected.column_names
+    types = [(field.name, from_arrow_type(field.type).simpleString()) for field in expected.schema]
+    assert result.dtypes == types
     assert_same_rows(result, expected)
 
 

@@ -8,7 +8,7 @@ from costloom.features.prepare import prepared_patients
 from costloom.schema import EVENT_SOURCES
 from costloom.sources.keyed import KeyedTable
 from costloom.sources.warehouse import Warehouse
-from tests.support import rows_of
+from tests.support import Stop, rows_of
 
 SCHEMA = "key string, age int, value string"
 
@@ -42,6 +42,26 @@ def test_failed_write_leaves_the_table_as_it_was(spark, warehouse):
     assert rows_of(warehouse.read("numbers")) == [(0,), (1,)]
 
 
+def test_stop_between_dropping_and_redefining_loses_nothing(spark, warehouse, monkeypatch):
+    def stop_after_drop(statement, run=spark.sql):
+        result = run(statement)
+        if statement == f"DROP TABLE {warehouse.identifier('numbers')}":
+            raise Stop
+        return result
+
+    warehouse.replace("numbers", spark.range(1))
+    with monkeypatch.context() as patch, pytest.raises(Stop):
+        patch.setattr(spark, "sql", stop_after_drop)
+        warehouse.replace_divided("numbers", frame(spark, ("a", 1, "new")), "value")
+    assert rows_of(warehouse.read("numbers")) == [("a", 1, "new")]
+
+
+def test_warehouses_in_different_folders_share_nothing(spark, tmp_path):
+    Warehouse(spark, str(tmp_path / "a")).replace("numbers", spark.range(1))
+    assert Warehouse(spark, str(tmp_path / "a")).exists("numbers")
+    assert not Warehouse(spark, str(tmp_path / "b")).exists("numbers")
+
+
 def test_rewritten_partition_replaces_only_itself(spark, warehouse):
     warehouse.write_partition("log", spark.range(2), "batch", 1)
     warehouse.write_partition("log", spark.range(5), "batch", 2)
@@ -131,8 +151,46 @@ def test_older_row_never_replaces_a_newer_one(spark, table):
         assert rows_of(table.read()) == [("a", 2, "y"), ("b", 5, "old")]
 
 
-def test_sources_are_read_in_any_case_and_with_absent_columns(spark, warehouse):
+@pytest.fixture
+def large_table(spark, table, as_if_huge):
+    rows = "string(id) AS key", "5 AS age", "md5(string(id)) AS value"
+    table.overwrite(spark.range(2000).selectExpr(*rows))
+    return table
+
+
+def test_small_merges_leave_the_files_of_a_large_table_in_place(spark, warehouse, large_table):
+    files = warehouse.read("things").inputFiles()
+    large_table.upsert(frame(spark, ("7", 1, "first"), ("new", 1, "first")))
+    large_table.keep_newest(frame(spark, ("7", 2, "second"), ("8", 4, "late")), ["age"])
+    assert warehouse.read("things").inputFiles() == files
+
+    merged = rows_of(large_table.read())
+    assert len(merged) == 2001
+    assert [row for row in merged if row[1] != 5] == [("7", 2, "second"), ("new", 1, "first")]
+    assert rows_of(spark.table(warehouse.identifier("things_current"))) == merged
+    large_table.compact()
+    assert rows_of(warehouse.read("things")) == rows_of(large_table.read()) == merged
+
+
+def test_changes_are_folded_in_once_they_have_cost_as_much_as_that(spark, warehouse, large_table):
+    for age in range(6, 10):
+        rows = "string(id) AS key", f"{age} AS age", "md5(string(-id)) AS value"
+        large_table.upsert(spark.range(2000).selectExpr(*rows))
+    assert warehouse.read("things").where("age = 5").isEmpty()
+    assert rows_of(large_table.read().groupBy("age").count()) == [(9, 2000)]
+
+
+def test_overwrite_voids_pending_changes_even_if_it_stops(spark, large_table, stop_before):
+    large_table.upsert(frame(spark, ("7", 1, "pending")))
+    stop_before("replace", "things_changes")
+    with pytest.raises(Stop):
+        large_table.overwrite(frame(spark, ("7", 0, "whole")))
+    assert rows_of(large_table.read()) == [("7", 0, "whole")]
+
+
+def test_sources_are_read_by_any_name_in_any_case_and_with_absent_columns(spark, warehouse):
     warehouse.replace("patients", spark.sql("SELECT 'a' AS ID, '1.0E7' AS Healthcare_Coverage"))
     for source in EVENT_SOURCES:
-        warehouse.replace(source.table, spark.sql(f"SELECT 'a' AS {source.key.upper()}"))
+        name = source.table.removeprefix("patient_")
+        warehouse.replace(name, spark.sql(f"SELECT 'a' AS {source.key.upper()}"))
     assert rows_of(prepared_patients(warehouse)) == [("a", *[None] * 8, 1e7, 1, 1, 1, 1, 1)]
