@@ -43,9 +43,22 @@ def fields(line: str) -> str:
     END)"""
 
 
-def header_names(line: str) -> str:
-    """The lower-cased names of a header line, by position; none if the line is malformed."""
-    return f"coalesce(transform({fields(line)}, name -> lower(name)), array())"
+def header_names(header_fields: str) -> str:
+    """The lower-cased names among a header's ``fields``; none if its line is malformed."""
+    return f"coalesce(transform({header_fields}, name -> lower(name)), array())"
+
+
+def percent_encode(text: str) -> str:
+    """Any text as a field, though fields hold no line break and an empty one is null.
+
+    The text is encoded as in an address's query, and the empty text as a lone percent sign.
+    """
+    return f"if({text} = '', '%', url_encode({text}))"
+
+
+def percent_decode(value: str) -> str:
+    """The inverse of ``percent_encode``; a value that is not so encoded stays as it is."""
+    return f"if({value} = '%', '', coalesce(try_url_decode({value}), {value}))"
 
 
 def typed(value: str, type_name: str) -> str:

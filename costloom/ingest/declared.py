@@ -47,17 +47,21 @@ class CheckedLines:
 
     def accepted(self, table_name: str) -> DataFrame:
         """A table's accepted lines as typed rows, with the file and line that they came from."""
-        rows = self.rows.where(_ACCEPTED).where(F.col("table_name") == table_name)
-        return rows.select(*self.origin, "line_no", *CSV_SCHEMAS[table_name].names)
+        rows = self.rows.where(F.col("table_name") == table_name)
+        values = _only_if(_ACCEPTED, ", ".join(CSV_SCHEMAS[table_name].names))
+        return rows.selectExpr(*self.origin, "line_no", values)
 
     def rejected(self) -> DataFrame:
         """The rejected lines, unchanged, with the ``reason`` and the first ``bad_column``."""
-        # A filter would be pushed below the parsing and repeat it for every checked column.
-        rejection = f"""inline(CASE WHEN {REJECTED}
-            THEN array(struct(verdict AS reason, bad_column, line_text)) END)"""
+        rejection = _only_if(REJECTED, "verdict AS reason, bad_column, line_text")
         return self.rows.selectExpr(*self.origin, "table_name", "line_no", rejection)
 
 
+def _only_if(condition: str, columns: str) -> str:
+    """A generator; a filter would be pushed below the checks and repeat them for every column."""
+    return f"inline(CASE WHEN {condition} THEN array(struct({columns})) END)"
+
+
 def check_lines(files: CsvFiles, table_name: str | None = None) -> CheckedLines:
     """Check the files of one table, or archived files of all six sources in a single pass.
 
@@ -111,14 +115,13 @@ def quarantine_of(table_name: str) -> str:
 
 def load_checked(warehouse: Warehouse, lines: CheckedLines, table_name: str) -> None:
     """Replace a table with its accepted lines, and its quarantine with the rejected ones."""
-    with lines.parsed_once() as checked:
-        concurrently(
-            warehouse.spark,
-            [
-                lambda: warehouse.replace(quarantine_of(table_name), checked.rejected()),
-                lambda: warehouse.replace(table_name, checked.accepted(table_name)),
-            ],
-        )
+    concurrently(
+        warehouse.spark,
+        [
+            lambda: warehouse.replace(quarantine_of(table_name), lines.rejected()),
+            lambda: warehouse.replace(table_name, lines.accepted(table_name)),
+        ],
+    )
 
 
 def ingest_declared(warehouse: Warehouse, source_folder: str, table_name: str = "claims") -> None:

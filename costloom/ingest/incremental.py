@@ -1,10 +1,14 @@
 """Bring stored tables up to date with new deliveries and loads. Each job can be repeated."""
 
+from collections.abc import Callable, Mapping
+from datetime import UTC, datetime
 from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from costloom.functions.utc import as_instant
 from costloom.functions.values import or_zero
 from costloom.ingest.declared import (
     REJECTED,
@@ -16,10 +20,11 @@ from costloom.ingest.declared import (
     quarantine_of,
 )
 from costloom.operators.ranking import first_rows
-from costloom.schema import BIGINT, CSV_SCHEMAS, INT, STRING, TABLE_SCHEMAS, record
-from costloom.session import concurrently, materialize, union_all
-from costloom.sources.csv_files import ARCHIVED_FILE, CsvFiles
+from costloom.schema import BIGINT, CSV_SCHEMAS, INT, STRING, TABLE_SCHEMAS, TIMESTAMP, record
+from costloom.session import concurrently, local_frame, log, materialize, union_all
+from costloom.sources.csv_files import ARCHIVED_FILE, CsvFiles, list_files, read_text, table_paths
 from costloom.sources.keyed import KeyedTable
+from costloom.sources.tables import Tables, read_declared
 from costloom.sources.warehouse import Warehouse
 
 LEDGER_TABLE = "load_ledger"
@@ -27,46 +32,109 @@ REJECTED_TABLE = quarantine_of("deliveries")
 CURRENT_PATIENTS = "current_patients"
 CURRENT_CLAIMS = "current_claims"
 
+# A file is known by its delivery if it came from the archive, and else by its path.
 _LEDGER = record(
     delivery_id=BIGINT,
+    file=STRING,
     table_name=STRING,
     load_no=INT,
+    loaded_at=TIMESTAMP,
     accepted_rows=BIGINT,
     rejected_rows=BIGINT,
     blank_lines=BIGINT,
 )
 
 
-def append_deliveries(warehouse: Warehouse, csv_lines: DataFrame) -> int:
-    """Append the archived files that the ledger lacks to the six source tables; count them.
+class Load(NamedTuple):
+    """What one run of an appending loader took in."""
 
-    A load writes its rows as partition ``load_no`` of each table and enters its files in the
-    ledger last. If it stops before that, the next load gets the same number and replaces those
-    partitions, so no row is lost or doubled.
+    files: int = 0
+    accepted_rows: int = 0
+    rejected_rows: int = 0
+
+
+def copy_sources(warehouse: Warehouse, sources: Tables) -> None:
+    """Start the six source tables as copies of others, to which loads can then be appended."""
+    _write_load(warehouse, {name: read_declared(sources, name) for name in SOURCES}, 0)
+
+
+def append_deliveries(
+    warehouse: Warehouse, csv_lines: DataFrame, loaded_at: datetime | None = None
+) -> Load:
+    """Append the archived files that the ledger lacks to the six source tables.
+
+    A load stamps its rows with ``loaded_at``, by default the present, writes them as partition
+    ``load_no`` of each table and enters its files in the ledger last. If it stops before that,
+    the next load gets the same number and replaces those partitions, so no row is lost or doubled.
     """
-    file = list(ARCHIVED_FILE)
+    lines = archived_lines(csv_lines)
+    pending = _not_in_ledger(warehouse, lines.select(*ARCHIVED_FILE).distinct())
+    [(oldest,)] = pending.agg(F.min("delivery_id")).collect()
+    if oldest is None:
+        return Load()
+    files = CsvFiles.from_archive(lines.where(F.col("delivery_id") >= oldest), only=pending)
+    with check_lines(files).parsed_once() as checked:
+        return _append(warehouse, pending, checked, loaded_at)
+
+
+def append_files(
+    warehouse: Warehouse, source_folder: str, loaded_at: datetime | None = None
+) -> Load:
+    """Append the CSV files of a folder that have not been loaded yet to the six source tables.
+
+    A file is known by its path, so it must not change once it is there. Bad lines are quarantined.
+    """
+    spark = warehouse.spark
+    paths = {name: found for name in SOURCES if (found := table_paths(spark, source_folder, name))}
+    if not paths:
+        return Load()
+
+    def of_all_sources(read: Callable[[list[str]], DataFrame]) -> DataFrame:
+        return union_all(read(paths[name]).withColumn("table_name", F.lit(name)) for name in paths)
+
+    pending = _not_in_ledger(warehouse, of_all_sources(partial(list_files, spark)))
+    new_files = [row.file for row in pending.collect()]
+    if not new_files:
+        return Load()
+    # Spark applies this filter to its list of files, so the older ones are never opened.
+    text = of_all_sources(partial(read_text, spark.read)).where(F.col("file").isin(new_files))
+    with CsvFiles.from_text(text) as files:
+        return _append(warehouse, pending, check_lines(files), loaded_at)
+
+
+def _not_in_ledger(warehouse: Warehouse, files: DataFrame) -> DataFrame:
     warehouse.create(LEDGER_TABLE, _LEDGER)
+    return materialize(files.join(warehouse.read(LEDGER_TABLE), files.columns, "left_anti"))
+
+
+def _append(
+    warehouse: Warehouse, files: DataFrame, checked: CheckedLines, loaded_at: datetime | None
+) -> Load:
     ledger = warehouse.read(LEDGER_TABLE)
-    lines = archived_lines(csv_lines)
-    pending = materialize(lines.select(*file).distinct().join(ledger, file, "left_anti"))
-    [(file_count, oldest)] = pending.agg(F.count("*"), F.min("delivery_id")).collect()
-    if file_count == 0:
-        return 0
     [(load_no,)] = ledger.agg(or_zero(F.max("load_no")) + 1).collect()
+    stamp = F.lit(as_instant(loaded_at or datetime.now(UTC)))
+    loads = {name: checked.accepted(name).withColumn("loaded_at", stamp) for name in SOURCES}
+    loads[REJECTED_TABLE] = checked.rejected()
+    _write_load(warehouse, loads, load_no)
 
-    recent = lines.where(F.col("delivery_id") >= oldest)
-    with check_lines(CsvFiles.from_archive(recent, only=pending)).parsed_once() as checked:
-        loads = {name: checked.accepted(name) for name in SOURCES}
-        concurrently(
-            warehouse.spark,
-            [
-                partial(warehouse.write_partition, name, rows, "load_no", load_no)
-                for name, rows in {**loads, REJECTED_TABLE: checked.rejected()}.items()
-            ],
-        )
-        entries = _ledger_entries(warehouse, load_no, pending, checked)
-        warehouse.replace(LEDGER_TABLE, ledger.unionByName(entries))
-    return file_count
+    entries = _ledger_entries(warehouse, load_no, files, checked).withColumn("loaded_at", stamp)
+    warehouse.replace(LEDGER_TABLE, union_all([ledger, entries]))
+    entered = warehouse.read(LEDGER_TABLE).where(F.col("load_no") == load_no)
+    load = Load(*entered.agg(F.count("*"), F.sum("accepted_rows"), F.sum("rejected_rows")).first())
+    if load.rejected_rows:
+        log.warning("load %d put %d lines into %s", load_no, load.rejected_rows, REJECTED_TABLE)
+    return load
+
+
+def _write_load(warehouse: Warehouse, tables: Mapping[str, DataFrame], load_no: int) -> None:
+    """Write each table's partition, with every column that may tell where a row came from."""
+    origins = record(delivery_id=BIGINT, file=STRING, line_no=BIGINT)
+
+    def write(name: str) -> None:
+        rows = union_all([local_frame(warehouse.spark, [], origins).limit(0), tables[name]])
+        warehouse.write_partition(name, rows, "load_no", load_no)
+
+    concurrently(warehouse.spark, [partial(write, name) for name in tables])
 
 
 def _ledger_entries(
@@ -76,13 +144,13 @@ def _ledger_entries(
     stored = [
         warehouse.read(name)
         .where(F.col("load_no") == load_no)
-        .selectExpr("delivery_id", f"'{name}' AS table_name", "true AS is_stored")
+        .selectExpr(*checked.origin, f"'{name}' AS table_name", "true AS is_stored")
         for name in SOURCES
     ]
-    verdicts = checked.rows.select(*ARCHIVED_FILE, "verdict")
+    verdicts = checked.rows.select(*files.columns, "verdict")
     return (
         union_all([files, verdicts, *stored])
-        .groupBy(*ARCHIVED_FILE)
+        .groupBy(*files.columns)
         .agg(
             F.lit(load_no).alias("load_no"),
             F.count_if("is_stored").alias("accepted_rows"),

@@ -1,21 +1,29 @@
 """Load CSV files into a table whose columns and types come from the files themselves."""
 
-from collections.abc import Collection, Mapping, Sequence
+from collections import Counter
+from collections.abc import Collection, Mapping
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from costloom.errors import NoFilesError
-from costloom.functions.csv_text import common_type, narrowest_type
-from costloom.functions.values import sql_name, sql_text
-from costloom.schema import BIGINT, STRING, record
-from costloom.session import local_frame, union_all
+from costloom.functions.csv_text import common_type, narrowest_type, percent_decode
+from costloom.functions.values import sql_name
+from costloom.schema import INT, STRING, record
+from costloom.session import local_frame, log, union_all
 from costloom.sources.csv_files import CsvFiles
 from costloom.sources.warehouse import Warehouse
 
-_TALLY = record(
-    table_name=STRING, column_name=STRING, column_type=STRING, value=STRING, count=BIGINT
-)
+_COLUMNS = record(column_no=INT, table_name=STRING, column_name=STRING, column_type=STRING)
+
+
+class LineCounts(NamedTuple):
+    """What became of the lines after the headers."""
+
+    loaded: int
+    blank: int
+    malformed: int
 
 
 def ingest_table(
@@ -23,65 +31,75 @@ def ingest_table(
     source_folder: str,
     table_name: str = "claims",
     text_columns: Collection[str] = (),
-) -> None:
+    percent_encoded: bool = False,
+) -> LineCounts:
     """Replace a table, rows and schema, with the CSV files of that name in the source folder.
 
     Columns are matched by lower-cased header name, and blank and malformed lines are skipped.
-    ``text_columns`` are exempt from inference, which would read the zip code 01234 as 1234.
+    ``text_columns`` are exempt from inference, which would read the zip code 01234 as 1234. If
+    they are ``percent_encoded``, they are decoded; see ``csv_text.percent_encode``.
     """
     with CsvFiles.from_folder(warehouse.spark, source_folder, table_name) as files:
         names = files.column_names()
         if not names:
             raise NoFilesError(f"no file for table {table_name} in {source_folder} has a header")
-        records = files.values(names).where("shape = 'record'")
-        types = _infer_types(records, names) | {name.lower(): "string" for name in text_columns}
-        columns = [
-            f"cast(value_{i} AS {types[name]}) AS {sql_name(name)}" for i, name in enumerate(names)
-        ]
-        warehouse.replace(table_name, records.selectExpr(*columns))
-
-
-def _infer_types(records: DataFrame, names: Sequence[str]) -> dict[str, str]:
-    """For each column, the first type that all of its values fit."""
-    values = ", ".join(f"value_{i}" for i in range(len(names)))
-    found = (
-        records.selectExpr(f"posexplode(array({values})) AS (column_no, value)")
-        .where("value IS NOT NULL")
-        .selectExpr("column_no", narrowest_type("value"))
-        .distinct()
-        .collect()
-    )
-    return {name: common_type({kind for no, kind in found if names[no] == name}) for name in names}
+        lines, texts = files.values(names), {name.lower() for name in text_columns}
+        types, counts = _survey(lines, len(names))
+
+        def column(number: int, name: str) -> str:
+            if name not in texts:
+                return f"cast(value_{number} AS {types[number]})"
+            return percent_decode(f"value_{number}") if percent_encoded else f"value_{number}"
+
+        columns = [f"{column(no, name)} AS {sql_name(name)}" for no, name in enumerate(names)]
+        warehouse.replace(table_name, lines.where("shape = 'record'").selectExpr(*columns))
+    if counts.malformed:
+        log.warning("skipped %d malformed lines of table %s", counts.malformed, table_name)
+    return counts
+
+
+def _survey(lines: DataFrame, width: int) -> tuple[list[str], LineCounts]:
+    """For each column the first type that all of its values fit, and the lines of each shape."""
+    values = ", ".join(f"value_{number}" for number in range(width))
+    cells = f"posexplode_outer(if(shape = 'record', array({values}), NULL)) AS (column_no, value)"
+    kind = F.expr(f"if(value IS NULL, NULL, {narrowest_type('value')})")
+    kinds, shapes = [set() for _ in range(width)], Counter()
+    tallies = lines.selectExpr("shape", cells).groupBy("shape", "column_no", kind).count()
+    for shape, number, narrowest, count in tallies.collect():
+        shapes[shape] += count
+        if narrowest:
+            kinds[number].add(narrowest)
+    counts = LineCounts(shapes["record"] // width, shapes["blank"], shapes["malformed"])
+    return [common_type(found) for found in kinds], counts
 
 
 def describe_columns(spark: SparkSession, tables: Mapping[str, DataFrame]) -> DataFrame:
     """One row per table and column: its type and its exact numbers of nulls and distinct values."""
-    columns = [(name, *column) for name, rows in tables.items() for column in rows.dtypes]
-    # Each column also enters with a count of zero, so that an empty table is described too.
-    tallies = [local_frame(spark, [(*column, None, 0) for column in columns], _TALLY)]
-    if tables:
-        cells = union_all(_cells(name, rows) for name, rows in tables.items())
-        tallies.append(cells.groupBy(*cells.columns).count())
-    return (
-        union_all(tallies)
-        .groupBy("table_name", "column_name", "column_type")
+    columns, cells = [], [local_frame(spark, [], record(column_no=INT, value=STRING))]
+    for name, rows in tables.items():
+        cells.append(_cells(rows, len(columns)))
+        columns += [(no, name, *column) for no, column in enumerate(rows.dtypes, len(columns))]
+    counts = (
+        union_all(cells)
+        .groupBy("column_no", "value")
+        .count()
+        .groupBy("column_no")
         .agg(
             F.sum("count").alias("row_count"),
             F.expr("sum(count) FILTER (WHERE value IS NULL) AS null_count"),
             F.count("value").alias("distinct_count"),
         )
     )
+    described = local_frame(spark, columns, _COLUMNS).join(F.broadcast(counts), "column_no", "left")
+    return described.drop("column_no").fillna(0)
 
 
-def _cells(table_name: str, rows: DataFrame) -> DataFrame:
+def _cells(rows: DataFrame, first_column_no: int) -> DataFrame:
     """One row per row and column, with the ``value`` as text that is equal for equal values."""
 
-    def cell(name: str, kind: str) -> str:
+    def cell(number: int, name: str, kind: str) -> str:
         exact = {"timestamp": "unix_micros({})", "double": "{} + 0"}.get(kind, "{}")
-        return f"{sql_text(name)}, '{kind}', string({exact.format(sql_name(name))})"
+        return f"{number}, string({exact.format(sql_name(name))})"
 
-    cells = ", ".join(cell(*column) for column in rows.dtypes)
-    return rows.selectExpr(
-        f"{sql_text(table_name)} AS table_name",
-        f"stack({len(rows.columns)}, {cells}) AS (column_name, column_type, value)",
-    )
+    cells = ", ".join(cell(no, *column) for no, column in enumerate(rows.dtypes, first_column_no))
+    return rows.selectExpr(f"stack({len(rows.columns)}, {cells}) AS (column_no, value)")

@@ -10,6 +10,7 @@ from costloom.features.prepare import current_patients
 from costloom.ingest import declared, incremental, inferred
 from costloom.session import concurrently, scratch_folder
 from costloom.sources.csv_files import table_paths, unpack_archive
+from costloom.sources.keyed import current_rows
 from costloom.sources.tables import Loads, ParquetFolder
 from costloom.sources.warehouse import Warehouse
 
@@ -32,8 +33,8 @@ def ingest_csv_tables(spark: SparkSession, sf_dir: str) -> DataFrame:
 def ingest_claims_csv(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Load the claims files under their declared schema, setting bad lines aside."""
     warehouse = Warehouse.scratch(spark)
-    lines = declared.check_archive(_archive(spark, sf_dir), "claims")
-    declared.load_checked(warehouse, lines, "claims")
+    with declared.check_archive(_archive(spark, sf_dir), "claims").parsed_once() as lines:
+        declared.load_checked(warehouse, lines, "claims")
     return warehouse.read("claims")
 
 
@@ -57,7 +58,7 @@ def append_new_deliveries(spark: SparkSession, sf_dir: str) -> DataFrame:
     [(oldest,)] = archive.agg(F.min("delivery_id")).collect()
     for offered in (archive.where(F.col("delivery_id") == oldest), archive, archive):
         incremental.append_deliveries(warehouse, offered)
-    return warehouse.read(incremental.LEDGER_TABLE)
+    return warehouse.read(incremental.LEDGER_TABLE).drop("file", "loaded_at")
 
 
 def merge_patient_deliveries(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -75,4 +76,4 @@ def merge_restated_claims(spark: SparkSession, sf_dir: str) -> DataFrame:
     batches = (Loads(tables, since=_BACKFILL_BEFORE), Loads(tables, before=_BACKFILL_BEFORE))
     for batch_no, batch in enumerate(batches, 1):
         incremental.merge_claims(warehouse, batch.read("claims"), batch_no)
-    return warehouse.read(incremental.CURRENT_CLAIMS)
+    return current_rows(warehouse, incremental.CURRENT_CLAIMS)

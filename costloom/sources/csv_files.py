@@ -12,25 +12,27 @@ from pyspark.sql import DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
-from costloom.errors import NoFilesError
+from costloom.errors import NoFilesError, SchemaMismatchError
 from costloom.functions.csv_text import fields, header_names
 from costloom.functions.values import sql_text
 from costloom.operators.sizing import fits_broadcast, spread_out
 from costloom.operators.skew import lookup_join
+from costloom.schema import names_of
 from costloom.session import materialize, staged
 from costloom.sources import filesystem
 
 ARCHIVED_FILE = ("delivery_id", "table_name")
-_SPLIT = ("file", "split_start")
+# More names than this mean that files lack their header, so that records are taken for one.
+_MOST_COLUMNS = 2_000
 
 
 @dataclass(frozen=True)
 class CsvFiles:
     """The lines of some CSV files, and what each piece of a file has to know of its header.
 
-    ``lines`` has the ``piece`` columns, ``position`` and ``line_text``. ``headers`` has one row
-    per piece: the file's column ``names``, the number of its ``header_line``, and the ``shift``
-    that turns a position into a line number.
+    ``lines`` has the ``piece`` columns, ``position``, ``line_text``, its ``fields`` and whether
+    it ``is_blank``. ``headers`` has one row per piece: the file's column ``names``, the number of
+    its ``header_line``, and the ``shift`` that turns a position into a line number.
     """
 
     lines: DataFrame
@@ -44,15 +46,24 @@ class CsvFiles:
         if only is not None:
             headers = headers.join(only, list(ARCHIVED_FILE), "left_semi")
         lines = spread_out(csv_lines, "line_no").withColumnRenamed("line_no", "position")
-        return cls(lines, materialize(headers), ARCHIVED_FILE)
+        return cls(_cut(lines), materialize(headers), ARCHIVED_FILE)
 
     @classmethod
     @contextmanager
     def from_text(cls, text: DataFrame) -> Iterator["CsvFiles"]:
-        """The files behind the rows of ``read_text``, or behind one micro-batch of them."""
-        # Positions count up within a file split. They are stored, so that all readers agree.
-        with staged(text.withColumn("position", F.monotonically_increasing_id())) as lines:
-            yield cls(lines, materialize(_split_headers(lines)), _SPLIT)
+        """The files behind the rows of ``read_text``, or behind one micro-batch of them.
+
+        The text is read and cut once. Its fields are stored for the readers within the block, and
+        the text itself only where they do not tell how it was written.
+        """
+        piece = [name for name in text.columns if name != "line_text"]
+        # Positions count up within a file split.
+        cut = _cut(text.withColumn("position", F.monotonically_increasing_id()))
+        quoted = F.when(F.col("line_text").contains('"'), F.col("line_text"))
+        with staged(cut.withColumn("line_text", quoted)) as stored:
+            written = F.coalesce("line_text", F.array_join("fields", ",", ""))
+            lines = stored.withColumn("line_text", written)
+            yield cls(lines, materialize(_split_headers(lines, piece)), piece)
 
     @classmethod
     def from_folder(
@@ -67,7 +78,9 @@ class CsvFiles:
     def column_names(self) -> list[str]:
         """Every name in any header, ordered by the earliest place at which it stands."""
         places = self.headers.select(F.posexplode("names").alias("place", "name")).dropna()
-        earliest = places.groupBy("name").agg(F.min("place").alias("place")).collect()
+        earliest = places.groupBy("name").agg(F.min("place").alias("place")).take(_MOST_COLUMNS + 1)
+        if len(earliest) > _MOST_COLUMNS:
+            raise SchemaMismatchError(f"over {_MOST_COLUMNS} column names: do files lack a header?")
         return [name for _, name in sorted((row.place, row.name) for row in earliest)]
 
     def values(self, names: Sequence[str]) -> DataFrame:
@@ -88,33 +101,37 @@ class CsvFiles:
         else:
             lines = lookup_join(self.lines, layouts, self.piece, "inner")
         shape = """CASE
-            WHEN trim(line_text) = '' THEN 'blank'
+            WHEN is_blank THEN 'blank'
             WHEN array_size(fields) = width THEN 'record'
             ELSE 'malformed'
         END"""
         values = [f"get(fields, place_{i}) AS value_{i}" for i in range(len(names))]
-        # No filter is pushed below a generator, where it would cut each line a second time.
-        cut_once = f"explode(array({fields('line_text')})) AS fields"
         return (
             lines.where("position + shift > header_line")
-            .selectExpr("*", "position + shift AS line_no", cut_once)
+            .selectExpr("*", "position + shift AS line_no")
             .selectExpr(*self.piece, "line_no", "line_text", f"{shape} AS shape", *values)
         )
 
 
-def _split_headers(lines: DataFrame) -> DataFrame:
-    splits = lines.groupBy(*_SPLIT).agg(
-        F.count("*").alias("line_count"),
-        F.min("position").alias("first_position"),
-        F.min_by("line_text", "position").alias("first_line"),
+def _cut(lines: DataFrame) -> DataFrame:
+    # No filter is pushed below a generator, where it would cut each line a second time.
+    cut_once = f"explode(array({fields('line_text')})) AS fields"
+    return lines.selectExpr("*", "trim(line_text) = '' AS is_blank", cut_once)
+
+
+def _split_headers(lines: DataFrame, piece: Sequence[str]) -> DataFrame:
+    """Headers are told by their positions alone, so no text is sorted or shuffled to find them."""
+    splits = lines.groupBy(*piece).agg(
+        F.count("*").alias("line_count"), F.min("position").alias("position")
     )
     in_file = Window.partitionBy("file").orderBy("split_start")
     lines_before = F.sum("line_count").over(in_file) - F.col("line_count")
-    return splits.select(
-        *_SPLIT,
-        F.first("first_line").over(in_file).alias("header"),
-        (lines_before - F.col("first_position") + 1).alias("shift"),
-    ).selectExpr(*_SPLIT, f"{header_names('header')} AS names", "1 AS header_line", "shift")
+    splits = materialize(splits.withColumn("shift", lines_before - F.col("position") + 1))
+    firsts = splits.where("split_start = 0").select("position")
+    firsts = F.broadcast(firsts) if fits_broadcast(firsts) else firsts
+    headers = lines.where("split_start = 0").join(firsts, "position", "left_semi")
+    names = headers.selectExpr("file", f"{header_names('fields')} AS names")
+    return splits.join(names, "file").selectExpr(*piece, "names", "1 AS header_line", "shift")
 
 
 def archived_headers(csv_lines: DataFrame) -> DataFrame:
@@ -128,7 +145,7 @@ def archived_headers(csv_lines: DataFrame) -> DataFrame:
     early_lines = csv_lines.where(F.col("line_no") <= files.agg(F.max("line_no")).scalar())
     return files.join(early_lines, [*ARCHIVED_FILE, "line_no"]).selectExpr(
         *ARCHIVED_FILE,
-        f"{header_names('line_text')} AS names",
+        f"{header_names(fields('line_text'))} AS names",
         "line_no AS header_line",
         "line_count",
     )
@@ -144,18 +161,27 @@ def read_text(reader: DataFrameReader | DataStreamReader, path: str | list[str])
     )
 
 
+def list_files(spark: SparkSession, paths: list[str]) -> DataFrame:
+    """Every ``file`` that ``read_text`` would read, without opening any."""
+    files = spark.read.load(paths, "binaryFile", recursiveFileLookup=True)
+    return files.selectExpr("_metadata.file_path AS file")
+
+
 def unpacked_path(folder: str, table_name: str) -> str:
     """Where ``unpack_archive`` puts a table's files."""
     return f"{folder}/table_name={table_name}"
 
 
 def table_paths(spark: SparkSession, folder: str, table_name: str) -> list[str]:
-    """Those of ``<table>.csv``, ``<table>`` and ``table_name=<table>`` that the folder holds."""
-    paths = (
-        f"{folder}/{table_name}.csv",
-        f"{folder}/{table_name}",
-        unpacked_path(folder, table_name),
-    )
+    """Those of ``<table>.csv``, ``<table>`` and ``table_name=<table>`` that the folder holds.
+
+    A table may go by any of its names.
+    """
+    paths = [
+        path
+        for name in names_of(table_name)
+        for path in (f"{folder}/{name}.csv", f"{folder}/{name}", unpacked_path(folder, name))
+    ]
     return [path for path in paths if filesystem.exists(spark, path)]
 
 

@@ -5,15 +5,16 @@ from itertools import product
 
 import pytest
 
-from costloom.errors import NoFilesError
+from costloom.errors import NoFilesError, SchemaMismatchError
 from costloom.functions.csv_text import fields, narrowest_type
 from costloom.ingest.declared import check_archive, ingest_declared
-from costloom.ingest.inferred import ingest_table
+from costloom.ingest.inferred import LineCounts, ingest_table
 from costloom.schema import STRING, TABLE_SCHEMAS, record
 from costloom.session import local_frame
+from costloom.sources import csv_files
 from costloom.sources.csv_files import CsvFiles, unpack_archive
 from tests import brute_force
-from tests.support import assert_same_rows, rows_of, settings, utc
+from tests.support import assert_same_rows, executed_plan, rows_of, settings, utc
 
 
 def archive(spark, lines, table="claims"):
@@ -79,7 +80,7 @@ def test_types_are_inferred_from_all_files(warehouse, tmp_path):
         b"01234,1,3,2024-02-29,2024-03-09T14:05:00Z,true,1,\r\n"
     )
     (tmp_path / "claims" / "2.csv").write_text("ODD,MIXED,BIG\n1e3,-0.5,3000000000\nshort\n")
-    ingest_table(warehouse, str(tmp_path))
+    assert ingest_table(warehouse, str(tmp_path)) == LineCounts(loaded=2, blank=0, malformed=1)
     stored = warehouse.read("claims")
     assert dict(stored.dtypes) == {
         "zip": "int",
@@ -115,6 +116,34 @@ def test_files_in_a_folder_are_loaded_under_the_declared_schema(warehouse, tmp_p
     assert rows_of(quarantined) == [(4, "bad_value", "birthdate"), (5, "malformed", None)]
 
 
+def test_lines_are_cut_once_and_neither_copied_as_text_nor_sorted(spark, tmp_path, monkeypatch):
+    (tmp_path / "claims.csv").write_text('a,b\n1,\n \n"2",x\n')
+    plans, materialize = [], csv_files.materialize
+
+    def noting_the_plan(rows):
+        plans.append(executed_plan(rows))
+        return materialize(rows)
+
+    monkeypatch.setattr(csv_files, "materialize", noting_the_plan)
+    with CsvFiles.from_folder(spark, str(tmp_path), "claims") as files:
+        plans.append(executed_plan(files.values(["a"])))
+        stored = spark.read.parquet(*files.lines.inputFiles())
+        assert rows_of(stored.select("line_text").dropna()) == [('"2",x',)]
+        assert_same_rows(files.values([]).select("line_text"), zip(["1,", " ", '"2",x']))
+    assert not any(step in "".join(plans) for step in ("SortAggregate", "split(", "FileScan text"))
+
+
+def test_files_without_headers_are_refused_before_their_records_flood_the_schema(
+    warehouse, tmp_path, monkeypatch
+):
+    monkeypatch.setattr(csv_files, "_MOST_COLUMNS", 5)
+    (tmp_path / "claims").mkdir()
+    for number in range(3):
+        (tmp_path / "claims" / f"{number}.csv").write_text(f"{number},p{number}\n")
+    with pytest.raises(SchemaMismatchError, match="lack a header"):
+        ingest_table(warehouse, str(tmp_path))
+
+
 def test_table_without_files_is_reported(warehouse, tmp_path):
     with pytest.raises(NoFilesError, match="claims"):
         ingest_table(warehouse, str(tmp_path))
