@@ -3,21 +3,21 @@
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from costloom.errors import KeyViolationError
 from costloom.features import audits, events, history, prepare, profile, store
-from costloom.functions.utc import quarter_starts, utc_date
+from costloom.functions.utc import quarter_starts, utc_year
 from costloom.operators.splits import split_exactly
 from costloom.schema import FEATURE_TABLE, FEATURES, KEY, LABEL, PREPARED_TABLE
 from costloom.session import log
-from costloom.sources.keyed import KeyedTable, key_problems
-from costloom.sources.tables import Loads, ParquetFolder, Tables
+from costloom.sources.keyed import KeyedTable, current_rows, key_problems
+from costloom.sources.tables import Loads, ParquetFolder, Tables, read_declared
 from costloom.sources.warehouse import Warehouse
 
 _EARLY_PUBLICATION = date(2024, 1, 1)
 _FIRST_MERGE = date(2024, 7, 1)
 _END_OF_HISTORY = date(2025, 1, 1)
+_YEARLY_TABLE = "yearly_claim_features"
 
 
 def outdated_feature_table(warehouse: Warehouse, sources: Tables) -> KeyedTable:
@@ -63,6 +63,23 @@ def training_set_lookup(spark: SparkSession, sf_dir: str) -> DataFrame:
     return store.training_set(sources, outdated_feature_table(Warehouse.scratch(spark), sources))
 
 
+def encounter_training_set(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each visit's cost with two of its patient's counts and the claims of the year before."""
+    warehouse, sources = Warehouse.scratch(spark), ParquetFolder(spark, sf_dir)
+    store.open_feature_table(warehouse).overwrite(prepare.patient_features(sources))
+    yearly = history.yearly_claims(sources)
+    KeyedTable.create(
+        warehouse, _YEARLY_TABLE, yearly.schema, [KEY, "claim_year"], "claims by patient and year"
+    ).overwrite(yearly)
+    lookups = [
+        store.FeatureLookup(FEATURE_TABLE, ["patient"], ["medicationcount", "procedurecount"]),
+        store.FeatureLookup(_YEARLY_TABLE, ["patient", "year_before"]),
+    ]
+    visits = read_declared(sources, "encounters", "encounter_id", "patient", "start_at", "amount")
+    visits = visits.withColumn("year_before", utc_year("start_at") - 1)
+    return store.with_features(warehouse, visits, lookups).drop("year_before")
+
+
 def feature_table_staleness(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How far the feature table of early 2024 lags behind, which tells when to publish anew."""
     sources = ParquetFolder(spark, sf_dir)
@@ -73,11 +90,8 @@ def merge_feature_table(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The feature table of mid-2024 with all later loads merged in, and what became of each row."""
     warehouse, sources = Warehouse.scratch(spark), ParquetFolder(spark, sf_dir)
     store.merge_new_loads(warehouse, sources, _FIRST_MERGE)
-    later = Loads(sources, since=_FIRST_MERGE)
-    loads = events.event_rows(later, "loaded_at").union(events.patient_rows(later, "loaded_at"))
-    [(day_after,)] = loads.agg(F.date_add(utc_date(F.max("loaded_at")), 1)).collect()
-    actions = store.merge_new_loads(warehouse, sources, day_after or _FIRST_MERGE)
-    merged = warehouse.read(FEATURE_TABLE).join(actions, KEY, "left")
+    actions = store.merge_new_loads(warehouse, sources)
+    merged = current_rows(warehouse, FEATURE_TABLE).join(actions, KEY, "left")
     return merged.fillna({"merge_action": "kept"})
 
 

@@ -220,3 +220,13 @@ SPLIT_DESCRIPTIONS = f"""{WITH_PREPARED}, stacked AS (
 SELECT split_name, column_name, count(*) AS example_count,
     count(DISTINCT patientid) AS patient_count, avg(x) AS mean_value, median(x) AS median_value
 FROM stacked GROUP BY 1, 2"""
+
+VISITS_WITH_FEATURES = f"""{WITH_PREPARED}, yearly AS (
+    SELECT patientid, year(start_at) AS claim_year, count(*) AS year_claims,
+        coalesce(sum(amount) FILTER (isfinite(amount)), 0) AS year_amount
+    FROM claims GROUP BY 1, 2
+)
+SELECT encounter_id, patient, start_at, amount, medicationcount, procedurecount, year_claims,
+    year_amount
+FROM encounters LEFT JOIN features f ON f.patientid = patient
+LEFT JOIN yearly y ON y.patientid = patient AND claim_year = year(start_at) - 1"""

@@ -1,12 +1,16 @@
 """The keyed feature table: publish it, merge new loads into it and look features up in it."""
 
-from collections.abc import Sequence
-from datetime import date
+from collections.abc import Iterable, Sequence
+from datetime import UTC, date, datetime, timedelta
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from costloom.errors import SchemaMismatchError
+from costloom.features.events import event_rows, patient_rows
 from costloom.features.prepare import key_counts, patient_features, patient_records
+from costloom.functions.utc import as_instant
 from costloom.functions.values import or_zero
 from costloom.operators.skew import lookup_join
 from costloom.schema import (
@@ -19,7 +23,7 @@ from costloom.schema import (
     STRING,
     record,
 )
-from costloom.session import local_frame, union_all
+from costloom.session import local_frame, materialize, union_all
 from costloom.sources.keyed import KeyedTable
 from costloom.sources.tables import Loads, Tables
 from costloom.sources.warehouse import Warehouse
@@ -27,7 +31,15 @@ from costloom.sources.warehouse import Warehouse
 FEATURE_SCHEMA = record(**{KEY: STRING}, **dict.fromkeys(FEATURES, BIGINT))
 FOUND = "features_found"
 MERGED_BEFORE = "merged_before"
-_MERGES = "merge_count"
+_ACTIONS = record(**{KEY: STRING}, merge_action=STRING)
+
+
+class FeatureLookup(NamedTuple):
+    """Some or all features of a table, found by the columns that stand for its primary key."""
+
+    table_name: str
+    lookup_key: Sequence[str]
+    feature_names: Sequence[str] = ()
 
 
 def open_feature_table(warehouse: Warehouse, name: str = FEATURE_TABLE) -> KeyedTable:
@@ -36,9 +48,15 @@ def open_feature_table(warehouse: Warehouse, name: str = FEATURE_TABLE) -> Keyed
 
 
 def publish_features(warehouse: Warehouse, feature_table: str = FEATURE_TABLE) -> None:
-    """Overwrite the feature table with the counts in the prepared table, one row per patient."""
+    """Overwrite the feature table with the counts in the prepared table, one row per patient.
+
+    The prepared table does not say which loads it covers, so the next merge counts all of them.
+    """
     features = warehouse.read(PREPARED_TABLE).select(KEY, *FEATURES).where(f"{KEY} IS NOT NULL")
-    open_feature_table(warehouse, feature_table).overwrite(features.distinct())
+    table = open_feature_table(warehouse, feature_table)
+    if merged_before(warehouse, feature_table):
+        warehouse.set_properties(feature_table, {MERGED_BEFORE: ""})
+    table.overwrite(features.distinct())
 
 
 def feature_names(table: KeyedTable) -> list[str]:
@@ -46,15 +64,35 @@ def feature_names(table: KeyedTable) -> list[str]:
     return [name for name in table.read().columns if name not in table.keys]
 
 
-def look_up(rows: DataFrame, table: KeyedTable, features: Sequence[str] = ()) -> DataFrame:
-    """Add features by the table's key, by default all of them, and ``features_found``.
+def look_up(
+    rows: DataFrame,
+    table: KeyedTable,
+    features: Sequence[str] = (),
+    lookup_key: str | Sequence[str] = (),
+) -> DataFrame:
+    """Add features, by default all of them, and ``features_found``.
 
-    No row is added or dropped. Where the table lacks a key, its features are null rather than 0:
-    nothing is known of that patient.
+    ``lookup_key`` names the columns of the rows that stand for the table's key, if they are not
+    named like it. No row is added or dropped. Where the table lacks a key, its features are null
+    rather than 0: nothing is known of that patient.
     """
-    stored = table.read().select(*table.keys, *(features or feature_names(table)))
-    found = lookup_join(rows, stored.withColumn(FOUND, F.lit(True)), table.keys)
-    return found.fillna({FOUND: False})
+    keys = [lookup_key] if isinstance(lookup_key, str) else list(lookup_key or table.keys)
+    if len(keys) != len(table.keys):
+        raise SchemaMismatchError(f"{keys} cannot stand for the key {table.keys} of {table.name}")
+    renamed = [F.col(own).alias(key) for own, key in zip(table.keys, keys, strict=True)]
+    stored = table.read().select(*renamed, *(features or feature_names(table)))
+    return lookup_join(rows, stored.withColumn(FOUND, F.lit(True)), keys).fillna({FOUND: False})
+
+
+def with_features(
+    warehouse: Warehouse, rows: DataFrame, lookups: Iterable[FeatureLookup]
+) -> DataFrame:
+    """The rows with the features of several tables; see ``look_up``."""
+    for table_name, lookup_key, features in lookups:
+        table = KeyedTable(warehouse, table_name)
+        features = features or feature_names(table)
+        rows = look_up(rows, table, features, lookup_key).select(*rows.columns, *features)
+    return rows
 
 
 def training_set(sources: Tables, table: KeyedTable, features: Sequence[str] = ()) -> DataFrame:
@@ -85,48 +123,80 @@ def staleness(table: KeyedTable, sources: Tables) -> DataFrame:
     )
 
 
+def merged_before(warehouse: Warehouse, feature_table: str = FEATURE_TABLE) -> datetime | None:
+    """The instant before which all loads have been merged into the feature table, if known."""
+    if not warehouse.exists(feature_table):
+        return None
+    mark = warehouse.properties(feature_table).get(MERGED_BEFORE)
+    return as_instant(datetime.fromisoformat(mark)) if mark else None
+
+
 def merge_new_loads(
-    warehouse: Warehouse, sources: Tables, before: date, feature_table: str = FEATURE_TABLE
+    warehouse: Warehouse,
+    sources: Tables | None = None,
+    before: date | None = None,
+    feature_table: str = FEATURE_TABLE,
 ) -> DataFrame:
-    """Merge the loads since the last merge and before a day, which have to be complete.
+    """Merge the complete loads since the last merge: all, or those ``before`` a day or instant.
 
-    Only the new source rows are read. They are added to the totals of all keys, known or not,
-    since events may come before their patient. These totals are kept in two copies, of which each
-    merge reads one and rewrites the other. The table records how far it has come last of all, so
-    a stopped merge is simply done again.
+    Only the new source rows are read. They are added to the totals of the keys that they touch,
+    known or not, since events may come before their patient. The table records how far it has
+    come last of all, so a stopped merge is simply done again.
 
-    Returns the changed patients with their ``merge_action``, ``inserted`` or ``updated``.
+    Returns the patients whose stored row changed, with ``merge_action``: ``inserted`` or
+    ``updated``.
     """
-    table = open_feature_table(warehouse, feature_table)
-    progress = warehouse.properties(feature_table)
-    since = date.fromisoformat(progress[MERGED_BEFORE]) if MERGED_BEFORE in progress else None
-    if since is not None and before <= since:
-        return local_frame(warehouse.spark, [], record(**{KEY: STRING}, merge_action=STRING))
-
-    merge_no, totals_table = int(progress.get(_MERGES, 0)) + 1, f"{feature_table}_totals"
-
-    def totals_after(number: int) -> DataFrame:
-        return warehouse.read(totals_table).where(F.col("copy_no") == number % 2)
-
-    parts = [key_counts(Loads(sources, since, before)).withColumn("is_new", F.lit(True))]
-    if since is not None:
-        parts.append(totals_after(merge_no - 1).withColumn("is_new", F.lit(False)))
-    warehouse.write_partition(totals_table, _summed(union_all(parts)), "copy_no", merge_no % 2)
-
-    changes = totals_after(merge_no).where("known AND merge_action IS NOT NULL")
-    table.upsert(changes.select(KEY, *FEATURES))
-    reached = {MERGED_BEFORE: before.isoformat(), _MERGES: str(merge_no)}
-    warehouse.set_properties(feature_table, reached)
-    return changes.select(KEY, "merge_action")
-
-
-def _summed(counts: DataFrame) -> DataFrame:
-    """Each key's old and new counts added up, with what that means for it if it is a patient."""
-    is_new = F.col("is_new")
-    known_before = F.bool_or(~is_new & F.col("known"))
-    has_new_events = F.bool_or(is_new & (F.greatest(*FEATURES) > 0))
-    return counts.groupBy(KEY).agg(
+    table, sources = open_feature_table(warehouse, feature_table), sources or warehouse
+    since = merged_before(warehouse, feature_table)
+    before = as_instant(before) if before else _end_of(Loads(sources, since))
+    if before is None or (since is not None and before <= since):
+        return local_frame(warehouse.spark, [], _ACTIONS)
+
+    touched = _add_to_totals(warehouse, f"{feature_table}_totals", Loads(sources, since, before))
+    patients, counts = touched.where("known"), F.array(*FEATURES)
+    stored = table.rows_for(patients).select(KEY, counts.alias("stored"))
+    action = F.when(F.isnull("stored"), "inserted").when(F.col("stored") != counts, "updated")
+    judged = patients.join(stored, KEY, "left").select(KEY, *FEATURES, action.alias("merge_action"))
+    changes = materialize(judged.where("merge_action IS NOT NULL"))
+    table.upsert(changes.drop("merge_action"))
+    warehouse.set_properties(feature_table, {MERGED_BEFORE: before.isoformat()})
+    return changes.select(*_ACTIONS.names)
+
+
+def _end_of(loads: Loads) -> datetime | None:
+    """The instant just after the latest of these loads, if there is any."""
+    rows = event_rows(loads, "loaded_at").union(patient_rows(loads, "loaded_at"))
+    [latest] = rows.agg(F.max("loaded_at")).toArrow()[0].to_pylist()
+    return latest and latest.astimezone(UTC) + timedelta(microseconds=1)
+
+
+def _add_to_totals(warehouse: Warehouse, name: str, loads: Loads) -> DataFrame:
+    """Add some loads to the stored counts of all keys, and return those of the keys they touch.
+
+    A row remembers the ``earlier`` counts to which the loads ``since`` some time were added. A
+    merge that is done again thus starts from the same counts as its first try.
+    """
+    tallied = [*FEATURES, "known"]
+    since = F.lit(loads.since).cast("timestamp")
+    nothing = F.struct(*[F.lit(0).cast("bigint").alias(feature) for feature in FEATURES])
+    added = key_counts(loads).withColumns(
+        {"since": since, "earlier": nothing.withField("known", F.lit(False))}
+    )
+    totals = KeyedTable.create(warehouse, name, added.schema, [KEY], "event counts of every key")
+    if loads.since is None:
+        totals.overwrite(added)
+        return totals.read()
+
+    added, is_retry = materialize(added), F.col("since").eqNullSafe(since)
+    keys = added.select(KEY).union(totals.read().where(is_retry).select(KEY))
+    earlier = F.when(is_retry, F.col("earlier")).otherwise(F.struct(*tallied)).alias("earlier")
+    starts = totals.rows_for(keys).select(KEY, earlier).select("*", "earlier.*")
+    summed = union_all([added, starts]).groupBy(KEY).agg(
         *[F.sum(feature).alias(feature) for feature in FEATURES],
         F.bool_or("known").alias("known"),
-        F.when(~known_before, "inserted").when(has_new_events, "updated").alias("merge_action"),
+        since.alias("since"),
+        F.struct(*[F.max(f"earlier.{each}").alias(each) for each in tallied]).alias("earlier"),
     )
+    touched = materialize(summed)
+    totals.upsert(touched)
+    return touched
