@@ -9,7 +9,7 @@ from costloom.schema import BIGINT, DOUBLE, FEATURES, STRING, record
 from costloom.session import local_frame, log
 from costloom.sources.tables import ParquetFolder
 from costloom.sources.warehouse import Warehouse
-from costloom.tracking import model_reports, recording, registry, run_reports, runs
+from costloom.tracking import model_reports, purge, recording, registry, run_reports, runs
 
 _REGISTRATION = record(
     direction=STRING,
@@ -45,7 +45,9 @@ def register_best_model(spark: SparkSession, sf_dir: str) -> DataFrame:
     added = []
     try:
         for order in ("desc", "asc"):
-            added.append((order, *registry.register_best(warehouse, tables, direction=order)))
+            # The folder's runs keep their models elsewhere.
+            version = registry.register_best(warehouse, tables, direction=order, by_address=True)
+            added.append((order, *version))
     except NoCandidateError as reason:
         log.warning("nothing was registered: %s", reason)
     return local_frame(spark, added, _REGISTRATION)
@@ -55,7 +57,14 @@ def register_lowest_loss_models(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The version that holds each shared experiment's run of least loss, added where needed."""
     warehouse, tables = Warehouse.scratch(spark), ParquetFolder(spark, sf_dir)
     registry.copy_registry(tables, warehouse)
-    return registry.register_lowest_losses(warehouse, tables)
+    return registry.register_lowest_losses(warehouse, tables, by_address=True)
+
+
+def purge_deleted_runs(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """What removing the deleted runs takes from and leaves of each experiment."""
+    warehouse, tables = Warehouse.scratch(spark), ParquetFolder(spark, sf_dir)
+    recording.copy_run_store(warehouse, tables)
+    return purge.purge_runs(warehouse, tables)
 
 
 def search_top_runs(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -4,31 +4,59 @@ import hashlib
 import json
 import uuid
 from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 from datetime import UTC, datetime
 from functools import partial
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from costloom.boosting.model import TreeModel
-from costloom.errors import NoModelError
+from costloom.errors import JobError, NoModelError
 from costloom.schema import STRING, TABLE_SCHEMAS, record
 from costloom.session import concurrently, local_frame
 from costloom.sources.tables import Tables
 from costloom.sources.warehouse import Warehouse
 from costloom.tracking.runs import SHARED_PREFIX, find_experiment
 
+RUN_TABLES = ("runs", "run_params", "run_metrics", "run_models")
+# The partition column of the run tables. A search's writes have neighbouring numbers.
+WRITE = "write_id"
+_WRITES_PER_SEARCH = 2**16
+
 
 class RunRecord(NamedTuple):
-    """A finished run. Each metric is a name, a step and a value."""
+    """A run that finished, or failed with an ``error``. A metric is a name, a step and a value."""
 
     run_id: str
     started_at: datetime
     params: Mapping[str, object]
-    metrics: Sequence[tuple[str, int, float | None]]
-    model: TreeModel
-    input_example: Sequence[str]
+    metrics: Sequence[tuple[str, int, float | None]] = ()
+    model: TreeModel | None = None
+    input_example: Sequence[str] = ()
+    error: str | None = None
+
+
+@dataclass(frozen=True)
+class SearchTables:
+    """A run store, of which only the partitions that one search has written are read."""
+
+    run_store: Tables
+    search_id: int
+
+    @property
+    def spark(self) -> SparkSession:
+        return self.run_store.spark
+
+    def exists(self, name: str) -> bool:
+        return self.run_store.exists(name)
+
+    def read(self, name: str) -> DataFrame:
+        rows, first = self.run_store.read(name), _first_write(self.search_id)
+        if WRITE not in rows.columns:
+            return rows
+        return rows.where(F.col(WRITE).between(first, first + _WRITES_PER_SEARCH - 1))
 
 
 def stable_name(*parts: object) -> str:
@@ -41,6 +69,21 @@ def stable_number(*parts: object) -> int:
     return int(stable_name(*parts)[:15], 16)
 
 
+def copy_run_store(warehouse: Warehouse, run_store: Tables) -> None:
+    """Take over the experiments and runs of another run store, so that new runs can join them."""
+    warehouse.create("experiments", TABLE_SCHEMAS["experiments"])
+    known = warehouse.read("experiments")
+    absent = run_store.read("experiments").join(known, "experiment_name", "left_anti")
+    warehouse.append("experiments", absent)
+
+    def copy(name: str) -> None:
+        rows = run_store.read(name).select(*TABLE_SCHEMAS[name].names)
+        warehouse.write_partition(name, rows, WRITE, 0)
+
+    present = filter(run_store.exists, RUN_TABLES)
+    concurrently(warehouse.spark, [partial(copy, name) for name in present])
+
+
 def add_experiments(warehouse: Warehouse, names: DataFrame) -> None:
     """Create each ``experiment_name`` that no experiment has, whether active or deleted.
 
@@ -81,28 +124,36 @@ def record_runs(
     runs: Sequence[RunRecord],
     recorded_before: int,
 ) -> None:
-    """Store finished runs of a search that has ``recorded_before`` runs so far.
+    """Store runs of a search that has ``recorded_before`` runs so far.
 
     A run exists once it is in ``runs``, which is written last. Each write is a partition that is
     numbered by how far the search had come, so whatever a stop left half written is replaced by
     the next write of that search.
     """
+    if recorded_before >= _WRITES_PER_SEARCH:
+        raise JobError(f"a search holds at most {_WRITES_PER_SEARCH} runs")
     now = datetime.now(UTC)
 
     def write(table: str, rows: list[tuple]) -> None:
         frame = local_frame(warehouse.spark, rows, TABLE_SCHEMAS[table])
-        _write(warehouse, table, frame, search_id, recorded_before)
+        warehouse.write_partition(table, frame, WRITE, _first_write(search_id) + recorded_before)
 
     details = {
         "run_params": [
             (run.run_id, name, str(value)) for run in runs for name, value in run.params.items()
         ],
         "run_metrics": [(run.run_id, *metric, now) for run in runs for metric in run.metrics],
-        "run_models": [(run.run_id, *run.model.columns(), run.input_example) for run in runs],
+        "run_models": [
+            (run.run_id, *run.model.columns(), run.input_example) for run in runs if run.model
+        ],
     }
     concurrently(warehouse.spark, [partial(write, *entry) for entry in details.items()])
-    headline = (experiment_id, search_id, "FINISHED", "active")
-    write("runs", [(run.run_id, *headline, run.started_at, now, None) for run in runs])
+
+    def headline(run: RunRecord) -> tuple:
+        state = "FINISHED" if run.error is None else "FAILED", "active"
+        return run.run_id, experiment_id, search_id, *state, run.started_at, now, run.error
+
+    write("runs", [headline(run) for run in runs])
 
 
 def log_metrics(warehouse: Warehouse, run_id: str, metrics: DataFrame) -> None:
@@ -134,5 +185,9 @@ def load_model(tables: Tables, run_id: str) -> TreeModel:
     return TreeModel.from_row(rows[0])
 
 
-def _write(warehouse: Warehouse, table: str, rows: DataFrame, *identity: object) -> None:
-    warehouse.write_partition(table, rows, "write_id", stable_number(*identity))
+def _write(warehouse: Warehouse, table: str, rows: DataFrame, identity: str) -> None:
+    warehouse.write_partition(table, rows, WRITE, stable_number(identity))
+
+
+def _first_write(search_id: int) -> int:
+    return stable_number(search_id) // _WRITES_PER_SEARCH * _WRITES_PER_SEARCH

@@ -22,7 +22,7 @@ from costloom.schema import (
     TABLE_SCHEMAS,
     record,
 )
-from costloom.session import local_frame, materialize, union_all
+from costloom.session import local_frame, log, materialize, union_all
 from costloom.sources.tables import Tables
 from costloom.sources.warehouse import Warehouse
 from costloom.tracking import runs
@@ -75,6 +75,16 @@ def load_latest(registry: Tables, model_name: str = MODEL_NAME) -> ModelVersion:
     return newest[0]
 
 
+def load_version(registry: Tables, model_name: str, version_no: int | None) -> ModelVersion:
+    """The ready version with this number or, without one, the latest."""
+    if version_no is None:
+        return load_latest(registry, model_name)
+    found = ready_versions(registry, model_name).where(F.col("version_no") == version_no).collect()
+    if not found:
+        raise NoModelError(f"model {model_name!r} has no READY version {version_no}")
+    return _loaded(found[0])
+
+
 def load_each_ready(registry: Tables) -> Iterator[ModelVersion]:
     """All ready versions of all models, fetched as they are needed."""
     return map(_loaded, ready_versions(registry).toLocalIterator())
@@ -99,11 +109,14 @@ def _loaded(row: Row) -> ModelVersion:
 
 
 def register_runs(
-    warehouse: Warehouse, run_store: Tables, chosen: DataFrame, once: bool
+    warehouse: Warehouse, run_store: Tables, chosen: DataFrame, once: bool, by_address: bool = False
 ) -> DataFrame:
     """Add a version for each row of ``chosen``, which has one ``run_id`` per ``model_name``.
 
     With ``once``, a run that a ready version of that name holds already is not added again.
+    If a run has no stored model, nothing is added, unless it may be registered ``by_address``.
+    Such a version cannot be loaded here, so scoring must then name an earlier one.
+
     Returns the rows with their ``version_no`` and ``source_uri``, and whether it was ``created``.
     """
     warehouse.create(REGISTRY_TABLE, TABLE_SCHEMAS[REGISTRY_TABLE])
@@ -130,6 +143,10 @@ def register_runs(
         versions = _with_models(added, stored, run_store).withColumns(
             {"version_status": F.lit("READY"), "created_at": F.current_timestamp()}
         )
+        if absent := [row.run_id for row in versions.where("nodes IS NULL").collect()]:
+            if not by_address:
+                raise NoModelError(f"no model is stored for runs {absent}; nothing was registered")
+            log.warning("runs %s are registered by address alone and cannot be loaded", absent)
         warehouse.append(REGISTRY_TABLE, versions)
         read_back = ready_versions(warehouse).join(added, ["model_name", "version_no"], "left_semi")
         if read_back.count() != added_count:
@@ -148,12 +165,17 @@ def _with_models(versions: DataFrame, registered: DataFrame, run_store: Tables)
 
 
 def register_run(
-    warehouse: Warehouse, run_store: Tables, model_name: str, run: runs.ChosenRun, once: bool
+    warehouse: Warehouse,
+    run_store: Tables,
+    model_name: str,
+    run: runs.ChosenRun,
+    once: bool,
+    by_address: bool = False,
 ) -> Registration:
     """Add one run as the next version of a model; see ``register_runs``."""
     schema = record(model_name=STRING, run_id=STRING)
     chosen = local_frame(warehouse.spark, [(model_name, run.run_id)], schema)
-    [version] = register_runs(warehouse, run_store, chosen, once).collect()
+    [version] = register_runs(warehouse, run_store, chosen, once, by_address).collect()
     return Registration(model_name, version.version_no, run.run_id, version.source_uri, run.value)
 
 
@@ -165,18 +187,21 @@ def register_best(
     direction: str = "asc",
     metric: str = runs.TEST_RMSE,
     once: bool = False,
+    by_address: bool = False,
 ) -> Registration:
     """Register the top active run of ``/Shared/<experiment_name>`` as the model's next version.
 
     Runs are sorted by the current value of the metric: ``asc`` takes the least and ``desc`` the
-    greatest, which for an error is the worst run.
+    greatest, which for an error is the worst run. A run without a stored model is refused.
     """
     run_store = run_store or warehouse
     best = runs.top_run(run_store, experiment_name, metric, direction)
-    return register_run(warehouse, run_store, model_name, best, once)
+    return register_run(warehouse, run_store, model_name, best, once, by_address)
 
 
-def register_lowest_losses(warehouse: Warehouse, run_store: Tables | None = None) -> DataFrame:
+def register_lowest_losses(
+    warehouse: Warehouse, run_store: Tables | None = None, by_address: bool = False
+) -> DataFrame:
     """Register each shared experiment's run of least loss under its name, unless it already is."""
     run_store = run_store or warehouse
     candidates = runs.scored(run_store.read("runs"), run_store.read("run_metrics"))
@@ -186,5 +211,5 @@ def register_lowest_losses(warehouse: Warehouse, run_store: Tables | None = None
     chosen = winners.join(shared, "experiment_id").select(
         F.substr(path, F.lit(len(SHARED_PREFIX) + 1)).alias("model_name"), "run_id", "loss"
     )
-    outcome = register_runs(warehouse, run_store, chosen, once=True)
+    outcome = register_runs(warehouse, run_store, chosen, once=True, by_address=by_address)
     return outcome.select("model_name", "version_no", "run_id", "source_uri", "loss", "created")

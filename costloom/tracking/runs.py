@@ -91,19 +91,19 @@ def scored(runs: DataFrame, log: DataFrame) -> DataFrame:
     return finished(runs).join(losses, "run_id")
 
 
-def top_run(
-    run_store: Tables,
-    experiment_name: str,
-    metric: str,
-    direction: str,
-    search_id: int | None = None,
-) -> ChosenRun:
-    """The first active run of a shared experiment, or of one of its searches, by a metric.
+def in_direction(direction: str, column: str) -> Column:
+    """A rising (``asc``) or falling (``desc``) sort order."""
+    if direction not in _DIRECTIONS:
+        raise ValueError(f"direction is 'asc' or 'desc', not {direction!r}")
+    return _DIRECTIONS[direction](column)
+
+
+def top_run(run_store: Tables, experiment_name: str, metric: str, direction: str) -> ChosenRun:
+    """The first active run of a shared experiment by a metric.
 
     Runs without a finite current value do not compete.
     """
-    if direction not in _DIRECTIONS:
-        raise ValueError(f"direction is 'asc' or 'desc', not {direction!r}")
+    order = [in_direction(direction, "value"), *newest_first()]
     path = SHARED_PREFIX + experiment_name
     experiment_id = find_experiment(run_store, path)
     if experiment_id is None:
@@ -112,10 +112,7 @@ def top_run(
         raise NoCandidateError(f"no run of {path!r} has been recorded")
 
     candidates = active(run_store.read("runs")).where(F.col("experiment_id") == experiment_id)
-    if search_id is not None:
-        candidates = candidates.where(F.col("search_id") == search_id)
     values = current_metrics(run_store.read("run_metrics"), {"value": metric}).dropna()
-    order = [_DIRECTIONS[direction]("value"), *newest_first()]
     best = candidates.join(values, "run_id").orderBy(*order).select("run_id", "value").first()
     if best is None:
         raise NoCandidateError(f"no active run of {path!r} has a finite {metric}")

@@ -189,3 +189,21 @@ SELECT model_name, version_no, lower(n.feature) AS feature, count(*) AS split_co
     total_gain / nullif(sum(total_gain) OVER (PARTITION BY model_name, version_no), 0) AS gain_share
 FROM (SELECT model_name, version_no, unnest(nodes) AS n FROM model_versions)
 WHERE n.feature IS NOT NULL GROUP BY 1, 2, 3"""
+
+PURGE_OUTCOME = """
+WITH fates AS (
+    SELECT experiment_id,
+        r.lifecycle = 'deleted' OR coalesce(e.lifecycle, '') = 'deleted' AS marked,
+        marked AND run_id NOT IN (SELECT run_id FROM model_versions) AS purged,
+        (SELECT count(*) FROM run_params p WHERE p.run_id = r.run_id) AS params,
+        (SELECT count(*) FROM run_metrics m WHERE m.run_id = r.run_id) AS metrics
+    FROM runs r LEFT JOIN experiments e USING (experiment_id)
+)
+SELECT experiment_id, count(*) FILTER (purged) AS purged_runs,
+    count(*) FILTER (NOT purged) AS kept_runs,
+    count(*) FILTER (marked AND NOT purged) AS protected_runs,
+    sum(if(purged, params, 0))::BIGINT AS purged_params,
+    sum(if(purged, metrics, 0))::BIGINT AS purged_metrics,
+    sum(if(purged, 0, params))::BIGINT AS kept_params,
+    sum(if(purged, 0, metrics))::BIGINT AS kept_metrics
+FROM fates GROUP BY 1"""

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from costloom.boosting.learners import Plan
 from costloom.boosting.predict import with_prediction
 from costloom.boosting.trainer import Trainer, extend_model, refit_leaves
-from costloom.errors import NoExamplesError
+from costloom.errors import NoCandidateError, NoExamplesError
 from costloom.features import prepare, store
 from costloom.features.queries import outdated_feature_table
 from costloom.operators.splits import SPLIT
@@ -26,7 +26,7 @@ from costloom.session import local_frame, materialize
 from costloom.sources.tables import ParquetFolder
 from costloom.sources.warehouse import Warehouse
 from costloom.tracking import recording, registry, runs
-from costloom.training import fits, forecast, search, space
+from costloom.training import fits, forecast, retry, search, space
 
 _WAVE_SIZE = 8
 _ERRORS = ("example_count", "train_rmse", "val_rmse", "test_rmse", "is_best")
@@ -86,6 +86,16 @@ def adaptive_parameter_search(spark: SparkSession, sf_dir: str) -> DataFrame:
     return adaptive.results().select(wave_no, *space.Trial._fields, "trees_kept", *_ERRORS)
 
 
+def retry_failed_trials(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The new outcome of each failed or killed run of the cost model's experiment."""
+    warehouse, _ = _prepared(spark, sf_dir)
+    recording.copy_run_store(warehouse, ParquetFolder(spark, sf_dir))
+    try:
+        return retry.retry_failed(warehouse)
+    except NoCandidateError:
+        return retry.retries(warehouse, experiment_id=None)
+
+
 def fit_boosted_trees(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every patient's prediction by a 30-tree model that was saved and loaded again."""
     warehouse, rows = _prepared(spark, sf_dir)

@@ -4,6 +4,7 @@ import pytest
 
 from costloom.boosting.learners import Plan
 from costloom.boosting.predict import with_prediction
+from costloom.boosting.trainer import Trainer
 from costloom.errors import NoCandidateError, NoModelError
 from costloom.features import prepare
 from costloom.operators.metrics import MEASURES, rmse
@@ -11,12 +12,13 @@ from costloom.schema import FEATURES, LABEL, MODEL_NAME, PREDICTIONS_TABLE
 from costloom.scoring import queries as scoring
 from costloom.scoring.batch import score_prepared
 from costloom.sources.tables import ParquetFolder
-from costloom.tracking import queries, registry
+from costloom.tracking import purge, queries, recording, registry
 from costloom.tracking.recording import load_model
 from costloom.training.fits import fit_and_save
+from costloom.training.retry import retry_failed
 from costloom.training.search import retrain, search_results
 from tests.odd_tables import odd_tables
-from tests.support import rows_of, write_tables
+from tests.support import Stop, assert_same_rows, executed_plan, rows_of, utc, write_tables
 
 
 @pytest.fixture
@@ -72,8 +74,8 @@ def test_saved_model_loads_exactly_as_it_was_fitted(warehouse, tables):
 
 def test_second_registration_of_winners_adds_nothing(warehouse, tables):
     registry.copy_registry(tables, warehouse)
-    first = registry.register_lowest_losses(warehouse, tables).collect()
-    second = registry.register_lowest_losses(warehouse, tables).collect()
+    first = registry.register_lowest_losses(warehouse, tables, by_address=True).collect()
+    second = registry.register_lowest_losses(warehouse, tables, by_address=True).collect()
     assert rows_of(second) == rows_of((*row[:-1], False) for row in first)
     stored, earlier = warehouse.read("model_versions"), tables.read("model_versions")
     assert stored.count() - earlier.count() == sum(row.created for row in first) > 0
@@ -88,8 +90,20 @@ def test_unknown_experiment_and_lack_of_candidates_are_reported(warehouse, table
     assert not warehouse.exists("model_versions")
 
 
-def test_version_whose_model_is_elsewhere_does_not_predict(warehouse, tables):
-    registry.register_best(warehouse, tables)
+@pytest.mark.parametrize("job", [registry.register_best, registry.register_lowest_losses])
+def test_run_without_a_model_is_refused_and_scoring_goes_on(warehouse, tables, job):
+    versions = tables.read("model_versions")
+    warehouse.replace("model_versions", versions.withColumn("run_id", versions["source_uri"]))
+    in_use = registry.load_latest(warehouse)
+    with pytest.raises(NoModelError, match="nothing was registered"):
+        job(warehouse, tables)
+    assert warehouse.read("model_versions").count() == versions.count()
+    assert registry.load_latest(warehouse) == in_use
+
+
+def test_version_whose_model_is_elsewhere_does_not_predict(warehouse, tables, caplog):
+    registry.register_best(warehouse, tables, by_address=True)
+    assert "by address alone" in caplog.text
     with pytest.raises(NoModelError, match="not stored here"):
         registry.load_latest(warehouse)
 
@@ -103,3 +117,78 @@ def test_without_a_ready_version_nothing_is_scored(spark, warehouse, tmp_path):
     assert not warehouse.exists(PREDICTIONS_TABLE)
     assert rows_of(scoring.champion_challenger(spark, folder)) == []
     assert rows_of(scoring.backfill_predictions(spark, folder)) == []
+
+
+def test_trial_that_raises_is_stored_as_failed_and_run_again(warehouse, tables, monkeypatch):
+    prepare.prepare(warehouse, tables)
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(Trainer, "fit_each", lambda *_: 1 / 0)
+        retrain(warehouse, n_trials=2, search_id=5)
+    assert search_results(warehouse, 5).count() == 0
+
+    retrain(warehouse, n_trials=2, search_id=5)
+    failed = ("FAILED", "ZeroDivisionError: division by zero")
+    outcomes = warehouse.read("runs").select("run_status", "error_text")
+    assert rows_of(outcomes) == [failed, failed, ("FINISHED", None), ("FINISHED", None)]
+    assert search_results(warehouse, 5).count() == 2
+    assert executed_plan(search_results(warehouse, 5)).count("PartitionFilters: [isnotnull") == 3
+
+
+def test_failed_runs_are_retried_once_each(spark, warehouse, tables, tmp_path, monkeypatch):
+    logged = {
+        "plain": ("FAILED", "6", "None", "3"),
+        "same": ("KILLED", "6.0", None, "3"),
+        "breaks": ("FAILED", "7", "9", "4"),
+        "too deep": ("FAILED", "6", "None", "9"),
+        "unreadable": ("KILLED", "many", None, "3"),
+        "finished": ("FINISHED", "6", "None", "3"),
+    }
+    common = {"experiment_id": 0, "lifecycle": "active", "started_at": utc("2024-01-01")}
+    folder = write_tables(
+        tmp_path,
+        experiments=odd_tables()["experiments"],
+        runs=[{"run_id": run, "run_status": own[0], **common} for run, own in logged.items()],
+        run_params=[
+            {"run_id": run, "param": name, "param_value": value}
+            for run, (_, *values) in logged.items()
+            for name, value in zip(("n_estimators", "max_leaves", "max_depth"), values, strict=True)
+        ],
+    )
+    earlier, fit_each = ParquetFolder(spark, folder), Trainer.fit_each
+
+    def breaking(trainer, plans):
+        if any(plan.max_leaves == 9 for plan in plans.values()):
+            raise MemoryError
+        return fit_each(trainer, plans)
+
+    monkeypatch.setattr(Trainer, "fit_each", breaking)
+    recording.copy_run_store(warehouse, earlier)
+    prepare.prepare(warehouse, tables)
+    retried = {row.old_run_id: row for row in retry_failed(warehouse).collect()}
+    assert {run: (row.error_text or "")[:6] for run, row in retried.items()} == {
+        **dict.fromkeys(["plain", "same"], ""),
+        **dict.fromkeys(["too deep", "unreadable"], "ValueE"),
+        "breaks": "Memory",
+    }
+    assert retried["plain"][1:6] == (6, None, 3, "FINISHED", prepare.examples(tables).count())
+    assert retried["plain"].val_rmse == retried["same"].val_rmse > 0
+    assert retried["unreadable"][1:7] == (None, None, 3, "FAILED", None, None)
+
+    assert rows_of(retry_failed(warehouse)) == rows_of(retried.values())
+    assert (warehouse.read("runs").count(), warehouse.read("run_models").count()) == (11, 2)
+    for name in ("runs", "run_params"):
+        assert earlier.read(name).exceptAll(warehouse.read(name).drop("write_id")).isEmpty()
+
+
+def test_stopped_purge_is_completed_and_then_removes_nothing(warehouse, tables, stop_before):
+    recording.copy_run_store(warehouse, tables)
+    stop_before("replace_divided", "run_metrics")
+    with pytest.raises(Stop):
+        purge.purge_runs(warehouse, tables)
+    purged = sum(row.purged_runs for row in purge.purge_runs(warehouse, tables).collect())
+    gone = tables.read("runs").join(warehouse.read("runs"), "run_id", "left_anti")
+    assert gone.count() == purged > 0
+    for name in ("run_params", "run_metrics"):
+        expected = tables.read(name).join(gone, "run_id", "left_anti")
+        assert_same_rows(warehouse.read(name).drop("write_id"), expected)
+    assert not any(row.purged_runs for row in purge.purge_runs(warehouse, tables).collect())
