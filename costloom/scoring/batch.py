@@ -1,7 +1,8 @@
 """Score patients with a registered model and store the predictions.
 
 Each job loads its model first, so without a ready version it fails and writes nothing.
-``registry`` is where the versions are, by default the warehouse itself.
+``registry`` is where the versions are, by default the warehouse itself. Without a ``version_no``,
+the newest ready version is taken.
 """
 
 from collections.abc import Sequence
@@ -26,14 +27,15 @@ from costloom.schema import (
     STRING,
     record,
 )
-from costloom.session import materialize, union_all
-from costloom.sources.keyed import KeyedTable
+from costloom.session import local_frame, materialize, union_all
+from costloom.sources.keyed import KeyedTable, is_keyed
 from costloom.sources.tables import Tables
 from costloom.sources.warehouse import Warehouse
-from costloom.tracking.registry import ModelVersion, load_as_of, load_latest
+from costloom.tracking.registry import ModelVersion, load_as_of, load_version
 
 CURRENT_PREDICTIONS = "current_predictions"
 HISTORY_TABLE = "prediction_history"
+_PREDICTION_COLUMNS = (KEY, *FEATURES, "version_no", "prediction")
 _HISTORY = record(score_date=DATE, patientid=STRING, version_no=BIGINT, prediction=DOUBLE)
 
 
@@ -44,12 +46,42 @@ def scored_by(rows: DataFrame, version: ModelVersion) -> DataFrame:
 
 
 def score_prepared(
-    warehouse: Warehouse, registry: Tables | None = None, model_name: str = MODEL_NAME
+    warehouse: Warehouse,
+    registry: Tables | None = None,
+    model_name: str = MODEL_NAME,
+    version_no: int | None = None,
 ) -> None:
     """Overwrite the predictions table with one row for each row of the prepared table."""
-    version = load_latest(registry or warehouse, model_name)
-    scored = scored_by(warehouse.read(PREPARED_TABLE), version)
-    warehouse.replace(PREDICTIONS_TABLE, scored.select(KEY, *FEATURES, "version_no", "prediction"))
+    version = load_version(registry or warehouse, model_name, version_no)
+    store_predictions(warehouse, warehouse.read(PREPARED_TABLE), version)
+
+
+def store_predictions(warehouse: Warehouse, features: DataFrame, version: ModelVersion) -> None:
+    """Overwrite the predictions table for these rows; with one row per patient if it is keyed."""
+    scored = scored_by(features, version).select(*_PREDICTION_COLUMNS)
+    if is_keyed(warehouse, PREDICTIONS_TABLE):
+        KeyedTable(warehouse, PREDICTIONS_TABLE).overwrite(scored.dropna(subset=KEY).distinct())
+    else:
+        warehouse.replace(PREDICTIONS_TABLE, scored)
+
+
+def roll_back(
+    warehouse: Warehouse,
+    version_no: int,
+    registry: Tables | None = None,
+    model_name: str = MODEL_NAME,
+) -> DataFrame:
+    """Replace the stored predictions with those of a given version, from the same counts.
+
+    The registry stays as it is. Returns each patient's replaced and new version and prediction.
+    """
+    version = load_version(registry or warehouse, model_name, version_no)
+    stored = warehouse.read(PREDICTIONS_TABLE)
+    old = stored.selectExpr(KEY, "version_no AS from_version", "prediction AS old_prediction")
+    old = materialize(old.distinct())
+    store_predictions(warehouse, stored, version)
+    new = warehouse.read(PREDICTIONS_TABLE).select(KEY, "version_no", "prediction").distinct()
+    return old.join(new, KEY).withColumn("model_uri", F.lit(f"models:/{model_name}/{version_no}"))
 
 
 def score_keys(
@@ -58,12 +90,13 @@ def score_keys(
     registry: Tables | None = None,
     model_name: str = MODEL_NAME,
     feature_table: str = FEATURE_TABLE,
+    version_no: int | None = None,
 ) -> None:
     """Overwrite the predictions table for these keys, with features from a feature table.
 
     A key that the table lacks is scored with all inputs missing.
     """
-    version = load_latest(registry or warehouse, model_name)
+    version = load_version(registry or warehouse, model_name, version_no)
     table = KeyedTable(warehouse, feature_table)
     scored = scored_by(store.look_up(keys, table), version)
     columns = [*table.keys, store.FOUND, *store.feature_names(table), "version_no", "prediction"]
@@ -75,17 +108,18 @@ def rescore_changed(
     features: DataFrame,
     registry: Tables | None = None,
     model_name: str = MODEL_NAME,
+    table_name: str = CURRENT_PREDICTIONS,
+    version_no: int | None = None,
 ) -> DataFrame:
     """Upsert predictions for the patients that are new, or whose counts or model have changed.
 
     ``features`` has one row per patient. Returns the patients that were scored, with their
     ``old_prediction`` and their new one.
     """
-    version = load_latest(registry or warehouse, model_name)
-    columns = [KEY, *FEATURES, "version_no", "prediction"]
-    schema = scored_by(features, version).select(*columns).schema
+    version = load_version(registry or warehouse, model_name, version_no)
+    schema = scored_by(features, version).select(*_PREDICTION_COLUMNS).schema
     table = KeyedTable.create(
-        warehouse, CURRENT_PREDICTIONS, schema, [KEY], "each patient's latest prediction"
+        warehouse, table_name, schema, [KEY], "each patient's latest prediction"
     )
     stored = table.read().select(
         KEY,
@@ -94,7 +128,7 @@ def rescore_changed(
     )
     is_current = F.array(*FEATURES, F.lit(version.version_no)).eqNullSafe(F.col("old_basis"))
     changes = materialize(scored_by(features.join(stored, KEY, "left").where(~is_current), version))
-    table.upsert(changes.select(*columns))
+    table.upsert(changes.select(*_PREDICTION_COLUMNS))
     return changes.select(KEY, "old_prediction", "prediction")
 
 
@@ -107,15 +141,13 @@ def backfill_history(
 ) -> None:
     """Rewrite these days of the prediction history with the model and the rows known on each."""
     versions = load_as_of(registry or warehouse, model_name, days)
-    warehouse.create(HISTORY_TABLE, _HISTORY, partition_by="score_date")
-    if not versions:
-        return
-    counts = feature_snapshots(sources, versions).withColumnRenamed("snapshot_date", "score_date")
     days_of: dict[ModelVersion, list[date]] = {}
     for day, version in versions.items():
         days_of.setdefault(version, []).append(day)
-    history = union_all(
-        scored_by(counts.where(F.col("score_date").isin(its_days)), version)
-        for version, its_days in days_of.items()
-    )
-    warehouse.replace_partitions(HISTORY_TABLE, history.select(*_HISTORY.names), "score_date")
+    parts = [local_frame(warehouse.spark, [], _HISTORY)]
+    if versions:
+        counts = feature_snapshots(sources, versions).toDF("score_date", KEY, *FEATURES)
+        for version, its_days in days_of.items():
+            parts.append(scored_by(counts.where(F.col("score_date").isin(its_days)), version))
+    history = union_all(parts).select(*_HISTORY.names)
+    warehouse.replace_partitions(HISTORY_TABLE, history, "score_date", days)

@@ -3,7 +3,7 @@
 ``examples`` has ``patientid``, a finite label and the inputs; ``scored`` adds a ``prediction``.
 """
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from itertools import batched
 
 from pyspark.sql import DataFrame, Window
@@ -102,6 +102,13 @@ def challenge_champion(
     return duel.where("example_count > 0").withColumn("promote", promote)
 
 
+def held_out_errors(examples: DataFrame, models: Sequence[TreeModel]) -> list[float | None]:
+    """Each model's error on the test split; None if there is no test example."""
+    test = with_split(examples).where(F.col(SPLIT) == "test")
+    errors = dict(with_each_prediction(test, models).groupBy("model_no").agg(rmse(LABEL)).collect())
+    return [errors.get(number) for number in range(len(models))]
+
+
 def outage_impact(examples: DataFrame, model: TreeModel) -> DataFrame:
     """Per event source, what becomes of the predictions if it is loaded as empty.
 

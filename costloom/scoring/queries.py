@@ -10,11 +10,12 @@ from costloom.features import events, prepare
 from costloom.features.queries import outdated_feature_table
 from costloom.functions.utc import quarter_starts
 from costloom.operators.bootstrap import rmse_interval
-from costloom.schema import KEY, LABEL, PREDICTIONS_TABLE
-from costloom.scoring import batch, costs, evaluation
+from costloom.schema import KEY, LABEL, MODEL_NAME, PREDICTIONS_TABLE
+from costloom.scoring import batch, costs, evaluation, explanations, intervals
+from costloom.session import materialize
 from costloom.sources.tables import Loads, ParquetFolder
 from costloom.sources.warehouse import Warehouse
-from costloom.tracking.registry import load_each_ready, load_latest
+from costloom.tracking.registry import load_each_ready, load_latest, load_newest
 
 _FIRST_SCORING = date(2024, 10, 1)
 
@@ -55,6 +56,28 @@ def rescore_changed_patients(spark: SparkSession, sf_dir: str) -> DataFrame:
     return batch.rescore_changed(warehouse, prepare.patient_features(tables), tables)
 
 
+def rollback_model_version(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """What changes for each patient when scoring goes back to the previous ready version."""
+    warehouse, tables = Warehouse.scratch(spark), ParquetFolder(spark, sf_dir)
+    batch.store_predictions(warehouse, prepare.patient_features(tables), load_latest(tables))
+    previous = load_newest(tables, MODEL_NAME, 2)[-1]
+    return batch.roll_back(warehouse, previous.version_no, tables)
+
+
+def explain_predictions(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How much each of the five counts raises or lowers each patient's predicted cost."""
+    tables = ParquetFolder(spark, sf_dir)
+    model = load_latest(tables).model
+    return explanations.explain(materialize(prepare.patient_features(tables)), model)
+
+
+def prediction_intervals(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every patient's predicted cost with a 90% range, from the model's validation errors."""
+    warehouse, tables = Warehouse.scratch(spark), ParquetFolder(spark, sf_dir)
+    records = prepare.prepared_patients(tables)
+    return intervals.calibrated_intervals(warehouse, records, load_latest(tables))
+
+
 def backfill_predictions(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Quarterly predictions since 2023, each by the model and from the rows known on its day."""
     warehouse, tables = Warehouse.scratch(spark), ParquetFolder(spark, sf_dir)

@@ -3,6 +3,7 @@
 from costloom.features.sql import (
     COUNTS,
     CURRENT_PATIENTS,
+    SPLIT_NAME,
     WITH_PREPARED,
     features_before,
     quarterly_features,
@@ -168,3 +169,24 @@ SELECT (10 * i // n + 1)::INT AS decile, count(*) AS example_count,
     avg(prediction) AS mean_prediction, avg(label) AS mean_label,
     sum(label) / nullif((SELECT sum(label) FROM scored), 0) AS label_share
 FROM placed GROUP BY 1"""
+
+_WITH_TWO_VERSIONS = WITH_MODELS + predicted("scored", "FROM features, ranked WHERE age <= 2")
+
+ROLLED_BACK_PREDICTIONS = f"""{_WITH_TWO_VERSIONS}
+SELECT *, 'models:/patient-cost-model/' || version_no AS model_uri FROM (
+    SELECT patientid, max(version_no) AS from_version,
+        arg_max(prediction, version_no) AS old_prediction, min(version_no) AS version_no,
+        arg_min(prediction, version_no) AS prediction
+    FROM scored GROUP BY 1
+)"""
+
+_WITH_SCORED_IDS = WITH_MODELS + predicted("scored", "FROM features, newest")
+
+CALIBRATED_INTERVALS = f"""{_WITH_SCORED_IDS}, residuals AS (
+    SELECT list_sort(list(healthcare_coverage - prediction)) AS sorted,
+        nullif((count(*) + 1) // 20, 0) AS k
+    FROM examples JOIN scored USING (patientid) WHERE split_name = 'val'
+)
+SELECT patientid, {SPLIT_NAME} AS split_name, prediction,
+    prediction + sorted[k] AS lower_bound, prediction + sorted[-k] AS upper_bound
+FROM scored, residuals"""
