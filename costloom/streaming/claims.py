@@ -9,11 +9,11 @@ from pyspark.sql.streaming import StreamingQuery
 from costloom.functions.utc import utc_month
 from costloom.functions.values import or_zero
 from costloom.ingest.declared import check_lines, quarantine_of
-from costloom.operators.skew import lookup_join
+from costloom.operators.skew import lookup_join, sized_join
 from costloom.schema import BIGINT, KEY, STRING, TABLE_SCHEMAS, TIMESTAMP, record
 from costloom.session import concurrently, materialize, staged
 from costloom.sources.csv_files import CsvFiles
-from costloom.sources.keyed import KeyedTable
+from costloom.sources.keyed import KeyedTable, current_rows
 from costloom.sources.warehouse import Warehouse
 from costloom.streaming.landing import BATCH, Landing
 from costloom.streaming.totals import add_batch
@@ -24,6 +24,8 @@ RELEASED_CLAIMS = "released_claims"
 HELD_CLAIMS = "held_claims"
 ARRIVED_PATIENTS = "arrived_patients"
 
+_BATCHES_PER_CLEARING = 50
+
 
 def start_csv_load(landing: Landing) -> StreamingQuery:
     """Append the accepted lines of arriving claims files to a table, the rest to quarantine."""
@@ -38,7 +40,8 @@ def load_csv_batch(warehouse: Warehouse, text: DataFrame, batch_id: int) -> None
     def write(name: str, rows: DataFrame) -> None:
         warehouse.write_partition(name, rows.withColumn("delivery_id", delivery), BATCH, batch_id)
 
-    with CsvFiles.from_text(text) as files, check_lines(files, "claims").parsed_once() as checked:
+    with CsvFiles.from_text(text) as files:
+        checked = check_lines(files, "claims")
         concurrently(
             warehouse.spark,
             [
@@ -104,7 +107,7 @@ def start_holding(landing: Landing) -> StreamingQuery:
     """Hold each claim until a record of its patient has arrived, then release it once.
 
     A stream-stream join without a watermark would keep every claim for ever, those of one patient
-    in one task. Here only the claims that still wait are kept, in a table that anyone can read.
+    in one task. Here only the claims that had to wait are kept, in a table that anyone can read.
     """
     claims = landing.read("claims").withColumn("is_claim", F.lit(True))
     patients = landing.read("patients").selectExpr(f"id AS {KEY}", "loaded_at", "false is_claim")
@@ -115,52 +118,53 @@ def start_holding(landing: Landing) -> StreamingQuery:
 def release_batch(warehouse: Warehouse, arrivals: DataFrame, batch_id: int) -> None:
     """Note the arriving patients, and release the held and the new claims of all known ones.
 
-    A claim that was held stays in the table for one more batch, marked with the batch that
-    released it, so that a repeat of this batch finds it again.
+    Held claims are only appended, and looked for only when their patient first arrives. Now and
+    then those that earlier batches released are cleared out.
     """
-    known = _note_patients(warehouse, arrivals.where("NOT is_claim")).select(KEY)
-    columns = {field.name: field.dataType for field in TABLE_SCHEMAS["claims"]}
-    warehouse.create(HELD_CLAIMS, record(**columns, arrived_in=BIGINT, released_in=BIGINT))
-    held = warehouse.read(HELD_CLAIMS)
-    now = F.lit(batch_id).cast("bigint")
-    waited = F.col("arrived_in") < now
-
-    waiting = held.where(waited & (F.coalesce("released_in", now) == now)).drop("released_in")
-    arriving = arrivals.where("is_claim").select(*columns, now.alias("arrived_in"))
-    claims = lookup_join(arriving.unionByName(waiting), known.withColumn("released_in", now), [KEY])
-    with staged(claims) as decided:
-        released = decided.where("released_in IS NOT NULL").select(*columns)
-        kept = decided.where(waited | F.isnull("released_in")).select(*held.columns)
-        concurrently(
-            warehouse.spark,
-            [
-                partial(warehouse.write_partition, RELEASED_CLAIMS, released, BATCH, batch_id),
-                partial(warehouse.replace, HELD_CLAIMS, kept),
-            ],
-        )
-
-
-def _note_patients(warehouse: Warehouse, records: DataFrame) -> DataFrame:
-    schema = record(patientid=STRING, first_loaded_at=TIMESTAMP)
+    patients = _note_patients(warehouse, arrivals.where("NOT is_claim"), batch_id)
+    columns = TABLE_SCHEMAS["claims"].names
+    known = patients.select(KEY, F.lit(True).alias("known"))
+    with staged(lookup_join(arrivals.where("is_claim"), known, [KEY])) as decided:
+        early = decided.where("known IS NULL").select(*columns)
+        warehouse.write_partition(HELD_CLAIMS, early, BATCH, batch_id)
+        held = warehouse.read(HELD_CLAIMS)
+        newcomers = patients.where(F.col("arrived_in") == batch_id).select(KEY)
+        freed = sized_join(held, newcomers, [KEY], "left_semi")
+        released = decided.where("known").select(*columns).union(freed.select(*columns))
+        warehouse.write_partition(RELEASED_CLAIMS, released, BATCH, batch_id)
+    if (batch_id + 1) % _BATCHES_PER_CLEARING == 0:
+        earlier = patients.where(F.col("arrived_in") < batch_id).select(KEY)
+        needed = lookup_join(held, earlier, [KEY], "left_anti").select(*held.columns)
+        warehouse.replace_divided(HELD_CLAIMS, needed, BATCH)
+
+
+def _note_patients(warehouse: Warehouse, records: DataFrame, batch_id: int) -> DataFrame:
+    schema = record(patientid=STRING, first_loaded_at=TIMESTAMP, arrived_in=BIGINT)
     table = KeyedTable.create(warehouse, ARRIVED_PATIENTS, schema, [KEY], "first patient loads")
+    loads = materialize(records.groupBy(KEY).agg(F.min("loaded_at").alias("loaded_at")))
     earlier = (
-        records.groupBy(KEY)
-        .agg(F.min("loaded_at").alias("loaded_at"))
-        .join(table.read(), KEY, "left")
+        loads.join(table.rows_for(loads), KEY, "left")
         .where("first_loaded_at IS NULL OR loaded_at < first_loaded_at")
+        .selectExpr(KEY, "loaded_at", f"coalesce(arrived_in, {batch_id})")
     )
-    table.upsert(materialize(earlier.selectExpr(KEY, "loaded_at AS first_loaded_at")))
+    table.upsert(materialize(earlier.toDF(*schema.names)))
     return table.read()
 
 
+def waiting_claims(warehouse: Warehouse) -> DataFrame:
+    """The claims whose patient has not arrived yet."""
+    known = current_rows(warehouse, ARRIVED_PATIENTS).select(KEY)
+    return lookup_join(warehouse.read(HELD_CLAIMS), known, [KEY], "left_anti")
+
+
 def holding_by_patient(warehouse: Warehouse) -> DataFrame:
     """Per key: claims released, claims still held, and released ones loaded before the patient."""
     released = lookup_join(
         warehouse.read(RELEASED_CLAIMS).select(KEY, "loaded_at"),
-        warehouse.read(ARRIVED_PATIENTS),
+        current_rows(warehouse, ARRIVED_PATIENTS),
         [KEY],
     ).selectExpr(KEY, "loaded_at < first_loaded_at AS early")
-    held = warehouse.read(HELD_CLAIMS).where("released_in IS NULL").select(KEY)
+    held = waiting_claims(warehouse).select(KEY)
     return (
         released.unionByName(held, allowMissingColumns=True)
         .groupBy(KEY)

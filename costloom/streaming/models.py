@@ -11,9 +11,11 @@ from costloom.boosting.predict import with_prediction
 from costloom.features import prepare, store
 from costloom.functions.utc import utc_month
 from costloom.operators.metrics import rmse
+from costloom.operators.skew import sized_join
 from costloom.schema import FEATURE_TABLE, KEY, LABEL, MODEL_NAME, TABLE_SCHEMAS
 from costloom.scoring.batch import scored_by
-from costloom.sources.keyed import KeyedTable
+from costloom.session import materialize
+from costloom.sources.keyed import KeyedTable, current_rows
 from costloom.sources.tables import Tables
 from costloom.sources.warehouse import Warehouse
 from costloom.streaming.counts import LIVE_COUNTS
@@ -21,7 +23,7 @@ from costloom.streaming.landing import BATCH, Landing
 from costloom.streaming.totals import add_batch
 from costloom.tracking.registry import load_latest
 from costloom.tracking.run_reports import experiment_leaders
-from costloom.tracking.runs import METRIC_AGE
+from costloom.tracking.runs import METRIC_AGE, VAL_RMSE
 
 SCORED_ENCOUNTERS = "scored_encounters"
 MONTHLY_ERRORS = "monthly_model_errors"
@@ -71,7 +73,8 @@ def measure_batch(
     warehouse: Warehouse, model: TreeModel, counts_table: str, records: DataFrame, batch_id: int
 ) -> None:
     """Measure the batch by month, and weigh its errors into those of the monthly table."""
-    scored = with_prediction(prepare.with_counts(records, warehouse.read(counts_table)), model)
+    counted = prepare.with_counts(records, current_rows(warehouse, counts_table))
+    scored = with_prediction(counted, model)
     error, size = F.col("prediction") - F.col(LABEL), F.col("example_count")
     months = scored.groupBy(utc_month("loaded_at").alias("load_month")).agg(
         F.count("*").alias("example_count"),
@@ -101,7 +104,19 @@ def start_leaderboard(landing: Landing, run_store: Tables) -> StreamingQuery:
 
     def rank_batch(logged: DataFrame, _: int) -> None:
         current.keep_newest(logged, METRIC_AGE)
-        # A newer value may be worse, so leaders are ranked afresh rather than only challenged.
-        warehouse.replace(LEADERS, experiment_leaders(run_store.read("runs"), current.read()))
+        _rank_again(warehouse, run_store.read("runs"), current.read(), logged)
 
     return landing.start(LEADERS, landing.read("run_metrics"), rank_batch)
+
+
+def _rank_again(warehouse: Warehouse, runs: DataFrame, metrics: DataFrame, new: DataFrame) -> None:
+    """Find the leaders of the experiments in which a loss is new, and keep those of the others.
+
+    A newer value may be worse, so their runs are ranked afresh rather than only challenged.
+    """
+    changed = runs.join(new.where(F.col("metric") == VAL_RMSE), "run_id", "left_semi")
+    touched = materialize(changed.select("experiment_id").distinct())
+    leaders = experiment_leaders(sized_join(runs, touched, ["experiment_id"], "left_semi"), metrics)
+    warehouse.create(LEADERS, leaders.schema)
+    others = warehouse.read(LEADERS).join(touched, "experiment_id", "left_anti")
+    warehouse.replace(LEADERS, leaders.unionByName(others))

@@ -10,6 +10,7 @@ from costloom.features import prepare, store
 from costloom.ingest.declared import archived_lines
 from costloom.schema import BIGINT, DOUBLE, EVENT_SOURCES, record
 from costloom.session import local_frame, scratch_folder
+from costloom.sources.keyed import current_rows
 from costloom.sources.tables import ParquetFolder
 from costloom.sources.warehouse import Warehouse
 from costloom.streaming import claims, counts, models
@@ -43,7 +44,7 @@ def stream_feature_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
     tables, landing = _open(spark, sf_dir)
     for _ in replay_tables(tables, [source.table for source in EVENT_SOURCES], landing.folder):
         counts.start_counting(landing).awaitTermination()
-    return landing.warehouse.read(counts.LIVE_COUNTS)
+    return current_rows(landing.warehouse, counts.LIVE_COUNTS)
 
 
 def stream_monthly_claims(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -6,7 +6,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from costloom.sources.tables import ParquetFolder
-from costloom.streaming import claims, counts, queries
+from costloom.streaming import claims, counts, models, queries
 from costloom.streaming.landing import Landing, replay_tables
 from tests.stated_queries import STATED
 from tests.support import Stop, assert_matches_sql, rows_of, utc, write_tables
@@ -33,6 +33,7 @@ def test_repeated_batch_changes_nothing(spark, odd_dir, monkeypatch, query):
         return stream
 
     monkeypatch.setattr(Landing, "start", start_die_and_resume)
+    monkeypatch.setattr(claims, "_BATCHES_PER_CLEARING", 1)
     assert_matches_sql(query(spark, odd_dir), odd_dir, STATED[query])
     assert delivered == [0, 1, 1, 2]
 
@@ -51,7 +52,31 @@ def test_claim_waits_across_stops_and_is_released_once(spark, warehouse, tmp_pat
         claims.start_holding(landing).awaitTermination()
         released.append(rows_of(warehouse.read(claims.RELEASED_CLAIMS).select("claim_id")))
     assert released == [[], [(1,)], [(1,)]]
-    assert rows_of(warehouse.read(claims.HELD_CLAIMS).select("claim_id")) == [(2,)]
+    assert rows_of(claims.waiting_claims(warehouse).select("claim_id")) == [(2,)]
+
+
+def test_a_batch_leaves_the_files_of_held_claims_in_place(spark, warehouse, odd_dir, tmp_path):
+    landing, files = Landing(warehouse, str(tmp_path)), []
+    for _ in replay_tables(ParquetFolder(spark, odd_dir), ["claims"], landing.folder, waves=2):
+        claims.start_holding(landing).awaitTermination()
+        files.append(set(warehouse.read(claims.HELD_CLAIMS).inputFiles()))
+    assert set() < files[0] < files[1]
+
+
+def test_only_experiments_with_a_new_loss_are_ranked_again(spark, warehouse, odd_dir, tmp_path):
+    landing, tables = Landing(warehouse, str(tmp_path)), ParquetFolder(spark, odd_dir)
+    log = tables.read("run_metrics")
+    log.write.parquet(f"{tmp_path}/run_metrics")
+    models.start_leaderboard(landing, tables).awaitTermination()
+    leaders = warehouse.read(models.LEADERS)
+    touched, *others = leaders.collect()
+    warehouse.replace(models.LEADERS, leaders.withColumn("best_loss", -leaders["best_loss"]))
+
+    again = log.where(log["run_id"] == touched.best_run_id)
+    again.write.parquet(f"{tmp_path}/run_metrics", "append")
+    models.start_leaderboard(landing, tables).awaitTermination()
+    untouched = [(*row[:-1], -row.best_loss) for row in others]
+    assert others and rows_of(warehouse.read(models.LEADERS)) == rows_of([touched, *untouched])
 
 
 def test_file_that_lands_with_an_old_modification_time_is_taken_in(spark, warehouse, tmp_path):
