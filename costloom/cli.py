@@ -4,49 +4,59 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
-from datetime import date
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from costloom.errors import JobError
 from costloom.features import history, prepare, store
 from costloom.features import queries as feature_queries
-from costloom.ingest import declared, inferred
+from costloom.ingest import declared, incremental, inferred
 from costloom.ingest import queries as ingest_queries
 from costloom.plans import flows
 from costloom.plans import queries as flow_queries
 from costloom.scoring import batch
 from costloom.scoring import queries as scoring_queries
 from costloom.session import create_session, log
+from costloom.sources.keyed import compact_table
 from costloom.sources.tables import ParquetFolder
 from costloom.sources.warehouse import Warehouse
 from costloom.streaming import claims, counts, models
 from costloom.streaming import queries as streaming_queries
 from costloom.streaming.landing import Landing
+from costloom.tracking import purge, recording, registry
 from costloom.tracking import queries as tracking_queries
-from costloom.tracking import registry
 from costloom.training import queries as training_queries
-from costloom.training import search
+from costloom.training import retry, search
 
 # A job takes a warehouse first and a stream a landing folder. Their other parameters are options.
 _JOBS = {
     "ingest": inferred.ingest_table,
     "ingest-declared": declared.ingest_declared,
+    "copy-sources": incremental.copy_sources,
+    "append": incremental.append_files,
     "prepare": prepare.prepare,
     "publish": store.publish_features,
     "merge-features": store.merge_new_loads,
+    "compact": compact_table,
     "backfill-snapshots": history.backfill_snapshots,
     "write-splits": prepare.write_splits,
     "retrain": search.retrain,
     "retrain-with-lookup": search.retrain_with_lookup,
+    "copy-runs": recording.copy_run_store,
+    "retry-failed": retry.retry_failed,
+    "purge-runs": purge.purge_runs,
     "register": registry.register_best,
     "register-all": registry.register_lowest_losses,
     "score": batch.score_prepared,
+    "roll-back": batch.roll_back,
     "backfill-predictions": batch.backfill_history,
     "features-from-csv": flows.features_from_csv,
     "model-from-csv": flows.model_from_csv,
     "model-from-feature-table": flows.model_from_feature_table,
     "renew-predictions": flows.renew_predictions,
+    "promote-if-better": flows.promote_if_better,
+    "take-deliveries": flows.take_deliveries,
 }
 _STREAMS = {
     "stream-csv-claims": claims.start_csv_load,
@@ -74,24 +84,29 @@ _TABLE_FOLDERS = ("sources", "registry", "run_store")
 _OPTIONS = {
     "adaptive": {**_SWITCH, "help": "choose trials from the losses of earlier ones"},
     "before": {**_DAY, "help": "merge the loads before this day"},
+    "by_address": {**_SWITCH, "help": "also register runs whose model is not stored here"},
     "counts_table": {"help": "the table that has the five counts of each patient"},
     "days": {**_DAY, "nargs": "+", "help": "the days to write"},
     "direction": {"choices": ("asc", "desc"), "help": "asc takes the run of least error"},
     "experiment_name": {"help": "the experiment's name below /Shared/"},
     "feature_table": {"help": "the name of the feature table"},
+    "loaded_at": {"type": datetime.fromisoformat, "help": "the time to stamp the rows with"},
     "metric": {"help": "the metric by which runs are sorted"},
     "model_name": {"help": "the model's name in the registry"},
     "n_trials": {"type": int, "help": "the number of parameter sets to try"},
     "once": {**_SWITCH, "help": "add no version if the run is registered already"},
+    "percent_encoded": {**_SWITCH, "help": "decode keys and other columns that are kept as text"},
     "registry": {**_FOLDER, "help": "Parquet tables that hold the registry"},
     "rewrite": {**_SWITCH, "help": "also write the days that are stored already"},
     "run_key": {"help": "names this run; started again with it, the flow goes on where it stopped"},
     "run_store": {**_FOLDER, "help": "Parquet tables that hold the experiments and runs"},
     "search_id": {"type": int, "help": "the id of a stopped search to resume"},
+    "seed": {"type": int, "help": "decides which parameter sets are tried"},
     "source_folder": {**_FOLDER, "help": "where the CSV files lie"},
     "sources": {**_FOLDER, "help": "Parquet tables that hold the six patient sources"},
-    "table_name": {"help": "the table to load"},
+    "table_name": {"help": "the name of the table"},
     "text_columns": {"nargs": "*", "help": "columns to keep as text"},
+    "version_no": {"type": int, "help": "the version to score with, instead of the newest"},
 }
 
 
@@ -129,7 +144,7 @@ def _parser() -> argparse.ArgumentParser:
     for name, job in (_JOBS | _STREAMS).items():
         command = commands.add_parser(name, **_help_texts(job))
         command.add_argument("--warehouse", **_FOLDER, required=True, help="where the tables lie")
-        command.add_argument("--database", default="costloom", help="their name in the catalog")
+        command.add_argument("--database", help="their name in the catalog; else from the folder")
         if name in _STREAMS:
             command.add_argument("--landing", **_FOLDER, required=True, help="where files arrive")
             command.add_argument("--interval", help='keep running, say every "5 minutes"')

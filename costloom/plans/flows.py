@@ -1,6 +1,6 @@
 """The end-to-end flows.
 
-Each takes a ``run_key``, such as the day that it runs for. Started again with the same key, a
+Most take a ``run_key``, such as the day that it runs for. Started again with the same key, a
 flow skips the stages that it has finished and resumes an unfinished search trial by trial. A new
 key runs everything afresh.
 """
@@ -8,24 +8,36 @@ key runs everything afresh.
 import json
 from collections.abc import Callable
 from dataclasses import dataclass
+from datetime import UTC, datetime
 from functools import partial
 from typing import NamedTuple
 from urllib.parse import quote
 
 from costloom.errors import NoFilesError
-from costloom.features.prepare import prepare
-from costloom.features.store import publish_features
+from costloom.features.prepare import labelled, prepare
+from costloom.features.store import merge_new_loads, merged_before, publish_features
+from costloom.ingest.incremental import Load, append_files
 from costloom.ingest.inferred import ingest_table
-from costloom.schema import CSV_SCHEMAS, EXPERIMENT_NAME, FEATURE_TABLE, MODEL_NAME
-from costloom.scoring.batch import score_prepared
+from costloom.schema import (
+    CSV_SCHEMAS,
+    EXPERIMENT_NAME,
+    FEATURE_TABLE,
+    MODEL_NAME,
+    PREDICTIONS_TABLE,
+    PREPARED_TABLE,
+    SEED,
+)
+from costloom.scoring.batch import rescore_changed, score_prepared
+from costloom.scoring.evaluation import held_out_errors
 from costloom.session import concurrently, local_frame, log
 from costloom.sources import filesystem
+from costloom.sources.keyed import current_rows
 from costloom.sources.tables import Tables
 from costloom.sources.warehouse import Warehouse
-from costloom.tracking.recording import stable_number
-from costloom.tracking.registry import Registration, register_run
-from costloom.tracking.runs import TEST_RMSE, ChosenRun, top_run
-from costloom.training.search import N_TRIALS, best_trial, retrain, retrain_with_lookup
+from costloom.tracking.recording import load_model, stable_number
+from costloom.tracking.registry import Registration, load_latest, load_version, register_run
+from costloom.tracking.runs import ChosenRun
+from costloom.training.search import N_TRIALS, best_trial, retrain, retrain_with_lookup, top_trial
 
 # Identifiers stay as they are written, even if all of them look like numbers.
 _TEXT_COLUMNS = ("id", "patientid", "patient", "zip")
@@ -38,6 +50,15 @@ class Outcome(NamedTuple):
     registration: Registration
 
 
+class Promotion(NamedTuple):
+    """The test errors of the model in use and of its challenger, and the version that scored."""
+
+    champion_rmse: float | None
+    challenger_rmse: float | None
+    promoted: bool
+    version_no: int
+
+
 @dataclass(frozen=True)
 class _Progress:
     """The finished stages of one run of a flow, as one marker file each."""
@@ -60,9 +81,12 @@ class _Progress:
 
 
 def features_from_csv(warehouse: Warehouse, run_key: str, source_folder: str) -> None:
-    """Load the six CSV sources, prepare the patient data and publish the feature table."""
+    """Load the six CSV sources, prepare the patient data and publish the feature table.
+
+    A source without files is loaded as empty.
+    """
     progress = _Progress(warehouse, "features_from_csv", run_key)
-    _load_and_prepare(progress, source_folder)
+    _load_and_prepare(progress, source_folder, absent_is_empty=True)
     progress.once("publish", partial(publish_features, warehouse))
 
 
@@ -74,13 +98,19 @@ def model_from_csv(
     n_trials: int = N_TRIALS,
     model_name: str = MODEL_NAME,
     direction: str = "asc",
+    adaptive: bool = False,
+    seed: int = SEED,
+    percent_encoded: bool = False,
 ) -> Outcome:
-    """Load the six CSV sources, prepare, search, and register the top trial by test error."""
+    """Load the six CSV sources, prepare, search, and register the top trial by test error.
+
+    A source without files fails the flow before anything is trained.
+    """
     progress = _Progress(warehouse, "model_from_csv", run_key)
-    _load_and_prepare(progress, source_folder)
-    search = partial(retrain, warehouse, experiment_name, n_trials)
-    choose = partial(top_run, warehouse, experiment_name, TEST_RMSE, direction)
-    return _search_and_register(progress, experiment_name, search, choose, model_name)
+    _load_and_prepare(progress, source_folder, percent_encoded=percent_encoded)
+    search = partial(retrain, warehouse, n_trials=n_trials, adaptive=adaptive, seed=seed)
+    search_id = _search(progress, experiment_name, search)
+    return _register(progress, search_id, partial(top_trial, direction=direction), model_name)
 
 
 def model_from_feature_table(
@@ -92,14 +122,15 @@ def model_from_feature_table(
     n_trials: int = N_TRIALS,
     model_name: str = MODEL_NAME,
     direction: str = "asc",
+    adaptive: bool = False,
+    seed: int = SEED,
 ) -> Outcome:
     """Look up the labelled patients' features, search, and register the top trial by test error."""
     progress = _Progress(warehouse, "model_from_feature_table", run_key)
-    search = partial(
-        retrain_with_lookup, warehouse, sources, feature_table, experiment_name, n_trials
-    )
-    choose = partial(top_run, warehouse, experiment_name, TEST_RMSE, direction)
-    return _search_and_register(progress, experiment_name, search, choose, model_name)
+    options = {"n_trials": n_trials, "adaptive": adaptive, "seed": seed}
+    search = partial(retrain_with_lookup, warehouse, sources, feature_table, **options)
+    search_id = _search(progress, experiment_name, search)
+    return _register(progress, search_id, partial(top_trial, direction=direction), model_name)
 
 
 def renew_predictions(
@@ -109,26 +140,92 @@ def renew_predictions(
     experiment_name: str = EXPERIMENT_NAME,
     n_trials: int = N_TRIALS,
     model_name: str = MODEL_NAME,
+    adaptive: bool = False,
+    seed: int = SEED,
 ) -> Outcome:
     """Prepare, search, register the trial of least validation error, and score with it."""
     progress = _Progress(warehouse, "renew_predictions", run_key)
     progress.once("prepare", partial(prepare, warehouse, sources))
-    search = partial(retrain, warehouse, experiment_name, n_trials)
-    choose = partial(best_trial, warehouse)
-    outcome = _search_and_register(progress, experiment_name, search, choose, model_name)
-    progress.once("score", partial(score_prepared, warehouse, model_name=model_name))
+    search = partial(retrain, warehouse, n_trials=n_trials, adaptive=adaptive, seed=seed)
+    search_id = _search(progress, experiment_name, search)
+    outcome = _register(progress, search_id, best_trial, model_name)
+    version_no = outcome.registration.version_no
+    progress.once("score", partial(score_prepared, warehouse, None, model_name, version_no))
     return outcome
 
 
-def _load_and_prepare(progress: _Progress, source_folder: str) -> None:
+def promote_if_better(
+    warehouse: Warehouse,
+    run_key: str,
+    sources: Tables | None = None,
+    experiment_name: str = EXPERIMENT_NAME,
+    n_trials: int = N_TRIALS,
+    model_name: str = MODEL_NAME,
+    seed: int = SEED,
+) -> Promotion:
+    """Search guided by losses, register the winner if it beats the model in use, and score.
+
+    The trial of least validation error challenges the newest ready version on the test split.
+    """
+    progress = _Progress(warehouse, "promote_if_better", run_key)
+    champion_no = progress.once("champion", lambda: load_latest(warehouse, model_name).version_no)
+    progress.once("prepare", partial(prepare, warehouse, sources))
+    search = partial(retrain, warehouse, n_trials=n_trials, adaptive=True, seed=seed)
+    search_id = _search(progress, experiment_name, search)
+
+    def compare() -> list[float | None]:
+        champion = load_version(warehouse, model_name, champion_no).model
+        challenger = load_model(warehouse, best_trial(warehouse, search_id).run_id)
+        return held_out_errors(labelled(warehouse.read(PREPARED_TABLE)), [champion, challenger])
+
+    champion_rmse, challenger_rmse = progress.once("compare", compare)
+    promoted = challenger_rmse is not None and challenger_rmse < champion_rmse
+    version_no = champion_no
+    if promoted:
+        version_no = _register(progress, search_id, best_trial, model_name).registration.version_no
+    progress.once("score", partial(score_prepared, warehouse, None, model_name, version_no))
+    return Promotion(champion_rmse, challenger_rmse, promoted, version_no)
+
+
+def take_deliveries(
+    warehouse: Warehouse,
+    source_folder: str,
+    registry: Tables | None = None,
+    model_name: str = MODEL_NAME,
+    version_no: int | None = None,
+) -> Load:
+    """Append a folder's new CSV files, update the feature table, and rescore who changed.
+
+    This flow needs no ``run_key``: each step finds in its own tables what is left to do.
+    """
+    version = load_version(registry or warehouse, model_name, version_no)
+    now = datetime.now(UTC)
+    # A load must never be stamped with a time that counts as merged already.
+    load = append_files(warehouse, source_folder, max(now, merged_before(warehouse) or now))
+    merge_new_loads(warehouse, warehouse)
+    features = current_rows(warehouse, FEATURE_TABLE)
+    rescore_changed(
+        warehouse, features, registry, model_name, PREDICTIONS_TABLE, version.version_no
+    )
+    return load
+
+
+def _load_and_prepare(
+    progress: _Progress,
+    source_folder: str,
+    absent_is_empty: bool = False,
+    percent_encoded: bool = False,
+) -> None:
     warehouse = progress.warehouse
     if not filesystem.exists(warehouse.spark, source_folder):
         raise NoFilesError(f"there is no folder {source_folder}")
 
     def load(name: str) -> None:
         try:
-            ingest_table(warehouse, source_folder, name, _TEXT_COLUMNS)
+            ingest_table(warehouse, source_folder, name, _TEXT_COLUMNS, percent_encoded)
         except NoFilesError as reason:
+            if not absent_is_empty:
+                raise
             log.warning("%s, so it is loaded as empty", reason)
             warehouse.replace(name, local_frame(warehouse.spark, [], CSV_SCHEMAS[name]))
 
@@ -137,19 +234,20 @@ def _load_and_prepare(progress: _Progress, source_folder: str) -> None:
     progress.once("prepare", partial(prepare, warehouse))
 
 
-def _search_and_register(
-    progress: _Progress,
-    experiment_name: str,
-    search: Callable[[int], int],
-    choose: Callable[[int], ChosenRun],
-    model_name: str,
+def _search(progress: _Progress, experiment_name: str, search: Callable[..., int]) -> int:
+    """Run or resume the flow's search, whose id is the same after a restart."""
+    search_id = stable_number(progress.flow, progress.run_key, experiment_name)
+    progress.once("search", partial(search, experiment_name=experiment_name, search_id=search_id))
+    return search_id
+
+
+def _register(
+    progress: _Progress, search_id: int, choose: Callable[[Tables, int], ChosenRun], model_name: str
 ) -> Outcome:
-    """Both ``search`` and ``choose`` get the search's id, which is the same after a restart."""
     warehouse = progress.warehouse
-    search_id = stable_number(progress.flow, progress.run_key, experiment_name)
 
     def register() -> Registration:
-        return register_run(warehouse, warehouse, model_name, choose(search_id), once=True)
+        chosen = choose(warehouse, search_id)
+        return register_run(warehouse, warehouse, model_name, chosen, once=True)
 
-    progress.once("search", partial(search, search_id))
     return Outcome(search_id, Registration(*progress.once("register", register)))

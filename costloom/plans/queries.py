@@ -5,11 +5,13 @@ from pyspark.sql import functions as F
 
 from costloom.features import prepare, store
 from costloom.ingest.declared import archived_lines
+from costloom.ingest.incremental import copy_sources
 from costloom.operators.splits import SPLIT
 from costloom.plans import flows
-from costloom.schema import FEATURE_TABLE, KEY, PREDICTIONS_TABLE
-from costloom.session import scratch_folder
+from costloom.schema import FEATURE_TABLE, FEATURES, KEY, PREDICTIONS_TABLE
+from costloom.session import materialize, scratch_folder
 from costloom.sources.csv_files import unpack_archive
+from costloom.sources.keyed import current_rows
 from costloom.sources.tables import ParquetFolder
 from costloom.sources.warehouse import Warehouse
 from costloom.tracking.registry import copy_registry
@@ -50,3 +52,41 @@ def retrain_register_score(spark: SparkSession, sf_dir: str) -> DataFrame:
     scored = warehouse.read(PREDICTIONS_TABLE).where(f"{KEY} IS NOT NULL")
     patients = scored.select(KEY, "version_no", "prediction").distinct()
     return prepare.with_split(patients).select(KEY, SPLIT, "version_no", "prediction")
+
+
+def retrain_and_promote(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every patient's prediction by the better of the model in use and a newly searched one."""
+    warehouse, tables = Warehouse.scratch(spark), ParquetFolder(spark, sf_dir)
+    copy_registry(tables, warehouse)
+    outcome = flows.promote_if_better(warehouse, _RUN_KEY, tables)
+    scored = warehouse.read(PREDICTIONS_TABLE).where(f"{KEY} IS NOT NULL")
+    return scored.select(
+        KEY,
+        F.lit(outcome.champion_rmse).cast("double").alias("champion_rmse"),
+        F.lit(outcome.challenger_rmse).cast("double").alias("challenger_rmse"),
+        F.lit(outcome.promoted).alias("promoted"),
+        "version_no",
+        "prediction",
+    ).distinct()
+
+
+def deliveries_to_predictions(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Features and predictions after two nights of CSV deliveries, and what became of each row."""
+    warehouse, tables = Warehouse.scratch(spark), ParquetFolder(spark, sf_dir)
+    folder, archive = scratch_folder(spark), archived_lines(tables.read("csv_lines"))
+    copy_sources(warehouse, tables)
+    flows.take_deliveries(warehouse, folder, tables)
+    counts = F.array(*FEATURES)
+    first = materialize(current_rows(warehouse, FEATURE_TABLE).select(KEY, counts.alias("first")))
+
+    [(oldest,)] = archive.agg(F.min("delivery_id")).collect()
+    for night in (F.col("delivery_id") == oldest, F.col("delivery_id") > oldest):
+        unpack_archive(archive.where(night), folder)
+        flows.take_deliveries(warehouse, folder, tables)
+    action = F.when(F.isnull("first"), "inserted").when(F.col("first") != counts, "updated")
+    return (
+        current_rows(warehouse, FEATURE_TABLE)
+        .join(current_rows(warehouse, PREDICTIONS_TABLE).select(KEY, "prediction"), KEY, "left")
+        .join(first, KEY, "left")
+        .select(KEY, *FEATURES, "prediction", action.otherwise("kept").alias("merge_action"))
+    )

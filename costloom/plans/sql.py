@@ -1,7 +1,8 @@
-"""The result of the feature flow, stated in DuckDB SQL for the tests to compare with."""
+"""The results of the flows that train nothing, in DuckDB SQL for the tests to compare with."""
 
-from costloom.features.sql import TALLIES
+from costloom.features.sql import COUNTS, TALLIES
 from costloom.ingest.sql import WITH_LINES
+from costloom.scoring.sql import WITH_MODELS, predicted
 
 DELIVERED_FEATURES = f"""{WITH_LINES}, keys AS (
     SELECT table_name, v AS patientid FROM cells
@@ -11,3 +12,23 @@ DELIVERED_FEATURES = f"""{WITH_LINES}, keys AS (
 SELECT patientid, {TALLIES}
 FROM (SELECT DISTINCT patientid FROM keys WHERE table_name = 'patients')
 LEFT JOIN keys e USING (patientid) GROUP BY 1"""
+
+_WITH_APPENDED = f"""{WITH_MODELS}, appended AS ({WITH_LINES}
+    SELECT table_name, value_of[CASE table_name
+        WHEN 'patients' THEN 'id' WHEN 'claims' THEN 'patientid' ELSE 'patient' END] AS patientid
+    FROM judged WHERE verdict = 'accepted'
+), rebuilt AS (
+    SELECT patientid, {TALLIES}
+    FROM (
+        SELECT patientid FROM ids UNION SELECT patientid FROM appended WHERE table_name = 'patients'
+    ) LEFT JOIN (
+        SELECT table_name, patientid FROM event_log UNION ALL FROM appended
+    ) e USING (patientid)
+    WHERE patientid IS NOT NULL GROUP BY 1
+)""" + predicted("scored", "FROM rebuilt, newest")
+
+PREDICTIONS_AFTER_DELIVERIES = f"""{_WITH_APPENDED}
+SELECT patientid, {COUNTS}, prediction, CASE
+    WHEN patientid NOT IN (SELECT patientid FROM ids) THEN 'inserted'
+    WHEN unchanged THEN 'kept' ELSE 'updated' END AS merge_action
+FROM scored LEFT JOIN (SELECT *, true AS unchanged FROM features) USING (patientid, {COUNTS})"""

@@ -25,6 +25,7 @@ STATED = {
     features.publish_feature_table: features_sql.PATIENT_FEATURES,
     features.feature_key_check: features_sql.OFFENDING_KEYS,
     features.training_set_lookup: features_sql.LABELS_WITH_OUTDATED_FEATURES,
+    features.encounter_training_set: features_sql.VISITS_WITH_FEATURES,
     features.feature_table_staleness: features_sql.FEATURE_LAG,
     features.merge_feature_table: features_sql.MERGED_FEATURES,
     features.backfill_feature_snapshots: features_sql.QUARTERLY_SNAPSHOTS,
@@ -40,6 +41,7 @@ STATED = {
     features.write_training_splits: features_sql.SPLIT_DESCRIPTIONS,
     tracking.register_best_model: tracking_sql.TOP_RUN_VERSIONS,
     tracking.register_lowest_loss_models: tracking_sql.LOWEST_LOSS_VERSIONS,
+    tracking.purge_deleted_runs: tracking_sql.PURGE_OUTCOME,
     tracking.search_top_runs: tracking_sql.TOP_RUNS,
     tracking.trial_results: tracking_sql.METRICS_BY_SPLIT,
     tracking.early_stop_rounds: tracking_sql.EARLY_STOPS,
@@ -54,6 +56,8 @@ STATED = {
     scoring.score_latest_model: scoring_sql.PREPARED_PREDICTIONS,
     scoring.score_with_feature_lookup: scoring_sql.LOOKUP_PREDICTIONS,
     scoring.rescore_changed_patients: scoring_sql.CHANGED_PREDICTIONS,
+    scoring.rollback_model_version: scoring_sql.ROLLED_BACK_PREDICTIONS,
+    scoring.prediction_intervals: scoring_sql.CALIBRATED_INTERVALS,
     scoring.backfill_predictions: scoring_sql.PREDICTION_HISTORY,
     scoring.top_cost_patients: scoring_sql.COSTLIEST_PATIENTS,
     scoring.predicted_cost_rollup: scoring_sql.COST_BY_AREA,
@@ -71,4 +75,5 @@ STATED = {
     streaming.stream_model_error: streaming_sql.MONTHLY_ERRORS,
     streaming.stream_best_runs: streaming_sql.EXPERIMENT_LEADERS,
     plans.csv_to_feature_table: plans_sql.DELIVERED_FEATURES,
+    plans.deliveries_to_predictions: plans_sql.PREDICTIONS_AFTER_DELIVERIES,
 }

@@ -8,7 +8,7 @@ import pytest
 
 from costloom.features import history, prepare, store
 from costloom.ingest import incremental
-from costloom.ingest.sql import ACCEPTED_CLAIMS, MERGED_PATIENTS, NEWEST_CLAIMS
+from costloom.ingest.sql import ACCEPTED_CLAIMS, MERGED_PATIENTS, NEWEST_CLAIMS, REJECTED_LINES
 from costloom.plans import flows
 from costloom.plans import queries as flow_queries
 from costloom.plans.sql import DELIVERED_FEATURES
@@ -21,7 +21,7 @@ from costloom.sources.warehouse import Warehouse
 from costloom.tracking.registry import copy_registry, load_latest
 from costloom.training.queries import resume_stopped_search
 from costloom.training.search import retrain, search_results
-from tests.support import Stop, assert_matches_sql, assert_same_rows, rows_of, run_sql
+from tests.support import Stop, assert_matches_sql, assert_same_rows, rows_of, run_sql, utc
 
 
 @pytest.fixture
@@ -40,8 +40,13 @@ def test_stop_between_rows_and_ledger_neither_loses_nor_doubles(warehouse, table
     with pytest.raises(Stop):
         incremental.append_deliveries(warehouse, archive.where("delivery_id < 13"))
     incremental.append_deliveries(warehouse, archive)
-    assert incremental.append_deliveries(warehouse, archive) == 0
-    assert_matches_sql(warehouse.read("claims").drop("load_no"), tables.folder, ACCEPTED_CLAIMS)
+    assert incremental.append_deliveries(warehouse, archive).files == 0
+    claims = warehouse.read("claims").where("loaded_at IS NOT NULL")
+    assert_matches_sql(claims.drop("file", "loaded_at", "load_no"), tables.folder, ACCEPTED_CLAIMS)
+    expected = run_sql(tables.folder, REJECTED_LINES)
+    quarantined = warehouse.read(incremental.REJECTED_TABLE).select(*expected.column_names)
+    assert expected.num_rows > 0
+    assert_same_rows(quarantined, expected)
 
 
 def test_claim_batches_merge_in_any_order_and_again(warehouse, tables, stop_before):
@@ -74,10 +79,11 @@ def test_feature_merge_stopped_before_its_mark_counts_nothing_twice(warehouse, t
     stop_before("set_properties", FEATURE_TABLE)
     with pytest.raises(Stop):
         store.merge_new_loads(warehouse, tables, date(2024, 1, 1))
+    store.merge_new_loads(warehouse, tables, date(2023, 3, 1))
     store.merge_new_loads(warehouse, tables, date(2026, 1, 1))
     assert rows_of(store.merge_new_loads(warehouse, tables, date(2026, 1, 1))) == []
     assert_same_rows(warehouse.read(FEATURE_TABLE), prepare.patient_features(tables))
-    assert warehouse.properties(FEATURE_TABLE)[store.MERGED_BEFORE] == "2026-01-01"
+    assert store.merged_before(warehouse) == utc("2026-01-01")
     assert warehouse.description(FEATURE_TABLE) == "patient features"
 
 
@@ -105,6 +111,18 @@ def test_rewriting_one_score_date_leaves_the_others(warehouse, tables):
     assert rows_of(warehouse.read(batch.HISTORY_TABLE)) == before
 
 
+def test_a_rewritten_day_that_now_has_no_rows_loses_its_old_ones(warehouse, tables):
+    days = [date(2024, 1, 1), date(2025, 1, 1)]
+    batch.backfill_history(warehouse, tables, days, tables)
+    history.backfill_snapshots(warehouse, tables, days)
+
+    warehouse.replace("model_versions", tables.read("model_versions").limit(0))
+    batch.backfill_history(warehouse, tables, days[1:])
+    history.backfill_snapshots(warehouse, Loads(tables, since=days[1]), days[1:], rewrite=True)
+    for table in (batch.HISTORY_TABLE, history.SNAPSHOT_TABLE):
+        assert {row[-1] for row in warehouse.read(table).collect()} == {days[0]}
+
+
 def test_rescoring_ends_as_a_full_scoring_and_then_finds_nothing(warehouse, tables):
     features = prepare.patient_features(tables)
     earlier = prepare.patient_features(Loads(tables, before=date(2022, 1, 1)))
