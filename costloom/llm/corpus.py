@@ -15,8 +15,8 @@ def unique_rows(rows: DataFrame, key: str, content: str) -> DataFrame:
     """
     keyed = rows.where(F.col(key).isNotNull())
     counts = keyed.groupBy(key).count()
-    repeated = materialize(counts.where(counts["count"] > 1).select(key))
-    if repeated.isEmpty():
+    repeated = counts.where(counts["count"] > 1).select(key)
+    if repeated.count() == 0:
         return keyed
     repeated = stored_side(repeated)
     whole = keyed.select(key, F.struct("*").alias("row"))
