@@ -34,6 +34,7 @@ from costloom.session import materialize, staged
 _BYTES_PER_WORD = 6
 # However short its text is, a document takes up a row or column of the matrix of overlaps.
 _LEAST_WEIGHT = 128
+_EVEN_PARTS = 0x5555555555555555
 
 
 @dataclass(frozen=True)
@@ -74,20 +75,15 @@ class _Index(NamedTuple):
 def similarity_classes(docs: DataFrame, join: JaccardJoin = JaccardJoin()) -> DataFrame:
     """Each document's ``n_shingles``, and the smallest id that it reaches as ``component_id``.
 
-    A document is first verified against its anchor alone. Those that link with the same anchor
-    are connected already and never compared with one another.
+    A document is first verified against its anchors alone. Documents that this connects are never
+    compared with one another, so a group of near copies takes time in proportion to its size.
     """
     with _indexed(docs, join) as index:
         anchored = _anchored(index)
         followers = anchored.where("doc_id <> anchor").withColumnRenamed("anchor", "block")
         anchors = followers.select("block", F.col("block").alias("doc_id")).distinct()
-        attached = materialize(_verify(index.texts, followers, anchors, join, all_links=True))
-        classes = attached.toDF("doc_id", "known_class")
-        own = F.when(F.col("doc_id") == F.col("anchor"), F.col("anchor"))
-        members = anchored.join(classes, "doc_id", "left").withColumn(
-            "known_class", F.coalesce("known_class", own)
-        )
-        further = _verify(index.texts, *_visits(index, members, join), join, all_links=False)
+        attached = connected_components(_verify(index.texts, followers, anchors, join))
+        further = _verify(index.texts, *_visits(index, _members(anchored, attached), join), join)
         components = connected_components(attached.union(further))
         originals = index.sizes.join(components, "doc_id", "left")
         found = materialize(originals.withColumnRenamed("doc_id", "original_id"))
@@ -108,7 +104,7 @@ def similar_pairs(docs: DataFrame, join: JaccardJoin = JaccardJoin()) -> DataFra
     with that id as its partner and ``is_copy`` set.
     """
     with _indexed(docs, join) as index:
-        members = _anchored(index).withColumn("known_class", F.lit(None).cast("long"))
+        members = _members(_anchored(index), index.copies.limit(0))
         links = _verify(index.texts, *_visits(index, members, join), join, all_links=True)
         ordered = links.select(F.greatest(*links.columns), F.least(*links.columns), F.lit(False))
         worded = index.sizes.where("size > 0").select(F.col("doc_id").alias("original_id"))
@@ -136,7 +132,7 @@ def _indexed(docs: DataFrame, join: JaccardJoin) -> Iterator[_Index]:
         entries = records.where(F.col("kind") != SET_SIZE)
         with staged(_allocate(entries)) as probes:
             listed = entries.where("home").select(
-                "doc_id", "size", _list_of(F.col("kind") == DELETION).alias("list")
+                "doc_id", "size", "band", _list_of(F.col("kind") == DELETION).alias("list")
             )
             probed = probes.select("list").distinct()
             with staged(sized_join(listed, probed, ["list"], "left_semi")) as postings:
@@ -149,7 +145,7 @@ def _list_of(deletions: Column | bool) -> Column:
 
 
 def _allocate(entries: DataFrame) -> DataFrame:
-    """The lists (``doc_id``, ``size``, ``list``) left once each set skips its dearest units.
+    """Each ``list`` that a set has to probe in a ``band`` once it skips its dearest units.
 
     A unit costs the length of the lists that it reads. Units that do not show up here are free.
     """
@@ -193,15 +189,15 @@ def _allocate(entries: DataFrame) -> DataFrame:
         .withColumn("lists", F.filter("reads", lambda one: one["unit"] == F.col("unit"))["list"])
         .withColumn("skipped", F.row_number().over(dearest) <= F.col("spare"))
         .where("NOT skipped")
-        .select("doc_id", "size", F.explode("lists").alias("list"))
+        .select("doc_id", "size", "band", F.explode("lists").alias("list"))
     )
 
 
 def _anchored(index: _Index) -> DataFrame:
     """Each candidate (``doc_id``, ``size``) with an ``anchor`` that its near copies tend to share.
 
-    A list is led by its member that is in most lists, and a document's anchor is its most
-    frequent leader. Any choice would be correct; a good one saves comparisons.
+    A list is led by its member that is in most lists, and a document's anchor in a band is its
+    most frequent leader there. Any choice would be correct; a good one saves comparisons.
     """
     memberships = index.probes.unionByName(index.postings)
     counted = index.postings.withColumn("n_lists", F.count("*").over(Window.partitionBy("doc_id")))
@@ -209,38 +205,87 @@ def _anchored(index: _Index) -> DataFrame:
         F.max_by("doc_id", F.struct("n_lists", "doc_id")).alias("leader")
     )
     led = sized_join(memberships, leaders, ["list"])
-    return materialize(led.groupBy("doc_id", "size").agg(F.mode("leader", True).alias("anchor")))
+    anchors = led.groupBy("doc_id", "size", "band").agg(F.mode("leader", True).alias("anchor"))
+    return materialize(anchors.drop("band"))
+
+
+def _members(anchored: DataFrame, components: DataFrame) -> DataFrame:
+    """Each candidate's ``known_class`` so far, and that of one of its anchors as its ``crowd``."""
+    crowds = sized_join(anchored, components.toDF("anchor", "crowd"), ["anchor"], "left")
+    return (
+        crowds.groupBy("doc_id")
+        .agg(F.min(F.coalesce("crowd", "anchor")).alias("crowd"))
+        .join(components.toDF("doc_id", "known_class"), "doc_id", "left")
+        .withColumn("known_class", F.coalesce("known_class", "doc_id"))
+    )
 
 
 def _weight() -> Column:
     return F.greatest("size", F.lit(_LEAST_WEIGHT))
 
 
+def _residents(probes: DataFrame, postings: DataFrame, join: JaccardJoin) -> DataFrame:
+    """Each indexed candidate with its block, which is a ``part`` of a ``district``.
+
+    Documents that the same crowd looks for have to live together, or that crowd would travel to
+    each of them. So a document's district is the crowd that most often probes its busiest list.
+    Members of the crowd's own class live in the odd parts, and all others in the even ones.
+    """
+    crowds = probes.groupBy("list").agg(
+        F.count("*").alias("n_probes"), F.mode("crowd", True).alias("district")
+    )
+    settled = materialize(
+        sized_join(postings, crowds, ["list"])
+        .groupBy("doc_id", "size", "known_class")
+        .agg(F.max(F.struct("n_probes", "district"))["district"].alias("district"))
+        .withColumn("is_own", (F.col("known_class") == F.col("district")).cast("int"))
+    )
+    parts = with_parts(settled, ["district", "is_own"], _weight(), join.block_shingles, ["doc_id"])
+    return parts.selectExpr("doc_id", "district", "2 * part + is_own AS part")
+
+
 def _visits(index: _Index, members: DataFrame, join: JaccardJoin) -> tuple[DataFrame, DataFrame]:
     """The blocks that each document has to visit, and the block in which each resides.
 
-    The larger set of a pair visits the smaller, and nobody visits its own ``known_class``.
+    The larger set of a pair visits the smaller, and nobody visits its own ``known_class``. The
+    parts of a district are tracked as bits, 64 to a row.
     """
-    kin = members.withColumn("kin", F.xxhash64("anchor", F.col("known_class").isNull()))
-    parts = with_parts(materialize(kin), ["kin"], _weight(), join.block_shingles, ["doc_id"])
-    residents = parts.select("doc_id", "known_class", F.xxhash64("kin", "part").alias("block"))
-    homes = stored_side(residents)
+    members = stored_side(members)
+    probes, postings = (lists.join(members, "doc_id") for lists in (index.probes, index.postings))
+    residents = _residents(probes, postings, join)
+    known = F.col("known_class")
     holders = (
-        index.postings.join(homes, "doc_id")
-        .groupBy("list", "block", F.col("known_class").alias("block_class"))
-        .agg(F.min(F.struct("size", "doc_id")).alias("smallest"), F.max("size").alias("largest"))
+        postings.join(stored_side(residents), "doc_id")
+        .groupBy("list", "district", F.expr("part - part % 64 AS first_part"))
+        .agg(
+            F.bit_or(F.expr("shiftleft(1L, int(part % 64))")).alias("parts"),
+            F.when(F.min(known) == F.max(known), F.min(known)).alias("only_class"),
+            F.min(F.struct("size", "doc_id")).alias("smallest"),
+            F.max("size").alias("largest"),
+        )
     )
-    visitors = (
-        sized_join(index.probes.join(homes.drop("block"), "doc_id"), holders, ["list"])
-        .where(F.coalesce(F.col("known_class") != F.col("block_class"), F.lit(True)))
+    foreign = F.when(known == F.col("district"), _EVEN_PARTS).otherwise(-1)
+    set_bits = F.filter(F.sequence(F.lit(0), F.lit(63)), lambda bit: F.getbit("parts", bit) == 1)
+    visits = (
+        sized_join(probes, holders, ["list"])
+        .where(~known.eqNullSafe(F.col("only_class")))
         .where(F.col("smallest") < F.struct("size", "doc_id"))
         .where(F.col("largest") + 1 > F.col("size") * join.threshold)
+        .groupBy("doc_id", "size", "district", "first_part")
+        .agg(F.bit_or(F.col("parts").bitwiseAND(foreign)).alias("parts"))
+        .withColumn("bit", F.explode(set_bits))
+        .withColumn("part", F.col("first_part") + F.col("bit"))
     )
-    return materialize(visitors.select("block", "doc_id", "size").distinct()), residents
+    block = F.xxhash64("district", "part").alias("block")
+    return materialize(visits.select(block, "doc_id", "size")), residents.select(block, "doc_id")
 
 
 def _verify(
-    texts: DataFrame, visitors: DataFrame, residents: DataFrame, join: JaccardJoin, all_links: bool
+    texts: DataFrame,
+    visitors: DataFrame,
+    residents: DataFrame,
+    join: JaccardJoin,
+    all_links: bool = False,
 ) -> DataFrame:
     """The links (``visitor``, ``resident``) within blocks, or only enough to connect the same ids.
 

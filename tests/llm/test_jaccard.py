@@ -109,5 +109,21 @@ def test_allocation_steers_around_boilerplate(spark):
         assert index.probes.count() == 0
 
 
+def test_a_large_group_of_near_copies_is_verified_about_once_per_document(spark, monkeypatch):
+    random, visits, verify = Random(5), [], jaccard._verify
+    # With this length, the copies fall on both sides of the edge of a size band.
+    text = prose(random, 213)
+    docs = documents(spark, {n: edited(random, text, 1) for n in range(1500)})
+
+    def counting(texts, visitors, *others):
+        visits.append(visitors.count())
+        return verify(texts, visitors, *others)
+
+    monkeypatch.setattr(jaccard, "_verify", counting)
+    classes = jaccard.similarity_classes(docs, JaccardJoin(block_shingles=5000))
+    assert rows_of(classes.groupBy("component_id").count()) == [(0, 1500)]
+    assert sum(visits) < 2 * 1500
+
+
 def test_no_documents(no_documents):
     assert jaccard.similarity_classes(no_documents).count() == 0
