@@ -24,11 +24,11 @@ from pyspark.sql import functions as F
 
 from costloom.llm.components import connected_components
 from costloom.llm.corpus import exact_copies, texts_of, unique_documents, without
-from costloom.llm.joins import part_counts, sized_join, stored_side, with_parts
+from costloom.llm.joins import part_counts, stored_side, with_parts
 from costloom.llm.overlaps import similar, spanning_links
 from costloom.llm.repeats import repeated_records
 from costloom.llm.segments import DELETION, OPEN_SUBSET, SET_SIZE, SIGNATURE, signatures
-from costloom.operators.skew import lookup_join
+from costloom.operators.skew import lookup_join, sized_join
 from costloom.session import materialize, staged
 
 _BYTES_PER_WORD = 6
