@@ -7,7 +7,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-_BATCH_BYTES = 2**21
+_BATCH_BYTES = 2**20
 
 
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
@@ -61,6 +61,9 @@ def text_batches(
     for batch in batches:
         for rows in slices(pc.binary_length(batch["text"]).to_numpy(), limit):
             yield batch[rows]
+    # Workers outlive their tasks, and would otherwise keep what their largest task has freed.
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
 
 
 def bytes_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:

@@ -8,6 +8,8 @@ from costloom.llm.joins import stored_side
 from costloom.operators.skew import sized_join
 from costloom.session import materialize
 
+_ARROW_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 
 def unique_rows(rows: DataFrame, key: str, content: str) -> DataFrame:
     """One whole row per non-null key: that of greatest ``content``, then the greatest as JSON.
@@ -32,7 +34,13 @@ def unique_documents(docs: DataFrame) -> DataFrame:
 
 
 def texts_of(docs: DataFrame) -> DataFrame:
-    """One row per document: ``doc_id`` and a non-null ``text`` of valid UTF-8."""
+    """One row per document: ``doc_id`` and a non-null ``text`` of valid UTF-8.
+
+    Unless the session sets a size for Arrow batches, this lowers it. Spark's own limit lets ten
+    thousand texts fill buffers that then stay allocated, outside the heap, for good.
+    """
+    if docs.sparkSession.conf.get(_ARROW_BATCH_SETTING, None) is None:
+        docs.sparkSession.conf.set(_ARROW_BATCH_SETTING, "4m")
     text = F.make_valid_utf8(F.coalesce(F.col("text").cast("string"), F.lit("")))
     unique = unique_documents(docs.select("doc_id", "text"))
     return unique.select(F.col("doc_id").cast("long").alias("doc_id"), text.alias("text"))
