@@ -69,7 +69,8 @@ def repeated_records(
         _mark_repeats(records)
         return _as_table(records[records["keep"]])
 
-    dealt = texts.mapInArrow(start, _BLOCKS)
+    # A record's route depends on its batch, so a task that is run again must see the same order.
+    dealt = texts.sortWithinPartitions("doc_id").mapInArrow(start, _BLOCKS)
     for digit in range(1, n_digits):
         dealt = dealt.groupBy("bucket").applyInArrow(pass_on(digit), _BLOCKS)
     with staged(dealt.groupBy("bucket").applyInArrow(finish, schema)) as rows:
@@ -109,9 +110,10 @@ def _deal(records: np.ndarray, bucket: int, digit: int, base: int) -> pa.RecordB
 
 
 def _unpack(blocks: pa.Table, kind: np.dtype) -> np.ndarray:
+    """The records of the blocks, in an order that does not depend on how the blocks arrived."""
     codec = pa.Codec("zstd")
     planes = []
-    for block in blocks["block"].to_pylist():
+    for block in sorted(blocks["block"].to_pylist()):
         size = int.from_bytes(block[:8], "little") * kind.itemsize
         data = np.frombuffer(codec.decompress(block[8:], size), np.uint8)
         planes.append(data.reshape(kind.itemsize, -1))

@@ -2,6 +2,7 @@ from collections import Counter
 from random import Random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from costloom.llm import repeats
@@ -53,6 +54,15 @@ def test_a_hot_key_is_spread_over_all_buckets():
     assert max(int.from_bytes(block[:8], "little") for block in blocks) < 1200
 
 
+def test_blocks_are_dealt_on_alike_in_whatever_order_they_arrive():
+    kind = record_type()
+    records = np.zeros(100, kind)
+    records["doc_id"] = np.arange(len(records))
+    blocks = pa.table(repeats._deal(records, bucket=0, digit=0, base=4))
+    first, second = (repeats._unpack(order, kind) for order in (blocks, blocks[::-1]))
+    assert repeats._deal(first, 0, 1, 4) == repeats._deal(second, 0, 1, 4)
+
+
 def test_components_of_a_shuffled_chain_a_star_and_a_loop(spark):
     chain = Random(2).sample(range(40), 40)
     links = [*zip(chain, chain[1:], strict=False), *((200, n) for n in range(100, 150)), (7, 7)]
