@@ -27,7 +27,7 @@ class Transform(NamedTuple):
 def transform(shard: np.ndarray, depth: int) -> Transform:
     """Sort the rotations of a shard by at least their first ``depth`` bytes.
 
-    Each round sorts by the ranks of several shorter prefixes at once.
+    Each step sorts by the ranks of several shorter prefixes at once.
     """
     if not 0 < len(shard) <= SHARD_BYTES:
         raise ValueError(f"a shard holds 1 to {SHARD_BYTES} bytes")

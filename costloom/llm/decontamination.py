@@ -59,8 +59,11 @@ def contamination(
     Returns ``doc_id``, ``item_id``, ``matched_tokens``, ``item_tokens`` and ``changed_slots``,
     which is 0 for a verbatim copy. Items with a null text or fewer than ``window`` tokens match
     nothing, and neither do windows of nothing but slots unless their values match too. A
-    repeated item counts once, and a null ``item_id`` is an id like any other. Odd documents
-    follow the package's rules.
+    repeated item counts once, and a null ``item_id`` is an id like any other.
+
+    A row without an id is left out, and a repeated id counts once, with its greatest text. A null
+    text is empty, a long one is taken whole, and other columns are ignored. Without documents
+    there are no rows.
     """
     if window < 1:
         raise ValueError("window must be positive")

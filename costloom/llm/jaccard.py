@@ -43,7 +43,11 @@ class JaccardJoin:
 
     Words are the runs between ASCII white space, with A to Z in lower case. A text of fewer than
     ``n`` words is one shingle; one without words has none and links with nothing, not even its
-    copies. A similarity equal to the threshold links. Odd rows follow the package's rules.
+    copies. A similarity equal to the threshold links.
+
+    A row without an id is left out, and a repeated id counts once, with its greatest text. A null
+    text is empty, a long one is taken whole, and other columns are ignored. Without documents
+    there are no rows.
 
     The other settings change only the cost. One-deletion neighbourhoods are indexed for
     ``neighbourhood_share`` of the segments, since they are by far the larger part of the index.

@@ -27,7 +27,7 @@ from costloom.session import materialize
 # All that is collected or broadcast is bounded by this number, squared at most.
 _MOST_PIVOTS = 512
 _SAMPLE_PER_PIVOT = 16
-_PIVOT_ROUNDS = 5
+_PIVOT_STEPS = 5
 _ROWS_PER_PRODUCT = 256
 # Distances on the unit sphere are good to about 1e-8; bounds are widened well beyond that.
 _SLACK = 1e-6
@@ -144,7 +144,7 @@ def _choose_pivots(candidates: DataFrame) -> tuple[np.ndarray, float]:
     sample = candidates.orderBy(F.xxhash64("vec_id")).limit(n_pivots * _SAMPLE_PER_PIVOT)
     points = _on_sphere(_matrix(sample.toArrow()["embedding"], dimension), longest)
     pivots = points[:n_pivots].copy()
-    for _ in range(_PIVOT_ROUNDS):
+    for _ in range(_PIVOT_STEPS):
         nearest = _distances(points, pivots).argmin(axis=1)
         for cell in np.unique(nearest):
             pivots[cell] = points[nearest == cell].mean(axis=0)

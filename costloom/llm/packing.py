@@ -33,6 +33,8 @@ _SEQUENCES = pa.schema(
     }
 )
 _POOL_DOCUMENTS = 2**17
+# Beyond this, a task packs several pools one after the other.
+_MOST_TASKS = 2**16
 _TOKENS_PER_BATCH = 2**19
 
 
@@ -73,8 +75,11 @@ def pack(
     Returns ``sequence_id`` (unique, with gaps), ``n_tokens``, ``n_padding``, ``cost``, ``pieces``
     and ``ids`` as little-endian unsigned 32-bit integers. The ids are padded to ``capacity``
     unless their number is a power of two. Each document ends with ``end_id``, which is all that
-    an empty one holds; among equally long ones the smaller id is placed first. Odd rows follow
-    the package's rules.
+    an empty one holds; among equally long ones the smaller id is placed first.
+
+    A row without an id is left out, and a repeated id counts once, with its greatest text. A null
+    text is empty, a long one is taken whole, and other columns are ignored. Without documents
+    there are no rows.
     """
     if capacity < 1:
         raise ValueError("capacity must be positive")
@@ -105,7 +110,7 @@ def pack(
             yield pa.RecordBatch.from_pylist(records, _SEQUENCES)
 
     pools = texts.withColumn("pool", F.pmod(F.xxhash64("doc_id"), F.lit(n_pools)).cast("int"))
-    dealt = pools.repartitionById(n_pools, "pool")
+    dealt = pools.repartitionById(min(n_pools, _MOST_TASKS), "pool")
     return dealt.groupBy("pool").applyInArrow(pack_pool, from_arrow_schema(_SEQUENCES))
 
 

@@ -61,7 +61,11 @@ def remove_repeats(
     Texts are taken as UTF-8 bytes, and matches never cross documents. Repeats are judged on the
     input, and repeats within one document stay. Returns per document ``doc_id``, ``n_bytes``, the
     maximal ``removed`` spans with exclusive ends, and the bytes that are ``kept``, which may cut
-    through a character. Shorter texts stay whole. Odd rows follow the package's rules.
+    through a character. Shorter texts stay whole.
+
+    A row without an id is left out, and a repeated id counts once, with its greatest text. A null
+    text is empty, a long one is taken whole, and other columns are ignored. Without documents
+    there are no rows.
 
     About ``merge_bytes`` are merged at a time, and groups above ``group_bytes`` are split.
     Neither setting changes the result.

@@ -96,7 +96,11 @@ def find_pii(docs: DataFrame, tagger: PiiTagger) -> DataFrame:
     """Each document's personal data as ``spans``, and its ``redacted`` text if it has any.
 
     Tagged entities have at most 16 tokens and never overlap one another; the spans of the rules
-    may. An empty text has none. Odd rows follow the package's rules.
+    may. An empty text has none.
+
+    A row without an id is left out, and a repeated id counts once, with its greatest text. A null
+    text is empty, a long one is taken whole, and other columns are ignored. Without documents
+    there are no rows.
     """
     return scan(docs, TRIGGER, tagger.find)
 

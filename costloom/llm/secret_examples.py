@@ -1,4 +1,4 @@
-"""Labelled findings from which a secret scanner can learn before anyone has reviewed one."""
+"""Labelled findings from which a secret scanner can learn before anyone has labelled one."""
 
 import re
 import string

@@ -94,7 +94,11 @@ def find_secrets(docs: DataFrame, scanner: SecretScanner) -> DataFrame:
     """Each document's secrets as ``spans``, and its ``redacted`` text if it has any.
 
     Spans of different kinds may overlap. An empty text has none, and a candidate of any length
-    is read whole. Odd rows follow the package's rules.
+    is read whole.
+
+    A row without an id is left out, and a repeated id counts once, with its greatest text. A null
+    text is empty, a long one is taken whole, and other columns are ignored. Without documents
+    there are no rows.
     """
     return scan(docs, HINT, scanner.find)
 

@@ -52,8 +52,11 @@ def write_tokens(
     Each document ends with ``end_id``, which is all that an empty one holds. A block is packed at
     the width that fits ``percentile`` percent of its ids. A shard ends with the batch of documents
     that brings it to ``shard_tokens``. The folder must be on a file system that both Spark and
-    PyArrow reach from every executor, and must not hold a manifest yet. Without documents, the
-    manifest is empty. Odd rows follow the package's rules.
+    PyArrow reach from every executor, and must not hold a manifest yet.
+
+    A row without an id is left out, and a repeated id counts once, with its greatest text. A null
+    text is empty, a long one is taken whole, and other columns are ignored. Without documents
+    there are no rows.
     """
     if not 0 <= percentile <= 100:
         raise ValueError("percentile must lie between 0 and 100")

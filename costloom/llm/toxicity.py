@@ -104,7 +104,11 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """Each document's ``log_ratio`` per word and its ``score``, the probability of being toxic.
 
     Only the text counts, without its case and punctuation. An empty text scores like one of
-    neutral words. Odd rows follow the package's rules.
+    neutral words.
+
+    A row without an id is left out, and a repeated id counts once, with its greatest text. A null
+    text is empty, a long one is taken whole, and other columns are ignored. Without documents
+    there are no rows.
     """
     logit = model.calibration.slope * F.col("log_ratio") + model.calibration.intercept
     return _ratios(texts_of(docs), model).withColumn("score", 1 / (1 + F.exp(-logit)))
