@@ -2,6 +2,10 @@
 
 Each stage takes the documents that the one before it kept. Its result is written to the shared
 folder and read again, so that a lost executor never costs more than part of one stage.
+
+Every stage leaves out rows without a ``doc_id``, and of rows that repeat an id takes the one with
+the greatest text. Long texts are taken whole, and an empty table stays empty. All stages but the
+last pass every column on, whatever its name.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,27 +22,36 @@ from costloom.sources.tables import ParquetFolder
 
 
 def without_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that a model trained on the table ``labels`` takes for toxic."""
+    """Drop the documents that a model trained on the table ``labels`` takes for toxic.
+
+    Null and empty texts count as neutral. Without labels of both classes, all documents stay.
+    """
     return drop_toxic(docs, train_toxicity(docs, ParquetFolder(spark, sf_dir).read("labels")))
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first of each group of documents linked by 80% of their five-word shingles."""
+    """Keep the first of each group of documents linked by 80% of their five-word shingles.
+
+    Texts without words link with nothing, so all of them stay.
+    """
     return drop_near_duplicates(docs)
 
 
 def without_benchmark_items(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold an item of the table ``benchmark``."""
+    """Drop the documents that hold an item of the table ``benchmark``; empty ones hold none."""
     return decontaminate(docs, ParquetFolder(spark, sf_dir).read("benchmark"))
 
 
 def without_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep every document, with a marker in place of each secret."""
+    """Keep every document, with a marker in place of each secret. A null text stays null."""
     return redact_secrets(docs, train_scanner(bootstrap_findings(docs)))
 
 
 def packed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The token ids of every document, piece by piece, placed in sequences of 2,048."""
+    """The token ids of every document, piece by piece, placed in sequences of 2,048.
+
+    A null or empty text gives one piece, which holds only the end id.
+    """
     return pieces_of(pack(docs, tokenizer_path("word_bpe_49k.json"), end_id=1))
 
 
