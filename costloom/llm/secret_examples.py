@@ -55,6 +55,9 @@ def _findings(random: Random, text: str, count: int) -> list[dict]:
 def _invented(random: Random, text: str) -> tuple[str, str, str, bool]:
     before, after = surroundings(random, text)
     words = _WORDS + re.findall("[a-z]{3,}", before + after)
+    if random.random() < 0.3:
+        # Values also stand in lists and tables, and their neighbours must not count against them.
+        before, after = f"{before} {_neighbour(random)}", f"{_neighbour(random)} {after}"
     is_secret, draw = random.random() < 0.5, random.random()
     if is_secret and draw < 0.1:
         scheme = random.choice(["postgres", "mysql", "https", "redis", "ftp"])
@@ -73,6 +76,10 @@ def _invented(random: Random, text: str) -> tuple[str, str, str, bool]:
     return before + gaps[0] + cue + quote, value, quote + gaps[1] + after, is_secret
 
 
+def _neighbour(random: Random) -> str:
+    return fill(random, random.choice(["", "#" * 16, "(###) ###-####", "1##.##.1##.##", "%" * 12]))
+
+
 def _token(random: Random) -> str:
     alphabet = string.ascii_letters + string.digits + random.choice(["", "", "+/", "_-", "._-"])
     body = "".join(random.choices(alphabet, k=random.randint(18, 64)))
@@ -104,7 +111,8 @@ def _look_alike(random: Random, words: list[str]) -> str:
         f"{some[0]}#.{some[1]}." + random.choice(["com", "org", "example.com"]),
         "".join(some) + random.choice([".##", "#", ".#"]),
         "%%%%%%%%-%%%%-4%%%-%%%%-%%%%%%%%%%%%",
-        "#" * random.randint(16, 24),
+        "#" * 16,
+        "#" * random.randint(17, 24),
         random.choice(["20##-0#-1#T1#.##.##Z", "1##.1##.1##.1##/##", "#.###############"]),
         random.choice(["^^^-20##-########", "978-#-####-####-#", "####-####-####-####"]),
     ]
