@@ -44,7 +44,7 @@ def ingest_table(
         if not names:
             raise NoFilesError(f"no file for table {table_name} in {source_folder} has a header")
         lines, texts = files.values(names), {name.lower() for name in text_columns}
-        types, counts = _survey(lines, len(names))
+        types, counts = _types_and_counts(lines, len(names))
 
         def column(number: int, name: str) -> str:
             if name not in texts:
@@ -58,7 +58,7 @@ def ingest_table(
     return counts
 
 
-def _survey(lines: DataFrame, width: int) -> tuple[list[str], LineCounts]:
+def _types_and_counts(lines: DataFrame, width: int) -> tuple[list[str], LineCounts]:
     """For each column the first type that all of its values fit, and the lines of each shape."""
     values = ", ".join(f"value_{number}" for number in range(width))
     cells = f"posexplode_outer(if(shape = 'record', array({values}), NULL)) AS (column_no, value)"

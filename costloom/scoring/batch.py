@@ -28,7 +28,7 @@ from costloom.schema import (
     record,
 )
 from costloom.session import local_frame, materialize, union_all
-from costloom.sources.keyed import KeyedTable, is_keyed
+from costloom.sources.keyed import KeyedTable, current_rows, is_keyed
 from costloom.sources.tables import Tables
 from costloom.sources.warehouse import Warehouse
 from costloom.tracking.registry import ModelVersion, load_as_of, load_version
@@ -60,11 +60,15 @@ def store_predictions(warehouse: Warehouse, features: DataFrame, version: ModelV
     """Overwrite the predictions table for these rows; with one row per patient if it is keyed."""
     scored = scored_by(features, version).select(*_PREDICTION_COLUMNS)
     if is_keyed(warehouse, PREDICTIONS_TABLE):
-        KeyedTable(warehouse, PREDICTIONS_TABLE).overwrite(scored.dropna(subset=KEY).distinct())
+        KeyedTable(warehouse, PREDICTIONS_TABLE).overwrite(_one_per_patient(scored))
     else:
         warehouse.replace(PREDICTIONS_TABLE, scored)
 
 
+def _one_per_patient(scored: DataFrame) -> DataFrame:
+    return scored.dropna(subset=KEY).distinct()
+
+
 def roll_back(
     warehouse: Warehouse,
     version_no: int,
@@ -76,7 +80,7 @@ def roll_back(
     The registry stays as it is. Returns each patient's replaced and new version and prediction.
     """
     version = load_version(registry or warehouse, model_name, version_no)
-    stored = warehouse.read(PREDICTIONS_TABLE)
+    stored = current_rows(warehouse, PREDICTIONS_TABLE)
     old = stored.selectExpr(KEY, "version_no AS from_version", "prediction AS old_prediction")
     old = materialize(old.distinct())
     store_predictions(warehouse, stored, version)
@@ -114,10 +118,14 @@ def rescore_changed(
     """Upsert predictions for the patients that are new, or whose counts or model have changed.
 
     ``features`` has one row per patient. Returns the patients that were scored, with their
-    ``old_prediction`` and their new one.
+    ``old_prediction`` and their new one. A table that a full scoring wrote is first given a key.
     """
     version = load_version(registry or warehouse, model_name, version_no)
     schema = scored_by(features, version).select(*_PREDICTION_COLUMNS).schema
+    if warehouse.exists(table_name) and not is_keyed(warehouse, table_name):
+        scored = warehouse.read(table_name).select(*_PREDICTION_COLUMNS)
+        warehouse.replace(table_name, _one_per_patient(scored))
+        KeyedTable.adopt(warehouse, table_name, [KEY])
     table = KeyedTable.create(
         warehouse, table_name, schema, [KEY], "each patient's latest prediction"
     )

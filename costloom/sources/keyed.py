@@ -65,6 +65,13 @@ class KeyedTable:
         table._define_view()
         return table
 
+    @classmethod
+    def adopt(cls, warehouse: Warehouse, name: str, keys: Sequence[str]) -> "KeyedTable":
+        """Give an existing table a primary key, which its rows have to respect."""
+        _check_keys(warehouse.read(name), name, keys)
+        warehouse.set_properties(name, {_PRIMARY_KEY: ",".join(keys)})
+        return cls(warehouse, name)
+
     def read(self) -> DataFrame:
         """The current rows."""
         settled = self.warehouse.read(self.name)
@@ -164,15 +171,7 @@ class KeyedTable:
         return rows.select(*stored.columns)
 
     def _check_keys(self, rows: DataFrame) -> int:
-        """Raise if a key is null or repeated; return the size of all keys in bytes otherwise."""
-        null_key, size = _is_null(self.keys), F.col("count")
-        per_key = rows.groupBy(*self.keys).count()
-        [(null_key_rows, repeated_keys, key_bytes)] = per_key.agg(
-            F.sum(F.when(null_key, size)), F.count_if(~null_key & (size > 1)), byte_size(*self.keys)
-        ).collect()
-        if null_key_rows or repeated_keys:
-            raise KeyViolationError(self.name, null_key_rows or 0, repeated_keys)
-        return key_bytes
+        return _check_keys(rows, self.name, self.keys)
 
 
 def is_keyed(warehouse: Warehouse, name: str) -> bool:
@@ -206,6 +205,18 @@ def key_problems(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return per_key.where(null_key | (F.col("row_count") > 1)).select(problem.alias("problem"), "*")
 
 
+def _check_keys(rows: DataFrame, name: str, keys: Sequence[str]) -> int:
+    """Raise if a key is null or repeated; return the size of all keys in bytes otherwise."""
+    null_key, size = _is_null(keys), F.col("count")
+    per_key = rows.groupBy(*keys).count()
+    [(null_key_rows, repeated_keys, key_bytes)] = per_key.agg(
+        F.sum(F.when(null_key, size)), F.count_if(~null_key & (size > 1)), byte_size(*keys)
+    ).collect()
+    if null_key_rows or repeated_keys:
+        raise KeyViolationError(name, null_key_rows or 0, repeated_keys)
+    return key_bytes
+
+
 def _version(settled: DataFrame) -> str:
     """A name for a table's content: every write gives its files new names."""
     return min(settled.inputFiles(), default="").rpartition("/")[2]

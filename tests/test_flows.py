@@ -9,14 +9,15 @@ from costloom.features import prepare, store
 from costloom.ingest import incremental
 from costloom.plans import flows
 from costloom.plans.queries import retrain_and_promote
-from costloom.schema import FEATURE_TABLE, PREDICTIONS_TABLE, PREPARED_TABLE
+from costloom.schema import FEATURE_TABLE, MODEL_NAME, PREDICTIONS_TABLE, PREPARED_TABLE
 from costloom.scoring import batch
+from costloom.sources.keyed import REWRITE_BYTES_SETTING
 from costloom.sources.tables import ParquetFolder
 from costloom.tracking.recording import copy_run_store
-from costloom.tracking.registry import copy_registry, load_latest
+from costloom.tracking.registry import copy_registry, load_latest, load_newest
 from costloom.training.search import Search, retrain_with_lookup, search_results, top_trial
 from costloom.training.space import Trial
-from tests.support import Stop, assert_same_rows, rows_of, utc
+from tests.support import Stop, assert_same_rows, rows_of, settings, utc
 
 SOURCES = ("claims", "immunizations", "encounters", "medications", "procedures")
 
@@ -168,3 +169,15 @@ def test_nightly_flow_survives_a_stop_in_each_step_and_then_changes_nothing(
     files = {table: warehouse.read(table).inputFiles() for table in stops}
     assert flows.take_deliveries(warehouse, str(csv_folder), tables).files == 0
     assert files == {table: warehouse.read(table).inputFiles() for table in stops}
+
+
+def test_full_scoring_nightly_flow_and_rollback_share_one_table(warehouse, tables, csv_folder):
+    incremental.append_files(warehouse, str(csv_folder))
+    prepare.prepare(warehouse)
+    batch.score_prepared(warehouse, tables)
+    second_night(csv_folder)
+    with settings(warehouse.spark, {REWRITE_BYTES_SETTING: "0"}):
+        flows.take_deliveries(warehouse, str(csv_folder), tables)
+    newest, previous = (each.version_no for each in load_newest(tables, MODEL_NAME, 2))
+    changes = batch.roll_back(warehouse, previous, tables).groupBy("from_version", "version_no")
+    assert rows_of(changes.count()) == [(newest, previous, 101)]

@@ -5,6 +5,7 @@ from pyspark.errors import SparkRuntimeException
 
 from costloom.errors import JobError, KeyViolationError, SchemaMismatchError
 from costloom.features.prepare import prepared_patients
+from costloom.features.store import look_up
 from costloom.schema import EVENT_SOURCES
 from costloom.sources.keyed import KeyedTable
 from costloom.sources.warehouse import Warehouse
@@ -144,6 +145,14 @@ def test_upsert_inserts_and_replaces(spark, table):
     assert rows_of(table.read()) == [("a", 1, "old"), ("b", 0, None), ("c", 0, "new")]
 
 
+def test_features_are_looked_up_by_a_key_of_another_name(spark, table):
+    rows = spark.createDataFrame([("a",), ("A",), (None,)], "owner string")
+    found = look_up(rows, table, ["age"], lookup_key="owner")
+    assert rows_of(found) == [("A", None, False), ("a", 1, True), (None, None, False)]
+    with pytest.raises(SchemaMismatchError, match="cannot stand for the key"):
+        look_up(rows, table, lookup_key=["owner", "year"])
+
+
 def test_older_row_never_replaces_a_newer_one(spark, table):
     changes = frame(spark, ("a", 2, "x"), ("a", 2, "y"), ("a", 2, None), ("b", 4, "late"))
     for _ in range(2):
