@@ -94,7 +94,7 @@ def pack(
         encoder, tokens = new_encoder(), {}
         for batch in text_batches(batches):
             ids, lengths = encoder.encode(batch["text"])
-            apart = np.split(ids, offsets_of(lengths)[1:-1])
+            apart = np.split(ids.astype(np.min_scalar_type(ids.max())), offsets_of(lengths)[1:-1])
             tokens.update(zip(batch["doc_id"].to_pylist(), apart, strict=True))
         documents = sorted(tokens.items())
         sequences = balance([len(ids) for _, ids in documents], capacity, cost)

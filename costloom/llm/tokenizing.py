@@ -20,7 +20,7 @@ _PROBE = "It's  a\ttest, O'Neil.\n\n 12 345 é \u0301x   so?! ΟΔΟΣ 字 \r\ne
 
 # A slot of the cache is one row of 16 numbers: a word's bytes and length, its count of ids, and
 # the ids. A word has only one possible slot, and drives out whichever word was there.
-_SLOT_BITS = 19
+_SLOT_BITS = 18
 _KEY_NUMBERS, _MOST_IDS = 6, 9
 _SLOT_NUMBERS = _KEY_NUMBERS + 1 + _MOST_IDS
 
@@ -35,7 +35,7 @@ class Encoder:
 
     Most tokenizers never merge across the edge of a word, so that a text's ids are those of its
     words in a row. That is tried on probe texts; a tokenizer that fails is given whole texts.
-    Encoders that are given the same ``memory`` share one cache of 32 MB.
+    Encoders that are given the same ``memory`` share one cache of 16 MB.
     """
 
     def __init__(self, tokenizer: Tokenizer, memory: dict, end_id: int):
