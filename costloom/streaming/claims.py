@@ -25,6 +25,7 @@ HELD_CLAIMS = "held_claims"
 ARRIVED_PATIENTS = "arrived_patients"
 
 _BATCHES_PER_CLEARING = 50
+_CLAIM = ["claim_id", "start_at"]
 
 
 def start_csv_load(landing: Landing) -> StreamingQuery:
@@ -71,35 +72,26 @@ def start_monthly_counts(landing: Landing) -> StreamingQuery:
     """Keep the number of distinct claims, and of their copies, per month of service.
 
     ``dropDuplicates`` would send all copies of a claim to one task. An aggregation combines them
-    before the shuffle, and a claim is new if this batch is the only one to have seen it. The same
-    aggregation counts each month's rows, in a group that has no claim id.
+    before the shuffle, and hands each claim's rows so far to the sink beside the batch's own.
     """
-    claim = ["event_month", "claim_id", "start_at"]
-    rows = (
-        landing.read("claims")
-        .select("claim_id", "start_at")
-        .dropna()
-        .withColumns({"event_month": utc_month("start_at"), "batch_time": F.current_timestamp()})
-    )
-    tallies = rows.groupingSets([claim, ["event_month"]], *claim).agg(
-        F.count("*").alias("row_count"),
-        (F.min("batch_time") == F.max("batch_time")).alias("is_new"),
-    )
+    rows = landing.read("claims").select(*_CLAIM).dropna()
+    tallies = rows.groupBy(*_CLAIM).agg(F.count("*").alias("rows_so_far"))
+    both = tallies.unionByName(rows, allowMissingColumns=True)
     sink = partial(count_monthly_batch, landing.warehouse)
-    return landing.start(MONTHLY_CLAIMS, tallies, sink, "update")
+    return landing.start(MONTHLY_CLAIMS, both, sink, "update")
 
 
-def count_monthly_batch(warehouse: Warehouse, tallies: DataFrame, batch_id: int) -> None:
-    """Add the batch's new claims to their months; a month's other rows so far are copies."""
-    months = tallies.groupBy("event_month").agg(
-        F.expr("count_if(claim_id IS NOT NULL AND is_new) AS claim_count"),
-        F.expr("max(row_count) FILTER (WHERE claim_id IS NULL) AS row_count"),
+def count_monthly_batch(warehouse: Warehouse, batch: DataFrame, batch_id: int) -> None:
+    """Add a batch to the months. A claim is new if all of its rows so far came in this batch."""
+    claims = batch.groupBy(*_CLAIM).agg(
+        F.count_if(F.isnull("rows_so_far")).alias("arrived"),
+        F.max("rows_so_far").alias("rows_so_far"),
+    )
+    new = F.count_if(F.col("arrived") == F.col("rows_so_far"))
+    months = claims.groupBy(utc_month("start_at").alias("event_month")).agg(
+        new.alias("claim_count"), (F.sum("arrived") - new).alias("copy_count")
     )
-    totals = [
-        F.sum("claim_count").alias("claim_count"),
-        (F.max("row_count") - F.sum("claim_count")).alias("copy_count"),
-        F.max("row_count").alias("row_count"),
-    ]
+    totals = [F.sum(name).alias(name) for name in ("claim_count", "copy_count")]
     add_batch(warehouse, MONTHLY_CLAIMS, "event_month", months, totals, batch_id)
 
 

@@ -38,6 +38,17 @@ def test_repeated_batch_changes_nothing(spark, odd_dir, monkeypatch, query):
     assert delivered == [0, 1, 1, 2]
 
 
+def test_a_claim_counts_once_wherever_its_copies_arrive(spark, warehouse, tmp_path):
+    landing, months = Landing(warehouse, str(tmp_path)), []
+    for claim_ids in ([1, 1], [1, 1, 2, 2, 2], [2]):
+        rows = [(claim_id, utc("2024-03-09")) for claim_id in claim_ids]
+        arriving = spark.createDataFrame(rows, "claim_id long, start_at timestamp")
+        arriving.write.parquet(f"{tmp_path}/claims", "append")
+        claims.start_monthly_counts(landing).awaitTermination()
+        months += rows_of(warehouse.read(claims.MONTHLY_CLAIMS).select("claim_count", "copy_count"))
+    assert months == [(1, 1), (2, 5), (2, 6)]
+
+
 def test_claim_waits_across_stops_and_is_released_once(spark, warehouse, tmp_path):
     folder = write_tables(
         tmp_path / "tables",
