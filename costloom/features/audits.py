@@ -70,11 +70,18 @@ def key_audit(tables: Tables) -> DataFrame:
 
 
 def resent_rows(tables: Tables) -> DataFrame:
-    """The patients whose counts include rows that are equal in all but their load time."""
+    """The patients whose counts include rows that are equal in all but their load time.
+
+    Notes can be far longer than the rest of a row, so they are compared by their SHA-256.
+    """
+
+    def compared(column: str) -> Column:
+        return F.unhex(F.sha2(column, 256)) if column == "note" else F.col(column)
+
     distinct_events = union_all(
         read_declared(tables, source.table, *CSV_SCHEMAS[source.table].names)
         .where(f"{source.key} IS NOT NULL")
-        .groupBy(*CSV_SCHEMAS[source.table].names)
+        .groupBy(*map(compared, CSV_SCHEMAS[source.table].names))
         .count()
         .selectExpr(f"{number} AS source", f"{source.key} AS {KEY}", "count AS copies")
         for number, source in enumerate(EVENT_SOURCES)
