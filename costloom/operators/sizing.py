@@ -29,7 +29,8 @@ def spread_out(scan: DataFrame, *columns: str) -> DataFrame:
     """Deal out a scan that may not occupy all cores, ahead of costly work on each of its rows.
 
     A scan of more splits than there are cores is left alone, so large tables are never shuffled.
+    The test reads no column, and stops at the first row of such a further split.
     """
-    if scan.rdd.getNumPartitions() > scan.sparkSession.sparkContext.defaultParallelism:
-        return scan
-    return scan.hint("rebalance", *columns)
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    further = scan.select(F.spark_partition_id().alias("split")).where(F.col("split") >= cores)
+    return scan.hint("rebalance", *columns) if further.isEmpty() else scan
