@@ -13,6 +13,9 @@ chance differences among millions of harmless words would drown the few that mat
 
 A unit ``u`` is a marker word, or else all other words with the same stem, which then share its
 probability as they do in ``shared``. Rare forms of one insult thus pool their evidence.
+
+The ratio of a short text varies more by chance than that of a long one. It is therefore divided
+by its standard error before a sigmoid turns it into a probability.
 """
 
 import math
@@ -43,6 +46,8 @@ _LEAST_SIGHTINGS = 3
 _CALIBRATION_FOLDS = 5
 # A text counts as having so many more neutral words, lest one word decide a very short text.
 _NEUTRAL_WORDS = 10
+# Texts also differ by topic, so no ratio is surer than a mean of so many independent words.
+_MOST_INDEPENDENT_WORDS = 1000
 _SKETCH_BITS = 31
 # A word's id has the hash of its stem in the high half and its own in the low half. Both are odd,
 # so that stems (the high half alone) and contexts (the low half alone) are keys of their own.
@@ -91,9 +96,9 @@ def train_toxicity(
     with staged(_counts(labelled.where(~held_back))) as counts:
         model = ToxicityModel(*_log_ratios(counts, smoothing), Sigmoid(0.0, -math.inf))
     for examples in (labelled.where(held_back), labelled):
-        # Ratios lie within a few dozen of 0, so rounding them bounds this histogram.
+        # Evidence lies within a thousand of 0, so rounding it bounds this histogram.
         ratios = _ratios(examples, model).join(known, "doc_id")
-        bins = ratios.groupBy(F.round("log_ratio", 3), "toxic").count().collect()
+        bins = ratios.groupBy(F.round("evidence", 2), "toxic").count().collect()
         if len({toxic for _, toxic, _ in bins}) == 2:
             columns = map(np.array, zip(*sorted(bins), strict=True))
             return model._replace(calibration=fit_sigmoid(*columns))
@@ -110,8 +115,9 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     text is empty, a long one is taken whole, and other columns are ignored. Without documents
     there are no rows.
     """
-    logit = model.calibration.slope * F.col("log_ratio") + model.calibration.intercept
-    return _ratios(texts_of(docs), model).withColumn("score", 1 / (1 + F.exp(-logit)))
+    logit = model.calibration.slope * F.col("evidence") + model.calibration.intercept
+    score = 1 / (1 + F.exp(-logit))
+    return _ratios(texts_of(docs), model).select("doc_id", "log_ratio", score.alias("score"))
 
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = 0.3) -> DataFrame:
@@ -281,11 +287,18 @@ def _pair_weights(counts: DataFrame, lower_order: DataFrame, smoothing: Smoothin
 
 
 def _ratios(texts: DataFrame, model: ToxicityModel) -> DataFrame:
-    """Each text's ``log_ratio``. The weights are broadcast if they fit, and joined otherwise."""
+    """Each text's ``log_ratio``, and as ``evidence`` how surely it exceeds that of neutral words.
+
+    The weights are broadcast if they fit, and joined otherwise.
+    """
     texts = texts.select("doc_id", "text")
     weigh = _weigh_in_place if fits_broadcast(model.weights) else _weigh_by_join
-    per_word = F.col("weight") / (F.col("n_words") + _NEUTRAL_WORDS) + model.baseline
-    return weigh(texts, model.weights).select("doc_id", per_word.alias("log_ratio"))
+    n_words = F.col("n_words") + _NEUTRAL_WORDS
+    excess = F.col("weight") / n_words
+    error = F.sqrt(1 / n_words + 1 / _MOST_INDEPENDENT_WORDS)
+    return weigh(texts, model.weights).select(
+        "doc_id", (model.baseline + excess).alias("log_ratio"), (excess / error).alias("evidence")
+    )
 
 
 def _weigh_in_place(texts: DataFrame, weights: DataFrame) -> DataFrame:

@@ -81,6 +81,13 @@ def test_case_punctuation_and_unseen_forms_do_not_hide_an_insult(spark, model):
     assert scores[1] == scores[2] > 0.9 and scores[3] > 0.9 and scores[4] < 0.1
 
 
+def test_the_same_ratio_counts_for_more_in_a_longer_text(spark, model):
+    texts = {n: "blargh " * n + "ka " * (60 * n - 10) for n in (1, 10)}
+    short, long = sorted(score_toxicity(documents(spark, texts), model).collect())
+    assert short.log_ratio == pytest.approx(long.log_ratio)
+    assert short.score < 0.3 < long.score
+
+
 def test_odd_rows_score_the_same_by_broadcast_and_by_join(spark, corpus, model):
     docs = documents(spark, [*odd_rows(), (0, corpus[0])])
     in_place = score_toxicity(docs, model).collect()
