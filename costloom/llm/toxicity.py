@@ -49,6 +49,8 @@ _NEUTRAL_WORDS = 10
 # Texts also differ by topic, so no ratio is surer than a mean of so many independent words.
 _MOST_INDEPENDENT_WORDS = 1000
 _SKETCH_BITS = 31
+# Counting a batch takes some forty times its bytes; a larger one saves little of the shuffle.
+_COUNTED_BYTES = 2**21
 # A word's id has the hash of its stem in the high half and its own in the low half. Both are odd,
 # so that stems (the high half alone) and contexts (the low half alone) are keys of their own.
 _LOW_HALF = 2**32 - 1
@@ -151,7 +153,7 @@ def _tokens(texts: pa.Array) -> _Tokens:
 
 def _count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Each pair's documents by class, and a sketch of the words before it in toxic ones."""
-    for batch in text_batches(batches, 2**22):
+    for batch in text_batches(batches, _COUNTED_BYTES):
         tokens = _tokens(batch["text"])
         toxic = batch["toxic"].to_numpy(zero_copy_only=False)[tokens.owner]
         before = np.where(changes(tokens.owner), _TEXT_START, np.roll(tokens.context, 1))
