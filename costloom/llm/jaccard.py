@@ -307,12 +307,11 @@ def _verify(
     seats = stored_side(visited.select(*both.columns, F.explode(parts).alias("part")))
 
     def link(tile: pa.Table) -> pa.Table:
-        resides = tile["resides"].to_numpy()
-        sides = tile.filter(~resides), tile.filter(resides)
-        found = np.nonzero(similar(*[side["text"].to_pylist() for side in sides], n, threshold))
-        ends = [side["doc_id"].to_numpy()[rows] for side, rows in zip(sides, found, strict=True)]
+        doc_ids, resides = tile["doc_id"].to_numpy(), tile["resides"].to_numpy()
+        rows, columns = np.nonzero(similar(tile["text"].combine_chunks(), resides, n, threshold))
+        ends = doc_ids[~resides][rows], doc_ids[resides][columns]
         links = [ids[ends[0] != ends[1]] for ids in ends] if all_links else spanning_links(*ends)
         return pa.table(list(links), ["visitor", "resident"])
 
-    seated = texts.withColumn("text", F.col("text").cast("binary")).join(seats, "doc_id")
-    return seated.groupBy("block", "part").applyInArrow(link, "visitor long, resident long")
+    tiles = texts.join(seats, "doc_id").groupBy("block", "part")
+    return tiles.applyInArrow(link, "visitor long, resident long")

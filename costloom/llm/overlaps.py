@@ -1,47 +1,59 @@
 """Exact Jaccard similarity between two bounded groups of texts."""
 
-from collections import Counter
 from fractions import Fraction
-from itertools import chain
+from itertools import pairwise
 
 import numpy as np
+import pyarrow as pa
 
-from costloom.llm.arrays import owners_of
+from costloom.llm.arrays import changes, offsets_of, owners_of, ranges
+from costloom.llm.words import split_words
 
-_SHINGLES_PER_PRODUCT = 2048
+_SHINGLES_PER_PRODUCT = 1024
 
 
-def shingle_set(text: bytes, n: int) -> set[tuple[bytes, ...]]:
-    """The distinct runs of ``n`` words; all words as one if there are fewer, but at least one."""
-    words = text.lower().split()
-    return set(zip(*[words[place:] for place in range(min(n, len(words)))], strict=False))
+def similar(texts: pa.Array, on_right: np.ndarray, n: int, threshold: Fraction) -> np.ndarray:
+    """Whether each non-empty text on the left reaches the threshold with each one on the right."""
+    distinct = texts.dictionary_encode()
+    numbers = distinct.indices.to_numpy()
+    rows, columns = numbers[~on_right], numbers[on_right]
+    shingle, owner = _numbered_shingles(distinct.dictionary, n)
+    sizes = np.bincount(owner, minlength=len(distinct.dictionary))
 
-
-def similar(left: list[bytes], right: list[bytes], n: int, threshold: Fraction) -> np.ndarray:
-    """Whether each non-empty left text reaches the threshold with each right one."""
-    numbers = {text: number for number, text in enumerate(dict.fromkeys(left + right))}
-    rows, columns = (np.array([numbers[text] for text in side], np.int64) for side in (left, right))
-    sets = [shingle_set(text, n) for text in numbers]
-    sizes = np.array([len(shingles) for shingles in sets])
-
-    # A shingle of a single text is in no intersection, and near copies have few others.
-    counts = Counter(chain.from_iterable(sets))
-    shared = [shingle for shingle, count in counts.items() if count > 1]
-    codes = dict(zip(shared, range(len(shared)), strict=True))
-    held = [[codes[shingle] for shingle in codes.keys() & shingles] for shingles in sets]
-    owner = owners_of([len(own) for own in held])
-    chunk, code = np.divmod(np.fromiter(chain(*held), np.int64), _SHINGLES_PER_PRODUCT)
-
-    common = np.zeros((len(rows), len(columns)), np.int64)
-    for number in range(chunk.max(initial=-1) + 1):
-        incidence = np.zeros((len(sets), min(len(shared), _SHINGLES_PER_PRODUCT)), np.float32)
-        incidence[owner[chunk == number], code[chunk == number]] = 1
-        common += (incidence[rows] @ incidence[columns].T).astype(np.int64)
+    # A shingle of a single text is in no intersection, and one of all texts is in each.
+    holders = np.bincount(shingle)
+    common = np.full((len(rows), len(columns)), np.count_nonzero(holders == len(sizes)))
+    telling = ((holders > 1) & (holders < len(sizes)))[shingle]
+    owner = owner[telling]
+    chunk, code = np.divmod(np.cumsum(changes(shingle[telling])) - 1, _SHINGLES_PER_PRODUCT)
+    for first, end in pairwise([*np.flatnonzero(changes(chunk)), len(chunk)]):
+        incidence = np.zeros((len(sizes), code[end - 1] + 1), np.float32)
+        incidence[owner[first:end], code[first:end]] = 1
+        common += (incidence[rows] @ incidence[columns].T).astype(np.int32)
     union = sizes[rows, None] + sizes[columns] - common
     reached = common * threshold.denominator >= union * threshold.numerator
     return reached | (rows[:, None] == columns)
 
 
+def _numbered_shingles(texts: pa.Array, n: int) -> tuple[np.ndarray, np.ndarray]:
+    """Each distinct shingle of each text as a number, in ascending order, and that text's number.
+
+    Shingles are numbered word by word, so that unlike hashes no two of them can coincide.
+    """
+    words = split_words(texts)
+    starts = offsets_of(words.counts + n - 1)
+    padded = np.zeros(starts[-1], np.int64)
+    padded[ranges(starts[:-1], words.counts)] = words.codes + 1
+    counts = np.maximum(words.counts - n + 1, words.counts > 0)
+    firsts = ranges(starts[:-1], counts)
+    shingles = padded[firsts]
+    for place in range(1, n):
+        longer = shingles * (len(words.vocabulary) + 1) + padded[firsts + place]
+        shingles = pa.array(longer).dictionary_encode().indices.to_numpy().astype(np.int64)
+    held = np.sort(shingles * len(texts) + owners_of(counts))
+    return np.divmod(held[changes(held)], len(texts))
+
+
 def spanning_links(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """At most one link per id that connects the same ids as the given links do."""
     ids, ends = np.unique(np.stack([left, right]), return_inverse=True)

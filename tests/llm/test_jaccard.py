@@ -3,11 +3,15 @@ from fractions import Fraction
 from itertools import combinations
 from random import Random
 
+import numpy as np
 import pyarrow as pa
 import pytest
+from hypothesis import example, given, settings
+from hypothesis import strategies as st
 
 from costloom.llm import jaccard
 from costloom.llm.jaccard import JaccardJoin, drop_near_duplicates, similar_pairs
+from costloom.llm.overlaps import similar
 from costloom.llm.segments import DELETION, SET_SIZE, signatures
 from tests.llm.support import documents, edited, odd_rows, prose, texts_by_id
 from tests.support import rows_of
@@ -87,6 +91,23 @@ def test_a_similarity_at_the_threshold_links_and_the_first_document_stays(spark)
     assert rows_of(kept) == rows_of(docs.where("doc_id <> 2"))
 
 
+@settings(deadline=None, max_examples=300)
+@given(
+    sides=st.lists(st.tuples(st.text("abAÉé  \n\x0b\xa0", max_size=30), st.booleans()), min_size=1),
+    n=st.integers(1, 4),
+    threshold=st.fractions(Fraction(1, 10), 1, max_denominator=10),
+)
+@example([(prose(Random(6), n), n % 200 == 0) for n in range(2500, 3500, 100)], 3, Fraction(9, 10))
+def test_verification_equals_the_comparison_of_sets(sides, n, threshold):
+    texts, on_right = [f"{text}a" for text, _ in sides], np.array([side for _, side in sides])
+    sets = np.array([shingles(text, n) for text in texts])
+    expected = [
+        [Fraction(len(left & right), len(left | right)) >= threshold for right in sets[on_right]]
+        for left in sets[~on_right]
+    ]
+    assert similar(pa.array(texts), on_right, n, threshold).tolist() == expected
+
+
 def test_a_deletion_signature_equals_the_subset_of_the_smaller_set():
     numbers = [f"w{n}" for n in range(60)]
     texts = pa.record_batch({"doc_id": [1, 2], "text": [" ".join(numbers), " ".join(numbers[1:])]})
