@@ -1,7 +1,8 @@
 """Helpers to build small tables and to compare results."""
 
 import math
-from collections.abc import Iterable, Iterator, Mapping
+import pickle
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from datetime import UTC, datetime
 from itertools import compress
@@ -10,9 +11,12 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
+from pyspark import RDD
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import from_arrow_type, to_arrow_schema
 
+from costloom.boosting.cells import Cells
 from costloom.operators.sizing import BROADCAST_BYTES_SETTING
 from costloom.operators.skew import HOT_KEY_ROWS_SETTING
 from costloom.schema import TABLE_SCHEMAS
@@ -120,6 +124,30 @@ def assert_matches_sql(result: DataFrame, folder: str, sql: str) -> None:
     assert_same_rows(result, expected)
 
 
+def bytes_collected_per_node(job: Callable[[], object], passes: int = 3) -> float:
+    """The most bytes per open tree node that one of a training job's first passes collects."""
+    teach, collect, results, sizes = Cells.teach, RDD.collect, [], []
+
+    def noted_collect(rdd):
+        results.append(collect(rdd))
+        return results[-1]
+
+    def measured_teach(cells, learners):
+        nodes = sum(len(learner.ask().open_nodes) for learner in learners)
+        results.clear()
+        teach(cells, learners)
+        assert results
+        sizes.append(len(pickle.dumps(results)) / nodes)
+        if len(sizes) == passes:
+            raise Stop
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(Stop):
+        patch.setattr(RDD, "collect", noted_collect)
+        patch.setattr(Cells, "teach", measured_teach)
+        job()
+    return max(sizes)
+
+
 def executed_plan(rows: DataFrame) -> str:
     """The physical plan as Spark first draws it up."""
     return rows._jdf.queryExecution().executedPlan().toString()

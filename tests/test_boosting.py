@@ -16,7 +16,7 @@ from costloom.operators.metrics import rmse
 from costloom.schema import LABEL
 from tests import brute_force
 from tests.odd_tables import random_tree
-from tests.support import AS_IF_HUGE, executed_plan, settings
+from tests.support import AS_IF_HUGE, bytes_collected_per_node, executed_plan, settings
 
 INPUTS = ["a", "b", "c"]
 
@@ -109,6 +109,11 @@ def test_fit_survives_losing_the_cached_cells_before_every_pass(spark, examples,
     assert Trainer(examples, INPUTS).fit(plan).model == undisturbed
 
 
+@pytest.mark.usefixtures("as_if_huge")
+def test_a_pass_collects_splits_rather_than_the_histograms_of_every_task(examples):
+    assert bytes_collected_per_node(lambda: Trainer(examples, INPUTS).fit(Plan(2, 3))) < 200
+
+
 def test_fit_leaves_nothing_cached(spark, examples):
     Trainer(examples, INPUTS).fit(Plan(8, 1))
     assert not spark.sparkContext._jsc.getPersistentRDDs()

@@ -2,6 +2,7 @@ import json
 
 import pytest
 
+from costloom.boosting.cells import Cells
 from costloom.boosting.learners import Plan
 from costloom.boosting.predict import with_prediction
 from costloom.boosting.trainer import Trainer
@@ -14,6 +15,7 @@ from costloom.scoring.batch import score_prepared
 from costloom.sources.tables import ParquetFolder
 from costloom.tracking import purge, queries, recording, registry
 from costloom.tracking.recording import load_model
+from costloom.training import retry, search
 from costloom.training.fits import fit_and_save
 from costloom.training.retry import retry_failed
 from costloom.training.search import retrain, search_results
@@ -180,6 +182,58 @@ def test_failed_runs_are_retried_once_each(spark, warehouse, tables, tmp_path, m
         assert earlier.read(name).exceptAll(warehouse.read(name).drop("write_id")).isEmpty()
 
 
+@pytest.fixture
+def failed_alike(spark, warehouse, tables, tmp_path):
+    """The ids of three failed runs of five trees, stored in the warehouse with prepared data."""
+    ids = ["a", "b", "c"]
+    common = {"experiment_id": 0, "lifecycle": "active", "started_at": utc("2024-01-01")}
+    folder = write_tables(
+        tmp_path,
+        experiments=odd_tables()["experiments"],
+        runs=[{"run_id": run, "run_status": "FAILED", **common} for run in ids],
+        run_params=[
+            {"run_id": run, "param": name, "param_value": value}
+            for run in ids
+            for name, value in [("n_estimators", "5"), ("max_depth", "3")]
+        ],
+    )
+    recording.copy_run_store(warehouse, ParquetFolder(spark, folder))
+    prepare.prepare(warehouse, tables)
+    return ids
+
+
+def test_retries_of_different_batches_share_their_trees(warehouse, failed_alike, monkeypatch):
+    taught, teach = set(), Cells.teach
+
+    def noted_teach(cells, learners):
+        taught.update(learners)
+        teach(cells, learners)
+
+    monkeypatch.setattr(Cells, "teach", noted_teach)
+    monkeypatch.setattr(retry, "_TRIALS_PER_SEARCH", 2)
+    retried = retry_failed(warehouse).collect()
+    assert sorted(row.old_run_id for row in retried) == failed_alike
+    assert len(taught) == len({row.val_rmse for row in retried}) == 1
+    assert warehouse.read("run_models").count() == 3
+
+
+def test_retry_stopped_between_two_writes_is_completed(warehouse, failed_alike, monkeypatch):
+    record_runs = recording.record_runs
+
+    def stopping(*arguments):
+        record_runs(*arguments)
+        monkeypatch.setattr(recording, "record_runs", record_runs)
+        raise Stop
+
+    monkeypatch.setattr(search, "_RUNS_PER_WRITE", 1)
+    monkeypatch.setattr(recording, "record_runs", stopping)
+    with pytest.raises(Stop):
+        retry_failed(warehouse)
+    assert warehouse.read("run_models").count() == 1
+    retried = retry_failed(warehouse).select("old_run_id", "run_status")
+    assert_same_rows(retried, [(run, "FINISHED") for run in failed_alike])
+
+
 def test_stopped_purge_is_completed_and_then_removes_nothing(warehouse, tables, stop_before):
     recording.copy_run_store(warehouse, tables)
     stop_before("replace_divided", "run_metrics")
