@@ -2,8 +2,12 @@
 
 A window function hands each group to one task. Groups too large for that are cut by range into
 blocks; every block gets its own window and starts from the total of the blocks before it.
+
+A task holds all of its rows while it merges and sorts them, so the number of tasks follows the
+number of rows.
 """
 
+import math
 from collections.abc import Callable, Mapping, Sequence
 from typing import NamedTuple
 
@@ -14,6 +18,7 @@ from costloom.operators.skew import HotKeys
 from costloom.session import materialize
 
 _BLOCK = ["_group", "_block"]
+_ROWS_PER_TASK = 250_000
 
 
 class Running(NamedTuple):
@@ -57,7 +62,8 @@ def with_running(
     def merged(part: DataFrame) -> DataFrame:
         return part.groupBy(*keys, *order).agg(*merge_ties) if merge_ties else part
 
-    ordinary = merged(rows.where(~hot.contain(keys)).repartition(*keys))
+    others, tasks = rows.where(~hot.contain(keys)), _task_count(rows, hot.other_rows)
+    ordinary = merged(others.repartition(tasks, *keys) if tasks else others.repartition(*keys))
     window = _so_far(keys, order)
     for step in steps:
         ordinary = ordinary.withColumns(
@@ -65,9 +71,10 @@ def with_running(
         )
     if not hot:
         return ordinary
-    blocks = _cut_into_blocks(merged(rows.where(hot.contain(keys))), keys, order)
+    hot_tasks = _task_count(rows, hot.hot_rows)
+    blocks = _cut_into_blocks(merged(rows.where(hot.contain(keys))), keys, order, hot_tasks)
     for step in steps:
-        blocks = _run_across_blocks(blocks, order, step)
+        blocks = _run_across_blocks(blocks, order, step, hot_tasks)
     return ordinary.unionByName(blocks.drop(*_BLOCK))
 
 
@@ -93,15 +100,28 @@ def _so_far(keys: Sequence[str], order: Sequence[str], last: int = 0) -> WindowS
     return Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, last)
 
 
-def _cut_into_blocks(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+def _shuffle_partitions(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
+def _task_count(rows: DataFrame, size: float) -> int | None:
+    """How many tasks ``size`` rows need, or none if they are so few that Spark may choose."""
+    needed = math.ceil(size / _ROWS_PER_TASK)
+    return max(needed, _shuffle_partitions(rows)) if needed > 1 else None
+
+
+def _cut_into_blocks(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], tasks: int | None = None
+) -> DataFrame:
     # Range bounds differ from one evaluation to the next, so the block numbers are stored.
-    ranges = rows.repartitionByRange(*keys, *order)
+    by = [*keys, *order]
+    ranges = rows.repartitionByRange(tasks, *by) if tasks else rows.repartitionByRange(*by)
     group = F.struct(F.lit(0).alias("_all"), *keys)
     return materialize(ranges.withColumns({"_group": group, "_block": F.spark_partition_id()}))
 
 
 def _run_across_blocks(
-    blocks: DataFrame, order: Sequence[str], step: Mapping[str, Running]
+    blocks: DataFrame, order: Sequence[str], step: Mapping[str, Running], tasks: int | None = None
 ) -> DataFrame:
     totals = blocks.groupBy(*_BLOCK).agg(
         *[part.aggregate(part.value).alias(name) for name, part in step.items()]
@@ -116,6 +136,5 @@ def _run_across_blocks(
         for name, part in step.items()
     }
     # Hashing the block numbers would pile some blocks onto one task and leave other tasks idle.
-    tasks = int(blocks.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    apart = blocks.repartitionById(tasks, "_block")
+    apart = blocks.repartitionById(tasks or _shuffle_partitions(blocks), "_block")
     return apart.join(starts, _BLOCK).withColumns(columns).drop("_start")

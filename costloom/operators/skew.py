@@ -29,9 +29,14 @@ def _key_hash(keys: Sequence[str]) -> Column:
 
 @dataclass(frozen=True)
 class HotKeys:
-    """The keys with too many rows for one task. They steer the plan, never the result."""
+    """The keys with too many rows for one task. They steer the plan, never the result.
+
+    ``hot_rows`` and ``other_rows`` estimate the rows of these keys and those of all others.
+    """
 
     hashes: tuple[int, ...]
+    hot_rows: float = 0
+    other_rows: float = 0
 
     def __bool__(self) -> bool:
         return bool(self.hashes)
@@ -45,9 +50,14 @@ def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys:
     """Estimate the rows of each key, reading only the key columns and shuffling few hashes."""
     limit = int(rows.sparkSession.conf.get(HOT_KEY_ROWS_SETTING, str(_HOT_KEY_ROWS)))
     share = _PROBES_PER_HOT_KEY / max(limit, _PROBES_PER_HOT_KEY)
-    sizes = rows.sample(share, seed=0).groupBy(_key_hash(keys).alias("key_hash")).count()
-    hottest = sizes.where(F.col("count") > share * limit).orderBy(F.desc("count"))
-    return HotKeys(tuple(row.key_hash for row in hottest.take(_MOST_HOT_KEYS)))
+    probes = rows.sample(share, seed=0).select(_key_hash(keys).alias("key_hash"))
+    # No hash is null, so null marks the total.
+    sizes = probes.rollup("key_hash").count()
+    wanted = sizes.where((F.col("count") > share * limit) | F.isnull("key_hash"))
+    counts = dict(wanted.orderBy(F.desc("count")).take(_MOST_HOT_KEYS + 1))
+    total = counts.pop(None, 0)
+    hot = sum(counts.values())
+    return HotKeys(tuple(counts), hot / share, (total - hot) / share)
 
 
 def lookup_join(

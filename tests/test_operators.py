@@ -74,6 +74,18 @@ def test_running_values_carry_over_blocks_of_hot_and_null_keys(skewed):
     assert max(Counter(row.task for row in tasks if row.key == 0).values()) <= 1000
 
 
+def test_running_values_take_more_tasks_rather_than_more_rows_per_task(spark):
+    size = 600_000
+    rows = spark.range(2 * size).selectExpr("id", "if(id % 2 = 0, 0, id) AS key")
+    step = {"total": running_sum(F.lit(1))}
+    with settings(spark, {"spark.sql.shuffle.partitions": "1"}):
+        result = with_running(rows, ["key"], ["id"], step, hot=find_hot_keys(rows, ["key"]))
+        tasks = result.withColumn("task", F.spark_partition_id()).groupBy("task")
+        _, counts, totals = zip(*tasks.agg(F.count("*"), F.sum("total")).collect(), strict=True)
+    assert max(counts) < 300_000
+    assert sum(totals) == size + size * (size + 1) // 2
+
+
 def test_positions_count_weighted_items(skewed):
     ranked = with_positions(skewed, [], ["id"], F.expr("id % 3 + 1"))
     *starts, size = accumulate((number % 3 + 1 for number in range(9000)), initial=0)
