@@ -10,7 +10,9 @@ blocks, which spares each a query plan. Predictions are only cached: whoever los
 trees again.
 
 Histograms grow with the number of tasks and of bins, so they stay on the executors, which add
-them up and choose the splits. Only ten numbers for each open node are collected.
+them up and choose the splits. Only ten numbers for each open node are collected. Besides, every
+task of every pass reports a few kilobytes of metrics, so the number of tasks follows the cells
+and the cores, not the partitions that the much larger source tables need.
 """
 
 import math
@@ -21,7 +23,7 @@ from typing import NamedTuple, Protocol
 
 import numpy as np
 from pyspark import RDD, StorageLevel
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from costloom.boosting import kernels
@@ -29,6 +31,11 @@ from costloom.boosting.model import Node, flatten
 from costloom.functions.values import steady_sum
 from costloom.session import concurrently, materialize
 
+CELLS_PER_TASK_SETTING = "spark.costloom.cellsPerTask"
+_CELLS_PER_TASK = 50_000
+# Once every core has a task, tasks grow by up to this factor before there are more of them.
+_TASK_GROWTH = 32
+
 # Until a learner's predictions are cached in a snapshot, every pass walks its newer trees again.
 _TREES_PER_SNAPSHOT = 6
 # Each snapshot derives from the one before. To keep that lineage short, it is restarted this often.
@@ -95,7 +102,8 @@ class Cells:
         )
         self._widths = [len(edges) + 1 for edges in self.edges]
         inputs = [F.col("inputs")[no].alias(f"input_{no}") for no in range(len(features))]
-        rows = cells.select("group", "size", "total", "spread", *inputs)
+        tasks = _task_count(examples.sparkSession, self._total("cells", self._groups))
+        rows = cells.select("group", "size", "total", "spread", *inputs).coalesce(tasks)
         packed = rows.mapInArrow(partial(kernels.pack, edges=self.edges), "block binary")
         self._bare_blocks = self._blocks = materialize(packed).rdd.map(kernels.unpack)
         self._learner_numbers: dict[Learner, int] = {}
@@ -202,6 +210,13 @@ class Cells:
         self._blocks, self._lineage, self._stored_trees = self._bare_blocks, 0, {}
 
 
+def _task_count(spark: SparkSession, cell_count: float) -> int:
+    """Among how many tasks, at most, a pass shares out this many cells."""
+    shares = cell_count / int(spark.conf.get(CELLS_PER_TASK_SETTING, str(_CELLS_PER_TASK)))
+    cores = spark.sparkContext.defaultParallelism
+    return math.ceil(max(1, min(shares, cores), shares / _TASK_GROWTH))
+
+
 def _add_up(sums: RDD, learner_count: int) -> RDD:
     """Merge sums that are keyed by learner and partition, until each learner has one left."""
     parts = most_tasks = sums.getNumPartitions()
@@ -215,6 +230,7 @@ def _add_up(sums: RDD, learner_count: int) -> RDD:
 
 def _totals(cells: DataFrame) -> list[Row]:
     totals = cells.groupBy("group").agg(
+        F.count("*").alias("cells"),
         F.sum("size").alias("size"),
         steady_sum("total").alias("total"),
         F.expr("sum(spread + total * total / size) AS squares"),

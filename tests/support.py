@@ -2,6 +2,7 @@
 
 import math
 import pickle
+import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from datetime import UTC, datetime
@@ -16,7 +17,7 @@ from pyspark import RDD
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import from_arrow_type, to_arrow_schema
 
-from costloom.boosting.cells import Cells
+from costloom.boosting.cells import CELLS_PER_TASK_SETTING, Cells
 from costloom.operators.sizing import BROADCAST_BYTES_SETTING
 from costloom.operators.skew import HOT_KEY_ROWS_SETTING
 from costloom.schema import TABLE_SCHEMAS
@@ -28,10 +29,16 @@ AS_IF_HUGE = {
     HOT_KEY_ROWS_SETTING: "2",
     BROADCAST_BYTES_SETTING: "0",
     REWRITE_BYTES_SETTING: "0",
+    CELLS_PER_TASK_SETTING: "1",
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.adaptive.coalescePartitions.enabled": "false",
     "spark.sql.session.timeZone": "Pacific/Auckland",
 }
+# Under these, every shuffle leaves far more partitions than a small table needs.
+MANY_PARTITIONS = {
+    "spark.sql.shuffle.partitions": "16",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+}
 
 
 class Stop(Exception):
@@ -148,6 +155,27 @@ def bytes_collected_per_node(job: Callable[[], object], passes: int = 3) -> floa
     return max(sizes)
 
 
+def tasks_per_pass(spark: SparkSession, job: Callable[[], object]) -> int:
+    """How many tasks report back in a training job's first pass."""
+    teach, context, group = Cells.teach, spark.sparkContext, uuid.uuid4().hex
+
+    def grouped_teach(cells, learners):
+        context.setLocalProperty("spark.jobGroup.id", group)
+        try:
+            teach(cells, learners)
+        finally:
+            context.setLocalProperty("spark.jobGroup.id", None)
+        raise Stop
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(Stop):
+        patch.setattr(Cells, "teach", grouped_teach)
+        job()
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker = context.statusTracker()
+    jobs = [tracker.getJobInfo(job_id) for job_id in tracker.getJobIdsForGroup(group)]
+    return sum(tracker.getStageInfo(stage).numTasks for each in jobs for stage in each.stageIds)
+
+
 def executed_plan(rows: DataFrame) -> str:
     """The physical plan as Spark first draws it up."""
     return rows._jdf.queryExecution().executedPlan().toString()

@@ -16,7 +16,14 @@ from costloom.operators.metrics import rmse
 from costloom.schema import LABEL
 from tests import brute_force
 from tests.odd_tables import random_tree
-from tests.support import AS_IF_HUGE, bytes_collected_per_node, executed_plan, settings
+from tests.support import (
+    AS_IF_HUGE,
+    MANY_PARTITIONS,
+    bytes_collected_per_node,
+    executed_plan,
+    settings,
+    tasks_per_pass,
+)
 
 INPUTS = ["a", "b", "c"]
 
@@ -114,6 +121,26 @@ def test_a_pass_collects_splits_rather_than_the_histograms_of_every_task(example
     assert bytes_collected_per_node(lambda: Trainer(examples, INPUTS).fit(Plan(2, 3))) < 200
 
 
+@pytest.mark.parametrize(
+    ("cell_count", "tallying", "adding"), [(10, 1, 0), (20, 2, 1), (900, 3, 1), (1500, 5, 1)]
+)
+def test_tasks_of_a_pass_follow_the_cells_and_cores(
+    spark, monkeypatch, cell_count, tallying, adding
+):
+    rows = spark.range(3000).selectExpr(
+        f"id % {cell_count} AS a", "'train' AS split_name", f"sin(id) * 1e3 AS {LABEL}"
+    )
+
+    def fit():
+        return Trainer(rows, ["a"]).fit(Plan(1, 2)).model
+
+    plain = fit()
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 3)
+    with settings(spark, MANY_PARTITIONS | {cells.CELLS_PER_TASK_SETTING: "10"}):
+        assert tasks_per_pass(spark, fit) == tallying + adding
+        assert fit() == plain
+
+
 def test_fit_leaves_nothing_cached(spark, examples):
     Trainer(examples, INPUTS).fit(Plan(8, 1))
     assert not spark.sparkContext._jsc.getPersistentRDDs()
