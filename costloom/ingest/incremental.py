deliveries_to_predictions: skip earlier loads when merging

Symptom: Each nightly merge read the whole history of all six sources twice, though it asks only for the rows loaded since the last merge.
Evidence: Loads stored their timestamps as INT96, which has no Parquet statistics, so the filter on loaded_at skipped nothing. Two nights of 94,173 and 282,409 new rows read 3,900,077 and 4,182,486 rows in each pass.
Fix: Write the timestamps of a load as TIMESTAMP_MICROS, and put the session's setting back afterwards. Loads in the older format stay readable beside the new ones.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1176 -> 1286 s, shuffle 1.44 -> 1.44 GB, spill 0.00 -> 0.00 GB, read 7.12 -> 5.03 GB, longest task 6 -> 8 s, peak JVM execution memory of a task 107 -> 107 MB; at 6 GB of input CPU 3745 -> 3216 s, shuffle 9.63 -> 9.63 GB, spill 0.00 -> 0.00 GB, read 41.32 -> 28.68 GB, longest task 18 -> 19 s, peak JVM execution memory of a task 268 -> 268 MB; with hot keys, at 1 GB of input CPU 1480 -> 1137 s, shuffle 1.42 -> 1.42 GB, spill 0.00 -> 0.00 GB, read 6.83 -> 4.90 GB, longest task 10 -> 8 s, peak JVM execution memory of a task 107 -> 107 MB.

@@ -21,7 +21,14 @@ from costloom.ingest.declared import (
 )
 from costloom.operators.ranking import first_rows
 from costloom.schema import BIGINT, CSV_SCHEMAS, INT, STRING, TABLE_SCHEMAS, TIMESTAMP, record
-from costloom.session import concurrently, local_frame, log, materialize, union_all
+from costloom.session import (
+    concurrently,
+    local_frame,
+    log,
+    materialize,
+    timestamp_statistics,
+    union_all,
+)
 from costloom.sources.csv_files import ARCHIVED_FILE, CsvFiles, list_files, read_text, table_paths
 from costloom.sources.keyed import KeyedTable
 from costloom.sources.tables import Tables, read_declared
@@ -134,7 +141,9 @@ def _write_load(warehouse: Warehouse, tables: Mapping[str, DataFrame], load_no:
         rows = union_all([local_frame(warehouse.spark, [], origins).limit(0), tables[name]])
         warehouse.write_partition(name, rows, "load_no", load_no)
 
-    concurrently(warehouse.spark, [partial(write, name) for name in tables])
+    # Merges ask for the rows loaded since some time, and should not have to read the older ones.
+    with timestamp_statistics(warehouse.spark):
+        concurrently(warehouse.spark, [partial(write, name) for name in tables])
 
 
 def _ledger_entries(

@@ -33,6 +33,7 @@ _SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 _CONCURRENT_JOBS = 8
+_TIMESTAMP_TYPE_SETTING = "spark.sql.parquet.outputTimestampType"
 
 
 def create_session(settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -79,6 +80,20 @@ def staged(rows: DataFrame) -> Iterator[DataFrame]:
         yield spark.read.schema(rows.schema).parquet(folder)
 
 
+@contextmanager
+def timestamp_statistics(spark: SparkSession) -> Iterator[None]:
+    """Parquet written within the block notes the range of its timestamps, so filters can skip it.
+
+    Spark's default type, INT96, has no such statistics, and only the session can choose another.
+    """
+    before = spark.conf.get(_TIMESTAMP_TYPE_SETTING)
+    spark.conf.set(_TIMESTAMP_TYPE_SETTING, "TIMESTAMP_MICROS")
+    try:
+        yield
+    finally:
+        spark.conf.set(_TIMESTAMP_TYPE_SETTING, before)
+
+
 def local_frame(spark: SparkSession, rows: Iterable[Sequence], schema: StructType) -> DataFrame:
     """A few rows of metadata as a DataFrame that needs no Python worker to be read."""
     records = pa.array([tuple(row) for row in rows], pa.struct(to_arrow_schema(schema)))

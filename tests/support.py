@@ -176,6 +176,13 @@ def tasks_per_pass(spark: SparkSession, job: Callable[[], object]) -> int:
     return sum(tracker.getStageInfo(stage).numTasks for each in jobs for stage in each.stageIds)
 
 
+def rows_scanned(rows: DataFrame) -> int:
+    """How many rows a filtered scan takes from its files, before the filter drops any."""
+    rows.collect()
+    scan = rows._jdf.queryExecution().executedPlan().collectLeaves().head()
+    return scan.metrics().apply("numOutputRows").value()
+
+
 def executed_plan(rows: DataFrame) -> str:
     """The physical plan as Spark first draws it up."""
     return rows._jdf.queryExecution().executedPlan().toString()
