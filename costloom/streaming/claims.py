@@ -1,5 +1,7 @@
 """Streams of claims: load their CSV files, count them by month, and hold the early ones."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -9,6 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from costloom.functions.utc import utc_month
 from costloom.functions.values import or_zero
 from costloom.ingest.declared import check_lines, quarantine_of
+from costloom.operators.sizing import fits_broadcast
 from costloom.operators.skew import lookup_join, sized_join
 from costloom.schema import BIGINT, KEY, STRING, TABLE_SCHEMAS, TIMESTAMP, record
 from costloom.session import concurrently, materialize, staged
@@ -113,16 +116,23 @@ def release_batch(warehouse: Warehouse, arrivals: DataFrame, batch_id: int) -> N
     Held claims are only appended, and looked for only when their patient first arrives. Now and
     then those that earlier batches released are cleared out.
     """
-    patients = _note_patients(warehouse, arrivals.where("NOT is_claim"), batch_id)
+    is_record = ~F.col("is_claim")
+    keys = materialize(
+        arrivals.groupBy(KEY).agg(
+            F.bool_or(is_record).alias("has_record"),
+            F.min(F.when(is_record, F.col("loaded_at"))).alias("loaded_at"),
+        )
+    )
+    patients = _note_patients(warehouse, keys.where("has_record"), batch_id)
     columns = TABLE_SCHEMAS["claims"].names
-    known = patients.select(KEY, F.lit(True).alias("known"))
-    with staged(lookup_join(arrivals.where("is_claim"), known, [KEY])) as decided:
-        early = decided.where("known IS NULL").select(*columns)
+    unknown = keys.where("NOT has_record").join(patients, KEY, "left_anti")
+    with _marked_waiting(arrivals.where("is_claim"), unknown) as decided:
+        early = decided.where("waits").select(*columns)
         warehouse.write_partition(HELD_CLAIMS, early, BATCH, batch_id)
         held = warehouse.read(HELD_CLAIMS)
         newcomers = patients.where(F.col("arrived_in") == batch_id).select(KEY)
         freed = sized_join(held, newcomers, [KEY], "left_semi")
-        released = decided.where("known").select(*columns).union(freed.select(*columns))
+        released = decided.where("waits IS NULL").select(*columns).union(freed.select(*columns))
         warehouse.write_partition(RELEASED_CLAIMS, released, BATCH, batch_id)
     if (batch_id + 1) % _BATCHES_PER_CLEARING == 0:
         earlier = patients.where(F.col("arrived_in") < batch_id).select(KEY)
@@ -130,16 +140,31 @@ def release_batch(warehouse: Warehouse, arrivals: DataFrame, batch_id: int) -> N
         warehouse.replace_divided(HELD_CLAIMS, needed, BATCH)
 
 
-def _note_patients(warehouse: Warehouse, records: DataFrame, batch_id: int) -> DataFrame:
+@contextmanager
+def _marked_waiting(claims: DataFrame, unknown: DataFrame) -> Iterator[DataFrame]:
+    """The claims for the readers within the block, with ``waits`` set for the ``unknown`` keys.
+
+    Such keys are usually few, so the claims need no shuffle. Where they do, it is made only once.
+    """
+    with staged(unknown.select(KEY, F.lit(True).alias("waits"))) as waiting:
+        if fits_broadcast(waiting):
+            yield claims.join(F.broadcast(waiting), KEY, "left")
+        else:
+            with staged(lookup_join(claims, waiting, [KEY])) as marked:
+                yield marked
+
+
+def _note_patients(warehouse: Warehouse, loads: DataFrame, batch_id: int) -> DataFrame:
+    """Enter a batch's ``loads``, one row per patient, and return all who have arrived."""
     schema = record(patientid=STRING, first_loaded_at=TIMESTAMP, arrived_in=BIGINT)
     table = KeyedTable.create(warehouse, ARRIVED_PATIENTS, schema, [KEY], "first patient loads")
-    loads = materialize(records.groupBy(KEY).agg(F.min("loaded_at").alias("loaded_at")))
     earlier = (
-        loads.join(table.rows_for(loads), KEY, "left")
+        loads.join(table.rows_for(table.key_set(loads)), KEY, "left")
         .where("first_loaded_at IS NULL OR loaded_at < first_loaded_at")
         .selectExpr(KEY, "loaded_at", f"coalesce(arrived_in, {batch_id})")
     )
-    table.upsert(materialize(earlier.toDF(*schema.names)))
+    changes = materialize(earlier.toDF(*schema.names))
+    table.upsert(changes, table.key_set(changes))
     return table.read()
 
 

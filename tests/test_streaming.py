@@ -9,7 +9,7 @@ from costloom.sources.tables import ParquetFolder
 from costloom.streaming import claims, counts, models, queries
 from costloom.streaming.landing import Landing, replay_tables
 from tests.stated_queries import STATED
-from tests.support import Stop, assert_matches_sql, rows_of, utc, write_tables
+from tests.support import Stop, assert_matches_sql, rows_of, rows_written, utc, write_tables
 
 STREAMS = [query for query in STATED if query.__module__ == queries.__name__]
 
@@ -66,6 +66,23 @@ def test_claim_waits_across_stops_and_is_released_once(spark, warehouse, tmp_pat
     assert rows_of(claims.waiting_claims(warehouse).select("claim_id")) == [(2,)]
 
 
+def test_each_claim_is_written_once_whatever_is_null_or_repeated(spark, warehouse, tmp_path):
+    # The patients and their claims are made up for the test.
+    first, second = utc("2024-01-01"), utc("2024-01-02")
+    arriving = [*[("a", first)] * 2, ("a", None), ("undated", first), ("", first), (None, first)]
+    records = [*[("a", second)] * 2, ("undated", None), ("idle", first), (None, first)]
+    for name, key, rows in (("claims", "patientid", arriving), ("patients", "id", records)):
+        landed = spark.createDataFrame(rows, f"{key} string, loaded_at timestamp")
+        landed.write.parquet(f"{tmp_path}/{name}")
+    landing = Landing(warehouse, str(tmp_path))
+
+    written = rows_written(spark, lambda: claims.start_holding(landing).awaitTermination(), "note")
+    expected = [("", 0, 1, 0), ("a", 2, 1, 2), ("undated", 0, 1, 0)]
+    assert rows_of(claims.holding_by_patient(warehouse)) == expected
+    assert rows_of(claims.waiting_claims(warehouse).select("patientid")) == [("",)]
+    assert written == 5
+
+
 def test_a_batch_leaves_the_files_of_held_claims_in_place(spark, warehouse, odd_dir, tmp_path):
     landing, files = Landing(warehouse, str(tmp_path)), []
     for _ in replay_tables(ParquetFolder(spark, odd_dir), ["claims"], landing.folder, waves=2):
